@@ -1,0 +1,18 @@
+"""CSV in the RFC 4180 dialect, set up so that writing and reading change no text."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Quoted fields may hold line breaks, and a file whose header differs from the others' is an error.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+
+
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a folder of CSV files with headers, replacing an earlier run's, and read them back."""
+    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    # With a null marker that never occurs, an empty field reads as null and a quoted one as empty text.
+    reader = rows.sparkSession.read.options(**READ_OPTIONS, lineSep="\n", nullValue="\0")
+    return reader.schema(rows.schema).csv(path)

@@ -1,0 +1,105 @@
+"""Parquet outputs: plain tables, and tables that change over time in numbered versions."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from softrec.sources import files
+
+
+def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    """Write rows, replacing an earlier run's, and read them back. ``split_by`` gives each of its values a folder."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", split_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class VersionedTable:
+    """Parquet folders ``version=0``, ``version=1``, ... below one path, written by one job at a time.
+
+    A version counts once Spark has put its success marker there. A job that stops half way therefore
+    leaves the table as it was, and can be run again. Finished versions are never changed or removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+
+    def versions(self) -> list[int]:
+        """The numbers of the finished versions, ascending."""
+        markers = files.matching(self.spark, f"{self.path}/version=*/_SUCCESS")
+        return sorted(int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+
+    def has(self, version: int) -> bool:
+        """Whether a version is finished."""
+        return files.exists(self.spark, f"{self._folder(version)}/_SUCCESS")
+
+    def next_version(self) -> int:
+        """The number that follows the last finished version."""
+        return max(self.versions(), default=-1) + 1
+
+    def write(self, rows: DataFrame, version: int, split_by: str | None = None) -> None:
+        """Write a version. If it is finished already, as on a replayed micro-batch, it is left as it is."""
+        if self.has(version):
+            # A stateful stream commits its state only if the micro-batch is consumed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write_table(rows, self._folder(version), split_by)
+
+    def read(self, versions: Sequence[int] | None = None, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of some versions, by default of all, with a ``version`` column."""
+        folders = [self._folder(version) for version in (self.versions() if versions is None else versions)]
+        if not folders:
+            raise FileNotFoundError(f"no finished version at {self.path}")
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.path)
+
+    def latest(self) -> DataFrame:
+        """The rows of the last finished version."""
+        return self.read(self.versions()[-1:]).drop("version")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+
+class KeyedTable:
+    """A table with one row per key that takes upserts and removals.
+
+    A version holds only the rows that changed, so an upsert costs what it changes. Every
+    ``compact_every``-th version holds the whole table instead, and readers start from the last of those.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 32) -> None:
+        self.log = VersionedTable(spark, path)
+        self._key = list(key)
+        self._compact_every = compact_every
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Replace or add rows by key. Keys whose row has a true ``removed`` column leave the table."""
+        if "removed" not in rows.columns:
+            rows = rows.withColumn("removed", F.lit(False))
+        if version % self._compact_every == 0 and self._live_versions(version):
+            history = self.log.read(self._live_versions(version))
+            rows = self._newest(history.unionByName(rows.withColumn("version", F.lit(version))))
+        self.log.write(rows, version)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table, optionally as it was before some version, and optionally only the rows of some keys."""
+        versions = self._live_versions(before)
+        history = self.log.read(versions)
+        if keys is not None:
+            history = history.join(keys, self._key, "left_semi")
+        current = self._newest(history) if len(versions) > 1 else history.filter(~F.col("removed"))
+        return current.drop("version", "removed")
+
+    def _live_versions(self, before: int | None) -> list[int]:
+        versions = [version for version in self.log.versions() if before is None or version < before]
+        start = max((version for version in versions if version % self._compact_every == 0), default=0)
+        return [version for version in versions if version >= start]
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("version")))
+        return history.withColumn("age", age).filter((F.col("age") == 1) & ~F.col("removed")).drop("age", "version")
