@@ -167,17 +167,16 @@ class Config:
     batch: BatchConfig = field(default_factory=BatchConfig)
     evaluation: EvaluationConfig = field(default_factory=EvaluationConfig)
 
-    @classmethod
-    def load(cls, path: str) -> Config:
-        """Read a YAML or JSON file whose sections and keys are named like the fields here."""
+    def load(self, path: str) -> Config:
+        """These settings, overridden by a YAML or JSON file whose sections and keys are named like the fields."""
         text = Path(path).read_text(encoding="utf-8")
         if path.endswith(".json"):
-            return override(cls(), **json.loads(text))
+            return override(self, **json.loads(text))
         try:
             import yaml
         except ImportError as error:
             raise ImportError("reading YAML settings needs PyYAML; JSON settings work without it") from error
-        return override(cls(), **(yaml.safe_load(text) or {}))
+        return override(self, **(yaml.safe_load(text) or {}))
 
 
 def override(section: Section, **values: Any) -> Section:

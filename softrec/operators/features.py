@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, FeatureConfig
-from softrec.functions.numbers import EPSILON
+from softrec.functions.numbers import EPSILON, finite
 from softrec.operators.cleaning import FillValues
+from softrec.runtime import concurrently
 
 ENGINEERED_COLUMNS = ("value_score", "popularity_weighted_rating", "price_bucket", "normalized_price")
 
@@ -30,9 +31,17 @@ class Preparation:
 
     @classmethod
     def fit(cls, products: DataFrame, config: FeatureConfig = DEFAULTS.features) -> Preparation:
-        fills = FillValues.fit(products)
-        low, high, count = fills.clean(products).agg(F.min("price"), F.max("price"), F.count("*")).first()
-        return cls(config, fills, low or 0.0, high or 0.0, count)
+        """The price range is taken alongside the fill values, and then widened by the price that fills gaps."""
+        price = finite("price")
+        positive = F.when(price > 0, price)
+        summary = products.agg(F.min(positive), F.max(positive), F.count(positive), F.count_if(price.isNull()))
+        fills, (*ends, count, n_gaps) = concurrently(
+            products.sparkSession, lambda: FillValues.fit(products), summary.first
+        )
+        ends = ends if count else []
+        if n_gaps and (fills.medians["price"] or 0) > 0:
+            ends, count = [*ends, fills.medians["price"]], count + n_gaps
+        return cls(config, fills, min(ends, default=0.0), max(ends, default=0.0), count)
 
     def apply(self, products: DataFrame) -> DataFrame:
         """Clean raw products and add the engineered columns."""

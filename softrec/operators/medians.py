@@ -1,46 +1,58 @@
 """Medians of columns of any length.
 
-Spark's own exact median gathers every distinct value in one task. Here a quantile sketch narrows a
-bracket around the middle, and only the values inside the last bracket are counted one by one.
+Spark's own exact median gathers every distinct value in one task. Here each scan counts the values into a
+bounded number of ordered buckets, and the next one looks only into the bucket that holds the middle.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.functions.vectors import constant
 
-_ACCURACY = 10_000
-_STEPS = 500
-# A bracket spans at most two steps of the sketch, plus the sketch's error at both ends.
-_SHRINKAGE = 2 / _STEPS + 2 / _ACCURACY
+# The first scan knows no range, so it takes 64 buckets for each power of two, from 2 ** -1074 up.
+_MAGNITUDE_BUCKET = "if(value = 0, 0, bigint(sign(value)) * floor((log2(abs(value)) + 1075) * 64))"
+_LATER_BUCKETS = 16_384
 
-Bracket = tuple[float, float]
 
+class _Bucket(NamedTuple):
+    low: float
+    high: float
+    size: int
 
-def exact_medians(rows: DataFrame, columns: Sequence[str], max_values: int = 50_000) -> dict[str, float | None]:
+
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each column's finite values: the mean of the middle two, or None if there are none.
 
-    It takes two scans up to ten million rows, and one more for each factor of 240 beyond.
+    Decimal data takes two scans. No data takes more than five, as those exhaust the bits of a double.
     """
-    values = _finite_values(rows, columns)
-    brackets = dict.fromkeys(columns, (-math.inf, math.inf))
-    remaining = math.inf
-    while remaining > max_values:
-        sketches = _sketch(values, brackets)
-        brackets.update({row.column_name: _narrow(brackets[row.column_name], row) for row in sketches})
-        remaining = max((row.n_inside for row in sketches), default=0) * _SHRINKAGE
-
-    low, high = _ends(brackets)
-    clamped = F.least(F.greatest("value", low), high)
-    counts = sorted(values.groupBy("column_name", clamped).count().collect())
-    return {name: _middle([(value, count) for column, value, count in counts if column == name]) for name in columns}
+    medians: dict[str, float | None] = dict.fromkeys(columns)
+    histograms = _histograms(_stacked(rows, columns), F.expr(_MAGNITUDE_BUCKET))
+    sizes = {name: sum(bucket.size for bucket in buckets) for name, buckets in histograms.items()}
+    middles = {name: ((size - 1) // 2, size // 2) for name, size in sizes.items()}
+    while True:
+        ranges = {}
+        for name, buckets in histograms.items():
+            ends = list(accumulate(bucket.size for bucket in buckets))
+            first, second = (bisect_right(ends, rank) for rank in middles[name])
+            if first != second or buckets[first].low == buckets[first].high:
+                medians[name] = buckets[first].high / 2 + buckets[second].low / 2
+            else:
+                ranges[name] = buckets[first][:2]
+                middles[name] = tuple(rank - ends[first] + buckets[first].size for rank in middles[name])
+        if not ranges:
+            return medians
+        bounds = constant(ranges, "map<string, array<double>>")[F.col("column_name")]
+        value, low, high = F.col("value"), bounds[0], bounds[1]
+        inside = _stacked(rows, list(ranges)).filter(value.between(low, high))
+        histograms = _histograms(inside, F.floor((value - low) / (high - low) * _LATER_BUCKETS))
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
@@ -59,50 +71,10 @@ def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbers.unpivot([], list(columns), "column_name", "value")
 
 
-def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _stacked(rows, columns).filter(F.abs("value") < math.inf)
-
-
-def _ends(brackets: Mapping[str, Bracket]) -> tuple[Column, Column]:
-    bracket = constant(brackets, "map<string, array<double>>")[F.col("column_name")]
-    return bracket[0], bracket[1]
-
-
-def _sketch(values: DataFrame, brackets: Mapping[str, Bracket]) -> list[Row]:
-    """Per column: how many values lie up to and strictly inside its bracket, and quantiles of those inside."""
-    low, high = _ends(brackets)
-    value = F.col("value")
-    inside = F.when((value > low) & (value < high), value)
-    fractions = constant([step / _STEPS for step in range(_STEPS + 1)], "array<double>")
-    return (
-        values.groupBy("column_name")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(value <= low).alias("n_before"),
-            F.count(inside).alias("n_inside"),
-            F.percentile_approx(inside, fractions, _ACCURACY).alias("quantiles"),
-        )
-        .collect()
-    )
-
-
-def _narrow(bracket: Bracket, sketch: Row) -> Bracket:
-    """The closest quantiles that are sure to enclose both middle values."""
-    if not sketch.n_inside:
-        return bracket
-    middle = (sketch.n_values / 2 - sketch.n_before) / sketch.n_inside
-    margin = 2 / _ACCURACY + 3 / sketch.n_inside
-    first, last = math.floor((middle - margin) * _STEPS), math.ceil((middle + margin) * _STEPS)
-    return (
-        sketch.quantiles[min(first, _STEPS)] if first >= 0 else bracket[0],
-        sketch.quantiles[max(last, 0)] if last <= _STEPS else bracket[1],
-    )
-
-
-def _middle(counts: Sequence[tuple[float, int]]) -> float | None:
-    """The median of ascending values that occur the given numbers of times."""
-    if not counts:
-        return None
-    ends = list(accumulate(count for _, count in counts))
-    lower, upper = (counts[bisect_right(ends, rank)][0] for rank in ((ends[-1] - 1) // 2, ends[-1] // 2))
-    return lower / 2 + upper / 2
+def _histograms(values: DataFrame, bucket: Column) -> dict[str, list[_Bucket]]:
+    """The non-empty buckets of each column's finite values, ascending."""
+    grouped = values.filter(F.abs("value") < math.inf).groupBy("column_name", bucket.alias("bucket"))
+    histograms: dict[str, list[_Bucket]] = {}
+    for name, _, *summary in sorted(grouped.agg(F.min("value"), F.max("value"), F.count("*")).collect()):
+        histograms.setdefault(name, []).append(_Bucket(*summary))
+    return histograms

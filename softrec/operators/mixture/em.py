@@ -17,6 +17,7 @@ import numpy as np
 
 from softrec.config import DEFAULTS, TrainingConfig
 from softrec.functions.numbers import rounded
+from softrec.operators.mixture.expectation import summed_moments
 from softrec.operators.mixture.kmeans import SeedPool, k_means
 from softrec.operators.mixture.model import Mixture, masses, mean_log_density
 from softrec.operators.mixture.points import Key, Points
@@ -24,7 +25,7 @@ from softrec.operators.mixture.points import Key, Points
 logger = logging.getLogger(__name__)
 
 # A k-means start is good enough once an iteration gains less than this share of the inertia.
-_START_TOLERANCE = 1e-3
+_START_TOLERANCE = 3e-3
 
 Shape = tuple[str, int]
 
@@ -85,7 +86,7 @@ def measure(points: Points, mixtures: Mapping[Key, Mixture]) -> dict[Key, Fit]:
 def step(points: Points, mixtures: Mapping[Key, Mixture]) -> dict[Key, Step]:
     """Update mixtures by one iteration. One that degenerates is logged and left out."""
     steps = {}
-    for key, moments in points.sum({key: mixture.moments for key, mixture in mixtures.items()}).items():
+    for key, moments in points.sum_partitions(list(mixtures), partial(summed_moments, list(mixtures.values()))).items():
         try:
             steps[key] = Step(mixtures[key].maximise(moments), mean_log_density(moments), masses(moments))
         except ValueError as error:
@@ -141,7 +142,8 @@ def fit_starts(
         for count in counts
         for number in numbers
     }
-    partitions = k_means(points, seeds, tolerance=_START_TOLERANCE)
+    rough = k_means(pool, seeds, tolerance=_START_TOLERANCE / 10)
+    partitions = k_means(points, {key: each.centers for key, each in rough.items()}, tolerance=_START_TOLERANCE)
     hard = {
         (covariance_type, count, number): Mixture.around(partitions[count, number].centers, covariance_type)
         for covariance_type, count in shapes

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,7 +29,7 @@ class Partition:
 
 @dataclass(frozen=True)
 class SeedPool:
-    """A small weighted sample from which starting centres are drawn."""
+    """A small weighted sample that gives starting centres, and rough ones cheaply so that few full passes remain."""
 
     vectors: np.ndarray
     weights: np.ndarray
@@ -48,6 +48,11 @@ class SeedPool:
         pool = top.slice(0, _SEED_POOL_SIZE)
         return cls(to_matrix(pool["features"]), np.maximum(1.0, threshold / pool["importance"].to_numpy()))
 
+    def sum(self, statistics: Mapping[Key, Callable[..., np.ndarray]]) -> dict[Key, np.ndarray]:
+        """Estimate what ``Points.sum`` would give."""
+        block = np.ascontiguousarray(self.vectors.T)
+        return {key: statistic(block, self.weights) for key, statistic in statistics.items()}
+
     def centers(self, count: int, random: np.random.Generator) -> np.ndarray:
         """Greedy k-means++: draw a few candidates by squared distance, keep the one that helps most, repeat."""
         norms = np.square(self.vectors).sum(axis=1)
@@ -66,7 +71,7 @@ class SeedPool:
 
 
 def k_means(
-    points: Points, starts: Mapping[Key, np.ndarray], max_iter: int = 300, tolerance: float | None = None
+    points: Points | SeedPool, starts: Mapping[Key, np.ndarray], max_iter: int = 300, tolerance: float | None = None
 ) -> dict[Key, Partition]:
     """Lloyd's algorithm from each set of starting centres (K, d).
 
@@ -92,14 +97,17 @@ def k_means(
 
 
 def _nearest(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
-    offsets = points - centers[:, :, None]
-    return np.einsum("kdn,kdn->kn", offsets, offsets).argmin(axis=0)
+    return (points.T @ centers.T - np.square(centers).sum(axis=1) / 2).argmax(axis=1)
 
 
-def _cluster_sums(centers: np.ndarray, previous: np.ndarray | None, points: np.ndarray) -> np.ndarray:
+def _cluster_sums(
+    centers: np.ndarray, previous: np.ndarray | None, points: np.ndarray, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Per cluster: points that are new in it, all its points, their squared distances and their offsets."""
     labels = _nearest(centers, points)
     moved = labels != (-1 if previous is None else _nearest(previous, points))
-    offsets = points - centers.T[:, labels]
     members = (labels == np.arange(len(centers))[:, None]).astype(float)
-    return members @ np.vstack([moved, np.ones(len(labels)), np.square(offsets).sum(axis=0), offsets]).T
+    offsets = points - centers.T @ members
+    counted = np.column_stack([moved, np.ones(len(labels)), np.einsum("dn,dn->n", offsets, offsets)])
+    members *= weights
+    return np.hstack([members @ counted, members @ offsets.T])

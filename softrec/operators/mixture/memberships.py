@@ -15,13 +15,17 @@ from softrec.operators.mixture.model import Mixture
 _SCHEMA = "probs array<double>, primary_cluster int, cluster_prob double, log_density double"
 MEMBERSHIP_COLUMNS = ("probs", "primary_cluster", "cluster_prob", "log_density")
 
+# Matrix products round their last, odd columns differently. Padding gives equal vectors equal values to the bit.
+_ALIGNMENT = 256
+
 
 def membership(mixture: Mixture) -> Column:
     """A struct of the memberships, the likeliest cluster (the lowest on ties), its share, and the log density."""
 
     @F.arrow_udf(_SCHEMA)
     def posterior(features: pa.Array) -> pa.Array:
-        probs, log_density = mixture.posterior(np.ascontiguousarray(to_matrix(features).T))
+        padded = np.pad(to_matrix(features).T.copy(), ((0, 0), (0, -len(features) % _ALIGNMENT)))
+        probs, log_density = (values[..., : len(features)] for values in mixture.posterior(padded))
         columns = [from_matrix(probs.T), probs.argmax(axis=0).astype(np.int32), probs.max(axis=0), log_density]
         return pa.StructArray.from_arrays(columns, MEMBERSHIP_COLUMNS)
 

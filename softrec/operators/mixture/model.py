@@ -16,6 +16,7 @@ REGULARISATION = 1e-6
 
 # Memberships below exp(-690), about 1e-300, count as 0; subnormal numbers would slow every product with them.
 _LOG_SMALLEST = -690.0
+_POINTS_IN_CACHE = 256
 
 
 @dataclass(eq=False)
@@ -33,7 +34,7 @@ class Mixture:
     converged: bool = False
     n_iter: int = 0
     _whiteners: np.ndarray = field(init=False, repr=False)
-    _log_scales: np.ndarray = field(init=False, repr=False)
+    log_scales: np.ndarray = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.covariance_type not in COVARIANCE_TYPES:
@@ -45,9 +46,9 @@ class Mixture:
                 self._whiteners = np.linalg.inv(factors)
             else:
                 deviations = np.sqrt(np.broadcast_to(self.covariances, self.means.shape))
-                self._whiteners = 1 / deviations[:, None, :]
+                self._whiteners = 1 / deviations[:, :, None]
             log_volumes = np.log(deviations).sum(axis=1) + self.width * math.log(2 * math.pi) / 2
-            self._log_scales = np.log(self.weights) - log_volumes
+            self.log_scales = np.log(self.weights) - log_volumes
         if not (np.isfinite(log_volumes).all() and np.isfinite(self.means).all()):
             raise ValueError("means must be finite and covariances positive definite")
 
@@ -105,20 +106,32 @@ class Mixture:
         per_covariance = width * (width + 1) // 2 if self.is_dense else self.covariances.shape[1]
         return count - 1 + count * width + len(self.covariances) * per_covariance
 
+    def precisions(self) -> np.ndarray:
+        """Each cluster's inverse covariance: matrices (K, d, d) for the dense types, else diagonals (K, d)."""
+        if not self.is_dense:
+            return np.square(self._whiteners[:, :, 0])
+        inverses = self._whiteners.swapaxes(1, 2) @ self._whiteners
+        return np.broadcast_to(inverses, (self.n_components, self.width, self.width))
+
     def posterior(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The memberships (K, n) and log densities (n,) of points (d, n)."""
-        return self._posterior(self._offsets(points))
+        shares = np.empty((self.n_components, points.shape[1]))
+        for start in range(0, points.shape[1], _POINTS_IN_CACHE):
+            part = slice(start, start + _POINTS_IN_CACHE)
+            offsets = points[:, part] - self.means[:, :, None]
+            whitened = self._whiteners @ offsets if self.is_dense else np.multiply(offsets, self._whiteners, out=offsets)
+            shares[:, part] = self.log_scales[:, None] - np.einsum("kdn,kdn->kn", whitened, whitened) / 2
+        return shares, normalise(shares)
 
     def moments(self, points: np.ndarray, memberships: np.ndarray | None = None) -> np.ndarray:
         """The expectation step: sums over points (d, n) that add up across blocks, one row per cluster.
 
-        A row holds the membership-weighted sums of the log density, of 1, of the offsets from the cluster's
-        mean, and of their products. Offsets keep the precision that raw squares lose on far outliers.
-        Memberships (K, n) are this mixture's own unless given.
+        A row holds a share of the summed log density, and the membership-weighted sums of 1, of the offsets from
+        the cluster's mean, and of their products. Memberships (K, n) are this mixture's own unless given.
         """
-        offsets = self._offsets(points)
-        own, log_density = self._posterior(offsets)
+        own, log_density = self.posterior(points)
         shares = own if memberships is None else memberships
+        offsets = points - self.means[:, :, None]
         if self.is_dense:
             products = (offsets * shares[:, None, :]) @ offsets.swapaxes(1, 2)
         else:
@@ -139,21 +152,17 @@ class Mixture:
             covariances = np.where(alive, covariances, self.covariances)
         return Mixture(self.covariance_type, weights, self.means + shifts, covariances)
 
-    def _offsets(self, points: np.ndarray) -> np.ndarray:
-        return points - self.means[:, :, None]
 
-    def _posterior(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if self.is_dense:
-            whitened = self._whiteners @ offsets
-            distances = np.einsum("kdn,kdn->kn", whitened, whitened)
-        else:
-            distances = (np.square(self._whiteners) @ np.square(offsets))[:, 0]
-        log_terms = self._log_scales[:, None] - distances / 2
-        peak = log_terms.max(axis=0)
-        log_terms -= peak
-        terms = np.exp(np.maximum(log_terms, _LOG_SMALLEST)) * (log_terms > _LOG_SMALLEST)
-        total = terms.sum(axis=0)
-        return terms / total, peak + np.log(total)
+def normalise(log_terms: np.ndarray) -> np.ndarray:
+    """Turn the logarithms (..., K, n) of weight times density into memberships in place; return log densities."""
+    peak = log_terms.max(axis=-2, keepdims=True)
+    log_terms -= peak
+    counts = log_terms > _LOG_SMALLEST
+    terms = np.exp(np.maximum(log_terms, _LOG_SMALLEST, out=log_terms), out=log_terms)
+    terms *= counts
+    total = terms.sum(axis=-2, keepdims=True)
+    terms /= total
+    return (peak + np.log(total))[..., 0, :]
 
 
 def masses(moments: np.ndarray) -> np.ndarray:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from softrec.functions.arrow import to_matrix
 
@@ -18,17 +20,17 @@ Key = TypeVar("Key", bound=Hashable)
 Statistic = Callable[[np.ndarray], np.ndarray]
 
 # A block and its intermediates should fit a core's cache.
-_BLOCK_ROWS = 640
-_MIN_PARTITION_ROWS = 1000
+_BLOCK_ROWS = 512
+_MIN_PARTITION_ROWS = 2500
 _MAX_PARTITION_ROWS = 500_000
-_PARTIAL_SCHEMA = "part int, sums binary"
+_PARTIAL_SCHEMA = StructType().add("part", LongType()).add("sums", BinaryType())
 
 
 class Points:
     """The ``features`` of a frame, cached as small dense blocks. Use it as a context manager.
 
-    Rows are placed and ordered by their unique ``key``, so sums repeat bit for bit, also when a lost
-    executor's blocks are computed again.
+    The unique ``key`` fixes where each row lies, so sums repeat bit for bit, also when a lost executor's blocks
+    are computed again. Sorting by the last features gives each block few distinct labels.
     """
 
     def __init__(self, rows: DataFrame, key: str, count: int, partitions: int | None = None, fan_in: int = 32) -> None:
@@ -38,7 +40,7 @@ class Points:
         self.count = count
         self._partitions = partitions or _partition_count(rows, count)
         self._fan_in = fan_in
-        placed = self.rows.repartition(self._partitions, "key").sortWithinPartitions("key")
+        placed = self.rows.repartition(self._partitions, "key").sortWithinPartitions(F.reverse("features"), "key")
         self._blocks = placed.select("features").mapInArrow(_pack, "width int, block binary")
 
     def __enter__(self) -> Points:
@@ -49,26 +51,35 @@ class Points:
         self._blocks.unpersist()
 
     def sum(self, statistics: Mapping[Key, Statistic]) -> dict[Key, np.ndarray]:
-        """Sum any number of statistics over all blocks (d, n), in one pass.
+        """Sum any number of statistics over all blocks (d, n), in one pass."""
+        functions = list(statistics.values())
+
+        def over_blocks(blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
+            return _add([function(block) for function in functions] for block in blocks)
+
+        return self.sum_partitions(list(statistics), over_blocks)
+
+    def sum_partitions(
+        self, keys: Sequence[Key], statistics: Callable[[Iterator[np.ndarray]], list[np.ndarray]]
+    ) -> dict[Key, np.ndarray]:
+        """The same for a function that takes a partition's blocks and gives one array per key, or none without blocks.
 
         Each task sends one row. Rows are merged in a tree, so nothing receives more than ``fan_in`` of them.
         """
-        functions = list(statistics.values())
-        if not functions:
+        if not keys:
             return {}
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = _add([function(block) for function in functions] for block in _unpack(batches))
+            sums = statistics(_unpack(batches))
             if sums:
-                yield pa.record_batch({"sums": [pickle.dumps(sums)]})
+                yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [pickle.dumps(sums)]})
 
-        partials = self._blocks.mapInArrow(sum_partition, "sums binary")
-        partials, remaining = partials.withColumn("part", F.spark_partition_id()), self._partitions
+        partials, remaining = self._blocks.mapInArrow(sum_partition, _PARTIAL_SCHEMA), self._partitions
         while remaining > self._fan_in:
-            parents = partials.withColumn("parent", (F.col("part") / self._fan_in).cast("int"))
+            parents = partials.withColumn("parent", F.floor(F.col("part") / self._fan_in))
             partials = parents.groupBy("parent").applyInArrow(_merge_group, _PARTIAL_SCHEMA)
             remaining = math.ceil(remaining / self._fan_in)
-        return dict(zip(statistics, _merge(partials.collect()), strict=True))
+        return dict(zip(keys, _merge(partials.toArrow()), strict=True))
 
 
 def _partition_count(rows: DataFrame, count: int) -> int:
@@ -96,9 +107,9 @@ def _add(terms: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
     return sums
 
 
-def _merge(partials: Iterable[Mapping]) -> list[np.ndarray]:
-    return _add(pickle.loads(row["sums"]) for row in sorted(partials, key=lambda row: row["part"]))
+def _merge(partials: pa.Table) -> list[np.ndarray]:
+    return _add(pickle.loads(partials["sums"][row].as_buffer()) for row in np.argsort(partials["part"]))
 
 
 def _merge_group(partials: pa.Table) -> pa.Table:
-    return pa.table({"part": partials["parent"][:1], "sums": [pickle.dumps(_merge(partials.to_pylist()))]})
+    return pa.table({"part": partials["parent"][:1], "sums": [pickle.dumps(_merge(partials))]})

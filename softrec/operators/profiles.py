@@ -41,16 +41,29 @@ def purchase_history(invoices: DataFrame, catalogue_ids: DataFrame, n_products:
     return marked.select(*pairs.columns, F.col("in_catalogue").isNotNull().alias("in_catalogue"))
 
 
+def bought_memberships(invoices: DataFrame, catalogue: Catalogue, like: DataFrame | None = None) -> DataFrame:
+    """Each user's distinct catalogue products, with their ``probs`` and an ``n_products`` of 1."""
+    bought = catalogue.attach(purchases(invoices), ["probs"], like=invoices if like is None else like)
+    return bought.withColumn("n_products", F.lit(1))
+
+
 def uniform_vector(n_clusters: int) -> Column:
     """The vector of a cold start: a user who has bought nothing that is in the catalogue."""
     return constant([1 / n_clusters] * n_clusters, "array<double>")
 
 
+def membership_totals(n_clusters: int) -> list[Column]:
+    """Aggregates that add up rows of ``n_products`` and ``probs`` to one row of the same form."""
+    sums = F.array(*map(F.sum, elements("probs", n_clusters)))
+    return [F.sum("n_products").alias("n_products"), sums.alias("probs")]
+
+
 def vector_aggregates(n_clusters: int) -> list[Column]:
-    """``n_products`` and ``user_vec``, over rows that hold each of a user's products' ``probs`` once."""
-    means = [F.avg(membership) for membership in elements("probs", n_clusters)]
-    norm, n_products = total(means) + EPSILON, F.count("probs")
-    vector = F.when(n_products > 0, F.array(*(mean / norm for mean in means))).otherwise(uniform_vector(n_clusters))
+    """``n_products`` and ``user_vec``, over rows of ``bought_memberships`` or over totals of such rows."""
+    n_products = F.coalesce(F.sum("n_products"), F.lit(0))
+    sums = [F.sum(membership) for membership in elements("probs", n_clusters)]
+    norm = total(sums) + n_products * EPSILON
+    vector = F.when(n_products > 0, F.array(*(summed / norm for summed in sums))).otherwise(uniform_vector(n_clusters))
     return [n_products.alias("n_products"), vector.alias("user_vec")]
 
 
@@ -63,8 +76,7 @@ def price_aggregates() -> list[Column]:
 
 def cluster_vectors(users: DataFrame, invoices: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add to users the mean memberships of the catalogue products that they bought, uniform for cold starts."""
-    bought = catalogue.attach(purchases(invoices), ["probs"], like=invoices)
-    vectors = bought.groupBy("user_id").agg(*vector_aggregates(catalogue.n_clusters))
+    vectors = bought_memberships(invoices, catalogue).groupBy("user_id").agg(*vector_aggregates(catalogue.n_clusters))
     return users.join(vectors, "user_id", "left").select(
         *users.columns,
         F.coalesce("n_products", F.lit(0)).alias("n_products"),
@@ -81,6 +93,15 @@ def price_statistics(invoices: DataFrame, users: DataFrame | None = None) -> Dat
     return lines.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(*price_aggregates())
 
 
+def full_profiles(invoices: DataFrame, bought: DataFrame, n_clusters: int) -> DataFrame:
+    """Each buyer's lines, vector and price statistics, given their ``bought_memberships``. Works on streams too."""
+    lines = invoices.filter(F.col("user_id").isNotNull()).select("user_id", "price", F.lit(True).alias("is_line"))
+    facts = lines.unionByName(bought.select("user_id", "n_products", "probs"), allowMissingColumns=True)
+    return facts.groupBy("user_id").agg(
+        F.count("is_line").alias("n_lines"), *vector_aggregates(n_clusters), *price_aggregates()
+    )
+
+
 def preferred_cluster(user_vec: Column) -> Column:
     """The cluster that a user leans to most; the lowest on ties."""
     return argmax(user_vec)

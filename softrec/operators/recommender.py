@@ -38,8 +38,9 @@ EXPLAINED = (*SCORING_COLUMNS, "category", "rating", "discount_pct")
 # Searching for the largest affinity on this scale shrinks the tie tolerance to the size of rounding errors.
 _AFFINITY_SCALE = 256.0
 _TYPICAL_DIVERSITY_WEIGHT = 0.3
-# About how much the price score changes when the price grows by the factor e.
-_PRICE_SLOPE = 0.3
+# About how much a score changes when a membership grows by 1, and when the price grows by the factor e.
+_MEMBERSHIP_SLOPE = 0.7
+_PRICE_SLOPE = 0.6
 
 
 class Recommender:
@@ -84,9 +85,7 @@ class Recommender:
 
     def store_history(self) -> Recommender:
         """Condense the invoices now and keep the result, for a recommender that answers more than one table."""
-        self._buyers, self._bought = concurrently(
-            self.invoices.sparkSession, lambda: materialize(self._buyers), lambda: materialize(self._bought)
-        )
+        self._buyers = materialize(self._buyers)
         return self
 
     def with_profiles(self, rows: DataFrame, hot_users: HotKeys = NO_HOT_KEYS) -> DataFrame:
@@ -135,8 +134,8 @@ class Recommender:
     @cached_property
     def _buyers(self) -> DataFrame:
         """Each buyer's vector, price statistics and largest affinity, which is itself a search for one hit."""
-        prices = profiles.price_statistics(self.invoices).drop("n_prices")
-        buyers = profiles.cluster_vectors(prices, self.invoices, self.catalogue).drop("n_products", "cold_start")
+        buyers = profiles.full_profiles(self.invoices, self._bought.withColumnRenamed("owner", "user_id"), self.catalogue.n_clusters)
+        buyers = buyers.select("user_id", "user_vec", "mean_price", "std_price")
         affinities = [affinity * _AFFINITY_SCALE for affinity in elements("user_vec", self.catalogue.n_clusters)]
         offset, terms = _centered(affinities)
         unused = [0.0] * (self.catalogue.n_clusters + 1 + len(self.strategies) + len(self._factors))
@@ -148,8 +147,10 @@ class Recommender:
 
     @cached_property
     def _bought(self) -> DataFrame:
-        pairs = profiles.purchases(self.invoices).withColumnRenamed("user_id", "owner")
-        return self._index.exclusions(pairs, like=self.invoices)
+        """What each user owns in each block of the index, with the totals of its memberships."""
+        pairs = profiles.bought_memberships(self.invoices, self.catalogue).withColumnRenamed("user_id", "owner")
+        totals = profiles.membership_totals(self.catalogue.n_clusters)
+        return self._index.exclusions(pairs, *totals, like=self.invoices)
 
     def _item(self) -> Column:
         """A product's side of the final score.
@@ -165,13 +166,13 @@ class Recommender:
         memberships = elements("probs", n_clusters)
         factors = [F.coalesce(score.product, F.lit(0)) * score.weight for score in self._factors]
         typical = Weights(*(fmean(map(abs, column)) for column in zip(*self.strategies.values(), strict=True)))
-        cluster_effect = max(typical.cluster_probability_score, typical.diversity_score)
         return scores.item(
             terms=[*memberships, *in_cluster(n_clusters), newness, *merits, *factors],
             layout=[
                 *merits,
                 *factors,
-                *(membership * cluster_effect for membership in memberships),
+                *in_cluster(n_clusters),
+                *(membership * (typical.cluster_probability_score * _MEMBERSHIP_SLOPE) for membership in memberships),
                 F.log1p("price") * (typical.price_similarity_score * _PRICE_SLOPE),
             ],
             bell=Bell(center=F.col("price")),

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from softrec.functions.arrow import runs, to_matrix
 from softrec.operators.joins import NO_HOT_KEYS, HotKeys, lookup
 from softrec.operators.search.layout import split
-from softrec.operators.search.nodes import LEAF_SIZE, NODE_SCHEMA, Block, Node, Page
+from softrec.operators.search.nodes import NODE_SCHEMA, Block, Node, Page, to_words
 from softrec.operators.search.ranking import keep_best
 from softrec.runtime import materialize, materialize_counted, materialize_observed, task_count
 
@@ -38,7 +38,8 @@ _BLOCKS_PER_PARTITION = 4
 _MAX_CELLS = 4096
 _SAMPLED_PER_CELL = 64
 _VISITS_PER_TASK = 200_000
-_MIN_VISITS_PER_LANE = 2_000
+_LANES_PER_TASK = 16
+_MIN_VISITS_PER_LANE = 4_000
 
 
 @dataclass(frozen=True)
@@ -83,17 +84,23 @@ class SearchIndex:
         self._top_node = top.node if top else None
         self._top_payload = self._spark.sparkContext.broadcast(top.payload) if top else None
 
-    def exclusions(self, pairs: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """Pack distinct pairs of ``owner`` and item id into one sparse bitmap per owner and block.
+    def exclusions(self, pairs: DataFrame, *aggregates: Column, like: DataFrame | None = None) -> DataFrame:
+        """Store distinct pairs of ``owner`` and item id as one sparse bitmap per owner and block.
 
-        However much an owner has, no row and no group is larger than a block.
+        However much an owner has, no row and no group is larger than a block. ``aggregates`` of the pairs are
+        taken in the same pass. For ``like``, see ``joins.lookup``.
         """
-        slots = self._levels[0].select("node", F.posexplode("slots").alias("slot", self._id))
-        placed = lookup(pairs, slots, self._id, self._count, like=like).repartition("owner", "node")
-        words = placed.groupBy("owner", "node", F.expr(f"int(slot div {LEAF_SIZE}) AS leaf")).agg(
-            F.expr(f"bit_or(shiftleft(1L, slot % {LEAF_SIZE})) AS bits")
+
+        @F.arrow_udf(_EXCLUDED_TYPE)
+        def bitmap(slots: pa.Array) -> pa.Array:
+            return to_words(slots)
+
+        places = self._levels[0].select("node", F.posexplode("slots").alias("slot", self._id))
+        # Spark sorts these groups by the first 8 bytes of the first key, which ids tend to share and hashes do not.
+        groups = lookup(pairs, places, self._id, self._count, like=like).groupBy(
+            F.hash("owner").alias("prefix"), "owner", "node"
         )
-        return words.groupBy("owner", "node").agg(F.collect_list(F.struct("leaf", "bits")).alias("excluded"))
+        return materialize(groups.agg(bitmap(F.collect_list("slot")).alias("excluded"), *aggregates).drop("prefix"))
 
     def search(
         self, searches: DataFrame, exclusions: DataFrame | None = None, hot_owners: HotKeys = NO_HOT_KEYS
@@ -106,7 +113,7 @@ class SearchIndex:
         def with_exclusions(visits: DataFrame) -> DataFrame:
             if exclusions is None:
                 return visits.withColumn("excluded", F.lit(None).cast(_EXCLUDED_TYPE))
-            return hot_owners.join(visits, exclusions, ["owner", "node"], "left")
+            return hot_owners.join(visits, exclusions.select("owner", "node", "excluded"), ["owner", "node"], "left")
 
         unanswered = searches.withColumn("hits", F.array().cast(self._hits_type))
         if self._top_node is None:
@@ -200,10 +207,10 @@ def _meet(
     """Shuffle visits and their nodes together, each node ahead of its visits, and stream the visits past it.
 
     The best blocks draw most visits, so a busy node is copied to as many lanes as it needs. There are at most
-    four busy nodes per task, which bounds the broadcast that names them.
+    ``_LANES_PER_TASK`` busy nodes per task, which bounds the broadcast that names them.
     """
     tasks = max(task_count(visits.sparkSession), math.ceil(n_visits / _VISITS_PER_TASK))
-    per_lane = max(n_visits / (4 * tasks), _MIN_VISITS_PER_LANE)
+    per_lane = max(n_visits / (_LANES_PER_TASK * tasks), _MIN_VISITS_PER_LANE)
     loads = like.groupBy("node").agg(F.ceil(F.count("*") / per_lane).cast("int").alias("n_lanes"))
     busy = HotKeys(loads.filter("n_lanes > 1").withColumnRenamed("node", "hot_key"))
     hosts = busy.copy(nodes.select("node", "payload").join(loads, "node", "left_semi"), "node")

@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from softrec.functions.arrow import list_rows, to_lists, to_matrix
 from softrec.operators.search.layout import split
-from softrec.operators.search.ranking import TIE, Searches, best_first
+from softrec.operators.search.ranking import TIE, Hits, Searches, flushed
 
 # The items of a leaf are the bits of one 64-bit word in a table of exclusions.
 LEAF_SIZE = 64
@@ -22,7 +22,8 @@ NODE_SCHEMA = (
 )
 
 _SEARCHES_AT_ONCE = 256
-_MAX_LEAVES_AT_ONCE = 16
+_LEAVES_AT_ONCE = 2048
+_LEAVES_IN_CACHE = 48
 
 
 @dataclass
@@ -56,18 +57,25 @@ class Node:
             }
         )
 
-    def ranked_groups(self, searches: Searches) -> tuple[np.ndarray, np.ndarray]:
-        """For each search, the groups from most to least promising, and the highest score that each may hold."""
-        bounds = np.maximum(searches.terms, 0) @ self.high[3:] + np.minimum(searches.terms, 0) @ self.low[3:]
-        first, last = np.maximum(self.low[1], searches.lowest), np.minimum(self.high[1], searches.highest)
-        distance = np.clip(searches.center, first, last) - searches.center
-        bounds += np.maximum(searches.gain + self.high[0], 0) * _bell(distance, searches.width + self.high[2])
+    def bounds(self, searches: Searches) -> np.ndarray:
+        """For each search and group, the highest score that an item in the group could have."""
+        first, last = self.low[1], self.high[1]
+        distance = np.minimum(np.maximum(searches.center, first), last)
+        distance -= searches.center
+        bounds = _bell(distance, searches.width + _squeezed(self.high[2]))
+        bounds *= np.maximum(searches.gain + _squeezed(self.high[0]), 0)
+        signed = np.hstack([np.maximum(searches.terms, 0), np.minimum(searches.terms, 0), searches.offset])
+        bounds += signed @ np.vstack([self.high[3:], self.low[3:], np.ones_like(first)])
+
         for key, signatures in enumerate(self.signatures):
-            wanted, on_miss = _signature(searches.keys[:, [key]]), searches.on_miss[:, [key]]
-            bounds += np.where(signatures & wanted == wanted, np.maximum(searches.on_match[:, [key]], on_miss), on_miss)
-        bounds = np.where(first <= last, bounds + searches.offset, -np.inf)
-        order = np.argsort(self.first_ranks * (TIE / len(self.sorted_ids)) - bounds, axis=1)
-        return order, np.take_along_axis(bounds, order, axis=1)
+            on_miss = searches.on_miss[:, [key]]
+            on_match = np.maximum(searches.on_match[:, [key]], on_miss)
+            ruled = np.flatnonzero((on_match != 0) | (on_miss != 0))
+            wanted = _signature(searches.keys[ruled, key, None])
+            bounds[ruled] += np.where(signatures & wanted == wanted, on_match[ruled], on_miss[ruled])
+        lowest, highest = searches.lowest, searches.highest
+        np.putmask(bounds, (last < lowest) | (first > highest) | (lowest > highest), -np.inf)
+        return bounds
 
     def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Searches]]:
         """A batch in pieces that are small enough to hold a matrix of searches by groups."""
@@ -97,8 +105,9 @@ class Page(Node):
         the beam tells that the search is not finished.
         """
         for visits, searches in self.chunks(batch):
-            order, bounds = (matrix[:, : beam + 1] for matrix in self.ranked_groups(searches))
-            rows, places = np.nonzero(searches.opens(bounds, self.first_ranks[order]))
+            bounds = self.bounds(searches)
+            order = _by_promise(bounds)[:, : beam + 1]
+            rows, places = np.nonzero(searches.opens(np.take_along_axis(bounds, order, 1), self.first_ranks[order]))
             position = np.maximum(visits["position"].to_numpy()[rows], places)
             routed = visits.drop_columns(["node", "position"]).take(rows)
             yield routed.append_column("node", pa.array(self.children[order[rows, places]])).append_column(
@@ -122,7 +131,7 @@ class Block(Node):
         order, _ = split(to_matrix(item.field("layout")), LEAF_SIZE)
         ranks = np.pad(order, (0, -len(order) % LEAF_SIZE), mode="edge").reshape(-1, LEAF_SIZE)
         bell = [item.field(name).to_numpy(False) for name in ("gain", "center", "width")]
-        values = np.column_stack([*bell, to_matrix(item.field("terms"))])[ranks].swapaxes(1, 2).copy()
+        values = np.column_stack([*bell, flushed(to_matrix(item.field("terms")))])[ranks].swapaxes(1, 2).copy()
         keys = to_matrix(item.field("keys"))[ranks].swapaxes(1, 2).copy()
         boxes = values.min(axis=2).T.copy(), values.max(axis=2).T.copy(), np.bitwise_or.reduce(_signature(keys), 2).T
         block = cls(details[0], ranks.min(axis=1), *boxes, values, keys, ranks, details.drop_columns("item"))
@@ -144,45 +153,74 @@ class Block(Node):
             excluded[:, -1] |= -1 << used
         return excluded
 
-    def _best(self, searches: Searches, excluded: np.ndarray) -> list[np.ndarray]:
+    def _best(self, searches: Searches, excluded: np.ndarray) -> Hits:
         """Score leaves in the order of promise, ever more at once, until none is left that could beat the floor."""
-        order, bounds = self.ranked_groups(searches)
-        sizes = searches.size[:, 0]
-        hits = [np.empty(0, int), np.empty(0), np.empty(0, int)]
-        start, stride = 0, 1
-        while start < order.shape[1] and (bounds[:, [start]] > searches.floor - 2 * TIE).any():
+        bounds = self.bounds(searches)
+        order = _by_promise(bounds)
+        hits, start, stride = Hits.none(), 0, 1
+        while start < order.shape[1]:
             leaves = order[:, start : start + stride]
-            rows, places = np.nonzero(searches.opens(bounds[:, start : start + stride], self.first_ranks[leaves]))
-            leaves, visitors = leaves[rows, places], searches.take(rows)
-            scores, ranks = self._scores(visitors, leaves, excluded[rows, leaves]), self.ranks[leaves]
-            admitted = np.nonzero(visitors.admits(scores, ranks))
-            hits = [np.concatenate(pair) for pair in zip(hits, (rows[admitted[0]], scores[admitted], ranks[admitted]))]
-            kept = best_first(*hits, sizes)
-            hits = [column[kept] for column in hits]
-
-            counts = np.bincount(hits[0], minlength=len(sizes))
-            full = (counts == sizes) & (counts > 0)
-            last = np.cumsum(counts)[full] - 1
-            searches.floor[full, 0], searches.floor_rank[full, 0] = hits[1][last], hits[2][last]
-            start, stride = start + stride, min(2 * stride, _MAX_LEAVES_AT_ONCE)
-        return hits
+            promised = np.take_along_axis(bounds, leaves, 1)
+            if not searches.opens(promised + TIE, -1).any():
+                break
+            rows, places = np.nonzero(searches.opens(promised, self.first_ranks[leaves]))
+            leaves = leaves[rows, places]
+            scores = self._scores(searches.take(rows), leaves, excluded[rows, leaves])
+            hits = searches.offer(hits, rows, scores, self.ranks[leaves])
+            start, stride = start + stride, min(2 * stride, _LEAVES_AT_ONCE // max(len(set(rows)), 16))
+        return hits.take(hits.rows.argsort(kind="stable"))
 
     def _scores(self, searches: Searches, leaves: np.ndarray, excluded: np.ndarray) -> np.ndarray:
         """The scores of one leaf per search, with minus infinity for items that are ruled out."""
-        values = self.values[leaves]
-        gain, center, width = values[:, 0], values[:, 1], values[:, 2]
-        scores = searches.offset + (searches.terms[:, None, :] @ values[:, 3:])[:, 0]
-        scores += (searches.gain + gain) * _bell(center - searches.center, searches.width + width)
-        for key in range(self.keys.shape[1]):
+        gain, center, width = (self.values[leaves, row] for row in range(3))
+        scores = _bell(center - searches.center, searches.width + width)
+        scores *= searches.gain + gain
+        scores += searches.offset
+        for start in range(0, len(leaves), _LEAVES_IN_CACHE):
+            rows = slice(start, start + _LEAVES_IN_CACHE)
+            scores[rows] += (searches.terms[rows, None] @ self.values[leaves[rows], 3:])[:, 0]
+        for key in np.flatnonzero(searches.on_match.any(axis=0) | searches.on_miss.any(axis=0)):
             matches = self.keys[leaves, key] == searches.keys[:, [key]]
             scores += np.where(matches, searches.on_match[:, [key]], searches.on_miss[:, [key]])
         ruled_out = np.unpackbits(excluded.view(np.uint8), bitorder="little").view(bool).reshape(scores.shape)
-        return np.where(ruled_out | (center < searches.lowest) | (center > searches.highest), -np.inf, scores)
+        np.putmask(scores, ruled_out | (center < searches.lowest) | (center > searches.highest), -np.inf)
+        return scores
+
+
+def to_words(slots: pa.ListArray) -> pa.ListArray:
+    """Turn lists of slots in a block into lists of the leaves that they touch, each with one bit per slot."""
+    places = np.sort((list_rows(slots) << 32) + slots.flatten().to_numpy())
+    words, starts = np.unique(places - places % LEAF_SIZE, return_index=True)
+    leaves = ((words & 0xFFFFFFFF) // LEAF_SIZE).astype(np.int32)
+    bits = np.bitwise_or.reduceat(1 << places % LEAF_SIZE, starts)
+    entries = pa.StructArray.from_arrays([leaves, bits], ["leaf", "bits"])
+    return to_lists(entries, np.bincount(words >> 32, minlength=len(slots)))
+
+
+def _by_promise(bounds: np.ndarray) -> np.ndarray:
+    """Each row's columns by falling bound, the earlier column first among equals.
+
+    The column number replaces the last bits of the gap to the best bound, as sorting is much faster than argsort.
+    """
+    last_bits = (1 << bounds.shape[1].bit_length()) - 1
+    keys = (np.nan_to_num(bounds.max(axis=1, keepdims=True)) - bounds).view(np.int64)
+    keys &= ~last_bits
+    keys |= np.arange(bounds.shape[1])
+    keys.sort(axis=1)
+    keys &= last_bits
+    return keys
 
 
 def _bell(distance: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """A Gaussian of height 1. Its tail is held at 1e-87, well clear of slow subnormal numbers."""
-    return np.exp(-0.5 * np.square(np.clip(distance / width, -20, 20)))
+    """Turn distances, in place, into a Gaussian of height 1. Its tail is held at 1e-87, clear of subnormal numbers."""
+    distance *= distance
+    distance *= -0.5 / (width * width)
+    return np.exp(np.maximum(distance, -200, out=distance), out=distance)
+
+
+def _squeezed(row: np.ndarray) -> np.ndarray:
+    """A row of equal values as one value, which saves a pass over a matrix."""
+    return row[:1] if (row == row[0]).all() else row
 
 
 def _signature(keys: np.ndarray) -> np.ndarray:

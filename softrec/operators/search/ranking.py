@@ -14,6 +14,24 @@ from softrec.functions.arrow import list_rows, to_lists, to_matrix
 TIE = 1e-12
 
 
+class Hits(NamedTuple):
+    """The items found so far for a batch of searches: the search's row, the score and the id's rank of each."""
+
+    rows: np.ndarray
+    scores: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def none(cls) -> Hits:
+        return cls(np.empty(0, int), np.empty(0), np.empty(0, int))
+
+    def take(self, places: np.ndarray) -> Hits:
+        return Hits(*(column[places] for column in self))
+
+    def join(self, other: Hits) -> Hits:
+        return Hits(*map(np.concatenate, zip(self, other, strict=True)))
+
+
 class Searches(NamedTuple):
     """The fields of the ``search`` column, and each search's floor: the last entry of its list once that is full.
 
@@ -43,6 +61,7 @@ class Searches(NamedTuple):
             field.name: to_matrix(values) if pa.types.is_list(field.type) else values.to_numpy(False)[:, None]
             for field, values in zip(search.type, search.flatten(), strict=True)
         }
+        fields["terms"] = flushed(fields["terms"])
         floor = np.where(fields["size"] > 0, batch["floor"].fill_null(-np.inf).to_numpy()[:, None], np.inf)
         floor_rank = np.zeros(len(batch), int)
         if batch["floor_id"].null_count < len(batch):
@@ -52,15 +71,31 @@ class Searches(NamedTuple):
     def take(self, rows: np.ndarray | slice) -> Searches:
         return Searches(*(field[rows] for field in self))
 
-    def admits(self, scores: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """Whether items with these scores and id ranks would get into the lists."""
-        return scores > np.where(ranks < self.floor_rank, self.floor - TIE, self.floor + TIE)
-
-    def opens(self, bounds: np.ndarray, first_ranks: np.ndarray) -> np.ndarray:
+    def opens(self, bounds: np.ndarray, first_ranks: np.ndarray | int) -> np.ndarray:
         """Whether to look into groups of items with these score bounds and smallest id ranks."""
-        with np.errstate(invalid="ignore"):
-            not_worth_it = (self.slack > 0) & (bounds <= self.floor + self.slack * np.abs(self.floor))
-        return self.admits(bounds, first_ranks) & ~not_worth_it
+        margin = np.maximum(TIE, self.slack * np.abs(np.nan_to_num(self.floor)))
+        wins_ties = (first_ranks < self.floor_rank) & (self.slack == 0)
+        return bounds > np.where(wins_ties, self.floor - TIE, self.floor + margin)
+
+    def offer(self, hits: Hits, rows: np.ndarray, scores: np.ndarray, ranks: np.ndarray) -> Hits:
+        """Let scored items compete for the lists, and raise the floors. Line i of the matrices is for ``rows[i]``."""
+        sizes, floor = self.size[:, 0], self.floor[rows]
+        line_floor = np.take_along_axis(np.sort(scores), np.maximum(scores.shape[1] - self.size[rows], 0), 1)
+        lines, slots = np.nonzero((scores >= line_floor - TIE) & (scores > floor - TIE))
+        offered = Hits(rows[lines], scores[lines, slots], ranks[lines, slots])
+        beats_floor = (offered.scores > floor[lines, 0] + TIE) | (offered.ranks < self.floor_rank[offered.rows, 0])
+
+        is_challenged = np.isin(hits.rows, offered.rows[beats_floor], kind="table")
+        rivals = hits.take(is_challenged).join(offered.take(beats_floor))
+        winners = rivals.take(best_first(*rivals, sizes))
+        last = winners.take(_places_in_row(winners.rows) == sizes[winners.rows] - 1)
+        self.floor[last.rows, 0], self.floor_rank[last.rows, 0] = last.scores, last.ranks
+        return hits.take(~is_challenged).join(winners)
+
+
+def flushed(terms: np.ndarray) -> np.ndarray:
+    """Terms with 0 in place of vanishing values, whose products would be slow subnormal numbers."""
+    return np.where(np.abs(terms) < 1e-100, 0.0, terms)
 
 
 def best_first(rows: np.ndarray, scores: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -69,7 +104,7 @@ def best_first(rows: np.ndarray, scores: np.ndarray, ranks: np.ndarray, sizes: n
     rows, scores = rows[by_score], scores[by_score]
     tie_groups = np.cumsum((np.diff(rows, prepend=-1) != 0) | (np.diff(scores, prepend=0.0) < -TIE))
     order = by_score[np.argsort((tie_groups << 32) + ranks[by_score], kind="stable")]
-    return order[np.arange(len(rows)) - rows.searchsorted(rows) < sizes[rows]]
+    return order[_places_in_row(rows) < sizes[rows]]
 
 
 def keep_best(hits: pa.ListArray, sizes: pa.Array) -> pa.ListArray:
@@ -78,3 +113,7 @@ def keep_best(hits: pa.ListArray, sizes: pa.Array) -> pa.ListArray:
     ranks = pc.rank(flat.field(0), tiebreaker="dense").to_numpy().astype(int)
     kept = best_first(rows, flat.field("score").to_numpy(), ranks, sizes.to_numpy())
     return to_lists(flat.take(kept), np.bincount(rows[kept], minlength=len(hits)))
+
+
+def _places_in_row(sorted_rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_rows)) - sorted_rows.searchsorted(sorted_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from softrec.functions.dates import strict_date
 from softrec.functions.numbers import finite
 from softrec.operators.catalogue import Catalogue
-from softrec.operators.profiles import price_aggregates, purchases, vector_aggregates
+from softrec.operators.profiles import bought_memberships, full_profiles
 from softrec.sources.inputs import Inputs
 from softrec.sources.parquet import KeyedTable
 from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
@@ -22,14 +22,9 @@ def track_profiles(inputs: Inputs, catalogue: Catalogue, output: str, trigger: T
 
     State is one entry per pair of user and product, and a few sums per user. No entry grows with a history.
     """
-    lines = inputs.stream("invoices", trigger.files_per_batch).filter(F.col("user_id").isNotNull())
-    first_purchases = catalogue.attach(purchases(lines), ["probs"], like=inputs.read("invoices"))
-    facts = lines.select("user_id", "price", F.lit(True).alias("is_line")).unionByName(
-        first_purchases.drop("product_id"), allowMissingColumns=True
-    )
-    profiles = facts.groupBy("user_id").agg(
-        F.count("is_line").alias("n_lines"), *vector_aggregates(catalogue.n_clusters), *price_aggregates()
-    )
+    lines = inputs.stream("invoices", trigger.files_per_batch)
+    first_purchases = bought_memberships(lines, catalogue, like=inputs.read("invoices"))
+    profiles = full_profiles(lines, first_purchases, catalogue.n_clusters)
     table = KeyedTable(inputs.spark, f"{output}/profiles", ["user_id"])
     run_stream(profiles, "update", table.upsert, output, trigger)
     return table.read()
