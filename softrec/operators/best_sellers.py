@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from softrec.operators.catalogue import Catalogue
+from softrec.operators.joins import NO_HOT_KEYS
 from softrec.operators.profiles import cluster_vectors, preferred_cluster, purchases
 from softrec.operators.search import scores
 from softrec.operators.search.index import IndexLimits, SearchIndex
@@ -38,7 +39,8 @@ def recommend_best_sellers(
     items = materialize(with_sales(catalogue, invoices)).select("product_id", item)
     index = SearchIndex(items, catalogue.size, limits)
 
-    leanings = cluster_vectors(users, invoices, catalogue).withColumn("cluster_id", preferred_cluster(F.col("user_vec")))
+    vectors = cluster_vectors(NO_HOT_KEYS.spread(users, "user_id"), invoices, catalogue)
+    leanings = vectors.withColumn("cluster_id", preferred_cluster(F.col("user_vec")))
     searches = leanings.select(
         F.col("user_id").alias("owner"),
         cluster,

@@ -46,7 +46,8 @@ def parse_calls(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
         *passed, item_no, "error", members, *named({name: read(members[name]) for name, read in _READERS.items()})
     )
     misread = [F.col(name).isNull() & ~F.is_variant_null(members[name]) & members[name].isNotNull() for name in _READERS]
-    checked = typed.withColumn("error", F.coalesce("error", F.when(F.greatest(members.isNull(), *misread), "bad_item")))
+    is_bad = (F.col("item_no") > 0) & F.greatest(members.isNull(), *misread)
+    checked = typed.withColumn("error", F.when(is_bad, "bad_item").otherwise(F.col("error")))
     fields = [F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in _READERS]
     return checked.select(*passed, "item_no", *fields, "error")
 

@@ -15,12 +15,11 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("product_id").agg(latest.alias("latest")).select("product_id", "latest.*")
 
 
-def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """The products after their latest changes, each with its ``origin`` and the ``change_id`` that was applied.
+def apply_changes(products: DataFrame, latest: DataFrame) -> DataFrame:
+    """The products after ``latest_changes``, each with its ``origin`` and the ``change_id`` that was applied.
 
     A change replaces all the columns that it has, and a deletion removes the row. Values stay raw.
     """
-    latest = latest_changes(changes)
     edits = latest.select("product_id", F.struct(*latest.drop("product_id").columns).alias("edit"))
     edit = F.col("edit")
     values = [

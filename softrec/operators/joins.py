@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softrec.runtime import local_table
+from softrec.runtime import local_table, task_count
 
 # Lookup tables are narrow, so this many rows are a few tens of megabytes.
 BROADCAST_ROWS = 250_000
@@ -26,10 +26,14 @@ class HotKeys:
     lanes: DataFrame | None
 
     @classmethod
-    def find(cls, facts: DataFrame, key: str) -> HotKeys:
-        """Estimate the frequent values of a text key from a sample. A miss costs balance, never rows."""
-        sample = facts.select(F.col(key).alias("key")).sample(min(1.0, _SAMPLED_PER_LANE / ROWS_PER_LANE), seed=0)
-        per_lane = min(_SAMPLED_PER_LANE, ROWS_PER_LANE)
+    def find(cls, facts: DataFrame, key: str, row_weight: float = 1.0) -> HotKeys:
+        """Estimate the frequent values of a text key from a sample. A miss costs balance, never rows.
+
+        ``row_weight`` says how many plain rows' worth of work each row brings.
+        """
+        rows_per_lane = max(ROWS_PER_LANE / row_weight, 1.0)
+        per_lane = min(_SAMPLED_PER_LANE, rows_per_lane)
+        sample = facts.select(F.col(key).alias("key")).sample(per_lane / rows_per_lane, seed=0)
         frequent = sample.groupBy("key").count().filter(F.col("count") > per_lane)
         lanes = [
             {"hot_key": value, "n_lanes": math.ceil(count / per_lane)}
@@ -37,11 +41,19 @@ class HotKeys:
         ]
         return cls(local_table(facts.sparkSession, lanes, "hot_key string, n_lanes int") if lanes else None)
 
+    def spread(self, facts: DataFrame, key: str) -> DataFrame:
+        """Partition facts over all tasks by key and ``lane``, so that joins on the key need not move them again."""
+        if self.lanes is None:
+            return facts.repartition(task_count(facts.sparkSession), key)
+        return self.deal(facts, key).repartition(task_count(facts.sparkSession), key, "lane")
+
     def join(self, facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-        """An inner or left join in which ``on[0]`` is the key."""
+        """An inner, left or semi join in which ``on[0]`` is the key. Facts that were ``spread`` keep their lane."""
         if self.lanes is None:
             return facts.join(table, list(on), how)
-        return self.deal(facts, on[0]).join(self.copy(table, on[0]), [*on, "lane"], how).drop("lane")
+        if "lane" not in facts.columns:
+            return self.join(self.deal(facts, on[0]), table, on, how).drop("lane")
+        return facts.join(self.copy(table, on[0]), [*on, "lane"], how)
 
     def deal(self, facts: DataFrame, key: str) -> DataFrame:
         """Give each row one ``lane`` of its key."""

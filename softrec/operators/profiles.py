@@ -53,17 +53,17 @@ def uniform_vector(n_clusters: int) -> Column:
 
 
 def membership_totals(n_clusters: int) -> list[Column]:
-    """Aggregates that add up rows of ``n_products`` and ``probs`` to one row of the same form."""
+    """Aggregates that add up products' ``probs`` to one row like those of ``bought_memberships``."""
     sums = F.array(*map(F.sum, elements("probs", n_clusters)))
-    return [F.sum("n_products").alias("n_products"), sums.alias("probs")]
+    return [F.count("*").alias("n_products"), sums.alias("probs")]
 
 
 def vector_aggregates(n_clusters: int) -> list[Column]:
     """``n_products`` and ``user_vec``, over rows of ``bought_memberships`` or over totals of such rows."""
     n_products = F.coalesce(F.sum("n_products"), F.lit(0))
-    sums = [F.sum(membership) for membership in elements("probs", n_clusters)]
-    norm = total(sums) + n_products * EPSILON
-    vector = F.when(n_products > 0, F.array(*(summed / norm for summed in sums))).otherwise(uniform_vector(n_clusters))
+    means = [F.try_divide(F.sum(membership), n_products) for membership in elements("probs", n_clusters)]
+    norm = total(means) + EPSILON
+    vector = F.when(n_products > 0, F.array(*(mean / norm for mean in means))).otherwise(uniform_vector(n_clusters))
     return [n_products.alias("n_products"), vector.alias("user_vec")]
 
 

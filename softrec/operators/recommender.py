@@ -103,12 +103,12 @@ class Recommender:
 
         Scores within 1e-12 tie, and the smaller product id goes first. See ``scores.search`` for ``slack``.
         """
-        profiled = self.with_profiles(requests, hot_users)
+        profiled = self.with_profiles(hot_users.spread(requests, "user_id"), hot_users)
         weights = {name: weights._asdict() for name, weights in self.strategies.items()}
         weights_type = f"map<string, struct<{', '.join(f'{name}: double' for name in COMPONENTS)}>>"
         weighted = profiled.withColumn("weights", constant(weights, weights_type)[F.col("strategy")])
         searches = weighted.select(*profiled.columns, F.col("user_id").alias("owner"), self._search(slack))
-        return self._index.search(searches, self._bought, hot_users).drop("owner")
+        return self._index.search(searches, self._bought, hot_users).drop("owner", "lane")
 
     def recommend(self, requests: DataFrame, hot_users: HotKeys = NO_HOT_KEYS, slack: float = 0.0) -> DataFrame:
         """The same as one row per hit, with ``rank``, ``product_id``, ``final_score`` and the struct ``product``."""
@@ -148,9 +148,10 @@ class Recommender:
     @cached_property
     def _bought(self) -> DataFrame:
         """What each user owns in each block of the index, with the totals of its memberships."""
-        pairs = profiles.bought_memberships(self.invoices, self.catalogue).withColumnRenamed("user_id", "owner")
+        pairs = profiles.purchases(self.invoices).withColumnRenamed("user_id", "owner")
+        memberships = self.catalogue.products.select("product_id", "probs")
         totals = profiles.membership_totals(self.catalogue.n_clusters)
-        return self._index.exclusions(pairs, *totals, like=self.invoices)
+        return self._index.exclusions(pairs, self.invoices, memberships, totals)
 
     def _item(self) -> Column:
         """A product's side of the final score.

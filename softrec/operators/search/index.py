@@ -10,7 +10,7 @@ Only the single top node is ever broadcast. A table that fits one block is there
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -25,13 +25,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from softrec.functions.arrow import runs, to_matrix
 from softrec.operators.joins import NO_HOT_KEYS, HotKeys, lookup
 from softrec.operators.search.layout import split
-from softrec.operators.search.nodes import NODE_SCHEMA, Block, Node, Page, to_words
+from softrec.operators.search.nodes import NODE_SCHEMA, Block, Node, Page, to_bitmaps
 from softrec.operators.search.ranking import keep_best
 from softrec.runtime import materialize, materialize_counted, materialize_observed, task_count
 
 Work = Callable[[Node, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
-_EXCLUDED_TYPE = "array<struct<leaf: int, bits: bigint>>"
 # A block's number is a monotonically increasing id, whose bits from here up are its partition.
 _PARTITION_SHIFT = 33
 _BLOCKS_PER_PARTITION = 4
@@ -84,18 +83,26 @@ class SearchIndex:
         self._top_node = top.node if top else None
         self._top_payload = self._spark.sparkContext.broadcast(top.payload) if top else None
 
-    def exclusions(self, pairs: DataFrame, *aggregates: Column, like: DataFrame | None = None) -> DataFrame:
+    def exclusions(
+        self,
+        pairs: DataFrame,
+        like: DataFrame | None = None,
+        item_columns: DataFrame | None = None,
+        aggregates: Sequence[Column] = (),
+    ) -> DataFrame:
         """Store distinct pairs of ``owner`` and item id as one sparse bitmap per owner and block.
 
-        However much an owner has, no row and no group is larger than a block. ``aggregates`` of the pairs are
-        taken in the same pass. For ``like``, see ``joins.lookup``.
+        However much an owner has, no row and no group is larger than a block. ``aggregates`` of further
+        ``item_columns`` are taken in the same pass. For ``like``, see ``joins.lookup``.
         """
 
-        @F.arrow_udf(_EXCLUDED_TYPE)
+        @F.arrow_udf("binary")
         def bitmap(slots: pa.Array) -> pa.Array:
-            return to_words(slots)
+            return to_bitmaps(slots)
 
         places = self._levels[0].select("node", F.posexplode("slots").alias("slot", self._id))
+        if item_columns is not None:
+            places = places.join(item_columns, self._id, "left")
         # Spark sorts these groups by the first 8 bytes of the first key, which ids tend to share and hashes do not.
         groups = lookup(pairs, places, self._id, self._count, like=like).groupBy(
             F.hash("owner").alias("prefix"), "owner", "node"
@@ -107,21 +114,21 @@ class SearchIndex:
     ) -> DataFrame:
         """Replace the ``search`` column by ``hits``: the best items' columns and ``score``, best first.
 
-        With ``exclusions``, a search skips the items of the owner that its ``owner`` column names.
+        With ``exclusions``, a search skips the items of the owner that its ``owner`` column names. A single
+        block is searched wherever the searches lie, so they should have been spread by owner.
         """
 
         def with_exclusions(visits: DataFrame) -> DataFrame:
             if exclusions is None:
-                return visits.withColumn("excluded", F.lit(None).cast(_EXCLUDED_TYPE))
-            return hot_owners.join(visits, exclusions.select("owner", "node", "excluded"), ["owner", "node"], "left")
+                return visits.withColumn("excluded", F.lit(None).cast("binary"))
+            key = ["owner", "node"] if "node" in visits.columns else ["owner"]
+            return hot_owners.join(visits, exclusions.select(*key, "excluded").hint("merge"), key, "left")
 
         unanswered = searches.withColumn("hits", F.array().cast(self._hits_type))
         if self._top_node is None:
             return unanswered.drop("search")
         if len(self._levels) == 1:
-            visits = with_exclusions(self._at_top(unanswered)).repartition(task_count(self._spark))
-            keep = searches.drop("search").schema
-            return self._meet_top(visits, Block, *self._scan(keep))
+            return self._meet_top(with_exclusions(searches), Block, *self._scan(searches.drop("search").schema))
 
         lists = materialize(unanswered.withColumn("search_no", F.monotonically_increasing_id()))
         finished, covered, beam = [], 0, 1

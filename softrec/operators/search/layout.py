@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_ENOUGH_TO_MEASURE = 1024
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -38,10 +40,10 @@ def split(points: np.ndarray, group_size: int) -> tuple[np.ndarray, Cells]:
         n_groups = -(-(end - start) // group_size)
         if n_groups <= 1:
             continue
-        members = points[order[start:end]]
-        axis = np.ptp(members, axis=0).argmax()
-        ascending = members[:, axis].argsort(kind="stable")
-        order[start:end], values = order[start:end][ascending], members[ascending, axis]
+        members = order[start:end]
+        axis = np.ptp(points[members[:: 1 + len(members) // _ENOUGH_TO_MEASURE]], axis=0).argmax()
+        members[:] = members[points[members, axis].argsort(kind="stable")]
+        values = points[members, axis]
         middle = values.searchsorted(values[0] / 2 + values[-1] / 2) or len(values) / 2
         cut = min(max(round(middle / group_size), 1), n_groups - 1) * group_size
         lower = len(nodes)

@@ -15,6 +15,7 @@ from softrec.operators.search.ranking import TIE, Hits, Searches, flushed
 
 # The items of a leaf are the bits of one 64-bit word in a table of exclusions.
 LEAF_SIZE = 64
+_WORD = np.dtype([("leaf", "<i4"), ("bits", "<i8")])
 
 NODE_SCHEMA = (
     "first_id string, low array<double>, high array<double>, signatures array<bigint>, slots array<string>, "
@@ -144,11 +145,13 @@ class Block(Node):
             hits = self.details.take(ranks).append_column("score", pa.array(scores)).to_struct_array()
             yield visits.select(keep).append_column("hits", to_lists(hits, np.bincount(rows, minlength=len(visits))))
 
-    def _excluded(self, words: pa.ListArray) -> np.ndarray:
+    def _excluded(self, bitmaps: pa.BinaryArray) -> np.ndarray:
         """One word per search and leaf, with a bit for each excluded item and each unused slot."""
-        excluded = np.zeros((len(words), len(self.ranks)), "<i8")
-        flat = words.flatten()
-        excluded[list_rows(words), flat.field("leaf").to_numpy()] = flat.field("bits").to_numpy()
+        packed = bitmaps.fill_null(b"").to_pylist()
+        words = np.frombuffer(b"".join(packed), _WORD)
+        rows = np.repeat(np.arange(len(packed)), [len(bitmap) // _WORD.itemsize for bitmap in packed])
+        excluded = np.zeros((len(packed), len(self.ranks)), _WORD["bits"])
+        excluded[rows, words["leaf"]] = words["bits"]
         if used := len(self.sorted_ids) % LEAF_SIZE:
             excluded[:, -1] |= -1 << used
         return excluded
@@ -187,14 +190,15 @@ class Block(Node):
         return scores
 
 
-def to_words(slots: pa.ListArray) -> pa.ListArray:
-    """Turn lists of slots in a block into lists of the leaves that they touch, each with one bit per slot."""
+def to_bitmaps(slots: pa.ListArray) -> pa.BinaryArray:
+    """Turn lists of slots in a block into bitmaps: one ``_WORD`` for each leaf that a list touches."""
     places = np.sort((list_rows(slots) << 32) + slots.flatten().to_numpy())
-    words, starts = np.unique(places - places % LEAF_SIZE, return_index=True)
-    leaves = ((words & 0xFFFFFFFF) // LEAF_SIZE).astype(np.int32)
-    bits = np.bitwise_or.reduceat(1 << places % LEAF_SIZE, starts)
-    entries = pa.StructArray.from_arrays([leaves, bits], ["leaf", "bits"])
-    return to_lists(entries, np.bincount(words >> 32, minlength=len(slots)))
+    leaves, starts = np.unique(places - places % LEAF_SIZE, return_index=True)
+    words = np.empty(len(leaves), _WORD)
+    words["leaf"] = (leaves & 0xFFFFFFFF) // LEAF_SIZE
+    words["bits"] = np.bitwise_or.reduceat(1 << places % LEAF_SIZE, starts)
+    ends = (leaves >> 32).searchsorted(np.arange(1, len(slots)))
+    return pa.array([bitmap.tobytes() for bitmap in np.split(words, ends)])
 
 
 def _by_promise(bounds: np.ndarray) -> np.ndarray:

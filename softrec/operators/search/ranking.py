@@ -62,11 +62,11 @@ class Searches(NamedTuple):
             for field, values in zip(search.type, search.flatten(), strict=True)
         }
         fields["terms"] = flushed(fields["terms"])
-        floor = np.where(fields["size"] > 0, batch["floor"].fill_null(-np.inf).to_numpy()[:, None], np.inf)
-        floor_rank = np.zeros(len(batch), int)
-        if batch["floor_id"].null_count < len(batch):
+        floor, floor_rank = np.full(len(batch), -np.inf), np.zeros(len(batch), int)
+        if "floor" in batch.column_names and batch["floor"].null_count < len(batch):
+            floor = batch["floor"].fill_null(-np.inf).to_numpy()
             floor_rank = sorted_ids.to_numpy(False).searchsorted(batch["floor_id"].fill_null("").to_numpy(False))
-        return cls(**fields, floor=floor, floor_rank=floor_rank[:, None])
+        return cls(**fields, floor=np.where(fields["size"] > 0, floor[:, None], np.inf), floor_rank=floor_rank[:, None])
 
     def take(self, rows: np.ndarray | slice) -> Searches:
         return Searches(*(field[rows] for field in self))

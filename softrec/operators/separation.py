@@ -81,10 +81,12 @@ def cluster_silhouettes(points: DataFrame, landmarks_per_cluster: int = 4096, se
     left to chance per landmark is at most the point's distance to the centroid.
     """
     clusters = describe_clusters(points)
-    rates = constant({label: landmarks_per_cluster / size for label, (size, _, _) in clusters.items()}, "map<string, double>")
-    drawn = points.filter(uniform_draw("product_id", seed) <= rates[F.col("primary_cluster").cast("string")])
+    rates = {label: landmarks_per_cluster / cluster.size for label, cluster in clusters.items()}
+    rate = constant(rates, "map<string, double>")[F.col("primary_cluster").cast("string")]
+    drawn = points.withColumn("luck", uniform_draw("product_id", seed) / rate).filter(F.col("luck") <= 1)
+    drawn = drawn.orderBy("luck").limit(2 * landmarks_per_cluster * len(clusters))
     landmarks = {}
-    for label, vectors in _by_cluster(drawn.select("features", "primary_cluster").toArrow()).items():
+    for label, vectors in _by_cluster(drawn.toArrow()).items():
         size, centroid, spread = clusters[label]
         missed = spread - np.linalg.norm(vectors - centroid, axis=1).mean() if len(vectors) < size else 0.0
         landmarks[label] = (size, vectors, missed)

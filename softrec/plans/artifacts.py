@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,17 @@ from softrec.functions.vectors import elements
 from softrec.operators.catalogue import Catalogue, ProductModel
 from softrec.operators.encoding import Encoder
 from softrec.operators.features import engineer
-from softrec.operators.mixture.memberships import MEMBERSHIP_COLUMNS
 from softrec.operators.mixture.model import Mixture
 from softrec.operators.mixture.selection import Selection
 from softrec.runtime import collect_bounded, concurrently, local_table, named
 from softrec.sources import files
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import write_table
+from softrec.sources.outputs import VersionedTable
 from softrec.sources.schemas import SCHEMAS
 
 MODEL_IN_SERVICE = "full_5"
 
+_MANIFEST = "manifest.json"
 _MAX_MODELS = 1000
 
 
@@ -86,61 +88,71 @@ class Clustering:
 
 
 class Artifacts:
-    """A folder with ``encoder``, ``model``, ``features.json``, ``clustered_products`` and ``training_params.json``."""
+    """A folder with the tables ``encoder``, ``model`` and ``clustered_products``, and ``training_params.json``.
+
+    ``manifest.json`` is written last and names the versions that belong together, so a save that stops half way
+    never pairs a new encoder with an old model.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def save_encoder(self, encoder: Encoder) -> DataFrame:
-        return write_table(encoder.to_table(self.spark).coalesce(1), f"{self.folder}/encoder")
-
-    def save_mixtures(self, mixtures: Mapping[str, Mixture]) -> None:
-        rows = [{"model_name": name, "run": run, **mixtures[name].to_row()} for run, name in enumerate(mixtures, 1)]
-        write_table(local_table(self.spark, rows, SCHEMAS["saved_models"].ddl).coalesce(1), f"{self.folder}/model")
-
-    def save_model(self, model: ProductModel) -> None:
-        files.write_json(self.spark, f"{self.folder}/features.json", asdict(model.features))
-        concurrently(
-            self.spark,
-            lambda: self.save_encoder(model.encoder),
-            lambda: self.save_mixtures({model.name: model.mixture}),
-        )
+    def save(
+        self,
+        encoder: Encoder,
+        mixtures: Mapping[str, Mixture] | None = None,
+        features: FeatureConfig = DEFAULTS.features,
+        **tables: DataFrame,
+    ) -> dict[str, DataFrame]:
+        """Save an encoder, any mixtures over it and any further tables, and return all tables as written."""
+        tables["encoder"] = encoder.to_table(self.spark).coalesce(1)
+        if mixtures:
+            rows = [{"model_name": name, "run": run, **mixtures[name].to_row()} for run, name in enumerate(mixtures, 1)]
+            tables["model"] = local_table(self.spark, rows, SCHEMAS["saved_models"].ddl).coalesce(1)
+
+        def publish(name: str) -> str:
+            return VersionedTable(self.spark, f"{self.folder}/{name}").publish(tables[name].write.format("parquet"))
+
+        folders = dict(zip(tables, concurrently(self.spark, *(partial(publish, name) for name in tables)), strict=True))
+        relative = {name: folder.removeprefix(f"{self.folder}/") for name, folder in folders.items()}
+        files.write_json(self.spark, f"{self.folder}/{_MANIFEST}", {"tables": relative, "features": asdict(features)})
+        return {name: self.spark.read.schema(tables[name].schema).parquet(folder) for name, folder in folders.items()}
 
     def save_clustering(self, clustering: Clustering) -> DataFrame:
         """Save the model and the products with one probability column per cluster, and return those as written."""
-        names = _probability_columns(clustering.model)
+        model, names = clustering.model, _probability_columns(clustering.model)
         probabilities = dict(zip(names, elements("probs", len(names)), strict=True))
-        kept = clustering.products.drop("features", *MEMBERSHIP_COLUMNS).columns
-        wide = clustering.products.select(*(f"`{name}`" for name in kept), "primary_cluster", *named(probabilities))
-        written, _ = concurrently(
-            self.spark,
-            lambda: write_table(wide, f"{self.folder}/clustered_products"),
-            lambda: self.save_model(clustering.model),
-        )
-        return written
+        wide = clustering.products.withColumns(probabilities).drop("features", "probs", "cluster_prob", "log_density")
+        written = self.save(model.encoder, {model.name: model.mixture}, model.features, clustered_products=wide)
+        return written["clustered_products"]
 
     def save_selection(self, selection: Selection) -> None:
+        """Save the best parameters and all results of a search."""
         files.write_json(self.spark, f"{self.folder}/training_params.json", selection.to_document())
 
-    def load_encoder(self) -> Encoder:
-        return Encoder.from_table(self.spark.read.parquet(self._existing("encoder")))
+    def path(self, table: str) -> str:
+        """Where a saved table lies. Fails, naming the table, if it is missing."""
+        relative = self._manifest().get("tables", {}).get(table)
+        if relative is None or not files.exists(self.spark, f"{self.folder}/{relative}"):
+            raise FileNotFoundError(f"artifact {table} not found in {self.folder}")
+        return f"{self.folder}/{relative}"
 
     def load_model(self) -> ProductModel:
-        tables = Inputs(self.spark, saved_encoder=self._existing("encoder"), saved_models=self._existing("model"))
-        features = FeatureConfig(**files.read_json(self.spark, self._existing("features.json")))
-        saved = SavedModels.load(tables)
-        return saved.model(next(iter(saved.mixtures)), features)
+        """The saved mixture with its encoder and feature settings."""
+        saved = SavedModels.load(Inputs(self.spark, saved_encoder=self.path("encoder"), saved_models=self.path("model")))
+        return saved.model(next(iter(saved.mixtures)), FeatureConfig(**self._manifest()["features"]))
 
     def load_clustering(self) -> Clustering:
         """The saved model and products. Nothing is fitted and no raw product is read."""
         model = self.load_model()
         names = _probability_columns(model)
-        wide = self.spark.read.parquet(self._existing("clustered_products"))
+        wide = self.spark.read.parquet(self.path("clustered_products"))
         return Clustering(model, wide.withColumn("probs", F.array(*names)).drop(*names))
 
-    def _existing(self, name: str) -> str:
-        return files.require(self.spark, f"{self.folder}/{name}", f"artifact {name}")
+    def _manifest(self) -> dict[str, Any]:
+        path = f"{self.folder}/{_MANIFEST}"
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
 
 
 def _probability_columns(model: ProductModel) -> list[str]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softrec.operators.changes import apply_changes
+from softrec.operators.changes import apply_changes, latest_changes
 from softrec.operators.uploads import check_headers, parse_records
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import VersionedTable, write_table
+from softrec.sources.outputs import VersionedTable, read_table, write_table
 
 
 def screen_uploads(inputs: Inputs, output: str) -> DataFrame:
@@ -27,18 +27,22 @@ def load_uploads(inputs: Inputs, dataset: str, output: str) -> DataFrame:
     table = VersionedTable(inputs.spark, f"{output}/{dataset}")
     uploads = inputs.read("upload_files").filter(F.col("dataset") == dataset)
     if table.versions():
-        uploads = uploads.join(table.read(schema="file_id bigint").select("file_id").distinct(), "file_id", "left_anti")
+        uploads = uploads.join(table.read(schema="file_id bigint").distinct(), "file_id", "left_anti")
     records = parse_records(uploads, dataset)
     status = F.when(F.col("error").isNull(), "loaded").otherwise("quarantined")
-    table.write(records.withColumn("status", status), table.next_version(), "status")
-    return table.read(schema=records.schema).select(*records.columns)
+    table.publish(records.withColumn("status", status).write.format("parquet").partitionBy("status"))
+    return table.read(schema=records.schema)
 
 
 def merge_changes(inputs: Inputs, output: str) -> DataFrame:
-    """Publish the product export with all later edits applied, as the next version of ``<output>/products``.
+    """Bring ``<output>/products``, a copy of the product export, up to date with all edits seen so far.
 
-    Readers see the old version until the new one is complete.
+    ``applied_changes`` remembers each product's latest edit, deletions included. Edits may therefore come over
+    several runs, again or out of order. Readers see the old table until the new one is complete.
     """
-    table = VersionedTable(inputs.spark, f"{output}/products")
-    table.write(apply_changes(*inputs.read_all("products", "product_changes")), table.next_version())
-    return table.latest()
+    products, changes = inputs.read_all("products", "product_changes")
+    applied = f"{output}/applied_changes"
+    if VersionedTable(inputs.spark, applied).versions():
+        changes = changes.unionByName(read_table(inputs.spark, applied))
+    latest = write_table(latest_changes(changes), applied)
+    return write_table(apply_changes(products, latest), f"{output}/products")

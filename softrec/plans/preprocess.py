@@ -13,9 +13,8 @@ from softrec.operators.features import Preparation
 from softrec.operators.mixture.points import Points
 from softrec.plans.artifacts import Artifacts
 from softrec.runtime import concurrently
-from softrec.sources import files
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import write_table
+from softrec.sources.outputs import write_table
 
 
 @dataclass(frozen=True)
@@ -36,21 +35,12 @@ class EncodedProducts:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> EncodedProducts:
-        """Read what ``save`` wrote."""
-        products = spark.read.parquet(files.require(spark, f"{folder}/products", "the preprocessed products"))
-        return cls(products, *concurrently(spark, Artifacts(spark, folder).load_encoder, products.count))
-
-    def save(self, folder: str) -> EncodedProducts:
-        """Write ``products`` and ``encoder``, and go on from the written products."""
-        spark = self.products.sparkSession
-        written, _ = concurrently(
-            spark,
-            lambda: write_table(self.products, f"{folder}/products"),
-            lambda: Artifacts(spark, folder).save_encoder(self.encoder),
-        )
-        return replace(self, products=written)
+        """Read what ``preprocess_products`` wrote."""
+        products, slots = (spark.read.parquet(Artifacts(spark, folder).path(name)) for name in ("products", "encoder"))
+        return cls(products, Encoder.from_table(slots), products.count())
 
     def points(self) -> Points:
+        """The vectors, ready for fitting."""
         return Points(self.products, "product_id", self.count)
 
 
@@ -60,7 +50,8 @@ def preprocess_products(inputs: Inputs, output: str, config: FeatureConfig = DEF
     _, encoded = concurrently(
         inputs.spark, lambda: require_product_key(products), lambda: EncodedProducts.fit(products, config)
     )
-    return encoded.save(output)
+    written = Artifacts(inputs.spark, output).save(encoded.encoder, features=config, products=encoded.products)
+    return replace(encoded, products=written["products"])
 
 
 def preprocess(inputs: Inputs, output: str, config: FeatureConfig = DEFAULTS.features) -> EncodedProducts:

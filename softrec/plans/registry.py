@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from softrec.operators.catalogue import ProductModel
 from softrec.runtime import local_table
-from softrec.sources.parquet import VersionedTable
+from softrec.sources.outputs import VersionedTable
 
 PENDING_APPROVAL = "PendingManualApproval"
 
@@ -67,7 +67,7 @@ class Registry:
         entries = local_table(self._table.spark, {row["model_id"]: row for row in rows}.values(), _SCHEMA)
         new_entries = entries.join(self.read(), "model_id", "left_anti")
         if not new_entries.isEmpty():
-            self._table.write(new_entries.coalesce(1), self._table.next_version())
+            self._table.publish(new_entries.coalesce(1).write.format("parquet"))
 
     def read(self) -> DataFrame:
         return self._table.read() if self._table.versions() else local_table(self._table.spark, [], _SCHEMA)

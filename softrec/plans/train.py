@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softrec.config import DEFAULTS, Config, TrainingConfig
+from softrec.config import DEFAULTS, Config, FeatureConfig, TrainingConfig
 from softrec.operators.behaviour import SEGMENT_FEATURES, activity, segment_features
 from softrec.operators.catalogue import ProductModel
 from softrec.operators.encoding import Encoder
@@ -20,7 +20,7 @@ from softrec.plans.artifacts import Artifacts, Clustering
 from softrec.plans.preprocess import EncodedProducts, preprocess_products
 from softrec.runtime import concurrently, materialize_counted
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import write_table
+from softrec.sources.outputs import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -51,8 +51,7 @@ def train_single(
     """Fit one mixture from several starts, and save it with its encoder."""
     with encoded.points() as points:
         fit = fit_mixture(points, covariance_type, n_components, config.training)
-    name = f"{covariance_type}_{n_components}"
-    artifacts.save_model(ProductModel(name, encoded.encoder, fit.mixture, config.features))
+    artifacts.save(encoded.encoder, {f"{covariance_type}_{n_components}": fit.mixture}, config.features)
     return fit
 
 
@@ -72,11 +71,5 @@ def segment_users(
         F.col("cluster_prob").alias("probability"),
         "probs",
     )
-    artifacts = Artifacts(inputs.spark, output)
-    written, *_ = concurrently(
-        inputs.spark,
-        lambda: write_table(segments, f"{output}/segments"),
-        lambda: artifacts.save_encoder(encoder),
-        lambda: artifacts.save_mixtures({"segments": mixture}),
-    )
-    return written
+    features = FeatureConfig(numeric_features=SEGMENT_FEATURES, categorical_features=())
+    return Artifacts(inputs.spark, output).save(encoder, {"customers": mixture}, features, segments=segments)["segments"]

@@ -54,7 +54,7 @@ def catalogue_base_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an encoder to the catalogue, save it, and return its slots as saved."""
     encoded = EncodedProducts.fit(Inputs(spark, data_dir).read("products"))
-    return Artifacts(spark, new_folder(spark, "encoder")).save_encoder(encoded.encoder)
+    return Artifacts(spark, new_folder(spark, "encoder")).save(encoded.encoder)["encoder"]
 
 
 def encode_with_saved_encoder(spark: SparkSession, data_dir: str) -> DataFrame:

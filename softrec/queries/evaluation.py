@@ -11,8 +11,8 @@ from softrec.operators.best_sellers import top_products
 from softrec.plans.artifacts import Clustering
 from softrec.plans.evaluate import evaluate
 from softrec.runtime import local_table, materialize, materialize_counted, new_folder
-from softrec.sources.csv import write_csv
 from softrec.sources.inputs import Inputs
+from softrec.sources.outputs import write_csv, write_lines
 
 
 def evaluate_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def cluster_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     top = materialize(top_products(Clustering.from_saved(inputs).catalogue(), inputs.read("invoices")))
     entries = F.sort_array(F.collect_list(F.struct(*top.drop("cluster_id").columns)))
-    top.groupBy("cluster_id").agg(entries.alias("top_products")).write.json(new_folder(spark, "cluster-profiles"))
+    profiles = top.groupBy("cluster_id").agg(entries.alias("top_products"))
+    write_lines(profiles.select(F.to_json(F.struct("*"))), new_folder(spark, "cluster-profiles"))
     return top
 
 

@@ -20,8 +20,9 @@ from softrec.operators.scoring import SCORING_COLUMNS, CustomScore, MatchScore
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import StoredLists, recommend_all_users
-from softrec.runtime import concurrently, new_folder
+from softrec.runtime import concurrently, local_table, new_folder
 from softrec.sources.inputs import Inputs
+from softrec.sources.schemas import SCHEMAS
 
 BALANCED = {"balanced": STRATEGIES["balanced"]}
 PRICE_BAND_EDGES = (0, 50, 150, 300, 500, 1_000_000)
@@ -104,13 +105,15 @@ def recommend_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 products that a user without history gets, per strategy, overall and in each category."""
-    recommender = load_recommender(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    catalogue = Clustering.from_saved(inputs).catalogue()
+    strategies = resolve_strategies(inputs.read_optional("custom_strategies"))
+    recommender = Recommender(catalogue, local_table(spark, [], SCHEMAS["invoices"].ddl), strategies)
     no_text = F.lit(None).cast("string")
     filters = F.explode(F.array(no_text, F.lower("category"))).alias("category_filter")
-    shelves = recommender.catalogue.products.select(no_text.alias("user_id"), filters).distinct()
-    requests = standing_requests(per_strategy(shelves, recommender.strategies), top_n=DEFAULTS.recommendation.max_top_n)
-    lists = recommender.with_history(recommender.invoices.limit(0)).recommend(requests)
-    return lists.select("strategy", "category_filter", *_LIST)
+    shelves = catalogue.products.select(no_text.alias("user_id"), filters).distinct()
+    requests = standing_requests(per_strategy(shelves, strategies), top_n=DEFAULTS.recommendation.max_top_n)
+    return recommender.recommend(requests).select("strategy", "category_filter", *_LIST)
 
 
 def recommend_with_custom_component(spark: SparkSession, data_dir: str) -> DataFrame:

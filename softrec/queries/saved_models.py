@@ -77,12 +77,7 @@ def refit_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     saved, encoded = _load(spark, data_dir, ONE_OF_EACH_TYPE)
     with encoded.points() as points:
         fits = em.converge(points, saved.mixtures)
-    artifacts = Artifacts(spark, new_folder(spark, "refit"))
-    concurrently(
-        spark,
-        lambda: artifacts.save_encoder(saved.encoder),
-        lambda: artifacts.save_mixtures({name: fit.mixture for name, fit in fits.items()}),
-    )
+    Artifacts(spark, new_folder(spark, "refit")).save(saved.encoder, {name: fit.mixture for name, fit in fits.items()})
     rows = [{"model_name": name, **row} for name, fit in fits.items() for row in fit.cluster_rows()]
     schema = (
         "model_name string, cluster_id int, weight double, mean array<double>, size bigint, "

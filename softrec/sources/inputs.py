@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from softrec.runtime import concurrently
 from softrec.sources import files
-from softrec.sources.csv import READ_OPTIONS
+from softrec.sources.outputs import CSV_DIALECT, VersionedTable
 from softrec.sources.schemas import MISSING_WORDS, SCHEMAS
 
+# Quoted fields may hold line breaks, and a file whose header differs from the others' is an error.
+_CSV_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 _BYTES_PER_TRIGGER = 16 * 2**30
 
 
@@ -17,7 +19,7 @@ class Inputs:
     """The input tables of a job.
 
     A table is read from the path given under its name, or else from ``<folder>/<name>.parquet`` or
-    ``<folder>/<name>.csv``. A path may be one file or a folder of files.
+    ``<folder>/<name>.csv``. A path may be one file, a folder of files, or a table that another job wrote.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str | None) -> None:
@@ -33,7 +35,8 @@ class Inputs:
         """Where a table lies. Fails, naming the table, if it is nowhere."""
         for path in self._candidates(name):
             if files.exists(self.spark, path):
-                return path
+                versions = VersionedTable(self.spark, path).versions()
+                return versions[max(versions)] if versions else path
         raise FileNotFoundError(f"input {name} not found; looked at {self._candidates(name)}")
 
     def read(self, name: str) -> DataFrame:
@@ -52,13 +55,15 @@ class Inputs:
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive at its path, in micro-batches of bounded size."""
         path = self.path(name)
-        limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else None
         reader = self.spark.readStream.schema(self._open(name).schema)
-        reader = reader.option(*(limit or ("maxBytesPerTrigger", _BYTES_PER_TRIGGER)))
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
         # A file source takes a folder or a glob, so a single file is named by a glob that only it matches.
         source = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.spark, path) else path
         if self._is_csv(path):
-            return _conform(_blank_missing_words(reader.options(**READ_OPTIONS).csv(source)), name)
+            return _conform(_blank_missing_words(reader.options(**_CSV_OPTIONS).csv(source)), name)
         return _conform(reader.parquet(source), name)
 
     def _candidates(self, name: str) -> list[str]:
@@ -75,7 +80,7 @@ class Inputs:
         if name not in self._stored:
             path, reader = self.path(name), self.spark.read
             if self._is_csv(path):
-                self._stored[name] = _blank_missing_words(reader.options(**READ_OPTIONS).csv(path))
+                self._stored[name] = _blank_missing_words(reader.options(**_CSV_OPTIONS).csv(path))
             else:
                 self._stored[name] = reader.parquet(path)
         return self._stored[name]

@@ -14,7 +14,7 @@ from softrec.operators.strategies import resolve_strategies
 from softrec.plans.serve import Service
 from softrec.runtime import concurrently
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import KeyedTable, VersionedTable
+from softrec.sources.outputs import KeyedTable, VersionedTable
 from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
 
 
@@ -24,23 +24,23 @@ def score_calls(inputs: Inputs, service: Service, output: str, trigger: Trigger
     Appends to three tables: ``calls`` as they were sent, ``answers``, and ``errors`` for failed calls and
     rejected items.
     """
-    service.recommender.store_history()
+    service.store_history()
     received, answered, failed = (
         VersionedTable(inputs.spark, f"{output}/{name}") for name in ("calls", "answers", "errors")
     )
 
     def answer_batch(calls: DataFrame, batch: int) -> None:
-        received.write(calls, batch)
-        answers, rejected = service.handle(parse_calls(received.read([batch], calls.schema).drop("version")))
+        received.write_batch(calls, batch)
+        answers, rejected = service.handle(parse_calls(received.read([batch], calls.schema)))
         concurrently(
             inputs.spark,
-            lambda: answered.write(ranked_rows(answers, ["call_id", "item_no"]), batch),
-            lambda: failed.write(rejected.select("call_id", "item_no", "user_id", "error"), batch),
+            lambda: answered.write_batch(ranked_rows(answers, ["call_id", "item_no"]), batch),
+            lambda: failed.write_batch(rejected.select("call_id", "item_no", "user_id", "error"), batch),
         )
 
     calls = inputs.stream("endpoint_calls", trigger.files_per_batch).select("call_id", "content_type", "body")
     run_stream(calls.dropDuplicates(["call_id"]), "append", answer_batch, output, trigger)
-    return answered.read().drop("version")
+    return answered.read()
 
 
 def monitor_traffic(

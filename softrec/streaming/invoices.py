@@ -10,7 +10,7 @@ from softrec.functions.numbers import finite
 from softrec.operators.catalogue import Catalogue
 from softrec.operators.profiles import bought_memberships, full_profiles
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import KeyedTable
+from softrec.sources.outputs import KeyedTable
 from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
 
 # The cluster of lines whose product is missing, unknown or not in the catalogue.

@@ -17,7 +17,7 @@ from softrec.operators.mixture.model import Mixture, masses
 from softrec.operators.mixture.points import Points
 from softrec.runtime import local_table, materialize, materialize_counted
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import KeyedTable, VersionedTable
+from softrec.sources.outputs import KeyedTable, VersionedTable
 from softrec.sources.schemas import SCHEMAS
 from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
 
@@ -61,14 +61,14 @@ class OnlineMixture:
 
     def follow(self, trigger: Trigger = CATCH_UP) -> DataFrame:
         """Take in the edits, and return one row per cluster: its parameters, its mass and how far its mean moved."""
-        if not self._models.has(0):
+        if not self._models.versions():
             catalogue = self._preparation.apply(self._inputs.read("products"))
             self._members.upsert(self._contributions(catalogue, self._model.mixture), 0)
             self._publish(self._moments(self._members.read(before=1), self._preparation.n_products), 0)
         changes = self._inputs.stream("product_changes", trigger.files_per_batch)
         run_stream(latest_changes(changes), "update", self._update, self._output, trigger)
 
-        mixture, moments = self._version(self._models.versions()[-1])
+        mixture, moments = self._version(max(self._models.versions()))
         shifts = np.linalg.norm(mixture.means - self._model.mixture.means, axis=1)
         rows = [
             {**row, "mass": mass, "mean_shift": shift}
@@ -102,7 +102,7 @@ class OnlineMixture:
         mixture = self._model.mixture.maximise(moments * alive) if alive.any() else self._model.mixture
         row = {"model_name": self._model.name, "run": version, **mixture.to_row(), "moments": moments.tolist()}
         schema = f"{SCHEMAS['saved_models'].ddl}, moments array<array<double>>"
-        self._models.write(local_table(self._inputs.spark, [row], schema), version)
+        self._models.write_batch(local_table(self._inputs.spark, [row], schema), version)
 
     def _version(self, version: int) -> tuple[Mixture, np.ndarray]:
         row = self._models.read([version]).first()

@@ -9,12 +9,20 @@ from softrec.sources.inputs import Inputs
 from tests import endpoint, shop
 from tests.comparison import run_sql
 
+SESSION = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # The tables are tiny, so compiling is what takes time.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session(SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

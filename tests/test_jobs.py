@@ -19,6 +19,7 @@ from softrec.plans.registry import Decision, Registry
 from softrec.queries import workflows
 from softrec.queries.sql import statement
 from softrec.sources.inputs import Inputs
+from softrec.sources.outputs import read_table
 from tests import shop
 from tests.comparison import assert_same_table, run_sql
 
@@ -33,7 +34,7 @@ def test_preprocess_passes_tables_on_and_replaces_its_output(spark, inputs, shop
     assert [slot.label for slot in loaded.encoder.slots] == ["", "high", "low"]
     assert {len(row.features) for row in loaded.products.collect()} == {3}
     for name in ("users", "invoices"):
-        copied = spark.read.parquet(str(tmp_path / name))
+        copied = read_table(spark, str(tmp_path / name))
         assert copied.count() == len(shop_tables[name]) and copied.exceptAll(inputs.read(name)).isEmpty()
 
 
@@ -69,9 +70,10 @@ def test_the_whole_run_recommends_from_the_model_that_it_saved(spark, shop_dir,
     monkeypatch.setattr(workflows, "new_folder", lambda *_: str(tmp_path))
     answers = workflows.train_evaluate_recommend_job(spark, shop_dir).toArrow()
 
-    (model,) = pq.read_table(tmp_path / "artifacts" / "model").to_pylist()
+    artifacts = Artifacts(spark, str(tmp_path / "artifacts"))
+    (model,) = pq.read_table(artifacts.path("model")).to_pylist()
     as_saved = {
-        "saved_encoder": pq.read_table(tmp_path / "artifacts" / "encoder"),
+        "saved_encoder": pq.read_table(artifacts.path("encoder")),
         "saved_models": shop.like(shop_tables["saved_models"], [{**model, "model_name": "full_5"}]),
     }
     expected = run_sql(statement("recommend_requests_job"), shop.write_tables(tmp_path / "data", shop_tables | as_saved))
@@ -141,8 +143,13 @@ def test_registry_records_each_accepted_model_once(spark, inputs, tmp_path):
     assert registry.read().select("model_name", "baseline_bic").collect() == [("full_3", 5.0)]
 
 
-def test_merging_again_changes_nothing(inputs, tmp_path):
-    assert_same_table(merge_changes(inputs, str(tmp_path)).toArrow(), merge_changes(inputs, str(tmp_path)).toArrow())
+def test_edits_can_be_merged_in_parts_out_of_order_and_again(spark, shop_dir, shop_tables, tmp_path):
+    newest_first = shop_tables["product_changes"].sort_by([("changed_at", "descending")])
+    for number, part in enumerate([newest_first[::2], newest_first[1::2], newest_first[1::2]]):
+        edits = shop.write_tables(tmp_path / f"edits-{number}", {"product_changes": part})
+        merged = merge_changes(Inputs(spark, shop_dir, product_changes=edits), str(tmp_path))
+    assert_same_table(merged.toArrow(), run_sql(statement("merge_catalogue_changes"), shop_dir))
+    assert Inputs(spark, products=str(tmp_path / "products")).read("products").count() == merged.count()
 
 
 def test_refresh_rescores_only_buyers_and_can_be_repeated(spark, inputs, shop_dir, tmp_path):
@@ -151,7 +158,7 @@ def test_refresh_rescores_only_buyers_and_can_be_repeated(spark, inputs, shop_di
     for _ in range(2):
         assert_same_table(stored.refresh(datetime(2025, 12, 29, tzinfo=UTC)).toArrow(), expected)
     first, second = (
-        {row.user_id: len(row.hits) for row in spark.read.parquet(f"{tmp_path}/lists/version={number}").collect()}
+        {row.user_id: len(row.hits) for row in spark.read.parquet(f"{tmp_path}/lists/v{number:06d}").collect()}
         for number in (0, 1)
     )
     assert set(second) == {row["user_id"] for row in expected.to_pylist() if row["refreshed"]} < set(first)

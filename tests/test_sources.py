@@ -2,9 +2,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from softrec.runtime import local_table
-from softrec.sources.csv import write_csv
 from softrec.sources.inputs import Inputs
-from softrec.sources.parquet import KeyedTable, VersionedTable
+from softrec.sources.outputs import KeyedTable, VersionedTable, read_table, write_csv, write_table
 
 PRODUCT_HEADER = "rating,product_id,category,price,popularity,discount_pct,brand\n"
 
@@ -53,15 +52,22 @@ def test_writing_and_reading_csv_changes_no_text(spark, tmp_path):
     assert [row.text for row in write_csv(rows, str(tmp_path / "csv")).orderBy("id").collect()] == texts
 
 
-def test_an_unfinished_version_is_invisible_and_gets_replaced(spark, tmp_path):
+def test_an_unfinished_version_is_invisible_and_a_rerun_deletes_nothing(spark, tmp_path):
+    write_table(spark.range(1), str(tmp_path))
+    write_table(spark.range(5), str(tmp_path))
+    (tmp_path / "v000001" / "_SUCCESS").unlink()
+    assert read_table(spark, str(tmp_path)).count() == 1
+    before = set(tmp_path.rglob("*"))
+    write_table(spark.range(3), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).count() == 3
+    assert before < set(tmp_path.rglob("*"))
+
+
+def test_a_replayed_batch_is_written_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    table.write(spark.range(1), 0)
-    table.write(spark.range(5), 1)
-    (tmp_path / "version=1" / "_SUCCESS").unlink()
-    assert (table.latest().count(), table.next_version()) == (1, 1)
-    table.write(spark.range(3), 1)
-    table.write(spark.range(9), 1)
-    assert table.latest().count() == 3
+    for batch in (0, 1, 1):
+        table.write_batch(spark.range(3), batch)
+    assert table.read().count() == 6
 
 
 def test_keyed_table_through_upserts_removals_and_compaction(spark, tmp_path):

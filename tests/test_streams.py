@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from softrec.config import COMPONENTS
-from softrec.operators.changes import apply_changes
+from softrec.operators.changes import apply_changes, latest_changes
 from softrec.operators.features import Preparation
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
@@ -16,6 +16,7 @@ from softrec.plans.serve import Service
 from softrec.queries import streams
 from softrec.queries.sql import statement
 from softrec.sources.inputs import Inputs
+from softrec.sources.outputs import VersionedTable
 from softrec.streaming.calls import monitor_traffic, score_calls
 from softrec.streaming.invoices import track_demand, track_profiles
 from softrec.streaming.products import OnlineMixture, assign_changes
@@ -78,7 +79,7 @@ def test_call_scoring(spark, interrupted, inputs, clustering, shop_dir, shop_tab
 
     items = [item for call in distinct_calls(shop_tables["endpoint_calls"]) for item in parsed_items(call)]
     bad = [item for item in items if item["error"] or not item["user_id"] or (item["top_n"] or 0) < 0]
-    errors = spark.read.parquet(str(tmp_path / "output" / "errors")).collect()
+    errors = VersionedTable(spark, str(tmp_path / "output" / "errors")).read().collect()
     assert sorted(row[:2] for row in errors) == sorted((item["call_id"], item["item_no"]) for item in bad)
 
 
@@ -110,7 +111,7 @@ def test_traffic(spark, interrupted, inputs, shop_dir, shop_tables):
 def test_online_mixture_describes_the_edited_catalogue(spark, interrupted, inputs, shop_dir, clustering):
     model = clustering.model
     products, changes = inputs.read_all("products", "product_changes")
-    edited = model.encoder.encode(Preparation.fit(products).apply(apply_changes(products, changes)))
+    edited = model.encoder.encode(Preparation.fit(products).apply(apply_changes(products, latest_changes(changes))))
     points = np.array([row.features for row in edited.collect()])
 
     resumed = interrupted("product_changes", lambda edits, output: OnlineMixture(edits, model, output).follow(ONE_FILE))

@@ -123,7 +123,7 @@ def test_repeated_keys(spark, uploads, folder):
 
 def test_refused_files_are_written_apart(spark, folder, tmp_path):
     screen_uploads(Inputs(spark, folder), str(tmp_path))
-    refused = spark.read.parquet(str(tmp_path / "screened" / "status=refused")).collect()
+    refused = spark.read.parquet(str(tmp_path / "screened" / "v000000" / "status=refused")).collect()
     assert refused and all(row.missing_columns for row in refused)
 
 
@@ -132,5 +132,5 @@ def test_later_runs_load_only_new_files_and_keep_bad_records(spark, uploads, fol
     for source in (early, folder, folder):
         loaded = load_uploads(Inputs(spark, source), "products", str(tmp_path))
     assert_same_rows(loaded.drop("fields").toArrow().to_pylist(), expected_records(uploads, "products"))
-    quarantined = spark.read.parquet(str(tmp_path / "products" / "version=0" / "status=quarantined"))
+    quarantined = spark.read.parquet(str(tmp_path / "products" / "v000000" / "status=quarantined"))
     assert (["NULL", "c", "x"], "missing_key") in quarantined.select("fields", "error").collect()
