@@ -121,7 +121,7 @@ def _refresh(run: _Run) -> None:
 
 def _serve(run: _Run) -> None:
     """Answer the table of raw endpoint calls."""
-    serve.serve_calls(run.service(), serve.received_calls(run.inputs), run.output)
+    serve.serve_calls(run.service(), run.inputs.read("endpoint_calls"), run.output)
 
 
 def _run(run: _Run) -> dict[str, Any] | None:

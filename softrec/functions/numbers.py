@@ -20,8 +20,12 @@ def finite(name: str) -> Column:
 
 
 def round_half_away(value: Column, digits: int) -> Column:
-    """Round halves away from zero, including those that floating point left just short of the half."""
-    return F.round(value + F.signum(value) * _HALF_TOLERANCE, digits)
+    """Round halves away from zero, including those that floating point left just short of the half.
+
+    Spark's own ``round`` takes every double through a decimal string, which is many times slower.
+    """
+    scale = 10.0**digits
+    return F.rint(value * (scale + 3 * math.ulp(scale)) + F.signum(value) * (_HALF_TOLERANCE * scale)) / scale
 
 
 def rounded(value: float, digits: int) -> float:

@@ -31,7 +31,8 @@ def audit_invoices(invoices: DataFrame, users: DataFrame, products: DataFrame) -
     pairs = invoices.groupBy("user_id", "product_id").agg(
         F.count("*").alias("n_lines"), F.count_if(~is_priced).alias("n_unpriced")
     )
-    pairs = lookup(pairs, user_ids(users).withColumn("user_status", F.lit("known")), "user_id", n_users, "left", invoices)
+    known_users = user_ids(users).withColumn("user_status", F.lit("known"))
+    pairs = lookup(pairs, known_users, "user_id", n_users, "left", invoices)
     pairs = lookup(pairs, products.select("product_id", product_status), "product_id", n_products, "left", invoices)
     return pairs.groupBy(_status("user"), _status("product")).agg(
         F.sum("n_lines").alias("n_lines"),

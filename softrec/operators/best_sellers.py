@@ -9,8 +9,9 @@ from softrec.operators.catalogue import Catalogue
 from softrec.operators.joins import NO_HOT_KEYS
 from softrec.operators.profiles import cluster_vectors, preferred_cluster, purchases
 from softrec.operators.search import scores
-from softrec.operators.search.index import IndexLimits, SearchIndex
+from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.scores import Bell
+from softrec.operators.search.tree import DEFAULT_LIMITS, IndexLimits
 from softrec.runtime import materialize
 
 
@@ -25,12 +26,12 @@ def with_sales(catalogue: Catalogue, invoices: DataFrame) -> DataFrame:
 def top_products(catalogue: Catalogue, invoices: DataFrame, size: int = 10) -> DataFrame:
     """Each cluster's first products by distinct buyers. Spark trims every task's rows before it shuffles them."""
     rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n_buyers"), "product_id"))
-    ranked = with_sales(catalogue, invoices).select("cluster_id", rank.alias("rank"), "product_id", "n_buyers", "n_lines")
-    return ranked.filter(F.col("rank") <= size)
+    top = with_sales(catalogue, invoices).withColumn("rank", rank).filter(F.col("rank") <= size)
+    return top.select("cluster_id", "rank", "product_id", "n_buyers", "n_lines")
 
 
 def recommend_best_sellers(
-    catalogue: Catalogue, invoices: DataFrame, users: DataFrame, size: int = 10, limits: IndexLimits | None = None
+    catalogue: Catalogue, invoices: DataFrame, users: DataFrame, size: int = 10, limits: IndexLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """For distinct ``users``, the most widely bought products of their preferred cluster that they do not own."""
     # The cluster serves as the center, so that a range of one value selects it, and it dominates the layout.
@@ -47,7 +48,7 @@ def recommend_best_sellers(
         F.array_max("user_vec").alias("probability"),
         scores.search([1.0], size, center_range=(cluster, cluster)),
     )
-    owned = index.exclusions(purchases(invoices).withColumnRenamed("user_id", "owner"), like=invoices)
-    return index.search(searches, owned).select(
+    owned = index.pack(purchases(invoices).withColumnRenamed("user_id", "owner"), like=invoices)
+    return index.search(searches, Exclusions(owned)).select(
         F.col("owner").alias("user_id"), cluster, "probability", F.col("hits.product_id").alias("recommended_products")
     )

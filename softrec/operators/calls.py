@@ -13,6 +13,9 @@ from softrec.runtime import named
 JSON = "application/json"
 CSV = "text/csv"
 
+# The errors of a whole call, as opposed to those of one request in it.
+CALL_ERRORS = ("media_type", "bad_body")
+
 _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 # Integers beyond 64 bits arrive as decimals without a fraction.
 _INTEGER_KINDS = r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z"
@@ -45,16 +48,16 @@ def parse_calls(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     typed = exploded.withColumn("members", F.col("item").try_cast("map<string, variant>")).select(
         *passed, item_no, "error", members, *named({name: read(members[name]) for name, read in _READERS.items()})
     )
-    misread = [F.col(name).isNull() & ~F.is_variant_null(members[name]) & members[name].isNotNull() for name in _READERS]
+    misread = [_is_given(members[name]) & F.col(name).isNull() for name in _READERS]
     is_bad = (F.col("item_no") > 0) & F.greatest(members.isNull(), *misread)
     checked = typed.withColumn("error", F.when(is_bad, "bad_item").otherwise(F.col("error")))
     fields = [F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in _READERS]
     return checked.select(*passed, "item_no", *fields, "error")
 
 
-def failed_calls(calls: DataFrame, items: DataFrame) -> DataFrame:
-    """The unreadable calls as they were sent, with their ``error``."""
-    return calls.join(items.filter(F.col("item_no") == 0).select("call_id", "error"), "call_id")
+def failed_calls(calls: DataFrame, failures: DataFrame) -> DataFrame:
+    """The calls that ``failures`` names, as they were sent and each once, with their ``error``."""
+    return calls.join(failures.select("call_id", "error"), "call_id").distinct()
 
 
 def _wrapped_document(body: Column) -> Column:
@@ -84,6 +87,10 @@ def _line_items(body: Column) -> Column:
     return F.transform(ids, lambda user_id: F.to_variant_object(F.struct(user_id.alias("user_id"))))
 
 
+def _is_given(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 

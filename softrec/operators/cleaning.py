@@ -26,6 +26,7 @@ class FillValues:
 
     @classmethod
     def fit(cls, products: DataFrame) -> FillValues:
+        """Take the fill values of raw products."""
         medians, category = concurrently(
             products.sparkSession,
             lambda: exact_medians(products, NUMERIC_COLUMNS),

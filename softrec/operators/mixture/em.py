@@ -61,7 +61,8 @@ class Fit:
 
     def reported(self) -> dict[str, float]:
         """The measures rounded as a report gives them, and as the promotion gate compares them."""
-        return {"bic": rounded(self.bic, 2), "aic": rounded(self.aic, 2), "log_likelihood": rounded(self.log_likelihood, 6)}
+        digits = {"bic": 2, "aic": 2, "log_likelihood": 6}
+        return {name: rounded(getattr(self, name), digits[name]) for name in digits}
 
     def to_row(self) -> dict[str, Any]:
         """The parameters and the measures as plain values."""

@@ -119,7 +119,7 @@ class Mixture:
         for start in range(0, points.shape[1], _POINTS_IN_CACHE):
             part = slice(start, start + _POINTS_IN_CACHE)
             offsets = points[:, part] - self.means[:, :, None]
-            whitened = self._whiteners @ offsets if self.is_dense else np.multiply(offsets, self._whiteners, out=offsets)
+            whitened = self._whiteners @ offsets if self.is_dense else self._whiteners * offsets
             shares[:, part] = self.log_scales[:, None] - np.einsum("kdn,kdn->kn", whitened, whitened) / 2
         return shares, normalise(shares)
 

@@ -27,28 +27,33 @@ _PARTIAL_SCHEMA = StructType().add("part", LongType()).add("sums", BinaryType())
 
 
 class Points:
-    """The ``features`` of a frame, cached as small dense blocks. Use it as a context manager.
+    """The ``features`` of a frame as small dense blocks.
 
-    The unique ``key`` fixes where each row lies, so sums repeat bit for bit, also when a lost executor's blocks
-    are computed again. Sorting by the last features gives each block few distinct labels.
+    A single pass reads them where they lie. For many passes, use it as a context manager, which arranges and caches
+    them. The unique ``key`` then fixes where each row lies, so sums repeat bit for bit, also when a lost executor's
+    blocks are computed again. Sorting by the last features gives each block few distinct labels.
     """
 
-    def __init__(self, rows: DataFrame, key: str, count: int, partitions: int | None = None, fan_in: int = 32) -> None:
+    def __init__(self, rows: DataFrame, key: str, count: int, fan_in: int = 32) -> None:
         if count == 0:
             raise ValueError("there are no points to work on")
         self.rows = rows.select(F.col(key).alias("key"), "features")
         self.count = count
-        self._partitions = partitions or _partition_count(rows, count)
         self._fan_in = fan_in
-        placed = self.rows.repartition(self._partitions, "key").sortWithinPartitions(F.reverse("features"), "key")
-        self._blocks = placed.select("features").mapInArrow(_pack, "width int, block binary")
+        self._cached: DataFrame | None = None
+        self._cached_partitions = 0
 
     def __enter__(self) -> Points:
-        self._blocks.persist()
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        fewest, most = (math.ceil(self.count / rows) for rows in (_MAX_PARTITION_ROWS, _MIN_PARTITION_ROWS))
+        self._cached_partitions = max(fewest, min(cores, most))
+        placed = self.rows.repartition(self._cached_partitions, "key")
+        self._cached = _blocks(placed.sortWithinPartitions(F.reverse("features"), "key")).persist()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._cached.unpersist()
+        self._cached = None
 
     def sum(self, statistics: Mapping[Key, Statistic]) -> dict[Key, np.ndarray]:
         """Sum any number of statistics over all blocks (d, n), in one pass."""
@@ -74,7 +79,11 @@ class Points:
             if sums:
                 yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [pickle.dumps(sums)]})
 
-        partials, remaining = self._blocks.mapInArrow(sum_partition, _PARTIAL_SCHEMA), self._partitions
+        if self._cached is None:
+            blocks, remaining = _blocks(self.rows), self.rows.rdd.getNumPartitions()
+        else:
+            blocks, remaining = self._cached, self._cached_partitions
+        partials = blocks.mapInArrow(sum_partition, _PARTIAL_SCHEMA)
         while remaining > self._fan_in:
             parents = partials.withColumn("parent", F.floor(F.col("part") / self._fan_in))
             partials = parents.groupBy("parent").applyInArrow(_merge_group, _PARTIAL_SCHEMA)
@@ -82,9 +91,8 @@ class Points:
         return dict(zip(keys, _merge(partials.toArrow()), strict=True))
 
 
-def _partition_count(rows: DataFrame, count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(count / _MIN_PARTITION_ROWS)), math.ceil(count / _MAX_PARTITION_ROWS))
+def _blocks(rows: DataFrame) -> DataFrame:
+    return rows.select("features").mapInArrow(_pack, "width int, block binary")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

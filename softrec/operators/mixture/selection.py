@@ -71,7 +71,7 @@ class Selection:
 
     def to_document(self) -> dict[str, Any]:
         """The best parameters and all results, for a JSON file."""
-        return {"best_params": self.best_params(), "all_results": [candidate.summary() for candidate in self.candidates]}
+        return {"best_params": self.best_params(), "all_results": [each.summary() for each in self.candidates]}
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per candidate, with the winner marked as ``selected``."""
@@ -89,7 +89,7 @@ def grid_search(points: Points, config: TrainingConfig = DEFAULTS.training) -> S
         if fits:
             candidates.append(Candidate(f"{covariance_type}_{count}", run, fits[best_start(fits)]))
         else:
-            logger.error("run %d skipped: no fit of %d %s clusters to %d points", run, count, covariance_type, points.count)
+            logger.error("run %d skipped: %d %s clusters could not be fitted", run, count, covariance_type)
     if not candidates:
         raise RuntimeError("no mixture of the grid could be fitted")
     return Selection(candidates, config.selection_metric)

@@ -2,101 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from copy import copy
-from functools import cached_property
-from statistics import fmean
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from softrec.config import COMPONENTS, DEFAULTS, STRATEGIES, RecommendationConfig, Weights
-from softrec.functions.vectors import constant, elements
-from softrec.operators import profiles
-from softrec.operators.catalogue import Catalogue
+from softrec.config import DEFAULTS, RecommendationConfig
 from softrec.operators.joins import NO_HOT_KEYS, HotKeys
-from softrec.operators.scoring import (
-    SCORING_COLUMNS,
-    CustomScore,
-    FactorScore,
-    MatchScore,
-    NewnessRanges,
-    Taste,
-    components,
-    in_cluster,
-    merit,
-)
-from softrec.operators.search import scores
-from softrec.operators.search.index import IndexLimits, SearchIndex
-from softrec.operators.search.scores import Bell, KeyRule
-from softrec.runtime import concurrently, materialize, named
-
-# The catalogue columns that reasons and exports need.
-EXPLAINED = (*SCORING_COLUMNS, "category", "rating", "discount_pct")
-
-# Searching for the largest affinity on this scale shrinks the tie tolerance to the size of rounding errors.
-_AFFINITY_SCALE = 256.0
-_TYPICAL_DIVERSITY_WEIGHT = 0.3
-# About how much a score changes when a membership grows by 1, and when the price grows by the factor e.
-_MEMBERSHIP_SLOPE = 0.7
-_PRICE_SLOPE = 0.6
+from softrec.operators.product_index import ProductIndex
+from softrec.operators.profiles import full_profiles, purchases, uniform_vector
+from softrec.operators.scoring import SCORING_COLUMNS, components
+from softrec.runtime import materialize, named
 
 
+@dataclass(frozen=True)
 class Recommender:
-    """Answers tables of requests from one catalogue and one purchase history.
+    """Answers tables of requests from one product index and one purchase history.
 
     A request has the columns ``user_id``, ``top_n``, ``strategy``, ``diversity_weight``, ``category_filter``,
     ``price_min`` and ``price_max``, as ``requests.validate`` or ``standing_requests`` give them. Its other
-    columns are passed on. ``details`` names the catalogue columns that each hit carries.
+    columns are passed on.
     """
 
-    def __init__(
-        self,
-        catalogue: Catalogue,
-        invoices: DataFrame,
-        strategies: Mapping[str, Weights] = STRATEGIES,
-        details: Sequence[str] = (),
-        custom_scores: Sequence[CustomScore] = (),
-        limits: IndexLimits | None = None,
-    ) -> None:
-        self.catalogue = catalogue
-        self.invoices = invoices
-        self.strategies = dict(strategies)
-        self.custom_scores = tuple(custom_scores)
-        self._factors = [score for score in custom_scores if isinstance(score, FactorScore)]
-        self._matches = [score for score in custom_scores if isinstance(score, MatchScore)]
-
-        sides = [score.product.alias(score.name) for score in custom_scores]
-        items = catalogue.products.select("product_id", *details, *sides, self._item())
-        self._index, self._newness = concurrently(
-            invoices.sparkSession,
-            lambda: SearchIndex(items, catalogue.size, limits),
-            lambda: NewnessRanges.of(catalogue),
-        )
+    index: ProductIndex
+    invoices: DataFrame
+    holdings: DataFrame
+    buyers: DataFrame
 
-    def with_history(self, invoices: DataFrame) -> Recommender:
-        """A recommender for other invoices that shares this one's catalogue and index."""
-        other = copy(self)
-        other.invoices = invoices
-        for condensed in ("_buyers", "_bought"):
-            vars(other).pop(condensed, None)
-        return other
+    @classmethod
+    def of(cls, index: ProductIndex, invoices: DataFrame) -> Recommender:
+        """Condense invoices into what each buyer owns, and into their profile."""
+        holdings = index.holdings(invoices)
+        profiles = full_profiles(invoices, holdings.withColumnRenamed("owner", "user_id"), index.catalogue.n_clusters)
+        buyers = index.with_max_affinity(profiles.select("user_id", "user_vec", "mean_price", "std_price"))
+        return cls(index, invoices, holdings, buyers)
 
-    def store_history(self) -> Recommender:
-        """Condense the invoices now and keep the result, for a recommender that answers more than one table."""
-        self._buyers = materialize(self._buyers)
-        return self
+    def stored(self) -> Recommender:
+        """The same with the profiles computed now and kept, for answering more than one table."""
+        return replace(self, buyers=materialize(self.buyers))
 
     def with_profiles(self, rows: DataFrame, hot_users: HotKeys = NO_HOT_KEYS) -> DataFrame:
         """Add the profile columns that scores read to rows with a ``user_id`` and a ``diversity_weight``."""
-        n_clusters = self.catalogue.n_clusters
+        n_clusters = self.index.catalogue.n_clusters
         cold_start = {
-            "user_vec": F.coalesce("user_vec", profiles.uniform_vector(n_clusters)),
+            "user_vec": F.coalesce("user_vec", uniform_vector(n_clusters)),
             "max_affinity": F.coalesce("max_affinity", F.lit(1 / n_clusters)),
         }
-        profiled = hot_users.join(rows, self._buyers, ["user_id"], "left").withColumns(cold_start)
-        return profiled.withColumn("max_diversity", self._newness.max_diversity())
+        profiled = hot_users.join(rows, self.buyers, ["user_id"], "left").withColumns(cold_start)
+        return profiled.withColumn("max_diversity", self.index.max_diversity)
 
     def lists(self, requests: DataFrame, hot_users: HotKeys = NO_HOT_KEYS, slack: float = 0.0) -> DataFrame:
         """One row per request, with the user's profile columns and ``hits``, the products from best to worst.
@@ -104,106 +59,22 @@ class Recommender:
         Scores within 1e-12 tie, and the smaller product id goes first. See ``scores.search`` for ``slack``.
         """
         profiled = self.with_profiles(hot_users.spread(requests, "user_id"), hot_users)
-        weights = {name: weights._asdict() for name, weights in self.strategies.items()}
-        weights_type = f"map<string, struct<{', '.join(f'{name}: double' for name in COMPONENTS)}>>"
-        weighted = profiled.withColumn("weights", constant(weights, weights_type)[F.col("strategy")])
-        searches = weighted.select(*profiled.columns, F.col("user_id").alias("owner"), self._search(slack))
-        return self._index.search(searches, self._bought, hot_users).drop("owner", "lane")
+        return self.index.with_hits(profiled, self.holdings, hot_users, slack).drop("lane")
 
     def recommend(self, requests: DataFrame, hot_users: HotKeys = NO_HOT_KEYS, slack: float = 0.0) -> DataFrame:
         """The same as one row per hit, with ``rank``, ``product_id``, ``final_score`` and the struct ``product``."""
-        hits = self.lists(requests, hot_users, slack).select("*", F.posexplode("hits").alias("rank", "product"))
-        return hits.drop("hits").withColumns(
-            {"rank": F.col("rank") + 1, "product_id": F.col("product.product_id"), "final_score": F.col("product.score")}
-        )
-
-    def components(self, product: Column) -> dict[str, Column]:
-        """The six scores and the custom ones of a hit that carries ``SCORING_COLUMNS``."""
-        custom = {score.name: score.value(product[score.name]) for score in self.custom_scores}
-        return {**components(product, self.catalogue.n_clusters), **custom}
+        hits = self.lists(requests, hot_users, slack).select("*", F.posexplode("hits").alias("place", "product"))
+        rank, score = (F.col("place") + 1).alias("rank"), F.col("product.score").alias("final_score")
+        return hits.select("*", rank, "product.product_id", score).drop("hits", "place")
 
     def purchase_scores(self, diversity_weight: float) -> DataFrame:
         """The six scores of every catalogue product that each user really bought."""
-        product = F.struct(*SCORING_COLUMNS).alias("product")
-        bought = self.catalogue.attach(profiles.purchases(self.invoices), [product], like=self.invoices)
+        catalogue, product = self.index.catalogue, F.struct(*SCORING_COLUMNS).alias("product")
+        bought = catalogue.attach(purchases(self.invoices), [product], like=self.invoices)
         profiled = self.with_profiles(
             bought.withColumn("diversity_weight", F.lit(diversity_weight)), HotKeys.find(self.invoices, "user_id")
         )
-        return profiled.select("user_id", "product_id", *named(components(F.col("product"), self.catalogue.n_clusters)))
-
-    @cached_property
-    def _buyers(self) -> DataFrame:
-        """Each buyer's vector, price statistics and largest affinity, which is itself a search for one hit."""
-        buyers = profiles.full_profiles(self.invoices, self._bought.withColumnRenamed("owner", "user_id"), self.catalogue.n_clusters)
-        buyers = buyers.select("user_id", "user_vec", "mean_price", "std_price")
-        affinities = [affinity * _AFFINITY_SCALE for affinity in elements("user_vec", self.catalogue.n_clusters)]
-        offset, terms = _centered(affinities)
-        unused = [0.0] * (self.catalogue.n_clusters + 1 + len(self.strategies) + len(self._factors))
-        no_rules = [KeyRule(F.lit(None))] * (1 + len(self._matches))
-        # Only the value matters, so a trace of slack spares the hunt for the smallest id among equal products.
-        search = scores.search([*terms, *unused], size=1, offset=offset, rules=no_rules, slack=1e-15)
-        found = self._index.search(buyers.select("*", search))
-        return found.select(*buyers.columns, (F.get("hits", 0)["score"] / _AFFINITY_SCALE).alias("max_affinity"))
-
-    @cached_property
-    def _bought(self) -> DataFrame:
-        """What each user owns in each block of the index, with the totals of its memberships."""
-        pairs = profiles.purchases(self.invoices).withColumnRenamed("user_id", "owner")
-        memberships = self.catalogue.products.select("product_id", "probs")
-        totals = profiles.membership_totals(self.catalogue.n_clusters)
-        return self._index.exclusions(pairs, self.invoices, memberships, totals)
-
-    def _item(self) -> Column:
-        """A product's side of the final score.
-
-        Each strategy's merit is one term, with a typical amount of newness folded in, because a box bounds a
-        sum far more tightly than it bounds the summands.
-        """
-        n_clusters, newness = self.catalogue.n_clusters, F.col("newness")
-        merits = [
-            merit(weights) + weights.diversity_score * _TYPICAL_DIVERSITY_WEIGHT * newness
-            for weights in self.strategies.values()
-        ]
-        memberships = elements("probs", n_clusters)
-        factors = [F.coalesce(score.product, F.lit(0)) * score.weight for score in self._factors]
-        typical = Weights(*(fmean(map(abs, column)) for column in zip(*self.strategies.values(), strict=True)))
-        return scores.item(
-            terms=[*memberships, *in_cluster(n_clusters), newness, *merits, *factors],
-            layout=[
-                *merits,
-                *factors,
-                *in_cluster(n_clusters),
-                *(membership * (typical.cluster_probability_score * _MEMBERSHIP_SLOPE) for membership in memberships),
-                F.log1p("price") * (typical.price_similarity_score * _PRICE_SLOPE),
-            ],
-            bell=Bell(center=F.col("price")),
-            keys=[F.lower("category"), *(score.product for score in self._matches)],
-        )
-
-    def _search(self, slack: float) -> Column:
-        """A request's side of the final score, with its filters."""
-        weights = F.col("weights")
-        taste = Taste.of(weights, self.catalogue.n_clusters)
-        membership_offset, membership_terms = _centered(taste.membership)
-        cluster_offset = F.array_max(F.array(*taste.cluster))
-        return scores.search(
-            terms=[
-                *membership_terms,
-                *(term - cluster_offset for term in taste.cluster),
-                taste.newness - weights["diversity_score"] * _TYPICAL_DIVERSITY_WEIGHT,
-                *((F.col("strategy") == name).cast("double") for name in self.strategies),
-                *(F.coalesce(score.request, F.lit(0)) for score in self._factors),
-            ],
-            size=F.col("top_n"),
-            offset=taste.base + membership_offset + cluster_offset,
-            bell=taste.price,
-            rules=[
-                KeyRule.only(F.col("category_filter")),
-                *(KeyRule(score.request, on_match=score.weight) for score in self._matches),
-            ],
-            center_range=(F.col("price_min"), F.col("price_max")),
-            slack=slack,
-        )
+        return profiled.select("user_id", "product_id", *named(components(F.col("product"), catalogue.n_clusters)))
 
 
 def standing_requests(
@@ -225,13 +96,3 @@ def standing_requests(
 def per_strategy(users: DataFrame, strategies: Collection[str]) -> DataFrame:
     """Repeat each row once for every ``strategy``."""
     return users.withColumn("strategy", F.explode(F.lit(list(strategies))))
-
-
-def _centered(coefficients: Sequence[Column]) -> tuple[Column, list[Column]]:
-    """Split the coefficients of memberships into their runner-up and the differences from it.
-
-    Memberships sum to 1, so the score stays the same. But a box no longer credits a product with the
-    highest membership in every cluster at once.
-    """
-    runner_up = F.sort_array(F.array(*coefficients), asc=False)[min(1, len(coefficients) - 1)]
-    return runner_up, [coefficient - runner_up for coefficient in coefficients]

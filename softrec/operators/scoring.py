@@ -14,10 +14,11 @@ Both largest values are taken over the whole catalogue, so filters and exclusion
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from softrec.config import Weights
@@ -33,7 +34,7 @@ NEUTRAL_PRICE_SCORE = 0.5
 
 
 @dataclass(frozen=True)
-class CustomScore:
+class CustomScore(ABC):
     """A caller's own score, added to every strategy with ``weight``.
 
     ``product`` is an expression over the catalogue's columns and ``request`` one over the request's. Stating
@@ -45,9 +46,9 @@ class CustomScore:
     product: Column
     request: Column
 
+    @abstractmethod
     def value(self, product_side: Column) -> Column:
         """The score of a request and a product whose side has been evaluated."""
-        raise NotImplementedError
 
 
 class FactorScore(CustomScore):
@@ -64,25 +65,15 @@ class MatchScore(CustomScore):
         return F.when(self.request.cast("string") == product_side.cast("string"), 1.0).otherwise(0.0)
 
 
-@dataclass(frozen=True)
-class NewnessRanges:
-    """The lowest and highest newness in each non-empty cluster."""
-
-    by_cluster: Mapping[int, tuple[float, float]]
+def max_diversity(catalogue: Catalogue) -> Column:
+    """A user's largest raw diversity over the catalogue.
 
-    @classmethod
-    def of(cls, catalogue: Catalogue) -> NewnessRanges:
-        rows = catalogue.products.groupBy("primary_cluster").agg(F.min("newness"), F.max("newness")).collect()
-        return cls({cluster: (low, high) for cluster, low, high in sorted(rows)})
-
-    def max_diversity(self) -> Column:
-        """A user's largest raw diversity over the catalogue. It is linear in newness, so an end of a range has it."""
-        rising = F.col("diversity_weight") >= 0
-        ends = [
-            _raw_diversity(F.lit(cluster), F.when(rising, high).otherwise(low))
-            for cluster, (low, high) in self.by_cluster.items()
-        ]
-        return F.array_max(F.array(*ends).cast("array<double>"))
+    Within a cluster it is linear in newness, so only each cluster's oldest and newest product can have it.
+    """
+    ranges = catalogue.products.groupBy("primary_cluster").agg(F.min("newness"), F.max("newness")).collect()
+    rising = F.col("diversity_weight") >= 0
+    ends = [_raw_diversity(cluster, F.when(rising, high).otherwise(low)) for cluster, low, high in sorted(ranges)]
+    return F.array_max(F.array(*ends).cast("array<double>"))
 
 
 def components(product: Column, n_clusters: int) -> dict[str, Column]:
@@ -147,6 +138,6 @@ def in_cluster(n_clusters: int) -> list[Column]:
     return [(F.col("primary_cluster") == cluster).cast("double") for cluster in range(n_clusters)]
 
 
-def _raw_diversity(cluster: Column, newness: Column) -> Column:
+def _raw_diversity(cluster: Column | int, newness: Column) -> Column:
     weight = F.col("diversity_weight")
     return (1 - weight) * (1 - F.col("user_vec")[cluster]) + weight * newness

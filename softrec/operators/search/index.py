@@ -9,52 +9,38 @@ Only the single top node is ever broadcast. A table that fits one block is there
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from softrec.functions.arrow import runs, to_matrix
 from softrec.operators.joins import NO_HOT_KEYS, HotKeys, lookup
-from softrec.operators.search.layout import split
-from softrec.operators.search.nodes import NODE_SCHEMA, Block, Node, Page, to_bitmaps
+from softrec.operators.search.nodes import Block, Page, to_bitmaps
 from softrec.operators.search.ranking import keep_best
-from softrec.runtime import materialize, materialize_counted, materialize_observed, task_count
+from softrec.operators.search.tree import DEFAULT_LIMITS, IndexLimits, build_levels
+from softrec.operators.search.visits import Errand
+from softrec.runtime import materialize, materialize_counted, materialize_observed
 
-Work = Callable[[Node, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
-# A block's number is a monotonically increasing id, whose bits from here up are its partition.
-_PARTITION_SHIFT = 33
-_BLOCKS_PER_PARTITION = 4
-_MAX_CELLS = 4096
-_SAMPLED_PER_CELL = 64
-_VISITS_PER_TASK = 200_000
-_LANES_PER_TASK = 16
-_MIN_VISITS_PER_LANE = 4_000
+@dataclass(frozen=True)
+class Exclusions:
+    """The items that each ``owner`` must not get, as ``SearchIndex.pack`` stores them, and the owners that are hot."""
 
+    bitmaps: DataFrame | None = None
+    hot_owners: HotKeys = NO_HOT_KEYS
 
-@dataclass(frozen=True)
-class IndexLimits:
-    """The sizes that bound what one task holds and what is broadcast.
+    def attach(self, visits: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the ``excluded`` bitmap of each visit."""
+        if self.bitmaps is None:
+            return visits.withColumn("excluded", F.lit(None).cast("binary"))
+        return self.hot_owners.join(visits, self.bitmaps.select(*key, "excluded"), key, "left")
 
-    A table of up to ``single_block_rows`` is kept as one block, and a larger one is cut into blocks of about
-    ``block_rows``. No block grows past ``block_bytes``. A page lists about ``2 ** page_bits`` nodes, and each
-    wave of visits reaches ``beam_growth`` times as far as the one before.
-    """
 
-    single_block_rows: int = 131_072
-    block_rows: int = 32_768
-    block_bytes: int = 64 * 2**20
-    page_bits: int = 9
-    beam_growth: int = 32
+_NO_EXCLUSIONS = Exclusions()
 
 
 class SearchIndex:
@@ -64,26 +50,16 @@ class SearchIndex:
     should carry. ``count`` is its number of rows. Beyond one block it is read three times, so it should be stored.
     """
 
-    def __init__(self, items: DataFrame, count: int, limits: IndexLimits | None = None) -> None:
-        self._spark = items.sparkSession
+    def __init__(self, items: DataFrame, count: int, limits: IndexLimits = DEFAULT_LIMITS) -> None:
         self._id = items.columns[0]
         self._count = count
-        self._limits = limits = limits or IndexLimits()
+        self._limits = limits
         self._hits_type = ArrayType(StructType([*items.drop("item").schema, StructField("score", DoubleType())]))
+        self._blocks, *self._pages = levels = build_levels(items, count, limits)
+        top = levels[-1].select("payload").toArrow()["payload"].to_pylist()
+        self._top = items.sparkSession.sparkContext.broadcast(top[0]) if top else None
 
-        level, n_nodes = materialize_counted(_blocks(items, count, limits))
-        self._levels, self._shifts = [level], []
-        shift = _PARTITION_SHIFT + max(limits.page_bits - int(math.log2(_BLOCKS_PER_PARTITION)), 0)
-        while n_nodes > 1:
-            level, n_nodes = materialize_counted(_pages(level, shift))
-            self._levels.append(level)
-            self._shifts.append(shift)
-            shift = limits.page_bits
-        top = level.select("node", "payload").first()
-        self._top_node = top.node if top else None
-        self._top_payload = self._spark.sparkContext.broadcast(top.payload) if top else None
-
-    def exclusions(
+    def pack(
         self,
         pairs: DataFrame,
         like: DataFrame | None = None,
@@ -100,194 +76,88 @@ class SearchIndex:
         def bitmap(slots: pa.Array) -> pa.Array:
             return to_bitmaps(slots)
 
-        places = self._levels[0].select("node", F.posexplode("slots").alias("slot", self._id))
+        places = self._blocks.select("node", F.posexplode("slots").alias("slot", self._id))
         if item_columns is not None:
             places = places.join(item_columns, self._id, "left")
+        placed = lookup(pairs, places, self._id, self._count, like=like)
         # Spark sorts these groups by the first 8 bytes of the first key, which ids tend to share and hashes do not.
-        groups = lookup(pairs, places, self._id, self._count, like=like).groupBy(
-            F.hash("owner").alias("prefix"), "owner", "node"
-        )
+        groups = placed.groupBy(F.hash("owner").alias("prefix"), "owner", "node")
         return materialize(groups.agg(bitmap(F.collect_list("slot")).alias("excluded"), *aggregates).drop("prefix"))
 
-    def search(
-        self, searches: DataFrame, exclusions: DataFrame | None = None, hot_owners: HotKeys = NO_HOT_KEYS
-    ) -> DataFrame:
+    def search(self, searches: DataFrame, exclusions: Exclusions = _NO_EXCLUSIONS) -> DataFrame:
         """Replace the ``search`` column by ``hits``: the best items' columns and ``score``, best first.
 
-        With ``exclusions``, a search skips the items of the owner that its ``owner`` column names. A single
-        block is searched wherever the searches lie, so they should have been spread by owner.
+        A search skips the exclusions of the owner that its ``owner`` column names. A single block is searched
+        wherever the searches lie, so they should have been spread by owner.
         """
-
-        def with_exclusions(visits: DataFrame) -> DataFrame:
-            if exclusions is None:
-                return visits.withColumn("excluded", F.lit(None).cast("binary"))
-            key = ["owner", "node"] if "node" in visits.columns else ["owner"]
-            return hot_owners.join(visits, exclusions.select(*key, "excluded").hint("merge"), key, "left")
-
         unanswered = searches.withColumn("hits", F.array().cast(self._hits_type))
-        if self._top_node is None:
+        if self._top is None:
             return unanswered.drop("search")
-        if len(self._levels) == 1:
-            return self._meet_top(with_exclusions(searches), Block, *self._scan(searches.drop("search").schema))
+        if not self._pages:
+            return self._scan(searches.drop("search")).at_one_node(exclusions.attach(searches, ["owner"]), self._top)
 
-        lists = materialize(unanswered.withColumn("search_no", F.monotonically_increasing_id()))
-        finished, covered, beam = [], 0, 1
+        tracking = {"search_no": F.monotonically_increasing_id(), "visited": F.array().cast("array<bigint>")}
+        lists, finished, beam = materialize(unanswered.withColumns(tracking)), [], 1
         while True:
-            improved = self._wave(lists, covered, beam, with_exclusions)
-            lists, observed = materialize_observed(improved, n_open=F.count_if("is_open"))
-            finished.append(lists.filter(~F.col("is_open")))
+            lists, observed = materialize_observed(self._wave(lists, beam, exclusions), n_open=F.count_if("is_open"))
+            finished.append(lists.filter(~F.col("is_open")).drop("search", "is_open", *tracking))
             if not observed["n_open"]:
-                return reduce(DataFrame.unionByName, finished).drop("search", "search_no", "is_open")
-            lists = lists.filter("is_open").drop("is_open")
-            covered, beam = beam, beam * self._limits.beam_growth
-
-    def _at_top(self, lists: DataFrame) -> DataFrame:
-        """Turn lists into visits of the top node, with the last hit of each full list as its floor."""
-        last = F.get("hits", F.col("search.size") - 1)
-        start = {"node": F.lit(self._top_node).cast("bigint"), "position": F.lit(0).cast("bigint")}
-        return lists.withColumns({"floor": last["score"], "floor_id": last[self._id], **start}).drop("hits")
+                return reduce(DataFrame.unionByName, finished)
+            lists, beam = lists.filter("is_open").drop("is_open"), beam * self._limits.beam_growth
 
-    def _scan(self, keep: StructType) -> tuple[Work, StructType]:
-        return partial(Block.scan, keep=keep.names), StructType([*keep, StructField("hits", self._hits_type)])
+    def _wave(self, lists: DataFrame, beam: int, exclusions: Exclusions) -> DataFrame:
+        """Improve lists with the unvisited blocks within the beam. A list ``is_open`` if one beyond it could too."""
+        visits, n_visits, passed_over = self._descend(lists, beam)
+        scan = self._scan(visits.select("search_no", "size", "node"))
+        found = scan.at_their_nodes(exclusions.attach(visits, ["owner", "node"]), n_visits, self._blocks, like=visits)
+        found = found.withColumn("blocks", F.array("node"))
 
-    def _wave(
-        self, lists: DataFrame, covered: int, beam: int, with_exclusions: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Improve lists with the blocks at positions ``covered`` up to ``beam``, and mark those that need more."""
-        travelling = [name for name in ("search_no", "owner", "search", "hits") if name in lists.columns]
-        visits = self._at_top(lists.select(*travelling, "search.size"))
-        route = partial(Page.route, beam=beam), visits.schema
-        routed, n_visits = materialize_counted(self._meet_top(visits, Page, *route))
-        beyond = routed.filter(F.col("position") >= beam)
-        for pages in reversed(self._levels[1:-1]):
-            visits = routed.filter(F.col("position") < beam)
-            routed, n_visits = materialize_counted(_meet(visits, visits, n_visits, pages, Page, *route))
-            beyond = beyond.unionByName(routed.filter(F.col("position") >= beam))
-
-        visits = routed.filter((F.col("position") >= covered) & (F.col("position") < beam))
-        scan = self._scan(visits.select("search_no", "size", "node").schema)
-        found = _meet(with_exclusions(visits), visits, n_visits, self._levels[0], Block, *scan).filter("size(hits) > 0")
-        gathered = F.flatten(F.collect_list("hits"))
         # Hits climb back page by page, so a search never gathers more lists than one page has children.
-        for shift in self._shifts[:-1]:
-            found = found.groupBy("search_no", "size", F.shiftright("node", shift).alias("node"))
-            found = found.agg(gathered.alias("hits")).withColumn("hits", self._keep_best(F.col("hits"), "size"))
+        hits, blocks = (F.flatten(F.collect_list(name)) for name in ("hits", "blocks"))
+        for level in range(len(self._pages) - 1):
+            siblings = found.groupBy("search_no", "size", self._limits.parent(level).alias("node"))
+            found = siblings.agg(self._best(hits, "size").alias("hits"), blocks.alias("blocks"))
         news = (
-            found.unionByName(beyond.select("search_no", "position"), allowMissingColumns=True)
+            found.unionByName(passed_over.select("search_no", "position"), allowMissingColumns=True)
             .groupBy("search_no")
-            .agg(gathered.alias("new_hits"), F.max("position").alias("position"))
+            .agg(hits.alias("new_hits"), blocks.alias("blocks"), F.max("position").alias("position"))
         )
-        hits = F.coalesce(F.concat("hits", "new_hits"), "hits")
-        return (
-            lists.join(news.hint("merge"), "search_no", "left")
-            .withColumns({"hits": self._keep_best(hits, "search.size"), "is_open": F.col("position").isNotNull()})
-            .drop("new_hits", "position")
+        updated = {
+            "hits": self._best(F.coalesce(F.concat("hits", "new_hits"), "hits"), "search.size"),
+            "visited": F.concat("visited", "blocks"),
+            "is_open": F.col("position").isNotNull(),
+        }
+        improved = lists.join(news.hint("merge"), "search_no", "left").withColumns(updated)
+        return improved.select(*lists.columns, "is_open")
+
+    def _descend(self, lists: DataFrame, beam: int) -> tuple[DataFrame, int, DataFrame]:
+        """Route lists down the pages. Gives the new visits of blocks, at most how many, and visits beyond the beam."""
+        last_hit = F.get("hits", F.col("search.size") - 1)
+        visits = lists.select(
+            *(name for name in ("search_no", "owner", "search", "visited") if name in lists.columns),
+            "search.size",
+            last_hit["score"].alias("floor"),
+            last_hit[self._id].alias("floor_id"),
+            F.lit(None).cast("bigint").alias("node"),
+            F.lit(0).cast("bigint").alias("position"),
         )
-
-    def _keep_best(self, hits: Column, size: str) -> Column:
+        route, passed_over = Errand(Page, partial(Page.route, beam=beam), visits.schema), []
+        routed, n_visits = materialize_counted(route.at_one_node(visits, self._top))
+        within_beam = F.col("position") < beam
+        for pages in reversed(self._pages[:-1]):
+            passed_over.append(routed.filter(~within_beam))
+            routed, n_visits = materialize_counted(route.at_their_nodes(routed.filter(within_beam), n_visits, pages))
+        fresh = routed.filter(within_beam & ~F.array_contains("visited", F.col("node"))).drop("visited")
+        return fresh, n_visits, reduce(DataFrame.unionByName, passed_over, routed.filter(~within_beam))
+
+    def _scan(self, kept: DataFrame) -> Errand:
+        """Scoring at a block, which gives the columns of ``kept`` and the ``hits``."""
+        schema = StructType([*kept.schema, StructField("hits", self._hits_type)])
+        return Errand(Block, partial(Block.scan, keep=kept.columns), schema)
+
+    def _best(self, hits: Column, size: str) -> Column:
         @F.arrow_udf(self._hits_type)
         def merged(lists: pa.Array, sizes: pa.Array) -> pa.Array:
             return keep_best(lists, sizes)
 
         return merged(hits, size)
-
-    def _meet_top(self, visits: DataFrame, kind: type[Node], work: Work, schema: StructType) -> DataFrame:
-        payload = self._top_payload
-
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            node = kind.load(payload.value)
-            for batch in filter(len, batches):
-                yield from work(node, batch)
-
-        return visits.mapInArrow(visit, schema)
-
-
-def _meet(
-    visits: DataFrame,
-    like: DataFrame,
-    n_visits: int,
-    nodes: DataFrame,
-    kind: type[Node],
-    work: Work,
-    schema: StructType,
-) -> DataFrame:
-    """Shuffle visits and their nodes together, each node ahead of its visits, and stream the visits past it.
-
-    The best blocks draw most visits, so a busy node is copied to as many lanes as it needs. There are at most
-    ``_LANES_PER_TASK`` busy nodes per task, which bounds the broadcast that names them.
-    """
-    tasks = max(task_count(visits.sparkSession), math.ceil(n_visits / _VISITS_PER_TASK))
-    per_lane = max(n_visits / (_LANES_PER_TASK * tasks), _MIN_VISITS_PER_LANE)
-    loads = like.groupBy("node").agg(F.ceil(F.count("*") / per_lane).cast("int").alias("n_lanes"))
-    busy = HotKeys(loads.filter("n_lanes > 1").withColumnRenamed("node", "hot_key"))
-    hosts = busy.copy(nodes.select("node", "payload").join(loads, "node", "left_semi"), "node")
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in runs(batches, "node"):
-            n_copies = len(rows) - rows["payload"].null_count
-            if n_copies:
-                node = kind.load(rows["payload"][0].as_py())
-            if n_copies < len(rows):
-                yield from work(node, rows[n_copies:].drop_columns(["payload", "lane"]))
-
-    return (
-        busy.deal(visits, "node")
-        .unionByName(hosts, allowMissingColumns=True)
-        .repartition(tasks, "node", "lane")
-        .sortWithinPartitions("node", F.col("payload").isNull())
-        .mapInArrow(visit, schema)
-    )
-
-
-def _blocks(items: DataFrame, count: int, limits: IndexLimits) -> DataFrame:
-    """Cut the items into blocks. Items that share a cell are cut by their first axis, and copies by id."""
-    if count <= limits.single_block_rows:
-        placed, max_rows = items.withColumn("cell", F.lit(0)).coalesce(1), limits.single_block_rows
-    else:
-        order = ("cell", F.col("item.layout")[0], items.columns[0])
-        partitions = math.ceil(count / (limits.block_rows * _BLOCKS_PER_PARTITION))
-        placed = items.withColumn("cell", _cell(items, count, limits)).repartitionByRange(partitions, *order)
-        placed, max_rows = placed.sortWithinPartitions(*order), 2 * limits.block_rows
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in groupby(runs(batches, "cell"), key=itemgetter(0)):
-            cell = (piece.drop_columns("cell") for _, piece in pieces)
-            yield from map(Block.build, _bounded_tables(cell, max_rows, limits.block_bytes))
-
-    return placed.mapInArrow(build, NODE_SCHEMA).withColumn("node", F.monotonically_increasing_id())
-
-
-def _cell(items: DataFrame, count: int, limits: IndexLimits) -> Column:
-    """Each item's cell in a k-d tree that is fitted to a bounded sample."""
-    wanted = min(math.ceil(count / limits.block_rows), _MAX_CELLS) * _SAMPLED_PER_CELL
-    sample = items.select("item.layout").sample(min(1.0, wanted / count), seed=0).limit(2 * wanted).toArrow()
-    _, cells = split(to_matrix(sample["layout"]), math.ceil(_SAMPLED_PER_CELL * min(1.0, count / wanted)))
-
-    @F.arrow_udf("int")
-    def locate(layout: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(to_matrix(layout)).astype(np.int32))
-
-    return locate("item.layout")
-
-
-def _bounded_tables(batches: Iterator[pa.RecordBatch], max_rows: int, max_bytes: int) -> Iterator[pa.Table]:
-    """Regroup batches into tables that are as large as the two limits allow."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        table = pa.Table.from_batches([*held, batch])
-        fitting = max(1, min(max_rows, len(table) * max_bytes // table.nbytes))
-        while len(table) > fitting:
-            yield table[:fitting]
-            table = table[fitting:]
-        held = table.to_batches()
-    yield pa.Table.from_batches(held)
-
-
-def _pages(nodes: DataFrame, shift: int) -> DataFrame:
-    """The level above some nodes. A page's number is that of its children without the last ``shift`` bits."""
-
-    def build(children: pa.Table) -> pa.Table:
-        return pa.table(Page.build(children)).append_column("node", children["page"][:1])
-
-    boxes = nodes.drop("payload", "slots").withColumn("page", F.shiftright("node", shift))
-    return boxes.groupBy("page").applyInArrow(build, f"{NODE_SCHEMA}, node bigint")

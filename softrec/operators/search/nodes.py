@@ -43,6 +43,7 @@ class Node:
 
     @classmethod
     def load(cls, payload: bytes) -> Node:
+        """The node in the payload of a row."""
         return cls(**pickle.loads(payload))
 
     def to_row(self, slots: pa.Array) -> pa.RecordBatch:
@@ -94,26 +95,27 @@ class Page(Node):
 
     @classmethod
     def build(cls, nodes: pa.Table) -> pa.RecordBatch:
+        """The row of the page that lists some rows of nodes."""
         nodes = nodes.sort_by("first_id")
         ids = nodes["first_id"].combine_chunks()
         boxes = (to_matrix(nodes[name]).T.copy() for name in ("low", "high", "signatures"))
         return cls(ids, np.arange(len(ids)), *boxes, nodes["node"].to_numpy()).to_row(ids[:0])
 
     def route(self, batch: pa.RecordBatch, beam: int) -> Iterator[pa.RecordBatch]:
-        """Send each search on to those of its first ``beam + 1`` children that could improve its list.
+        """Send each search on to those of its ``beam`` most promising children that could improve its list.
 
-        ``position`` becomes the worst place in the order of promise on the way down, so the one visit past
-        the beam tells that the search is not finished.
+        One more visit goes to the first such child beyond the beam. Its ``position`` in the order of promise
+        tells that the search is not finished.
         """
         for visits, searches in self.chunks(batch):
             bounds = self.bounds(searches)
-            order = _by_promise(bounds)[:, : beam + 1]
-            rows, places = np.nonzero(searches.opens(np.take_along_axis(bounds, order, 1), self.first_ranks[order]))
-            position = np.maximum(visits["position"].to_numpy()[rows], places)
+            order = _by_promise(bounds)
+            worthy = np.take_along_axis(searches.opens(bounds, self.first_ranks), order, 1)
+            worthy[:, beam:] &= worthy[:, beam:].cumsum(axis=1) == 1
+            rows, positions = np.nonzero(worthy)
             routed = visits.drop_columns(["node", "position"]).take(rows)
-            yield routed.append_column("node", pa.array(self.children[order[rows, places]])).append_column(
-                "position", pa.array(position)
-            )
+            routed = routed.append_column("node", pa.array(self.children[order[rows, positions]]))
+            yield routed.append_column("position", pa.array(positions))
 
 
 @dataclass
@@ -127,6 +129,7 @@ class Block(Node):
 
     @classmethod
     def build(cls, items: pa.Table) -> pa.RecordBatch:
+        """The row of the block that holds some items. The last leaf is filled up with copies of its last item."""
         (details,) = items.sort_by(items.column_names[0]).combine_chunks().to_batches()
         item = details["item"]
         order, _ = split(to_matrix(item.field("layout")), LEAF_SIZE)

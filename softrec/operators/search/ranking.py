@@ -23,12 +23,15 @@ class Hits(NamedTuple):
 
     @classmethod
     def none(cls) -> Hits:
+        """No hits yet."""
         return cls(np.empty(0, int), np.empty(0), np.empty(0, int))
 
     def take(self, places: np.ndarray) -> Hits:
+        """Some of the hits."""
         return Hits(*(column[places] for column in self))
 
     def join(self, other: Hits) -> Hits:
+        """These hits, followed by others."""
         return Hits(*map(np.concatenate, zip(self, other, strict=True)))
 
 
@@ -69,6 +72,7 @@ class Searches(NamedTuple):
         return cls(**fields, floor=np.where(fields["size"] > 0, floor[:, None], np.inf), floor_rank=floor_rank[:, None])
 
     def take(self, rows: np.ndarray | slice) -> Searches:
+        """Some of the searches."""
         return Searches(*(field[rows] for field in self))
 
     def opens(self, bounds: np.ndarray, first_ranks: np.ndarray | int) -> np.ndarray:

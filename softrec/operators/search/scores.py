@@ -66,7 +66,7 @@ def search(
     bell: Bell = _NO_BELL,
     rules: Sequence[KeyRule] = (),
     center_range: tuple[Number, Number] = (-math.inf, math.inf),
-    slack: float = 0.0,
+    slack: Number = 0.0,
 ) -> Column:
     """The ``search`` column of a table whose rows each ask for their ``size`` best items.
 

@@ -17,7 +17,7 @@ from softrec.operators.encoding import Encoder
 from softrec.operators.features import engineer
 from softrec.operators.mixture.model import Mixture
 from softrec.operators.mixture.selection import Selection
-from softrec.runtime import collect_bounded, concurrently, local_table, named
+from softrec.runtime import collect_bounded, concurrently, local_table
 from softrec.sources import files
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import VersionedTable
@@ -140,7 +140,8 @@ class Artifacts:
 
     def load_model(self) -> ProductModel:
         """The saved mixture with its encoder and feature settings."""
-        saved = SavedModels.load(Inputs(self.spark, saved_encoder=self.path("encoder"), saved_models=self.path("model")))
+        tables = Inputs(self.spark, saved_encoder=self.path("encoder"), saved_models=self.path("model"))
+        saved = SavedModels.load(tables)
         return saved.model(next(iter(saved.mixtures)), FeatureConfig(**self._manifest()["features"]))
 
     def load_clustering(self) -> Clustering:

@@ -70,4 +70,5 @@ class Registry:
             self._table.publish(new_entries.coalesce(1).write.format("parquet"))
 
     def read(self) -> DataFrame:
+        """All registered models."""
         return self._table.read() if self._table.versions() else local_table(self._table.spark, [], _SCHEMA)

@@ -18,9 +18,8 @@ from softrec.operators.mixture.points import Points
 from softrec.operators.mixture.selection import Selection, grid_search
 from softrec.plans.artifacts import Artifacts, Clustering
 from softrec.plans.preprocess import EncodedProducts, preprocess_products
-from softrec.runtime import concurrently, materialize_counted
+from softrec.runtime import materialize_counted
 from softrec.sources.inputs import Inputs
-from softrec.sources.outputs import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -72,4 +71,5 @@ def segment_users(
         "probs",
     )
     features = FeatureConfig(numeric_features=SEGMENT_FEATURES, categorical_features=())
-    return Artifacts(inputs.spark, output).save(encoder, {"customers": mixture}, features, segments=segments)["segments"]
+    written = Artifacts(inputs.spark, output).save(encoder, {"customers": mixture}, features, segments=segments)
+    return written["segments"]

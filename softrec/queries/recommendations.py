@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from softrec.config import DEFAULTS, STRATEGIES, Weights, override
 from softrec.operators.audiences import top_users
 from softrec.operators.best_sellers import recommend_best_sellers
+from softrec.operators.product_index import ProductIndex
 from softrec.operators.profiles import user_ids
 from softrec.operators.reasons import request_reasons
 from softrec.operators.recommender import Recommender, per_strategy, standing_requests
 from softrec.operators.requests import preferred_categories
-from softrec.operators.scoring import SCORING_COLUMNS, CustomScore, MatchScore
+from softrec.operators.scoring import SCORING_COLUMNS, MatchScore
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import StoredLists, recommend_all_users
@@ -31,20 +33,19 @@ LAST_REFRESH = datetime(2025, 12, 29, tzinfo=UTC)
 _LIST = ("rank", "product_id", "final_score")
 
 
-def load_recommender(
-    inputs: Inputs,
-    strategies: Mapping[str, Weights] | None = None,
-    details: Sequence[str] = (),
-    custom_scores: Sequence[CustomScore] = (),
-) -> Recommender:
-    """A recommender on the model in service; by default with all built-in strategies and the site's own."""
-    catalogue, invoices, weights = concurrently(
+def load_index(inputs: Inputs, strategies: Mapping[str, Weights] | None = None, **options: Any) -> ProductIndex:
+    """The catalogue under the model in service; by default for all built-in strategies and the site's own."""
+    catalogue, weights = concurrently(
         inputs.spark,
         lambda: Clustering.from_saved(inputs).catalogue(),
-        lambda: inputs.read("invoices"),
         lambda: strategies or resolve_strategies(inputs.read_optional("custom_strategies")),
     )
-    return Recommender(catalogue, invoices, weights, details, custom_scores)
+    return ProductIndex(catalogue, weights, **options)
+
+
+def load_recommender(inputs: Inputs, strategies: Mapping[str, Weights] | None = None, **options: Any) -> Recommender:
+    """A recommender on ``load_index`` and all invoices."""
+    return Recommender.of(load_index(inputs, strategies, **options), inputs.read("invoices"))
 
 
 def pair_score_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,8 @@ def recommend_all_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top ten, with reasons, under every built-in and custom strategy."""
     inputs = Inputs(spark, data_dir)
     recommender = load_recommender(inputs, details=SCORING_COLUMNS)
-    requests = standing_requests(per_strategy(user_ids(inputs.read("users")), recommender.strategies))
-    scores = recommender.components(F.col("product"))
+    requests = standing_requests(per_strategy(user_ids(inputs.read("users")), recommender.index.strategies))
+    scores = recommender.index.components(F.col("product"))
     reasons = request_reasons(scores, F.col("strategy"), DEFAULTS.recommendation.reason_thresholds)
     return recommender.recommend(requests).select("user_id", "strategy", *_LIST, reasons.alias("reasons"))
 
@@ -87,7 +88,7 @@ def recommend_preferred_category(spark: SparkSession, data_dir: str) -> DataFram
     """Each user's top ten within the category they say they prefer; unfiltered if they name none."""
     inputs = Inputs(spark, data_dir)
     users = preferred_categories(inputs.read("users")).withColumnRenamed("preferred_category", "category_filter")
-    lists = load_recommender(inputs, BALANCED, ["category"]).recommend(standing_requests(users))
+    lists = load_recommender(inputs, BALANCED, details=["category"]).recommend(standing_requests(users))
     return lists.select("user_id", "rank", "category_filter", "product_id", "product.category", "final_score")
 
 
@@ -99,20 +100,18 @@ def recommend_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         for low, high in pairwise(PRICE_BAND_EDGES)
     ]
     users = user_ids(inputs.read("users")).select("user_id", F.inline(F.array(*bands)))
-    lists = load_recommender(inputs, BALANCED, ["price"]).recommend(standing_requests(users, top_n=3))
+    lists = load_recommender(inputs, BALANCED, details=["price"]).recommend(standing_requests(users, top_n=3))
     return lists.select("user_id", "price_min", "rank", "price_max", "product_id", "product.price", "final_score")
 
 
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 products that a user without history gets, per strategy, overall and in each category."""
-    inputs = Inputs(spark, data_dir)
-    catalogue = Clustering.from_saved(inputs).catalogue()
-    strategies = resolve_strategies(inputs.read_optional("custom_strategies"))
-    recommender = Recommender(catalogue, local_table(spark, [], SCHEMAS["invoices"].ddl), strategies)
+    index = load_index(Inputs(spark, data_dir))
+    recommender = Recommender.of(index, local_table(spark, [], SCHEMAS["invoices"].ddl))
     no_text = F.lit(None).cast("string")
     filters = F.explode(F.array(no_text, F.lower("category"))).alias("category_filter")
-    shelves = catalogue.products.select(no_text.alias("user_id"), filters).distinct()
-    requests = standing_requests(per_strategy(shelves, strategies), top_n=DEFAULTS.recommendation.max_top_n)
+    shelves = index.catalogue.products.select(no_text.alias("user_id"), filters).distinct()
+    requests = standing_requests(per_strategy(shelves, index.strategies), top_n=DEFAULTS.recommendation.max_top_n)
     return recommender.recommend(requests).select("strategy", "category_filter", *_LIST)
 
 

@@ -57,7 +57,9 @@ def em_step(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, step in em.step(encoded.points(), saved.mixtures).items()
         for row in step.mixture.cluster_rows()
     ]
-    schema = "model_name string, cluster_id int, mass double, weight double, mean array<double>, covariance array<double>"
+    schema = (
+        "model_name string, cluster_id int, mass double, weight double, mean array<double>, covariance array<double>"
+    )
     return local_table(spark, rows, schema)
 
 
@@ -128,7 +130,9 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, f"{schema}, approval_status string")
 
 
-def _load(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> tuple[SavedModels, EncodedProducts]:
+def _load(
+    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
+) -> tuple[SavedModels, EncodedProducts]:
     """Saved mixtures, and today's catalogue as their encoder sees it."""
     inputs = Inputs(spark, data_dir)
     saved, preparation = concurrently(

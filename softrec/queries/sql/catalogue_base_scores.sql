@@ -6,7 +6,8 @@ WITH dated AS (
 SELECT product_id,
        coalesce((popularity - min(popularity) OVER ()) / nullif(max(popularity) OVER () - min(popularity) OVER (), 0),
                 1) AS popularity_score,
-       coalesce((rating - min(rating) OVER ()) / nullif(max(rating) OVER () - min(rating) OVER (), 0), 1) AS rating_score,
+       coalesce((rating - min(rating) OVER ()) / nullif(max(rating) OVER () - min(rating) OVER (), 0),
+                1) AS rating_score,
        coalesce((discount_pct - min(discount_pct) OVER ())
                 / nullif(max(discount_pct) OVER () - min(discount_pct) OVER (), 0), 1) AS discount_score,
        CASE WHEN min(created) OVER () = max(created) OVER () THEN 1

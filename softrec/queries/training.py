@@ -64,7 +64,7 @@ def fit_mixture_spherical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_restarts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each start of the diagonal fit ended, to judge how much the result depends on the start."""
+    """How each start of the diagonal fit ended, to see how much the result depends on the start."""
     with _encoded(spark, data_dir).points() as points:
         (fits,) = fit_starts(points, [("diag", N_CLUSTERS)]).values()
     rows = [{"start_no": number, "best": number == best_start(fits), **fit.to_row()} for number, fit in fits.items()]

@@ -28,13 +28,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def require(spark: SparkSession, path: str, what: str) -> str:
-    """Return a path, or fail with a message that names what is missing."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"{what} not found at {path}")
-    return path
-
-
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document as one file."""
     file_system, location = _locate(spark, path)

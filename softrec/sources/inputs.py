@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from softrec.runtime import concurrently
+from softrec.runtime import concurrently, local_table
 from softrec.sources import files
 from softrec.sources.outputs import CSV_DIALECT, VersionedTable
-from softrec.sources.schemas import MISSING_WORDS, SCHEMAS
+from softrec.sources.schemas import MISSING_WORDS, SCHEMAS, Schema
 
 # Quoted fields may hold line breaks, and a file whose header differs from the others' is an error.
 _CSV_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
@@ -52,10 +52,14 @@ class Inputs:
         """Several tables, so that a job fails on a bad input before it starts any work."""
         return concurrently(self.spark, *(lambda name=name: self.read(name) for name in names))
 
+    def arrived(self, name: str) -> DataFrame:
+        """What has arrived of a streamed table so far, which may be nothing."""
+        return self.read(name) if self._has_files(name) else local_table(self.spark, [], SCHEMAS[name].ddl)
+
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive at its path, in micro-batches of bounded size."""
         path = self.path(name)
-        reader = self.spark.readStream.schema(self._open(name).schema)
+        reader = self.spark.readStream.schema(self._stream_schema(name).ddl)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         else:
@@ -66,6 +70,20 @@ class Inputs:
             return _conform(_blank_missing_words(reader.options(**_CSV_OPTIONS).csv(source)), name)
         return _conform(reader.parquet(source), name)
 
+    def _stream_schema(self, name: str) -> Schema:
+        """The declared schema. Files that are there already tell the order of CSV columns and how values are stored."""
+        declared = SCHEMAS[name]
+        if not self._has_files(name):
+            return declared
+        stored = dict(self._open(name).dtypes)
+        if self._is_csv(self.path(name)):
+            return Schema(stored)
+        return Schema({column: stored[column] for column in declared.types if column in stored})
+
+    def _has_files(self, name: str) -> bool:
+        path = self.path(name)
+        return files.is_file(self.spark, path) or files.exists(self.spark, f"{path}/[!_.]*")
+
     def _candidates(self, name: str) -> list[str]:
         if name in self._paths:
             return [self._paths[name].rstrip("/")]
@@ -100,8 +118,8 @@ def _conform(table: DataFrame, name: str) -> DataFrame:
 
 
 def _typed(table: str, column: str, found: str | None, wanted: str) -> Column | str:
-    """A column in its declared type. Whole numbers stay whole, and text that is no such value fails the job."""
-    if found == wanted or (found, wanted) == ("bigint", "double"):
+    """A column in its declared type. Numbers keep their kind, and text that is no such value fails the job."""
+    if found == wanted or {found, wanted} == {"bigint", "double"}:
         return column
     if found is None:
         return F.lit(None).cast(wanted).alias(column)
@@ -112,4 +130,5 @@ def _typed(table: str, column: str, found: str | None, wanted: str) -> Column |
     if found != "string":
         return value.cast(wanted).alias(column)
     failure = F.raise_error(F.concat(F.lit(f"input {table}: {column} is not a valid {wanted}: "), value))
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast(wanted), failure)).alias(column)
+    text = F.regexp_replace(value, r"\.0*$", "") if wanted.endswith("int") else value
+    return F.when(value.isNotNull(), F.coalesce(text.try_cast(wanted), failure)).alias(column)

@@ -22,7 +22,7 @@ class Schema:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.types.items())
 
 
 PRODUCT_FIELDS = {
@@ -57,6 +57,9 @@ REQUEST_OPTIONS = {
 
 REQUEST_FIELDS = {"user_id": "string", **REQUEST_OPTIONS}
 
+# Edits store popularity as a count; it can have a fraction only once gaps are filled.
+_AS_COUNTED = {"popularity": "bigint"}
+
 SCHEMAS = {
     "products": Schema(PRODUCT_FIELDS, optional=("product_name", "created_at")),
     "users": Schema(USER_FIELDS),
@@ -66,7 +69,7 @@ SCHEMAS = {
         {"call_id": "bigint", "called_at": "timestamp", "content_type": "string", "accept": "string", "body": "string"}
     ),
     "product_changes": Schema(
-        {"change_id": "bigint", "changed_at": "timestamp", "deleted": "boolean", **PRODUCT_FIELDS},
+        {"change_id": "bigint", "changed_at": "timestamp", "deleted": "boolean"} | PRODUCT_FIELDS | _AS_COUNTED,
         optional=("product_name", "created_at"),
     ),
     "upload_files": Schema({"file_id": "bigint", "dataset": "string", "file_name": "string", "content": "string"}),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, RecommendationConfig
 from softrec.functions.dates import utc_hour
-from softrec.operators.calls import parse_calls
+from softrec.operators.calls import CALL_ERRORS, parse_calls
 from softrec.operators.requests import validate
 from softrec.operators.responses import ranked_rows
 from softrec.operators.strategies import resolve_strategies
@@ -64,7 +64,7 @@ def monitor_traffic(
         .groupBy("hour_start")
         .agg(
             F.count_if(is_own & (F.col("item_no") <= 1)).alias("n_calls"),
-            F.count_if(F.col("error").isin("media_type", "bad_body")).alias("n_failed_calls"),
+            F.count_if(F.col("error").isin(*CALL_ERRORS)).alias("n_failed_calls"),
             F.count_if(is_own & is_item).alias("n_items"),
             F.count_if(is_item & ~is_valid).alias("n_rejected"),
             F.count_if(is_own & is_valid & F.col("strategy_replaced")).alias("n_strategy_replaced"),

@@ -23,7 +23,7 @@ def track_profiles(inputs: Inputs, catalogue: Catalogue, output: str, trigger: T
     State is one entry per pair of user and product, and a few sums per user. No entry grows with a history.
     """
     lines = inputs.stream("invoices", trigger.files_per_batch)
-    first_purchases = bought_memberships(lines, catalogue, like=inputs.read("invoices"))
+    first_purchases = bought_memberships(lines, catalogue, like=inputs.arrived("invoices"))
     profiles = full_profiles(lines, first_purchases, catalogue.n_clusters)
     table = KeyedTable(inputs.spark, f"{output}/profiles", ["user_id"])
     run_stream(profiles, "update", table.upsert, output, trigger)
@@ -33,7 +33,7 @@ def track_profiles(inputs: Inputs, catalogue: Catalogue, output: str, trigger: T
 def track_demand(inputs: Inputs, catalogue: Catalogue, output: str, trigger: Trigger = CATCH_UP) -> DataFrame:
     """Keep ``demand`` current and return it: lines and revenue per purchase day and cluster, past days included."""
     lines = inputs.stream("invoices", trigger.files_per_batch)
-    clustered = catalogue.attach(lines, ["primary_cluster"], "left", like=inputs.read("invoices"))
+    clustered = catalogue.attach(lines, ["primary_cluster"], "left", like=inputs.arrived("invoices"))
     days = clustered.groupBy(
         strict_date(F.col("purchase_date")).alias("purchase_day"),
         F.coalesce("primary_cluster", F.lit(NO_CLUSTER)).alias("cluster_id"),

@@ -88,7 +88,8 @@ class OnlineMixture:
         self._publish(moments + self._moments(signed, count) if count else moments, version)
 
     def _contributions(self, engineered: DataFrame, mixture: Mixture) -> DataFrame:
-        return with_memberships(self._model.encoder.encode(engineered), mixture).select("product_id", "features", "probs")
+        encoded = self._model.encoder.encode(engineered)
+        return with_memberships(encoded, mixture).select("product_id", "features", "probs")
 
     def _moments(self, contributions: DataFrame, count: int) -> np.ndarray:
         """Moments about the first model's means, which stay fixed so that sums of different batches add up."""

@@ -29,7 +29,7 @@ BODIES = [
     '\n {"user_id": "first", "user_id": "once", "Top_N": 1, "context": {"user_id": 3}} \n',
     '[{"user_id": 42}, {"user_id": 123456789012345678901234}, {"user_id": 4.0}, {"user_id": true}, {"user_id": ["a"]}]',
     '[null, 1, "once", "{}", [], {"requests": [{"user_id": "once"}]}, {"user_id": null}, {"user_id": ""}]',
-    json.dumps([{"user_id": "once", "top_n": value} for value in (2.9, -0.9, "3", "2e0", "+3", " 3", "03", 2**31, True)]),
+    json.dumps([{"user_id": "once", "top_n": n} for n in (2.9, -0.9, "3", "2e0", "+3", " 3", "03", 2**31, True)]),
     json.dumps([{"user_id": "0042", name: value} for name in REQUEST_FIELDS for value in (None, "", 1, "1.5", {}, -2)]),
     '{"requests": [{"user_id": "once", "price_max": 1e999}, {"user_id": "once", "price_min": "1e999"}]}',
     json.dumps({"user_id": 'a,"b" ', "category_filter": 'FASTENERS\t', "strategy": "contrary", "price_max": 1e7}),
@@ -60,7 +60,8 @@ def distinct_calls(calls: pa.Table) -> list[dict]:
 
 def parsed_items(call: dict) -> list[dict]:
     def row(number: int, error: str | None, **fields) -> dict:
-        return {"call_id": call["call_id"], "item_no": number, **dict.fromkeys(REQUEST_FIELDS), **fields, "error": error}
+        fields = dict.fromkeys(REQUEST_FIELDS) | fields
+        return {"call_id": call["call_id"], "item_no": number, **fields, "error": error}
 
     kind = "application/json" if call["content_type"] is None else media_type(call["content_type"])
     if kind not in ("application/json", "text/csv"):

@@ -63,7 +63,7 @@ def awkward_tables(folder: Path) -> dict[str, pa.Table]:
     invoices = [
         *(line("owns-all", product_id) for product_id in everything),
         *(line("owns-most", product_id) for product_id in everything[12:]),
-        *(line("owns-most", product_id, purchase_date="2025-11-01", received_at=YEAR_END) for product_id in everything[:8]),
+        *(line("owns-most", late, purchase_date="2025-11-01", received_at=YEAR_END) for late in everything[:8]),
         line("once", "twin-a", invoice_id=None),
         *(line("unpriced", "edge", price=price, purchase_date="2025-6-1") for price in (None, nan, inf)),
         line("strangers-only", "nowhere", price=-4.0),

@@ -128,7 +128,8 @@ def test_reach_is_close_to_the_exact_counts(spark, shop_dir):
 
 def test_reach_of_many_buyers_ignores_repeats_and_order(spark):
     catalogue = Catalogue(spark.sql("SELECT 'p' product_id, 0 primary_cluster"), 1, 1)
-    lines = spark.range(0, 200_000, 1, 1).selectExpr("string(id) user_id", "'p' product_id", "'2025-01-01' purchase_date")
+    buyers = spark.range(200_000, numPartitions=1)
+    lines = buyers.selectExpr("string(id) user_id", "'p' product_id", "'2025-01-01' purchase_date")
     repeated = lines.union(lines.filter("user_id LIKE '%7'")).orderBy(F.hash("user_id"))
     (estimate,) = {row.buyers_estimate for rows in (lines, repeated) for row in buyer_reach(catalogue, rows).collect()}
     assert estimate == pytest.approx(200_000, rel=0.02)

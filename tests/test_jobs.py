@@ -28,7 +28,8 @@ QUICK = override(DEFAULTS, training={"covariance_types": "diag", "n_components_m
 
 def test_preprocess_passes_tables_on_and_replaces_its_output(spark, inputs, shop_tables, tmp_path):
     preprocess(inputs, str(tmp_path))
-    second = preprocess(inputs, str(tmp_path), FeatureConfig(["price"], ["price_bucket"], [0, 100, 1e9], ["low", "high"]))
+    only_price = FeatureConfig(["price"], ["price_bucket"], [0, 100, 1e9], ["low", "high"])
+    second = preprocess(inputs, str(tmp_path), only_price)
     loaded = EncodedProducts.load(spark, str(tmp_path))
     assert (loaded.encoder, loaded.count) == (second.encoder, second.count)
     assert [slot.label for slot in loaded.encoder.slots] == ["", "high", "low"]
@@ -76,7 +77,8 @@ def test_the_whole_run_recommends_from_the_model_that_it_saved(spark, shop_dir,
         "saved_encoder": pq.read_table(artifacts.path("encoder")),
         "saved_models": shop.like(shop_tables["saved_models"], [{**model, "model_name": "full_5"}]),
     }
-    expected = run_sql(statement("recommend_requests_job"), shop.write_tables(tmp_path / "data", shop_tables | as_saved))
+    folder = shop.write_tables(tmp_path / "data", shop_tables | as_saved)
+    expected = run_sql(statement("recommend_requests_job"), folder)
     assert_same_table(answers.drop_columns(["n_components", "covariance_type"]), expected.drop_columns("reasons"))
 
     search = json.loads((tmp_path / "artifacts" / "training_params.json").read_text())

@@ -170,7 +170,7 @@ def test_trial_fit_uses_a_sample_and_measures_everything(spark, shop_dir, monkey
 
 def test_customer_segments(spark, shop_dir):
     activity = [row for row in users.user_behaviour_features(spark, shop_dir).collect() if row.recency_days is not None]
-    raw = np.array([[row.recency_days, np.log1p(row.n_invoices), np.log1p(max(row.total_spend, 0))] for row in activity])
+    raw = np.array([[days, np.log1p(count), np.log1p(max(spend, 0))] for _, count, days, spend, _ in activity])
     segments = {row.user_id: row for row in users.segment_users_mixture(spark, shop_dir).collect()}
     assert len(segments) == len(activity)
     for row, expected in zip(activity, (raw - raw.mean(axis=0)) / raw.std(axis=0), strict=True):
@@ -188,8 +188,8 @@ def test_fit_finds_clouds_copies_and_outlier(spark, blobs):
 
 def test_sums_do_not_depend_on_partitions_or_on_the_merge_tree(spark, blobs):
     start = {"only": Mixture.around(blobs[[0, 600, 1200, 2700]], "full")}
-    single = em.step(Points(frame(spark, blobs), "id", len(blobs), partitions=1), start)["only"].mixture
-    tree = em.step(Points(frame(spark, blobs), "id", len(blobs), partitions=11, fan_in=3), start)["only"].mixture
+    single = em.step(Points(frame(spark, blobs).coalesce(1), "id", len(blobs)), start)["only"].mixture
+    tree = em.step(Points(frame(spark, blobs).repartition(11), "id", len(blobs), fan_in=3), start)["only"].mixture
     assert_allclose(tree.means, single.means, atol=1e-12)
     assert_allclose(tree.covariances, single.covariances, atol=1e-11)
 

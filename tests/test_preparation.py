@@ -112,7 +112,8 @@ def test_newness(spark, dates, expected):
 def test_encoder_scales_by_population_and_zeroes_unseen_labels(spark):
     fitted_on = products(spark, price=[1.0, 3.0], rating=[0.1, 0.1], category=["b", ""])
     encoder = Encoder.fit(fitted_on, ["price", "rating"], ["category"])
-    assert encoder.slots == (Slot("price", "", 2, 1), Slot("rating", "", 0.1, 1), Slot("category"), Slot("category", "b"))
+    assert encoder.slots[:2] == (Slot("price", center=2, spread=1), Slot("rating", center=0.1, spread=1))
+    assert encoder.slots[2:] == (Slot("category", ""), Slot("category", "b"))
     assert Encoder.from_table(encoder.to_table(spark)) == encoder
     later = products(spark, price=[5.0, 2.0], rating=[0.1, 0.1], category=["B", ""])
     assert column(encoder.encode(later), "features") == [[3, 0, 0, 0], [0, 0, 1, 0]]

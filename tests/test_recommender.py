@@ -10,12 +10,13 @@ from softrec.operators import joins
 from softrec.operators.audiences import top_users
 from softrec.operators.best_sellers import recommend_best_sellers
 from softrec.operators.joins import HotKeys, lookup
+from softrec.operators.product_index import ProductIndex
 from softrec.operators.profiles import user_ids
 from softrec.operators.recommender import Recommender, standing_requests
 from softrec.operators.requests import validate
 from softrec.operators.responses import RESPONSE_DETAILS, answer, ranked_rows
 from softrec.operators.scoring import FactorScore
-from softrec.operators.search.index import IndexLimits
+from softrec.operators.search.tree import IndexLimits
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import all_user_rows
@@ -47,7 +48,8 @@ def as_if_huge(spark, monkeypatch):
 
 def test_requests_on_a_tree_of_blocks_with_hot_keys(inputs, shop_dir, catalogue, as_if_huge):
     strategies = resolve_strategies(inputs.read("custom_strategies"))
-    recommender = Recommender(catalogue, inputs.read("invoices"), strategies, RESPONSE_DETAILS, limits=TINY_BLOCKS)
+    index = ProductIndex(catalogue, strategies, RESPONSE_DETAILS, limits=TINY_BLOCKS)
+    recommender = Recommender.of(index, inputs.read("invoices"))
     requests = validate(queued_requests(inputs), strategies).filter("error IS NULL")
     answers = answer(recommender, requests, DEFAULTS.recommendation.reason_thresholds)
     expected = run_sql(statement("recommend_requests_job"), shop_dir)
@@ -55,7 +57,7 @@ def test_requests_on_a_tree_of_blocks_with_hot_keys(inputs, shop_dir, catalogue,
 
 
 def test_audiences_on_a_tree_of_blocks(inputs, shop_dir, catalogue):
-    recommender = Recommender(catalogue, inputs.read("invoices"), BALANCED)
+    recommender = Recommender.of(ProductIndex(catalogue, BALANCED), inputs.read("invoices"))
     audiences = top_users(recommender, user_ids(inputs.read("users")), limits=TINY_BLOCKS)
     assert_same_table(audiences.toArrow(), run_sql(statement("product_top_users"), shop_dir))
 
@@ -77,17 +79,15 @@ def test_splitting_hot_keys_changes_no_row(spark, as_if_huge, how):
 
 
 def test_a_factor_score_equals_a_heavier_weight(inputs, catalogue):
-    def lists(recommender):
+    def lists(index):
+        recommender = Recommender.of(index, inputs.read("invoices"))
         requests = standing_requests(user_ids(inputs.read("users")), eagerness=2.0)
         return recommender.recommend(requests).select("user_id", "rank", "product_id", "final_score").toArrow()
 
     bargain = FactorScore("bargain_score", 0.2, product=F.col("discount_score"), request=F.col("eagerness"))
     heavier = {"balanced": STRATEGIES["balanced"]._replace(discount_score=0.5)}
-    invoices = inputs.read("invoices")
-    assert_same_table(
-        lists(Recommender(catalogue, invoices, BALANCED, custom_scores=[bargain])),
-        lists(Recommender(catalogue, invoices, heavier)),
-    )
+    with_factor = lists(ProductIndex(catalogue, BALANCED, custom_scores=[bargain]))
+    assert_same_table(with_factor, lists(ProductIndex(catalogue, heavier)))
 
 
 def test_export_has_no_cap_and_falls_back_on_an_unknown_strategy(inputs):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from softrec.operators.search import scores
-from softrec.operators.search.index import IndexLimits, SearchIndex
+from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.layout import split
 from softrec.operators.search.ranking import best_first
 from softrec.operators.search.scores import Bell, KeyRule
+from softrec.operators.search.tree import IndexLimits
 
 N_ITEMS, N_SEARCHES = 3000, 150
 
@@ -54,7 +55,8 @@ def problem():
 
 
 def brute_force(items, search, owned):
-    score = search["wa"] * items["a"] + search["wb"] * items["b"] + search["bonus"] * (items["colour"] == search["liked"])
+    score = search["wa"] * items["a"] + search["wb"] * items["b"]
+    score += search["bonus"] * (items["colour"] == search["liked"])
     score += search["gain"] * np.exp(-0.5 * ((items["center"] - search["mean"]) / search["width"]) ** 2)
     allowed = (items["center"] >= search["lowest"]) & (items["center"] <= search["highest"])
     allowed &= (search["only"] is None) | (items["colour"] == search["only"])
@@ -77,7 +79,7 @@ def run_searches(spark, problem, limits, slack=0.0):
         slack=slack,
     )
     pairs = [{"owner": owner, "id": str(item_id)} for owner, mask in owned.items() for item_id in items["id"][mask]]
-    exclusions = index.exclusions(spark.createDataFrame(pa.Table.from_pylist(pairs)))
+    exclusions = Exclusions(index.pack(spark.createDataFrame(pa.Table.from_pylist(pairs))))
     return index.search(spark.createDataFrame(pa.table(searches)).select("*", search), exclusions).collect()
 
 
@@ -105,8 +107,8 @@ def test_slack_keeps_lists_full_and_misses_only_near_equals(spark, problem, layo
 
 def test_search_without_items_gives_empty_lists(spark):
     items = spark.range(0).select(F.col("id").cast("string"), scores.item([1.0], [1.0]))
-    index = SearchIndex(items, 0)
-    assert [row.hits for row in index.search(spark.range(2).select("id", scores.search([1.0], 3))).collect()] == [[], []]
+    searches = spark.range(2).select("id", scores.search([1.0], 3))
+    assert [row.hits for row in SearchIndex(items, 0).search(searches).collect()] == [[], []]
 
 
 def test_scores_within_the_tolerance_tie():

@@ -1,14 +1,15 @@
 """Settings, the command line and the shared folder."""
 
 import json
+from decimal import ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
 
 import pytest
 
 from softrec.cli import main
 from softrec.config import DEFAULTS, Weights, override
-from softrec.functions.numbers import rounded
-from softrec.runtime import new_folder, shared_folder
+from softrec.functions.numbers import round_half_away, rounded
+from softrec.runtime import local_table, new_folder, shared_folder
 
 SETTINGS = """
 training:
@@ -52,16 +53,23 @@ def test_bad_settings_are_refused(values):
         override(DEFAULTS, **values)
 
 
-def test_halves_go_away_from_zero():
-    values = [2.675, -2.675, 0.125, 123456.125, 0.12499]
-    assert [rounded(value, 2) for value in values] == [2.68, -2.68, 0.13, 123456.13, 0.12]
+@pytest.mark.parametrize("digits", [2, 4, 6])
+def test_halves_go_away_from_zero(spark, digits):
+    wholes = [start + step for start in (0, 10**6, 10**12) for step in range(500)]
+    halves = [Decimal(10 * whole + 5).scaleb(-digits - 1) for whole in wholes]
+    decimals = [*halves, *(-half for half in halves), *(half - Decimal(1).scaleb(-digits - 2) for half in halves)]
+    expected = [float(value.quantize(Decimal(1).scaleb(-digits), ROUND_HALF_UP)) for value in decimals]
+    assert [rounded(float(value), digits) for value in decimals] == expected
+    rows = local_table(spark, [{"value": float(value)} for value in decimals], "value double")
+    assert [row[0] for row in rows.select(round_half_away(rows.value, digits)).collect()] == expected
 
 
 def test_train_then_recommend_from_the_command_line(spark, shop_dir, settings_file, tmp_path, capsys):
     common = ["--data", shop_dir, "--config", settings_file]
     main(["train", *common, "--output", str(tmp_path), "--n-components-max", "3", "--selection-metric", "aic"])
     best = json.loads(capsys.readouterr().out)
-    assert (best["n_components"], best["selection_metric"]) == (3, "aic") and best["covariance_type"] in ("tied", "diag")
+    assert (best["n_components"], best["selection_metric"]) == (3, "aic")
+    assert best["covariance_type"] in ("tied", "diag")
 
     request = ["--user-id", "once", "--strategy", "thrifty", "--top-n", "2"]
     main(["recommend", *common, "--artifacts", str(tmp_path / "artifacts"), *request])

@@ -4,6 +4,7 @@ from pyspark.errors import SparkRuntimeException
 from softrec.runtime import local_table
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import KeyedTable, VersionedTable, read_table, write_csv, write_table
+from softrec.sources.schemas import SCHEMAS
 
 PRODUCT_HEADER = "rating,product_id,category,price,popularity,discount_pct,brand\n"
 
@@ -79,3 +80,8 @@ def test_keyed_table_through_upserts_removals_and_compaction(spark, tmp_path):
         expected = {key: value for key, value in (expected | batch).items() if value is not None}
         assert dict(table.read().collect()) == expected
     assert dict(table.read(before=3).collect()) == {"b": 2, "c": 3, None: 0}
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    inputs = Inputs(spark, invoices=str(tmp_path))
+    assert inputs.stream("invoices").dtypes == inputs.arrived("invoices").dtypes == [*SCHEMAS["invoices"].types.items()]
