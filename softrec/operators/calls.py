@@ -39,7 +39,8 @@ def parse_calls(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
         .withColumn("wrapped", F.when(media == JSON, _wrapped_document(body)))
         .withColumn("document", _unwrapped(F.col("wrapped"), body))
         .withColumn("items", F.when(media == CSV, _line_items(body)).otherwise(_json_items(F.col("document"))))
-        .select(*passed, call_error.alias("error"), F.posexplode_outer(items).alias("place", "item"))
+        .select(*passed, call_error.alias("error"), items)
+        .select(*passed, "error", F.posexplode_outer(items).alias("place", "item"))
         .filter(F.col("error").isNotNull() | F.col("place").isNotNull() | keep_empty)
     )
 

@@ -26,6 +26,7 @@ logger = logging.getLogger(__name__)
 
 # A k-means start is good enough once an iteration gains less than this share of the inertia.
 _START_TOLERANCE = 3e-3
+_MOMENTS_PER_PASS = 2_000_000
 
 Shape = tuple[str, int]
 
@@ -87,11 +88,12 @@ def measure(points: Points, mixtures: Mapping[Key, Mixture]) -> dict[Key, Fit]:
 def step(points: Points, mixtures: Mapping[Key, Mixture]) -> dict[Key, Step]:
     """Update mixtures by one iteration. One that degenerates is logged and left out."""
     steps = {}
-    for key, moments in points.sum_partitions(list(mixtures), partial(summed_moments, list(mixtures.values()))).items():
-        try:
-            steps[key] = Step(mixtures[key].maximise(moments), mean_log_density(moments), masses(moments))
-        except ValueError as error:
-            logger.error("fit %s failed: %s", key, error)
+    for share in _affordable_shares(mixtures):
+        for key, moments in points.sum_partitions(list(share), partial(summed_moments, list(share.values()))).items():
+            try:
+                steps[key] = Step(mixtures[key].maximise(moments), mean_log_density(moments), masses(moments))
+            except ValueError as error:
+                logger.error("fit %s failed: %s", key, error)
     return steps
 
 
@@ -173,6 +175,16 @@ def fit_mixture(
     return fits[best_start(fits)]
 
 
+def _affordable_shares(mixtures: Mapping[Key, Mixture]) -> list[dict[Key, Mixture]]:
+    """All mixtures at once, unless vectors are so wide that a task could not hold their moments together."""
+    shares: dict[int, dict[Key, Mixture]] = {}
+    n_moments = 0
+    for key, mixture in mixtures.items():
+        n_moments += mixture.means.size * (mixture.width if mixture.is_dense else 2)
+        shares.setdefault(n_moments // _MOMENTS_PER_PASS, {})[key] = mixture
+    return list(shares.values())
+
+
 def _density_and_sizes(mixture: Mixture, points: np.ndarray) -> np.ndarray:
     memberships, log_density = mixture.posterior(points)
     return np.append(log_density.sum(), np.bincount(memberships.argmax(axis=0), minlength=mixture.n_components))

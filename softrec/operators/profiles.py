@@ -41,10 +41,9 @@ def purchase_history(invoices: DataFrame, catalogue_ids: DataFrame, n_products:
     return marked.select(*pairs.columns, F.col("in_catalogue").isNotNull().alias("in_catalogue"))
 
 
-def bought_memberships(invoices: DataFrame, catalogue: Catalogue, like: DataFrame | None = None) -> DataFrame:
-    """Each user's distinct catalogue products, with their ``probs`` and an ``n_products`` of 1."""
-    bought = catalogue.attach(purchases(invoices), ["probs"], like=invoices if like is None else like)
-    return bought.withColumn("n_products", F.lit(1))
+def bought_memberships(pairs: DataFrame, catalogue: Catalogue, like: DataFrame) -> DataFrame:
+    """Those of the distinct ``purchases`` that are in the catalogue, with ``probs`` and an ``n_products`` of 1."""
+    return catalogue.attach(pairs, ["probs"], like=like).withColumn("n_products", F.lit(1))
 
 
 def uniform_vector(n_clusters: int) -> Column:
@@ -76,7 +75,8 @@ def price_aggregates() -> list[Column]:
 
 def cluster_vectors(users: DataFrame, invoices: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add to users the mean memberships of the catalogue products that they bought, uniform for cold starts."""
-    vectors = bought_memberships(invoices, catalogue).groupBy("user_id").agg(*vector_aggregates(catalogue.n_clusters))
+    bought = bought_memberships(purchases(invoices), catalogue, like=invoices)
+    vectors = bought.groupBy("user_id").agg(*vector_aggregates(catalogue.n_clusters))
     return users.join(vectors, "user_id", "left").select(
         *users.columns,
         F.coalesce("n_products", F.lit(0)).alias("n_products"),

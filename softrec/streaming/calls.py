@@ -15,6 +15,7 @@ from softrec.plans.serve import Service
 from softrec.runtime import concurrently
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import KeyedTable, VersionedTable
+from softrec.streaming.deduplication import first_occurrences
 from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
 
 
@@ -39,7 +40,7 @@ def score_calls(inputs: Inputs, service: Service, output: str, trigger: Trigger
         )
 
     calls = inputs.stream("endpoint_calls", trigger.files_per_batch).select("call_id", "content_type", "body")
-    run_stream(calls.dropDuplicates(["call_id"]), "append", answer_batch, output, trigger)
+    run_stream(first_occurrences(calls, ["call_id"]), "append", answer_batch, output, trigger)
     return answered.read()
 
 
@@ -53,24 +54,36 @@ def monitor_traffic(
     )
     items = validate(parse_calls(calls, keep_empty=True), strategies, config)
 
-    # An item states two facts, itself and its user. One deduplication then drops redeliveries and repeat users.
     is_item, is_valid = F.col("item_no") > 0, F.col("error").isNull()
-    own = F.struct("call_id", "item_no", F.lit(None).cast("string").alias("user_id"))
-    users = F.struct(F.lit(None).alias("call_id"), F.lit(None).alias("item_no"), "user_id")
-    facts = items.withColumn("fact", F.explode(F.when(is_valid, F.array(own, users)).otherwise(F.array(own))))
-    is_own = F.col("fact.user_id").isNull()
     hours = (
-        facts.dropDuplicates(["hour_start", "fact"])
+        first_occurrences(_facts(items), ["hour_start", "call_id", "item_no", "user_id"])
         .groupBy("hour_start")
         .agg(
-            F.count_if(is_own & (F.col("item_no") <= 1)).alias("n_calls"),
+            F.count_if(F.col("item_no") <= 1).alias("n_calls"),
             F.count_if(F.col("error").isin(*CALL_ERRORS)).alias("n_failed_calls"),
-            F.count_if(is_own & is_item).alias("n_items"),
+            F.count_if(is_item).alias("n_items"),
             F.count_if(is_item & ~is_valid).alias("n_rejected"),
-            F.count_if(is_own & is_valid & F.col("strategy_replaced")).alias("n_strategy_replaced"),
-            F.count_if(~is_own).alias("n_users"),
+            F.count_if(is_item & is_valid & F.col("strategy_replaced")).alias("n_strategy_replaced"),
+            F.count("user_id").alias("n_users"),
         )
     )
     table = KeyedTable(inputs.spark, f"{output}/traffic", ["hour_start"])
     run_stream(hours, "update", table.upsert, output, trigger)
     return table.read()
+
+
+def _facts(items: DataFrame) -> DataFrame:
+    """A row for each item without its user, and one for each valid item's user without the item.
+
+    One deduplication can then drop both redelivered items and users who come again within the hour.
+    """
+    is_about_user = F.col("is_about_user")
+    kinds = F.when(F.col("error").isNull(), F.lit([False, True])).otherwise(F.lit([False]))
+    return items.withColumn("is_about_user", F.explode(kinds)).select(
+        "hour_start",
+        F.when(~is_about_user, F.col("call_id")).alias("call_id"),
+        F.when(~is_about_user, F.col("item_no")).alias("item_no"),
+        F.when(is_about_user, F.col("user_id")).alias("user_id"),
+        "error",
+        "strategy_replaced",
+    )

@@ -11,6 +11,7 @@ from softrec.operators.catalogue import Catalogue
 from softrec.operators.profiles import bought_memberships, full_profiles
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import KeyedTable
+from softrec.streaming.deduplication import first_occurrences
 from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
 
 # The cluster of lines whose product is missing, unknown or not in the catalogue.
@@ -23,8 +24,10 @@ def track_profiles(inputs: Inputs, catalogue: Catalogue, output: str, trigger: T
     State is one entry per pair of user and product, and a few sums per user. No entry grows with a history.
     """
     lines = inputs.stream("invoices", trigger.files_per_batch)
-    first_purchases = bought_memberships(lines, catalogue, like=inputs.arrived("invoices"))
-    profiles = full_profiles(lines, first_purchases, catalogue.n_clusters)
+    pair = ["user_id", "product_id"]
+    first_purchases = first_occurrences(lines.select(*pair).dropna(), pair)
+    bought = bought_memberships(first_purchases, catalogue, like=inputs.arrived("invoices"))
+    profiles = full_profiles(lines, bought, catalogue.n_clusters)
     table = KeyedTable(inputs.spark, f"{output}/profiles", ["user_id"])
     run_stream(profiles, "update", table.upsert, output, trigger)
     return table.read()

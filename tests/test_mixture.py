@@ -194,6 +194,16 @@ def test_sums_do_not_depend_on_partitions_or_on_the_merge_tree(spark, blobs):
     assert_allclose(tree.covariances, single.covariances, atol=1e-11)
 
 
+def test_mixtures_that_do_not_fit_one_pass_take_several(spark, blobs, monkeypatch):
+    points = Points(frame(spark, blobs), "id", len(blobs))
+    starts = {name: Mixture.around(blobs[[0, 600, 2700]], name) for name in COVARIANCE_TYPES}
+    together = em.step(points, starts)
+    monkeypatch.setattr(em, "_MOMENTS_PER_PASS", 40)
+    apart = em.step(points, starts)
+    for name in starts:
+        assert_allclose(apart[name].mixture.covariances, together[name].mixture.covariances)
+
+
 @pytest.mark.parametrize("covariance_type", COVARIANCE_TYPES)
 def test_batched_moments_equal_direct_ones(blobs, covariance_type):
     hard = [Mixture.around(blobs[starts], covariance_type) for starts in ([0, 1, 2700], [5, 700, 2700], [9, 2700])]
