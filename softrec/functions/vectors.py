@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,8 +29,3 @@ def dot(left: Column | str, right: Column | str, length: int) -> Column:
 def argmax(vector: Column) -> Column:
     """The place of the largest element, counted from 0; the first one on ties."""
     return (F.array_position(vector, F.array_max(vector)) - 1).cast("int")
-
-
-def constant(value: Any, data_type: str) -> Column:
-    """A literal array or map of any depth, which the optimizer folds to one value."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

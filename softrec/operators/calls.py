@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import named
 from softrec.functions.text import media_type, strip
-from softrec.runtime import named
 
 JSON = "application/json"
 CSV = "text/csv"

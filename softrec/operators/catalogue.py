@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, FeatureConfig
+from softrec.functions.columns import named
 from softrec.functions.dates import strict_timestamp
 from softrec.functions.numbers import min_max
 from softrec.operators.encoding import Encoder
@@ -17,7 +18,7 @@ from softrec.operators.features import engineer
 from softrec.operators.joins import lookup
 from softrec.operators.mixture.memberships import with_memberships
 from softrec.operators.mixture.model import Mixture
-from softrec.runtime import materialize_observed, named
+from softrec.runtime import materialize_observed
 
 BASE_SCORES = ("popularity_score", "rating_score", "discount_score", "newness")
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import aggregate_rows
 from softrec.functions.numbers import finite
 from softrec.operators.medians import exact_medians
 from softrec.runtime import concurrently
@@ -56,15 +57,15 @@ def fill_report(products: DataFrame) -> DataFrame:
     """For each column that gets filled: its fill value and the number of gaps."""
     fills = FillValues.fit(products)
     rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(fills.medians.get(name)).cast("double").alias("fill_number"),
-            F.lit(fills.category if name == "category" else None).cast("string").alias("fill_text"),
-            F.count_if(_is_missing(name)).alias("n_missing"),
-        )
+        {
+            "column_name": F.lit(name),
+            "fill_number": F.lit(fills.medians.get(name)).cast("double"),
+            "fill_text": F.lit(fills.category if name == "category" else None).cast("string"),
+            "n_missing": F.count_if(_is_missing(name)),
+        }
         for name in (*NUMERIC_COLUMNS, "category")
     ]
-    return products.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return aggregate_rows(products, rows)
 
 
 def missing_value_report(products: DataFrame) -> DataFrame:
@@ -72,16 +73,16 @@ def missing_value_report(products: DataFrame) -> DataFrame:
     filled = FillValues.fit(products).filled()
     kept = filled["price"] > 0
     rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(_is_missing(name)).alias("missing_before"),
-            F.count_if(kept & filled.get(name, F.col(name)).isNull()).alias("missing_after"),
-            F.count("*").alias("rows_before"),
-            F.count_if(kept).alias("rows_after"),
-        )
+        {
+            "column_name": F.lit(name),
+            "missing_before": F.count_if(_is_missing(name)),
+            "missing_after": F.count_if(kept & filled.get(name, F.col(name)).isNull()),
+            "rows_before": F.count("*"),
+            "rows_after": F.count_if(kept),
+        }
         for name in PRODUCT_FIELDS
     ]
-    return products.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return aggregate_rows(products, rows)
 
 
 def _is_missing(name: str) -> Column:

@@ -7,13 +7,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import named
 from softrec.functions.dates import strict_date
 from softrec.functions.numbers import round_half_away
 from softrec.functions.vectors import elements, total
 from softrec.operators.catalogue import Catalogue
 from softrec.operators.cleaning import NUMERIC_COLUMNS
 from softrec.operators.medians import exact_medians
-from softrec.runtime import named
 
 # Sketches of 2 ** 15 registers have a standard error of 0.6%.
 _SKETCH_BITS = 15

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import aggregate_rows
 from softrec.runtime import collect_bounded, concurrently, local_table
 from softrec.sources.schemas import SCHEMAS
 
@@ -96,18 +97,16 @@ def drift_report(rows: DataFrame, saved: Encoder, numeric: Sequence[str], catego
 
 
 def _numeric_moments(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    moments = []
-    for name in numeric:
+    def moments(name: str) -> dict[str, Column]:
         is_constant = F.min(name) == F.max(name)
-        moments.append(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.when(is_constant, F.min(name)).otherwise(F.avg(name)).cast("double").alias("center"),
-                F.when(is_constant, 1.0).otherwise(F.stddev_pop(name)).alias("spread"),
-                F.count("*").alias("count"),
-            )
-        )
-    return rows.agg(F.array(*moments).alias("moments")).select(F.inline("moments"))
+        return {
+            "feature": F.lit(name),
+            "center": F.when(is_constant, F.min(name)).otherwise(F.avg(name)).cast("double"),
+            "spread": F.when(is_constant, 1.0).otherwise(F.stddev_pop(name)),
+            "count": F.count("*"),
+        }
+
+    return aggregate_rows(rows, map(moments, numeric))
 
 
 def _numeric_slots(rows: DataFrame, numeric: Sequence[str]) -> list[Slot]:

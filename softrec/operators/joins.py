@@ -17,6 +17,7 @@ ROWS_PER_LANE = 250_000
 
 _MAX_HOT_KEYS = 1000
 _SAMPLED_PER_LANE = 100
+_LANES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -35,17 +36,21 @@ class HotKeys:
         per_lane = min(_SAMPLED_PER_LANE, rows_per_lane)
         sample = facts.select(F.col(key).alias("key")).sample(per_lane / rows_per_lane, seed=0)
         frequent = sample.groupBy("key").count().filter(F.col("count") > per_lane)
+        most_lanes = _LANES_PER_TASK * task_count(facts.sparkSession)
         lanes = [
-            {"hot_key": value, "n_lanes": math.ceil(count / per_lane)}
+            {"hot_key": value, "n_lanes": min(math.ceil(count / per_lane), most_lanes)}
             for value, count in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
         ]
         return cls(local_table(facts.sparkSession, lanes, "hot_key string, n_lanes int") if lanes else None)
 
     def spread(self, facts: DataFrame, key: str) -> DataFrame:
         """Partition facts over all tasks by key and ``lane``, so that joins on the key need not move them again."""
-        if self.lanes is None:
-            return facts.repartition(task_count(facts.sparkSession), key)
-        return self.deal(facts, key).repartition(task_count(facts.sparkSession), key, "lane")
+        tasks = task_count(facts.sparkSession)
+        if self.lanes is not None:
+            return self.deal(facts, key).repartition(tasks, key, "lane")
+        # Spark drops a repartition that repeats an aggregate's shuffle, and would then merge small partitions.
+        is_usual = tasks == int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return facts.repartition(2 * tasks if is_usual else tasks, key)
 
     def join(self, facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         """An inner, left or semi join in which ``on[0]`` is the key. Facts that were ``spread`` keep their lane."""

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from softrec.functions.vectors import constant
+from softrec.functions.columns import aggregate_rows, constant
+from softrec.functions.numbers import finite
 
 # The first scan knows no range, so it takes 64 buckets for each power of two, from 2 ** -1074 up.
 _MAGNITUDE_BUCKET = "if(value = 0, 0, bigint(sign(value)) * floor((log2(abs(value)) + 1075) * 64))"
@@ -57,13 +58,16 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """One scan that gives each column's count of finite values and a median within the given rank error."""
-    finite = F.when(F.abs("value") < math.inf, F.col("value"))
-    estimate = F.percentile_approx(finite, 0.5, math.ceil(4 / rank_error))
-    return (
-        _stacked(rows, columns)
-        .groupBy("column_name")
-        .agg(F.count(finite).alias("n_values"), estimate.alias("median_estimate"))
-    )
+    accuracy = math.ceil(4 / rank_error)
+    summaries = [
+        {
+            "column_name": F.lit(name),
+            "n_values": F.count(finite(name)),
+            "median_estimate": F.percentile_approx(finite(name), 0.5, accuracy),
+        }
+        for name in columns
+    ]
+    return aggregate_rows(rows, summaries)
 
 
 def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 # A k-means start is good enough once an iteration gains less than this share of the inertia.
 _START_TOLERANCE = 3e-3
 _MOMENTS_PER_PASS = 2_000_000
+_SAME_OPTIMUM = 1e-9
 
 Shape = tuple[str, int]
 
@@ -156,7 +157,8 @@ def fit_starts(
     starts = {key: outcome.mixture for key, outcome in step(points, hard).items()}
     fits: dict[Shape, dict[int, Fit]] = {shape: {} for shape in shapes}
     for (covariance_type, count, number), fit in converge(points, starts, config).items():
-        fits[covariance_type, count][number] = fit
+        earlier = fits[covariance_type, count]
+        earlier[number] = _tied_with_equals(fit, earlier.values())
     return fits
 
 
@@ -175,6 +177,14 @@ def fit_mixture(
     return fits[best_start(fits)]
 
 
+def _tied_with_equals(fit: Fit, others: Iterable[Fit]) -> Fit:
+    """Give starts that reached the same optimum the same likelihood, so that rounding never picks the winner."""
+    for other in others:
+        if abs(other.log_likelihood - fit.log_likelihood) < _SAME_OPTIMUM:
+            return replace(fit, log_likelihood=other.log_likelihood)
+    return fit
+
+
 def _affordable_shares(mixtures: Mapping[Key, Mixture]) -> list[dict[Key, Mixture]]:
     """All mixtures at once, unless vectors are so wide that a task could not hold their moments together."""
     shares: dict[int, dict[Key, Mixture]] = {}

@@ -41,13 +41,11 @@ class Points:
         self.count = count
         self._fan_in = fan_in
         self._cached: DataFrame | None = None
-        self._cached_partitions = 0
+        fewest, most = (math.ceil(count / size) for size in (_MAX_PARTITION_ROWS, _MIN_PARTITION_ROWS))
+        self._partitions = max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
 
     def __enter__(self) -> Points:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        fewest, most = (math.ceil(self.count / rows) for rows in (_MAX_PARTITION_ROWS, _MIN_PARTITION_ROWS))
-        self._cached_partitions = max(fewest, min(cores, most))
-        placed = self.rows.repartition(self._cached_partitions, "key")
+        placed = self.rows.repartition(self._partitions, "key")
         self._cached = _blocks(placed.sortWithinPartitions(F.reverse("features"), "key")).persist()
         return self
 
@@ -79,10 +77,7 @@ class Points:
             if sums:
                 yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [pickle.dumps(sums)]})
 
-        if self._cached is None:
-            blocks, remaining = _blocks(self.rows), self.rows.rdd.getNumPartitions()
-        else:
-            blocks, remaining = self._cached, self._cached_partitions
+        blocks, remaining = self._blocks_and_partitions()
         partials = blocks.mapInArrow(sum_partition, _PARTIAL_SCHEMA)
         while remaining > self._fan_in:
             parents = partials.withColumn("parent", F.floor(F.col("part") / self._fan_in))
@@ -90,6 +85,14 @@ class Points:
             remaining = math.ceil(remaining / self._fan_in)
         return dict(zip(keys, _merge(partials.toArrow()), strict=True))
 
+    def _blocks_and_partitions(self) -> tuple[DataFrame, int]:
+        if self._cached is not None:
+            return self._cached, self._partitions
+        given = self.rows.rdd.getNumPartitions()
+        if 2 * given < self._partitions:
+            return _blocks(self.rows.repartition(self._partitions, "key")), self._partitions
+        return _blocks(self.rows), given
+
 
 def _blocks(rows: DataFrame) -> DataFrame:
     return rows.select("features").mapInArrow(_pack, "width int, block binary")

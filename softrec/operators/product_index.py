@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.config import COMPONENTS, STRATEGIES, Weights
-from softrec.functions.vectors import constant, elements
+from softrec.functions.columns import constant
+from softrec.functions.vectors import elements
 from softrec.operators import scoring
 from softrec.operators.catalogue import Catalogue
 from softrec.operators.joins import HotKeys

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import constant
 from softrec.functions.dates import strict_date
 from softrec.functions.numbers import EPSILON, finite, round_half_away
-from softrec.functions.vectors import argmax, constant, elements, total
+from softrec.functions.vectors import argmax, elements, total
 from softrec.operators.catalogue import Catalogue
 from softrec.operators.joins import lookup
 

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, RecommendationConfig
+from softrec.functions.columns import named
 from softrec.operators.joins import NO_HOT_KEYS, HotKeys
 from softrec.operators.product_index import ProductIndex
 from softrec.operators.profiles import full_profiles, purchases, uniform_vector
 from softrec.operators.scoring import SCORING_COLUMNS, components
-from softrec.runtime import materialize, named
+from softrec.runtime import materialize
 
 
 @dataclass(frozen=True)

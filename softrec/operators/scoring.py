@@ -86,7 +86,7 @@ def components(product: Column, n_clusters: int) -> dict[str, Column]:
         "popularity_score": product["popularity_score"],
         "rating_score": product["rating_score"],
         "discount_score": product["discount_score"],
-        "diversity_score": diversity / (F.col("max_diversity") + EPSILON),
+        "diversity_score": F.try_divide(diversity, F.col("max_diversity") + EPSILON),
     }
 
 
@@ -116,7 +116,7 @@ class Taste:
     def of(cls, weights: Column | Mapping[str, float], n_clusters: int) -> Taste:
         """The coefficients of the user whose profile columns the row holds, under weights by component name."""
         per_affinity = weights["cluster_probability_score"] / (F.col("max_affinity") + EPSILON)
-        per_diversity = weights["diversity_score"] / (F.col("max_diversity") + EPSILON)
+        per_diversity = F.try_divide(F.lit(weights["diversity_score"]), F.col("max_diversity") + EPSILON)
         per_unfamiliarity = per_diversity * (1 - F.col("diversity_weight"))
         has_prices, price_weight = F.col("mean_price").isNotNull(), weights["price_similarity_score"]
         affinities = elements("user_vec", n_clusters)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softrec.functions.arrow import to_matrix
-from softrec.functions.vectors import constant
+from softrec.functions.columns import constant
 from softrec.operators.sampling import uniform_draw, uniform_sample
 from softrec.runtime import materialize, task_count
 

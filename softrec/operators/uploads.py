@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import constant, named
 from softrec.functions.dates import strict_date, strict_timestamp
-from softrec.functions.vectors import constant
-from softrec.runtime import named
 from softrec.sources.schemas import INVOICE_FIELDS, MISSING_WORDS, PRODUCT_FIELDS, SCHEMAS, USER_FIELDS
 
 # The typed columns that each kind of file is loaded into, and the column that a record must not lack.

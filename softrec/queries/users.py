@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import named
 from softrec.operators import behaviour, profiles
 from softrec.operators.cleaning import clean
 from softrec.plans.artifacts import Clustering
 from softrec.plans.train import segment_users
-from softrec.runtime import concurrently, named, new_folder
+from softrec.runtime import concurrently, new_folder
 from softrec.sources.inputs import Inputs
 
 

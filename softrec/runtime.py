@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from softrec.functions.columns import named
+
 _SESSION_SETTINGS = {
     "spark.app.name": "softrec",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows here are small and costly, so the default of 1 MB would leave most cores idle on modest tables.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression costs more than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -72,11 +76,6 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, observed["rows"]
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The values of a mapping, aliased to their keys."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-bound stage should have: one per core, or more if the session asks for more."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0

@@ -23,6 +23,8 @@ from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
 
 # Less mass than this is what rounding leaves behind when a cluster's last product is taken out.
 _VANISHED_MASS = 1e-3
+# Taking out a far outlier leaves its rounding errors behind. If sums shrink by more than this, they are taken afresh.
+_TOLERABLE_CANCELLATION = 1e3
 
 
 def assign_changes(inputs: Inputs, model: ProductModel, output: str, trigger: Trigger = CATCH_UP) -> DataFrame:
@@ -85,7 +87,10 @@ class OnlineMixture:
         old, new = (self._members.read(before, latest.select("product_id")) for before in (version, version + 1))
         withdrawn = old.withColumn("probs", F.transform("probs", lambda share: -share))
         signed, count = materialize_counted(_tagged(withdrawn, "-").union(_tagged(new, "+")))
-        self._publish(moments + self._moments(signed, count) if count else moments, version)
+        updated = moments + self._moments(signed, count)
+        if np.abs(moments).max() > _TOLERABLE_CANCELLATION * np.abs(updated).max():
+            updated = self._moments(*materialize_counted(self._members.read(version + 1)))
+        self._publish(updated, version)
 
     def _contributions(self, engineered: DataFrame, mixture: Mixture) -> DataFrame:
         encoded = self._model.encoder.encode(engineered)
@@ -94,6 +99,8 @@ class OnlineMixture:
     def _moments(self, contributions: DataFrame, count: int) -> np.ndarray:
         """Moments about the first model's means, which stay fixed so that sums of different batches add up."""
         origin = self._model.mixture
+        if count == 0:
+            return origin.moments(np.empty((origin.width, 0)))
         stacked = contributions.withColumn("features", F.concat("features", "probs"))
         statistic = {"moments": lambda block: origin.moments(block[: origin.width], block[origin.width :])}
         return Points(stacked, "product_id", count).sum(statistic)["moments"]

@@ -15,7 +15,8 @@ from softrec.operators.mixture.model import Mixture
 from softrec.operators.mixture.points import Points
 from softrec.operators.mixture.selection import grid_search
 from softrec.queries import catalogue, saved_models, training, users
-from tests import textbook
+from tests import shop, textbook
+from tests.comparison import assert_same_table
 
 
 def frame(spark, points):
@@ -156,6 +157,11 @@ def test_grid_searches(spark, shop_dir, fresh_vectors, query, types, counts, met
         assert_allclose([row.bic, row.aic], -2 * n * row.log_likelihood + free * np.array([np.log(n), 2]))
 
 
+def test_row_order_does_not_change_a_fit(spark, shop_dir, shop_tables, tmp_path):
+    backwards = shop.write_tables(tmp_path, {"products": shop_tables["products"][::-1]})
+    assert_same_table(*(training.fit_restarts_report(spark, folder).toArrow() for folder in (shop_dir, backwards)))
+
+
 def test_trial_fit_uses_a_sample_and_measures_everything(spark, shop_dir, monkeypatch):
     monkeypatch.setattr(training, "TRIAL_SAMPLE_SIZE", 60)
     vectors = {row.product_id: row.features for row in catalogue.preprocess_catalogue_job(spark, shop_dir).collect()}

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, STRATEGIES, override
-from softrec.operators import joins
 from softrec.operators.audiences import top_users
 from softrec.operators.best_sellers import recommend_best_sellers
 from softrec.operators.joins import HotKeys, lookup
@@ -21,7 +20,7 @@ from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import all_user_rows
 from softrec.plans.serve import queued_requests
-from softrec.queries import recommendations, serving, tuning
+from softrec.queries import ingestion, recommendations, serving, streams, tuning
 from softrec.queries.sql import statement
 from softrec.sources.inputs import Inputs
 from tests import shop
@@ -36,16 +35,6 @@ def catalogue(spark, shop_dir):
     return Clustering.from_saved(Inputs(spark, shop_dir)).catalogue(RESPONSE_DETAILS)
 
 
-@pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Nothing is small enough to broadcast, and a handful of rows make a key hot."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_LANE", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_requests_on_a_tree_of_blocks_with_hot_keys(inputs, shop_dir, catalogue, as_if_huge):
     strategies = resolve_strategies(inputs.read("custom_strategies"))
     index = ProductIndex(catalogue, strategies, RESPONSE_DETAILS, limits=TINY_BLOCKS)
@@ -78,6 +67,13 @@ def test_splitting_hot_keys_changes_no_row(spark, as_if_huge, how):
     assert lanes.agg(F.max("count")).first()[0] < 10
 
 
+@pytest.mark.parametrize(
+    "query", [ingestion.invoice_link_audit, recommendations.pair_score_components, streams.stream_user_profiles]
+)
+def test_queries_with_hot_keys_and_without_broadcasts(spark, shop_dir, as_if_huge, query):
+    assert_same_table(query(spark, shop_dir).toArrow(), run_sql(statement(query.__name__), shop_dir))
+
+
 def test_a_factor_score_equals_a_heavier_weight(inputs, catalogue):
     def lists(index):
         recommender = Recommender.of(index, inputs.read("invoices"))
@@ -135,7 +131,9 @@ def test_a_catalogue_of_at_most_one_product(spark, shop_tables, tmp_path, prices
     assert_same_table(recommendations.recommend_all_users_job(spark, folder).toArrow(), expected)
 
 
-def test_no_plan_pairs_users_with_products(spark, shop_dir, capsys):
-    recommendations.recommend_all_strategies(spark, shop_dir).explain()
+def test_scoring_runs_on_all_cores_without_pairing_users_with_products(spark, shop_dir, capsys):
+    lists = recommendations.recommend_all_strategies(spark, shop_dir)
+    assert lists.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    lists.explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "Cartesian" not in plan and "NestedLoop" not in plan

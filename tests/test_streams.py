@@ -21,7 +21,7 @@ from softrec.streaming.calls import monitor_traffic, score_calls
 from softrec.streaming.invoices import track_demand, track_profiles
 from softrec.streaming.products import OnlineMixture, assign_changes
 from softrec.streaming.runner import Trigger
-from tests import textbook
+from tests import shop, textbook
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.endpoint import distinct_calls, parsed_items
 
@@ -121,3 +121,15 @@ def test_online_mixture_describes_the_edited_catalogue(spark, interrupted, input
         assert sum(row.mass for row in rows) == pytest.approx(len(points))
         assert_allclose(adapted["weights"] @ adapted["means"], points.mean(axis=0), atol=1e-8)
         assert textbook.log_likelihood(adapted, points) > textbook.log_likelihood(model.mixture.to_row(), points)
+
+
+def test_online_mixture_recovers_from_an_absurd_value_that_is_deleted(spark, shop_tables, clustering, tmp_path):
+    ordinary = [shop.product(f"p{number}", price=10.0 + number, rating=1.0 + number % 5) for number in range(30)]
+    tables = {
+        "products": shop.like(shop_tables["products"], [*ordinary, shop.product("typo", popularity=10**12)]),
+        "product_changes": shop.like(shop_tables["product_changes"], [shop.change(1, "typo", 1, deleted=True)]),
+    }
+    inputs = Inputs(spark, shop.write_tables(tmp_path / "data", tables))
+    rows = OnlineMixture(inputs, clustering.model, str(tmp_path / "output")).follow().collect()
+    popularity_variances = [np.reshape(row.covariance, (20, 20))[2, 2] for row in rows if row.weight > 0]
+    assert_allclose(popularity_variances, 1e-6, atol=1e-12)
