@@ -94,15 +94,6 @@ def price_statistics(invoices: DataFrame, users: DataFrame | None = None) -> Dat
     return lines.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(*price_aggregates())
 
 
-def full_profiles(invoices: DataFrame, bought: DataFrame, n_clusters: int) -> DataFrame:
-    """Each buyer's lines, vector and price statistics, given their ``bought_memberships``. Works on streams too."""
-    lines = invoices.filter(F.col("user_id").isNotNull()).select("user_id", "price", F.lit(True).alias("is_line"))
-    facts = lines.unionByName(bought.select("user_id", "n_products", "probs"), allowMissingColumns=True)
-    return facts.groupBy("user_id").agg(
-        F.count("is_line").alias("n_lines"), *vector_aggregates(n_clusters), *price_aggregates()
-    )
-
-
 def preferred_cluster(user_vec: Column) -> Column:
     """The cluster that a user leans to most; the lowest on ties."""
     return argmax(user_vec)

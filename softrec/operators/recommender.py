@@ -13,9 +13,9 @@ from softrec.config import DEFAULTS, RecommendationConfig
 from softrec.functions.columns import named
 from softrec.operators.joins import NO_HOT_KEYS, HotKeys
 from softrec.operators.product_index import ProductIndex
-from softrec.operators.profiles import full_profiles, purchases, uniform_vector
+from softrec.operators.profiles import price_statistics, purchases, uniform_vector, vector_aggregates
 from softrec.operators.scoring import SCORING_COLUMNS, components
-from softrec.runtime import materialize
+from softrec.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -30,36 +30,43 @@ class Recommender:
     index: ProductIndex
     invoices: DataFrame
     holdings: DataFrame
-    buyers: DataFrame
+    prices: DataFrame
+    vectors: DataFrame
 
     @classmethod
     def of(cls, index: ProductIndex, invoices: DataFrame) -> Recommender:
-        """Condense invoices into what each buyer owns, and into their profile."""
-        holdings = index.holdings(invoices)
-        profiles = full_profiles(invoices, holdings.withColumnRenamed("owner", "user_id"), index.catalogue.n_clusters)
-        buyers = index.with_max_affinity(profiles.select("user_id", "user_vec", "mean_price", "std_price"))
-        return cls(index, invoices, holdings, buyers)
+        """Condense invoices into what each buyer owns, their price statistics and their cluster vector."""
+        holdings, prices = concurrently(
+            invoices.sparkSession,
+            lambda: index.holdings(invoices),
+            lambda: materialize(price_statistics(invoices).drop("n_prices")),
+        )
+        buyers = holdings.groupBy(F.col("owner").alias("user_id"))
+        vectors = buyers.agg(*vector_aggregates(index.catalogue.n_clusters)).drop("n_products")
+        return cls(index, invoices, holdings, prices, index.with_max_affinity(vectors))
 
     def stored(self) -> Recommender:
-        """The same with the profiles computed now and kept, for answering more than one table."""
-        return replace(self, buyers=materialize(self.buyers))
+        """The same with the vectors computed now and kept, for answering more than one table."""
+        return replace(self, vectors=materialize(self.vectors))
 
     def with_profiles(self, rows: DataFrame, hot_users: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        """Add the profile columns that scores read to rows with a ``user_id`` and a ``diversity_weight``."""
+        """Spread rows with a ``user_id`` and a ``diversity_weight``, and add the profile columns that scores read."""
         n_clusters = self.index.catalogue.n_clusters
         cold_start = {
             "user_vec": F.coalesce("user_vec", uniform_vector(n_clusters)),
             "max_affinity": F.coalesce("max_affinity", F.lit(1 / n_clusters)),
         }
-        profiled = hot_users.join(rows, self.buyers, ["user_id"], "left").withColumns(cold_start)
-        return profiled.withColumn("max_diversity", self.index.max_diversity)
+        rows = hot_users.spread(rows, "user_id")
+        for profile in (self.prices, self.vectors):
+            rows = hot_users.join(rows, profile, ["user_id"], "left")
+        return rows.withColumns(cold_start).withColumn("max_diversity", self.index.max_diversity)
 
     def lists(self, requests: DataFrame, hot_users: HotKeys = NO_HOT_KEYS, slack: float = 0.0) -> DataFrame:
         """One row per request, with the user's profile columns and ``hits``, the products from best to worst.
 
         Scores within 1e-12 tie, and the smaller product id goes first. See ``scores.search`` for ``slack``.
         """
-        profiled = self.with_profiles(hot_users.spread(requests, "user_id"), hot_users)
+        profiled = self.with_profiles(requests, hot_users)
         return self.index.with_hits(profiled, self.holdings, hot_users, slack).drop("lane")
 
     def recommend(self, requests: DataFrame, hot_users: HotKeys = NO_HOT_KEYS, slack: float = 0.0) -> DataFrame:

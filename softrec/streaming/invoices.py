@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from softrec.functions.dates import strict_date
 from softrec.functions.numbers import finite
 from softrec.operators.catalogue import Catalogue
-from softrec.operators.profiles import bought_memberships, full_profiles
+from softrec.operators.profiles import bought_memberships, price_aggregates, vector_aggregates
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import KeyedTable
 from softrec.streaming.deduplication import first_occurrences
@@ -23,11 +23,16 @@ def track_profiles(inputs: Inputs, catalogue: Catalogue, output: str, trigger: T
 
     State is one entry per pair of user and product, and a few sums per user. No entry grows with a history.
     """
-    lines = inputs.stream("invoices", trigger.files_per_batch)
+    lines = inputs.stream("invoices", trigger.files_per_batch).filter(F.col("user_id").isNotNull())
     pair = ["user_id", "product_id"]
     first_purchases = first_occurrences(lines.select(*pair).dropna(), pair)
     bought = bought_memberships(first_purchases, catalogue, like=inputs.arrived("invoices"))
-    profiles = full_profiles(lines, bought, catalogue.n_clusters)
+    profiles = (
+        lines.select("user_id", "price", F.lit(True).alias("is_line"))
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.count("is_line").alias("n_lines"), *vector_aggregates(catalogue.n_clusters), *price_aggregates())
+    )
     table = KeyedTable(inputs.spark, f"{output}/profiles", ["user_id"])
     run_stream(profiles, "update", table.upsert, output, trigger)
     return table.read()
