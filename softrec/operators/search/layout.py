@@ -1,7 +1,11 @@
-"""Cutting items into groups of similar ones. The cuts decide how much a search can skip, never what it finds."""
+"""Cutting items into groups of similar ones. The cuts decide how much a search can skip, never what it finds.
+
+Each cut goes near the middle of the widest axis rather than through the median, which sets rare high values apart.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +21,23 @@ class Cells:
     threshold: np.ndarray
     lower: np.ndarray
 
+    @classmethod
+    def fit(cls, sample: np.ndarray, cell_size: int) -> Cells:
+        """Cells that each hold about ``cell_size`` points of a sample (n, d), or more if those are equal."""
+        nodes, pending = [(0, np.inf, 0)], [(0, np.arange(len(sample)))]
+        while pending:
+            node, members = pending.pop()
+            if len(members) < 1.5 * cell_size:
+                continue
+            axis, members, cut = _cut(sample, members, cell_size)
+            gaps = np.flatnonzero(np.diff(sample[members, axis])) + 1
+            if len(gaps):
+                cut, lower = gaps[np.abs(gaps - cut).argmin()], len(nodes)
+                nodes[node] = (axis, sample[members[cut - 1], axis], lower)
+                nodes += [(0, np.inf, lower), (0, np.inf, lower + 1)]
+                pending += [(lower, members[:cut]), (lower + 1, members[cut:])]
+        return cls(*map(np.array, zip(*nodes, strict=True)))
+
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point (n, d). Cells that are numbered alike mostly lie close together."""
         rows, nodes = np.arange(len(points)), np.zeros(len(points), int)
@@ -27,27 +48,24 @@ class Cells:
             nodes = below
 
 
-def split(points: np.ndarray, group_size: int) -> tuple[np.ndarray, Cells]:
-    """Order points (n, d) so that each run of ``group_size`` is compact, and give the cells that do the same.
-
-    Each cut halves the widest axis, which sets rare high values apart early. Equal points keep their order.
-    """
-    order = np.arange(len(points))
-    nodes = [(0, np.inf, 0)]
-    pending = [(0, 0, len(points))]
+def compact_order(points: np.ndarray, group_size: int) -> np.ndarray:
+    """Order points (n, d) so that each run of exactly ``group_size`` is compact. Equal points keep their order."""
+    groups, pending = [], [np.arange(len(points))]
     while pending:
-        node, start, end = pending.pop()
-        n_groups = -(-(end - start) // group_size)
-        if n_groups <= 1:
-            continue
-        members = order[start:end]
-        axis = np.ptp(points[members[:: 1 + len(members) // _ENOUGH_TO_MEASURE]], axis=0).argmax()
-        members[:] = members[points[members, axis].argsort(kind="stable")]
-        values = points[members, axis]
-        middle = values.searchsorted(values[0] / 2 + values[-1] / 2) or len(values) / 2
-        cut = min(max(round(middle / group_size), 1), n_groups - 1) * group_size
-        lower = len(nodes)
-        nodes[node] = (axis, values[cut - 1], lower)
-        nodes += [(0, np.inf, lower), (0, np.inf, lower + 1)]
-        pending += [(lower, start, start + cut), (lower + 1, start + cut, end)]
-    return order, Cells(*map(np.array, zip(*nodes, strict=True)))
+        members = pending.pop()
+        if len(members) <= group_size:
+            groups.append(members)
+        else:
+            _, members, cut = _cut(points, members, group_size)
+            pending += [members[cut:], members[:cut]]
+    return np.concatenate(groups)
+
+
+def _cut(points: np.ndarray, members: np.ndarray, group_size: int) -> tuple[int, np.ndarray, int]:
+    """The widest axis of some points, the points in its order, and a whole number of groups to cut after."""
+    axis = np.ptp(points[members[:: 1 + len(members) // _ENOUGH_TO_MEASURE]], axis=0).argmax()
+    members = members[points[members, axis].argsort(kind="stable")]
+    values = points[members, axis]
+    middle = values.searchsorted(values[0] / 2 + values[-1] / 2) or len(values) / 2
+    groups_below = min(max(round(middle / group_size), 1), math.ceil(len(values) / group_size) - 1)
+    return axis, members, groups_below * group_size

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from softrec.functions.arrow import list_rows, to_lists, to_matrix
-from softrec.operators.search.layout import split
+from softrec.operators.search.layout import compact_order
 from softrec.operators.search.ranking import TIE, Hits, Searches, flushed
 
 # The items of a leaf are the bits of one 64-bit word in a table of exclusions.
@@ -132,7 +132,7 @@ class Block(Node):
         """The row of the block that holds some items. The last leaf is filled up with copies of its last item."""
         (details,) = items.sort_by(items.column_names[0]).combine_chunks().to_batches()
         item = details["item"]
-        order, _ = split(to_matrix(item.field("layout")), LEAF_SIZE)
+        order = compact_order(to_matrix(item.field("layout")), LEAF_SIZE)
         ranks = np.pad(order, (0, -len(order) % LEAF_SIZE), mode="edge").reshape(-1, LEAF_SIZE)
         bell = [item.field(name).to_numpy(False) for name in ("gain", "center", "width")]
         values = np.column_stack([*bell, flushed(to_matrix(item.field("terms")))])[ranks].swapaxes(1, 2).copy()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.functions.arrow import runs, to_matrix
-from softrec.operators.search.layout import split
+from softrec.operators.search.layout import Cells
 from softrec.operators.search.nodes import NODE_SCHEMA, Block, Page
 from softrec.runtime import materialize_counted
 
@@ -38,7 +38,7 @@ class IndexLimits:
     block_rows: int = 32_768
     block_bytes: int = 64 * 2**20
     page_bits: int = 9
-    beam_growth: int = 32
+    beam_growth: int = 8
 
     def parent(self, level: int) -> Column:
         """The page that lists a ``node`` of some level, blocks being level 0."""
@@ -81,7 +81,7 @@ def _cell(items: DataFrame, count: int, limits: IndexLimits) -> Column:
     """Each item's cell in a k-d tree that is fitted to a bounded sample."""
     wanted = min(math.ceil(count / limits.block_rows), _MAX_CELLS) * _SAMPLED_PER_CELL
     sample = items.select("item.layout").sample(min(1.0, wanted / count), seed=0).limit(2 * wanted).toArrow()
-    _, cells = split(to_matrix(sample["layout"]), math.ceil(_SAMPLED_PER_CELL * min(1.0, count / wanted)))
+    cells = Cells.fit(to_matrix(sample["layout"]), math.ceil(_SAMPLED_PER_CELL * min(1.0, count / wanted)))
 
     @F.arrow_udf("int")
     def locate(layout: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
-from softrec.operators.search.layout import split
+from softrec.operators.search.layout import Cells, compact_order
 from softrec.operators.search.ranking import best_first
 from softrec.operators.search.scores import Bell, KeyRule
 from softrec.operators.search.tree import IndexLimits
@@ -117,9 +117,13 @@ def test_scores_within_the_tolerance_tie():
     assert kept.tolist() == [2, 0, 1, 4]
 
 
-def test_cells_locate_points_in_the_groups_that_split_made():
-    points = np.random.default_rng(0).lognormal(size=(1000, 3))
-    order, cells = split(points, 50)
-    located = cells.locate(points)[order].reshape(-1, 50)
-    assert (located == located[:, :1]).all()
-    assert len(set(located[:, 0])) == 20
+def test_cells_from_a_sample_cut_all_points_evenly_even_along_indicators():
+    random = np.random.default_rng(0)
+    points = np.column_stack([random.random((50_000, 2)), np.eye(3)[random.integers(0, 3, 50_000)]])
+    _, sizes = np.unique(Cells.fit(points[:3000], 60).locate(points), return_counts=True)
+    assert 40 <= len(sizes) <= 60 and sizes.max() < 2000
+
+
+def test_compact_order_keeps_clouds_together_and_copies_in_order():
+    clouds = np.tile([[0.0, 0], [5, 0], [0, 9]], (8, 1))
+    assert compact_order(clouds, 4).tolist() == [*range(0, 24, 3), *range(1, 24, 3), *range(2, 24, 3)]
