@@ -33,7 +33,7 @@ class Cells:
             gaps = np.flatnonzero(np.diff(sample[members, axis])) + 1
             if len(gaps):
                 cut, lower = gaps[np.abs(gaps - cut).argmin()], len(nodes)
-                nodes[node] = (axis, sample[members[cut - 1], axis], lower)
+                nodes[node] = (axis, sample[members[cut - 1 : cut + 1], axis].mean(), lower)
                 nodes += [(0, np.inf, lower), (0, np.inf, lower + 1)]
                 pending += [(lower, members[:cut]), (lower + 1, members[cut:])]
         return cls(*map(np.array, zip(*nodes, strict=True)))
