@@ -62,7 +62,8 @@ def buyer_reach(catalogue: Catalogue, invoices: DataFrame) -> DataFrame:
 
     The invoices are read once into a sketch per cluster and month, and the months' sketches merge into the total.
     """
-    lines = invoices.filter(F.col("user_id").isNotNull() & strict_date(F.col("purchase_date")).isNotNull())
+    dated = invoices.filter(F.col("user_id").isNotNull() & strict_date(F.col("purchase_date")).isNotNull())
+    lines = dated.select("user_id", "product_id", "purchase_date")
     months = (
         catalogue.attach(lines, [F.col("primary_cluster").alias("cluster_id")], like=invoices)
         .groupBy("cluster_id", F.substring("purchase_date", 1, 7).alias("month"))

@@ -61,8 +61,8 @@ class HotKeys:
         return facts.join(self.copy(table, on[0]), [*on, "lane"], how)
 
     def deal(self, facts: DataFrame, key: str) -> DataFrame:
-        """Give each row one ``lane`` of its key."""
-        lane = F.coalesce(F.pmod(F.hash(*facts.columns), "n_lanes"), F.lit(0))
+        """Give each row one ``lane`` of its key. Equal rows share one only if they come from the same partition."""
+        lane = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "n_lanes"), F.lit(0))
         return self._with_lanes(facts, key).select(*facts.columns, lane.alias("lane"))
 
     def copy(self, table: DataFrame, key: str) -> DataFrame:

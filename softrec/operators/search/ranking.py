@@ -79,13 +79,13 @@ class Searches(NamedTuple):
         """Whether to look into groups of items with these score bounds and smallest id ranks."""
         margin = np.maximum(TIE, self.slack * np.abs(np.nan_to_num(self.floor)))
         wins_ties = (first_ranks < self.floor_rank) & (self.slack == 0)
-        return bounds > np.where(wins_ties, self.floor - TIE, self.floor + margin)
+        return bounds > np.where(wins_ties, _below_ties(self.floor), self.floor + margin)
 
     def offer(self, hits: Hits, rows: np.ndarray, scores: np.ndarray, ranks: np.ndarray) -> Hits:
         """Let scored items compete for the lists, and raise the floors. Line i of the matrices is for ``rows[i]``."""
         sizes, floor = self.size[:, 0], self.floor[rows]
         line_floor = np.take_along_axis(np.sort(scores), np.maximum(scores.shape[1] - self.size[rows], 0), 1)
-        lines, slots = np.nonzero((scores >= line_floor - TIE) & (scores > floor - TIE))
+        lines, slots = np.nonzero((scores >= line_floor - TIE) & (scores > _below_ties(floor)))
         offered = Hits(rows[lines], scores[lines, slots], ranks[lines, slots])
         beats_floor = (offered.scores > floor[lines, 0] + TIE) | (offered.ranks < self.floor_rank[offered.rows, 0])
 
@@ -119,5 +119,10 @@ def keep_best(hits: pa.ListArray, sizes: pa.Array) -> pa.ListArray:
     return to_lists(flat.take(kept), np.bincount(rows[kept], minlength=len(hits)))
 
 
+def _below_ties(scores: np.ndarray) -> np.ndarray:
+    """The highest scores that lose outright, also where scores are too large for the tolerance to register."""
+    return np.nextafter(scores - TIE, -np.inf)
+
+
 def _places_in_row(sorted_rows: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_rows)) - sorted_rows.searchsorted(sorted_rows)

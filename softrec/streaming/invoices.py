@@ -40,7 +40,7 @@ def track_profiles(inputs: Inputs, catalogue: Catalogue, output: str, trigger: T
 
 def track_demand(inputs: Inputs, catalogue: Catalogue, output: str, trigger: Trigger = CATCH_UP) -> DataFrame:
     """Keep ``demand`` current and return it: lines and revenue per purchase day and cluster, past days included."""
-    lines = inputs.stream("invoices", trigger.files_per_batch)
+    lines = inputs.stream("invoices", trigger.files_per_batch).select("product_id", "price", "purchase_date")
     clustered = catalogue.attach(lines, ["primary_cluster"], "left", like=inputs.arrived("invoices"))
     days = clustered.groupBy(
         strict_date(F.col("purchase_date")).alias("purchase_day"),

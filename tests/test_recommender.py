@@ -67,6 +67,11 @@ def test_splitting_hot_keys_changes_no_row(spark, as_if_huge, how):
     assert lanes.agg(F.max("count")).first()[0] < 10
 
 
+def test_copies_of_one_row_are_split_too(spark, as_if_huge):
+    copies = spark.range(80, numPartitions=8).select(F.lit("same").alias("key"))
+    assert HotKeys.find(copies, "key").deal(copies, "key").distinct().count() > 4
+
+
 @pytest.mark.parametrize(
     "query", [ingestion.invoice_link_audit, recommendations.pair_score_components, streams.stream_user_profiles]
 )

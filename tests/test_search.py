@@ -111,6 +111,14 @@ def test_search_without_items_gives_empty_lists(spark):
     assert [row.hits for row in SearchIndex(items, 0).search(searches).collect()] == [[], []]
 
 
+def test_ties_go_to_the_smaller_id_even_where_the_tolerance_is_below_rounding(spark):
+    # The leaf with the one better item has the largest ids, and is scored first.
+    sales = F.when(F.col("id") == 999, 2e6).otherwise(1e6)
+    items = spark.range(700, 1000).select(F.col("id").cast("string"), scores.item([sales], [F.col("id")]))
+    (row,) = SearchIndex(items, 300).search(spark.range(1).select("id", scores.search([1.0], 3))).collect()
+    assert [hit.id for hit in row.hits] == ["999", "700", "701"]
+
+
 def test_scores_within_the_tolerance_tie():
     hit_scores = np.array([0.5, 0.5 + 9e-13, 0.5 + 1e-9, 0.1, 0.2])
     kept = best_first(np.array([0, 0, 0, 1, 1]), hit_scores, np.array([1, 2, 3, 0, 1]), np.array([3, 1]))
