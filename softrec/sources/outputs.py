@@ -1,7 +1,7 @@
 """Output tables. Each is a folder of numbered versions, and nothing in it is ever changed or deleted.
 
 A version counts once Spark has put its ``_SUCCESS`` marker there. A rerun therefore replaces a table in one
-step, and a job that stops half way leaves it as it was. Old versions are left to the storage's retention rules.
+step, and a job that stops half way leaves it as it was.
 """
 
 from __future__ import annotations
