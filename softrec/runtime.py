@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from softrec.functions.columns import named
+from softrec.sources import files
 
 _SESSION_SETTINGS = {
     "spark.app.name": "softrec",
@@ -76,6 +78,33 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, observed["rows"]
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a new Parquet table in the shared folder, which goes when the application ends.
+
+    Unlike a checkpoint, the table is compact and readers scan only the columns that they use. Nothing needs the
+    shuffle files behind it any more, so they are released at once.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "table")
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(folder)
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-bound stage should have: one per core, or more if the session asks for more."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0

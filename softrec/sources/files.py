@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, which may be a glob, matches anything."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return bool(file_system.globStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names one file rather than a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document as one file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
@@ -40,7 +40,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file that holds one JSON document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -55,6 +55,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{n_files}:{digest}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
