@@ -39,7 +39,7 @@ def visible_text(html: Column | str) -> Column:
 
 def render(html: str) -> str:
     """``visible_text`` for one page in memory."""
-    page = parse(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    page = parse(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     return "\n".join(_lines_of(page))
 
 

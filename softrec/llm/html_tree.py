@@ -72,7 +72,7 @@ def parse(html: str) -> Element:
             builder.end(name.lower())
         elif name:
             builder.start(tag := name.lower(), attributes)
-            if tag in _RAW_TEXT:
+            if tag in _RAW_TEXT and builder.is_inside(tag):
                 end = _RAW_TEXT_ENDS[tag].search(html, place)
                 start, place = place, end.start() if end else len(html)
                 builder.add_text(html[start:place])
@@ -126,9 +126,12 @@ class _TreeBuilder:
         else:
             self._end_inline(tag)
 
+    def is_inside(self, tag: str) -> bool:
+        return self._open[-1].tag == tag
+
     def add_text(self, text: str) -> None:
         if text and self._open[-1].visible and _shows_content(self._open[-1]):
-            self._attach(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text, fits_table=False)
+            self._attach(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text, fits_table=False)
 
     def _attach(self, node: Element | str, fits_table: bool) -> None:
         """Content that stands in a table but in no cell moves before the table."""
@@ -155,14 +158,13 @@ class _TreeBuilder:
     def _end_inline(self, tag: str) -> None:
         """An inline element cannot end the blocks that were opened in it, unless it hides what follows otherwise."""
         element = self._open[self._innermost((tag,))]
-        limits = () if tag == "template" else _SCOPE - {tag}
         if element.displayed and element.visible and tag not in _SCOPE and self._innermost(BLOCKS) > element.depth:
             return
-        self._close((tag,), limits)
+        self._close((tag,), () if tag == "template" else _SCOPE)
 
     def _close(self, tags: Iterable[str], limits: Iterable[str]) -> bool:
         place = self._innermost(tags)
-        found = place > 0 and (place == len(self._open) - 1 or place > self._innermost(limits))
+        found = place > 0 and (place == len(self._open) - 1 or place >= self._innermost(limits))
         if found:
             self._pop_to(place)
         return found

@@ -96,7 +96,8 @@ def source_weights(sources: DataFrame, target: MixTarget) -> DataFrame:
 
     chosen = _bisect(sources.select((tokens / total).alias("share")), could_be_larger)
     weight = F.pow(tokens / total, chosen.exponent) / chosen.mass
-    return sources.withColumns({"exponent": F.lit(chosen.exponent), "weight": weight, "quota": weight * budget})
+    quota = F.least(weight * budget, tokens * float(target.max_epochs))
+    return sources.withColumns({"exponent": F.lit(chosen.exponent), "weight": weight, "quota": quota})
 
 
 def _bisect(shares: DataFrame, could_be_larger: Callable[[Row], bool]) -> Row:
