@@ -11,13 +11,14 @@ from datetime import UTC, datetime
 from typing import Any
 
 from softrec.config import DEFAULTS, SELECTION_METRICS, Config, override
-from softrec.operators.uploads import DATASETS
-from softrec.plans import ingest, serve, train
+from softrec.plans import ingest, segments, serve, train
 from softrec.plans.artifacts import MODEL_IN_SERVICE, Artifacts, Clustering
 from softrec.plans.end_to_end import run_end_to_end
 from softrec.plans.evaluate import evaluate
 from softrec.plans.preprocess import preprocess
+from softrec.plans.publish import publish_changes
 from softrec.plans.recommend import StoredLists, recommend_all_users
+from softrec.plans.registry import APPROVED, REJECTED, Registry
 from softrec.plans.release import RELEASE_DEFAULTS, release
 from softrec.runtime import build_session
 from softrec.sources.inputs import Inputs
@@ -27,13 +28,15 @@ from softrec.streaming.invoices import track_demand, track_profiles
 from softrec.streaming.products import OnlineMixture, assign_changes
 from softrec.streaming.runner import Trigger
 
+_GRID_SETTINGS = {
+    **dict.fromkeys(("n_components_min", "n_components_max", "max_iter", "n_init", "seed"), int),
+    **dict.fromkeys(("covariance_types", "selection_metric"), str),
+}
 # The settings that can be overridden by an option of the same name, by section, with the option's type.
 _SETTINGS = {
     "features": dict.fromkeys(("numeric_features", "categorical_features", "price_bins", "price_labels"), str),
-    "training": {
-        **dict.fromkeys(("n_components_min", "n_components_max", "max_iter", "n_init", "seed"), int),
-        **dict.fromkeys(("covariance_types", "selection_metric"), str),
-    },
+    "training": _GRID_SETTINGS,
+    "segments": _GRID_SETTINGS,
     "evaluation": {"silhouette_sample_limit": int, "baseline_bic": float},
     "batch": {"top_n": int, "min_n": int, "strategy": str},
 }
@@ -60,6 +63,12 @@ class _Run:
     def service(self) -> serve.Service:
         return serve.Service(self.inputs, self.clustering(), self.config.recommendation)
 
+    def segment_model(self) -> segments.SegmentModel:
+        return segments.SegmentModel.load(self.inputs.spark, self.args.segment_model)
+
+    def registry(self) -> Registry:
+        return Registry(self.inputs.spark, self.args.registry)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Options take priority over the settings file, and that over the defaults."""
@@ -71,7 +80,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     config = config.load(args.config) if args.config else config
     options = {section: {name: getattr(args, name) for name in _SETTINGS[section]} for section in args.sections}
     config = override(config, **options)
-    inputs = Inputs(build_session(), args.data, **{table: getattr(args, table) for table in SCHEMAS})
+    inputs = Inputs(build_session(), args.data, config.inputs, **{table: getattr(args, table) for table in SCHEMAS})
+    if args.with_uploads:
+        inputs = ingest.with_uploads(inputs, args.with_uploads)
     result = args.job(_Run(inputs, config, args))
     if result is not None:
         print(json.dumps(result, indent=2, ensure_ascii=False))
@@ -115,8 +126,7 @@ def _recommend_all(run: _Run) -> dict[str, Any]:
 
 def _refresh(run: _Run) -> None:
     """Update the stored lists of the users who have new invoices."""
-    since = run.args.since if run.args.since.tzinfo else run.args.since.replace(tzinfo=UTC)
-    StoredLists(run.inputs, run.clustering().catalogue(), run.output, run.config.recommendation).refresh(since)
+    StoredLists(run.inputs, run.clustering().catalogue(), run.output, run.config.recommendation).refresh(run.args.since)
 
 
 def _serve(run: _Run) -> None:
@@ -136,16 +146,49 @@ def _release(run: _Run) -> dict[str, Any]:
     return {"model": decision.model.name, "registered": decision.accepted, "total_rows": outcome.total_rows}
 
 
+def _approve(run: _Run) -> None:
+    """Let a registered model serve."""
+    run.registry().review(run.args.name, APPROVED, run.args.at)
+
+
+def _reject(run: _Run) -> None:
+    """Take a registered model out of service, which brings back the one approved before it."""
+    run.registry().review(run.args.name, REJECTED, run.args.at)
+
+
+def _serve_registry(run: _Run) -> None:
+    """Answer each queued request with the model that was approved at its time."""
+    serve.serve_from_registry(run.inputs, run.registry(), run.output, run.config.recommendation)
+
+
 def _segment_users(run: _Run) -> None:
-    """Cluster the customers by recency, frequency and spend."""
-    train.segment_users(run.inputs, run.output)
+    """Cluster the customers into a fixed number of segments by recency, frequency and spend."""
+    segments.segment_users(run.inputs, run.output, run.args.n_segments, run.config.segments)
+
+
+def _train_segments(run: _Run) -> dict[str, Any]:
+    """Choose the number of customer segments, and save the scaling and the model."""
+    return segments.train_segments(run.inputs, run.output, run.config.segments).best_params()
+
+
+def _assign_segments(run: _Run) -> None:
+    """Assign today's customers with a saved segment model."""
+    segments.assign_segments(run.inputs, run.segment_model(), run.output)
+
+
+def _profile_segments(run: _Run) -> None:
+    """Report each customer segment's size, spending, top products and separation."""
+    segments.profile_segments(run.inputs, run.segment_model(), run.output)
+
+
+def _recommend_by_segment(run: _Run) -> None:
+    """Export for every user the unbought products that most of their segment bought."""
+    segments.recommend_by_segment(run.inputs, run.segment_model(), run.output, run.args.top_n)
 
 
 def _load_uploads(run: _Run) -> None:
     """Check the uploaded CSV files, and load those that are new."""
-    ingest.screen_uploads(run.inputs, run.output)
-    for dataset in DATASETS:
-        ingest.load_uploads(run.inputs, dataset, run.output)
+    ingest.load_all_uploads(run.inputs, run.output)
 
 
 def _merge_changes(run: _Run) -> None:
@@ -153,6 +196,11 @@ def _merge_changes(run: _Run) -> None:
     ingest.merge_changes(run.inputs, run.output)
 
 
+def _publish_changes(run: _Run) -> None:
+    """Apply the catalogue edits, rescore everybody, and write how the stored lists changed."""
+    publish_changes(run.inputs, run.clustering().model, run.output, run.config.recommendation)
+
+
 _STREAMS: dict[str, Callable[[_Run, Trigger], Any]] = {
     "calls": lambda run, trigger: score_calls(run.inputs, run.service(), run.output, trigger),
     "traffic": lambda run, trigger: monitor_traffic(run.inputs, run.output, trigger, run.config.recommendation),
@@ -186,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--model", default=MODEL_IN_SERVICE, help="the name of a row of saved_models")
         tables = sub.add_argument_group("input tables")
         tables.add_argument("--data", help="a folder with <table>.parquet or <table>.csv")
+        tables.add_argument("--with-uploads", metavar="FOLDER", help="add the good records that load-uploads put there")
         for table in SCHEMAS:
             tables.add_argument(_flag(table), metavar="PATH")
         for section in sections:
@@ -206,16 +255,29 @@ def _parser() -> argparse.ArgumentParser:
     command(_recommend_requests, model=True)
     command(_recommend_all, "batch", model=True)
     refresh = command(_refresh, model=True)
-    refresh.add_argument("--since", required=True, type=datetime.fromisoformat, help="UTC unless it has an offset")
+    refresh.add_argument("--since", required=True, type=_instant, help="UTC unless it has an offset")
     command(_serve, model=True)
     whole = command(_run, "features", "training", "evaluation")
     whole.add_argument("--skip-training", action="store_true", help="use the artifacts of an earlier run")
     whole.add_argument("--skip-evaluation", action="store_true")
     gated = command(_release, "features", "training", "evaluation", "batch")
     gated.add_argument("--no-reuse", action="store_true", help="run finished stages again")
-    command(_segment_users)
+    for job in (_approve, _reject, _serve_registry):
+        registered = command(job, output=job is _serve_registry)
+        registered.add_argument("--registry", required=True, help="the folder of the registry, as release writes it")
+        if job is not _serve_registry:
+            registered.add_argument("name", help="the name or the model_id of a registered model")
+            registered.add_argument("--at", type=_instant, default=datetime.now(UTC), help="by default now")
+    command(_segment_users).add_argument("--n-segments", type=int, default=5)
+    command(_train_segments, "segments")
+    for job in (_assign_segments, _profile_segments, _recommend_by_segment):
+        segmented = command(job)
+        segmented.add_argument("--segment-model", required=True, help="a folder that train-segments wrote")
+        if job is _recommend_by_segment:
+            segmented.add_argument("--top-n", type=int, default=10)
     command(_load_uploads)
     command(_merge_changes)
+    command(_publish_changes, model=True)
     stream = command(_stream, model=True)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")
@@ -223,5 +285,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")

@@ -9,6 +9,8 @@ from itertools import pairwise
 from pathlib import Path
 from typing import Any, NamedTuple, TypeVar
 
+from softrec.sources.schemas import SCHEMAS
+
 COVARIANCE_TYPES = ("full", "tied", "diag", "spherical")
 SELECTION_METRICS = ("bic", "aic")
 
@@ -46,6 +48,22 @@ BATCH_STRATEGIES = {
 }
 
 
+@dataclass(frozen=True)
+class InputConfig:
+    """For any table, the columns that it and its uploaded files must have, in place of the declared ones."""
+
+    required_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        unknown = sorted(set(self.required_columns) - set(SCHEMAS))
+        if unknown:
+            raise ValueError(f"required_columns names unknown tables: {unknown}")
+
+    def required(self, table: str) -> list[str]:
+        """The required columns of a table, sorted."""
+        return sorted(set(_as_tuple(self.required_columns.get(table, SCHEMAS[table].required))))
+
+
 @dataclass(frozen=True)
 class FeatureConfig:
     """Which product columns make the feature vector, and how prices are bucketed."""
@@ -75,7 +93,10 @@ class FeatureConfig:
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """The grid of mixtures to fit, when a fit stops, and how the winner is chosen."""
+    """The grid of mixtures to fit, when a fit stops, and how the winner is chosen.
+
+    Full and tied covariances grow with the square of the vector, so they are fitted only up to ``max_dense_width``.
+    """
 
     n_components_min: int = 3
     n_components_max: int = 7
@@ -85,6 +106,7 @@ class TrainingConfig:
     seed: int = 42
     selection_metric: str = "bic"
     tolerance: float = 1e-3
+    max_dense_width: int = 2048
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "covariance_types", _as_tuple(self.covariance_types))
@@ -161,8 +183,10 @@ class EvaluationConfig:
 class Config:
     """All settings."""
 
+    inputs: InputConfig = field(default_factory=InputConfig)
     features: FeatureConfig = field(default_factory=FeatureConfig)
     training: TrainingConfig = field(default_factory=TrainingConfig)
+    segments: TrainingConfig = field(default_factory=lambda: TrainingConfig(covariance_types=("full",), max_iter=200))
     recommendation: RecommendationConfig = field(default_factory=RecommendationConfig)
     batch: BatchConfig = field(default_factory=BatchConfig)
     evaluation: EvaluationConfig = field(default_factory=EvaluationConfig)

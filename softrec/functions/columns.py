@@ -20,6 +20,20 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows of a frame take."""
+
+    def size(name: str, data_type: str) -> str:
+        if data_type in ("string", "binary"):
+            return f"octet_length(`{name}`)"
+        if data_type == "array<double>":
+            return f"8 * array_size(`{name}`)"
+        return f"octet_length(to_json(`{name}`))" if "<" in data_type else "0"
+
+    row = " + ".join(f"8L + coalesce({size(*column)}, 0)" for column in frame.dtypes)
+    return F.expr(f"coalesce(sum({row}), 0)")
+
+
 def aggregate_rows(frame: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
     """Several rows of aggregates over a whole frame, from one scan."""
     structs = F.array(*(F.struct(*named(row)) for row in rows))

@@ -33,12 +33,7 @@ def with_category_spend(users: DataFrame, invoices: DataFrame, catalogue: DataFr
     """Add ``category_spend``, a map from each category that a user paid for to the amount."""
     paid = invoices.select("user_id", "product_id", finite("price").alias("price")).dropna()
     categorised = lookup(paid, catalogue.select("product_id", "category"), "product_id", n_products)
-    spend = (
-        categorised.groupBy("user_id", "category")
-        .agg(F.sum("price").alias("spend"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", "spend")))).alias("category_spend"))
-    )
+    spend = _spend_by_category(categorised, "user_id")
     return users.join(spend, "user_id", "left").withColumn(
         "category_spend", F.coalesce("category_spend", F.create_map().cast("map<string, double>"))
     )
@@ -52,3 +47,21 @@ def segment_features(user_activity: DataFrame) -> DataFrame:
         F.log1p("n_invoices").alias("log_invoices"),
         F.log1p(F.greatest("total_spend", F.lit(0.0))).alias("log_spend"),
     )
+
+
+def segment_summary(members: DataFrame) -> DataFrame:
+    """Per ``cluster_id`` of users with their activity and ``category_spend``: their number, averages and summed spend."""
+    averages = members.groupBy("cluster_id").agg(
+        F.count("*").alias("size"),
+        F.avg("recency_days").alias("mean_recency_days"),
+        F.avg("n_invoices").alias("mean_invoices"),
+        F.avg("total_spend").alias("mean_spend"),
+    )
+    amounts = members.select("cluster_id", F.explode("category_spend").alias("category", "price"))
+    return averages.join(_spend_by_category(amounts, "cluster_id"), "cluster_id", "left")
+
+
+def _spend_by_category(amounts: DataFrame, key: str) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("category", "spend")))
+    totals = amounts.groupBy(key, "category").agg(F.sum("price").alias("spend"))
+    return totals.groupBy(key).agg(F.map_from_entries(entries).alias("category_spend"))

@@ -1,4 +1,4 @@
-"""The most widely bought products of each cluster, as profiles and as a baseline recommender."""
+"""The most widely bought products of each product cluster or customer segment, as profiles and as recommendations."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from softrec.operators.catalogue import Catalogue
-from softrec.operators.joins import NO_HOT_KEYS
+from softrec.operators.joins import NO_HOT_KEYS, lookup
 from softrec.operators.profiles import cluster_vectors, preferred_cluster, purchases
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
@@ -24,10 +24,21 @@ def with_sales(catalogue: Catalogue, invoices: DataFrame) -> DataFrame:
 
 
 def top_products(catalogue: Catalogue, invoices: DataFrame, size: int = 10) -> DataFrame:
-    """Each cluster's first products by distinct buyers. Spark trims every task's rows before it shuffles them."""
-    rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n_buyers"), "product_id"))
-    top = with_sales(catalogue, invoices).withColumn("rank", rank).filter(F.col("rank") <= size)
-    return top.select("cluster_id", "rank", "product_id", "n_buyers", "n_lines")
+    """Each product cluster's first products by distinct buyers."""
+    return _first(with_sales(catalogue, invoices), size).select("cluster_id", "rank", "product_id", "n_buyers", "n_lines")
+
+
+def segment_support(members: DataFrame, n_members: int, invoices: DataFrame) -> DataFrame:
+    """Per segment and product, ``n_buyers``: how many of the ``members`` with that ``cluster_id`` have bought it."""
+    bought = lookup(purchases(invoices), members.select("user_id", "cluster_id"), "user_id", n_members, like=invoices)
+    return bought.groupBy("cluster_id", "product_id").agg(F.count("*").alias("n_buyers"))
+
+
+def top_lists(support: DataFrame, size: int) -> DataFrame:
+    """Per segment, its first products by ``segment_support`` and their numbers of buyers, as two lists."""
+    entries = F.sort_array(F.collect_list(F.struct("rank", "product_id", "n_buyers")))
+    lists = entries["product_id"].alias("top_products"), entries["n_buyers"].alias("top_buyers")
+    return _first(support, size).groupBy("cluster_id").agg(*lists)
 
 
 def recommend_best_sellers(
@@ -42,13 +53,38 @@ def recommend_best_sellers(
 
     vectors = cluster_vectors(NO_HOT_KEYS.spread(users, "user_id"), invoices, catalogue)
     leanings = vectors.withColumn("cluster_id", preferred_cluster(F.col("user_vec")))
-    searches = leanings.select(
-        F.col("user_id").alias("owner"),
-        cluster,
-        F.array_max("user_vec").alias("probability"),
-        scores.search([1.0], size, center_range=(cluster, cluster)),
-    )
+    search = scores.search([1.0], size, center_range=(cluster, cluster))
+    return _unowned(index, leanings.select("user_id", cluster, F.array_max("user_vec").alias("probability"), search), invoices)
+
+
+def recommend_by_support(
+    products: DataFrame,
+    n_products: int,
+    support: DataFrame,
+    users: DataFrame,
+    invoices: DataFrame,
+    n_segments: int,
+    size: int = 10,
+) -> DataFrame:
+    """Add to ``users`` the unowned products with the most ``support`` in their ``cluster_id``. All products compete."""
+    buyers = [F.sum(F.when(F.col("cluster_id") == segment, F.col("n_buyers"))) for segment in range(n_segments)]
+    by_product = support.groupBy("product_id").agg(F.array(*buyers).alias("buyers"))
+    terms = [F.coalesce(F.col("buyers")[segment], F.lit(0)) for segment in range(n_segments)]
+    items = materialize(products.select("product_id").join(by_product, "product_id", "left"))
+    index = SearchIndex(items.select("product_id", scores.item(terms, layout=list(map(F.log1p, terms)))), n_products)
+    own_segment = [(F.col("cluster_id") == segment).cast("double") for segment in range(n_segments)]
+    return _unowned(index, NO_HOT_KEYS.spread(users, "user_id").select("*", scores.search(own_segment, size)), invoices)
+
+
+def _first(sales: DataFrame, size: int) -> DataFrame:
+    """Rank by ``n_buyers`` within each ``cluster_id``. Spark trims every task's rows before it shuffles them."""
+    rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n_buyers"), "product_id"))
+    return sales.withColumn("rank", rank).filter(F.col("rank") <= size)
+
+
+def _unowned(index: SearchIndex, searches: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Replace each user's ``search`` by ``recommended_products``, which leave out what the user bought."""
     owned = index.pack(purchases(invoices).withColumnRenamed("user_id", "owner"), like=invoices)
-    return index.search(searches, Exclusions(owned)).select(
-        F.col("owner").alias("user_id"), cluster, "probability", F.col("hits.product_id").alias("recommended_products")
-    )
+    found = index.search(searches.withColumnRenamed("user_id", "owner"), Exclusions(owned))
+    listed = found.withColumn("recommended_products", F.col("hits.product_id")).drop("hits")
+    return listed.withColumnRenamed("owner", "user_id")

@@ -28,9 +28,10 @@ def parse_calls(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     user id per line. An unreadable call gives one row with item 0 and the error ``media_type`` or ``bad_body``;
     an unreadable request gets ``bad_item``. All columns but ``content_type`` and ``body`` are passed on. A call
     without requests gives no rows, or with ``keep_empty`` an item 0 without an error. Works on streams too.
+
+    A body that repeats a key is readable only while ``runtime.REPEATED_JSON_KEYS`` is on. ``build_session`` turns it
+    on, and in other sessions the jobs do so while they run.
     """
-    # JSON allows a key to repeat, and the last one counts.
-    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     passed = calls.drop("content_type", "body").columns
     media, body, items = F.col("media"), F.col("body"), F.col("items")
     call_error = F.when(~media.isin(JSON, CSV), "media_type").when(items.isNull(), "bad_body")

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, FeatureConfig
-from softrec.functions.columns import named
+from softrec.functions.columns import named, total_bytes
 from softrec.functions.dates import strict_timestamp
 from softrec.functions.numbers import min_max
 from softrec.operators.encoding import Encoder
 from softrec.operators.features import engineer
-from softrec.operators.joins import lookup
+from softrec.operators.joins import KeySet, lookup
 from softrec.operators.mixture.memberships import with_memberships
 from softrec.operators.mixture.model import Mixture
 from softrec.runtime import materialize_observed
@@ -55,19 +55,26 @@ class Catalogue:
     products: DataFrame
     size: int
     n_clusters: int
+    n_bytes: int
 
     @classmethod
     def of(cls, clustered: DataFrame, n_clusters: int, keep: Sequence[str] = ()) -> Catalogue:
         """Store the columns that scoring needs, and those in ``keep``."""
         narrow = _with_creation_time(clustered).select(*dict.fromkeys([*_KEPT_COLUMNS, *keep]))
-        stored, observed = materialize_observed(narrow, size=F.count("*"), **_range_aggregates())
-        return cls(stored.withColumns(_base_scores(observed)), observed["size"], n_clusters)
+        measures = {"size": F.count("*"), "n_bytes": total_bytes(narrow), **_range_aggregates()}
+        stored, observed = materialize_observed(narrow, **measures)
+        return cls(stored.withColumns(_base_scores(observed)), observed["size"], n_clusters, observed["n_bytes"])
+
+    def narrowed(self, product_ids: KeySet) -> Catalogue:
+        """The catalogue for joining with these products only, so that the others need not be shuffled."""
+        return replace(self, products=product_ids.narrow(self.products, "product_id"))
 
     def attach(
         self, facts: DataFrame, columns: Sequence[str | Column], how: str = "inner", like: DataFrame | None = None
     ) -> DataFrame:
         """Add catalogue columns to rows that have a ``product_id``; see ``joins.lookup``."""
-        return lookup(facts, self.products.select("product_id", *columns), "product_id", self.size, how, like)
+        table = self.products.select("product_id", *columns)
+        return lookup(facts, table, "product_id", self.size, how, like, self.n_bytes)
 
 
 def with_base_scores(products: DataFrame) -> DataFrame:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from softrec.functions.columns import aggregate_rows
+from softrec.functions.columns import aggregate_rows, constant
 from softrec.runtime import collect_bounded, concurrently, local_table
 from softrec.sources.schemas import SCHEMAS
 
-# A full covariance matrix grows with the square of this.
-MAX_SLOTS = 2048
+# An encoder is held in memory, and one vector of this many slots takes 8 MB.
+MAX_SLOTS = 1_000_000
 
 
 class Slot(NamedTuple):
@@ -43,7 +44,7 @@ class Encoder:
         scaled, indicators = concurrently(
             rows.sparkSession,
             lambda: _numeric_slots(rows, numeric) if numeric else [],
-            lambda: _label_slots(rows, categorical) if categorical else [],
+            lambda: _label_slots(rows, categorical, MAX_SLOTS - len(numeric)) if categorical else [],
         )
         return cls((*scaled, *indicators))
 
@@ -67,13 +68,13 @@ class Encoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` column. A label without a slot leaves the slots of its feature at 0."""
         types = dict(rows.dtypes)
-        values = [
-            (F.col(slot.feature) == slot.label).cast("double")
-            if types[slot.feature] == "string"
-            else (F.col(slot.feature) - slot.center) / slot.spread
-            for slot in self.slots
-        ]
-        return rows.withColumn("features", F.array(*values))
+        parts = []
+        for labelled, slots in groupby(self.slots, lambda slot: slot.feature if types[slot.feature] == "string" else None):
+            if labelled:
+                parts.append(_indicators(labelled, [slot.label for slot in slots]))
+            else:
+                parts.append(F.array(*((F.col(slot.feature) - slot.center) / slot.spread for slot in slots)))
+        return rows.withColumn("features", F.concat(*parts))
 
     def is_unseen(self, feature: str) -> Column:
         """Whether the label in a text column has no slot."""
@@ -96,6 +97,13 @@ def drift_report(rows: DataFrame, saved: Encoder, numeric: Sequence[str], catego
     )
 
 
+def _indicators(feature: str, labels: Sequence[str]) -> Column:
+    """A 1 in the slot of a column's label. The expression has the same size for any number of labels."""
+    place = F.coalesce(F.array_position(constant(labels, "array<string>"), F.col(feature)), F.lit(0)).cast("int")
+    zeros = [0.0] * len(labels)
+    return F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), len(labels) + 2 - place, len(labels))
+
+
 def _numeric_moments(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     def moments(name: str) -> dict[str, Column]:
         is_constant = F.min(name) == F.max(name)
@@ -121,7 +129,7 @@ def _label_counts(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
     return labels.groupBy("feature", "label").count()
 
 
-def _label_slots(rows: DataFrame, categorical: Sequence[str]) -> list[Slot]:
-    labels = collect_bounded(_label_counts(rows, categorical), MAX_SLOTS, "distinct labels to encode")
+def _label_slots(rows: DataFrame, categorical: Sequence[str], limit: int) -> list[Slot]:
+    labels = collect_bounded(_label_counts(rows, categorical), limit, "distinct labels to encode")
     slots = [Slot(row.feature, row.label) for row in labels]
     return sorted(slots, key=lambda slot: (categorical.index(slot.feature), slot.label))

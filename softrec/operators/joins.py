@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softrec.runtime import local_table, task_count
+from softrec.functions.columns import total_bytes
+from softrec.runtime import local_table, materialize_observed, task_count
 
-# Lookup tables are narrow, so this many rows are a few tens of megabytes.
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_LANE = 250_000
 
 _MAX_HOT_KEYS = 1000
@@ -43,6 +44,11 @@ class HotKeys:
         ]
         return cls(local_table(facts.sparkSession, lanes, "hot_key string, n_lanes int") if lanes else None)
 
+    def outgrows(self, earlier: HotKeys) -> bool:
+        """Whether some key needs at least twice the lanes that it had earlier."""
+        now, before = (dict(hot.lanes.collect()) if hot.lanes is not None else {} for hot in (self, earlier))
+        return any(n_lanes >= 2 * before.get(key, 1) for key, n_lanes in now.items())
+
     def spread(self, facts: DataFrame, key: str) -> DataFrame:
         """Partition facts over all tasks by key and ``lane``, so that joins on the key need not move them again."""
         tasks = task_count(facts.sparkSession)
@@ -77,13 +83,49 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys(None)
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """A stored column of keys, such as the users of one micro-batch, and whether it is small enough to broadcast."""
+
+    keys: DataFrame
+    is_small: bool
+
+    @classmethod
+    def store(cls, rows: DataFrame, key: str) -> tuple[DataFrame, KeySet]:
+        """Materialize rows, and measure one of their columns in the same pass."""
+        stored, size = materialize_observed(rows, n_rows=F.count("*"), n_bytes=total_bytes(rows.select(key)))
+        return stored, cls(stored.select(key), fits_broadcast(stored, **size))
+
+    def narrow(self, table: DataFrame, key: str) -> DataFrame:
+        """Drop a table's rows with other keys where they lie. With too many keys for that, all rows stay."""
+        return self.select(table, key) if self.is_small else table
+
+    def select(self, table: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows of a table that have one of the keys."""
+        keys = self.keys.toDF(key)
+        return table.join(F.broadcast(keys) if self.is_small else keys, key, "left_semi")
+
+
+def fits_broadcast(table: DataFrame, n_rows: int, n_bytes: int | None = None) -> bool:
+    """Whether a table of at most so many rows and bytes may be broadcast. Bytes that are not known are measured."""
+    if n_rows > BROADCAST_ROWS:
+        return False
+    return (table.agg(total_bytes(table)).first()[0] if n_bytes is None else n_bytes) <= BROADCAST_BYTES
+
+
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, table_rows: int, how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    table_rows: int,
+    how: str = "inner",
+    like: DataFrame | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
-    """Join facts to a table of at most ``table_rows`` rows: by broadcast if it is small, else with hot keys split.
+    """Join facts to a table: by broadcast if it ``fits_broadcast``, else with hot keys split.
 
     ``like`` is a frame with the same frequent keys as ``facts`` that is cheaper to read.
     """
-    if table_rows <= BROADCAST_ROWS:
+    if fits_broadcast(table, table_rows, table_bytes):
         return facts.join(F.broadcast(table), key, how)
     return HotKeys.find(facts if like is None else like, key).join(facts, table, [key], how)

@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import Any
 
 import numpy as np
@@ -28,6 +29,8 @@ logger = logging.getLogger(__name__)
 _START_TOLERANCE = 3e-3
 _MOMENTS_PER_PASS = 2_000_000
 _SAME_OPTIMUM = 1e-9
+# Each pass of a start's seeding draws a multiple of this many points, and at least four per cluster.
+_DRAWS_PER_PASS = 96
 
 Shape = tuple[str, int]
 
@@ -138,20 +141,13 @@ def fit_starts(
     A start depends only on the seed, its number and the component count, so all covariance types share
     their partitions, and a fit is the same whatever else is fitted with it. Failed starts are left out.
     """
-    counts = sorted({count for _, count in shapes if count <= points.count})
     numbers = range(1, config.n_init + 1)
-    pool = SeedPool.draw(points, config.seed)
-    seeds = {
-        (count, number): pool.centers(count, np.random.default_rng([config.seed, count, number]))
-        for count in counts
-        for number in numbers
-    }
-    rough = k_means(pool, seeds, tolerance=_START_TOLERANCE / 10)
-    partitions = k_means(points, {key: each.centers for key, each in rough.items()}, tolerance=_START_TOLERANCE)
+    seeds = _seeds(points, sorted({count for _, count in shapes if count <= points.count}), numbers, config.seed)
+    partitions = k_means(points, seeds, tolerance=_START_TOLERANCE)
     hard = {
         (covariance_type, count, number): Mixture.around(partitions[count, number].centers, covariance_type)
         for covariance_type, count in shapes
-        if count in counts
+        if count <= points.count and _is_affordable(covariance_type, seeds[count, 1].shape[1], config)
         for number in numbers
     }
     starts = {key: outcome.mixture for key, outcome in step(points, hard).items()}
@@ -177,6 +173,25 @@ def fit_mixture(
     return fits[best_start(fits)]
 
 
+def _seeds(points: Points, counts: Sequence[int], numbers: range, seed: int) -> dict[tuple[int, int], np.ndarray]:
+    """Rough centres for each component count and start. Every start draws its own pool from all points."""
+    sizes = {count: _DRAWS_PER_PASS * math.ceil(4 * count / _DRAWS_PER_PASS) for count in counts}
+    pools = SeedPool.draw(points, {(seed, number, size): size for number in numbers for size in sizes.values()})
+    centers = {}
+    for count, number in product(counts, numbers):
+        pool = pools[seed, number, sizes[count]]
+        first = {number: pool.centers(count, np.random.default_rng([seed, count, number]))}
+        centers[count, number] = k_means(pool, first, tolerance=_START_TOLERANCE / 10)[number].centers
+    return centers
+
+
+def _is_affordable(covariance_type: str, width: int, config: TrainingConfig) -> bool:
+    too_wide = covariance_type in ("full", "tied") and width > config.max_dense_width
+    if too_wide:
+        logger.error("%s covariances of %d features exceed the setting max_dense_width", covariance_type, width)
+    return not too_wide
+
+
 def _tied_with_equals(fit: Fit, others: Iterable[Fit]) -> Fit:
     """Give starts that reached the same optimum the same likelihood, so that rounding never picks the winner."""
     for other in others:

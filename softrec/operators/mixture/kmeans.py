@@ -8,13 +8,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from softrec.functions.arrow import to_matrix
 from softrec.operators.mixture.points import Key, Points
-from softrec.operators.sampling import uniform_draw
 
-_SEED_POOL_SIZE = 2048
+_DRAWING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -29,24 +26,28 @@ class Partition:
 
 @dataclass(frozen=True)
 class SeedPool:
-    """A small weighted sample that gives starting centres, and rough ones cheaply so that few full passes remain."""
+    """Weighted vectors that stand for all points. They give starting centres, and rough ones cheaply."""
 
     vectors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def draw(cls, points: Points, seed: int) -> SeedPool:
-        """Priority sampling that favours points far from the origin, which standardised features centre on.
+    def draw(cls, points: Points, sizes: Mapping[tuple[int, ...], int]) -> dict[tuple[int, ...], SeedPool]:
+        """One pool per seed by k-means|| (Bahmani et al., 2012), all in the same few passes over all points.
 
-        A rare outlier deserves a centre of its own, and a uniform sample would miss it.
+        Each pass draws so many more points for each pool, by their squared distance to those drawn before, so even a
+        lone outlier is found. A last pass gives each drawn point the count and the mean of the points nearest to it.
         """
-        importance = 1 + F.aggregate("features", F.lit(0.0), lambda sum_, x: sum_ + x * x) / F.size("features")
-        priority = F.col("importance") / uniform_draw("key", seed)
-        ranked = points.rows.withColumn("importance", importance).withColumn("priority", priority)
-        top = ranked.orderBy(F.desc("priority"), "key").limit(_SEED_POOL_SIZE + 1).drop("key").toArrow()
-        threshold = top["priority"][-1].as_py() if len(top) > _SEED_POOL_SIZE else 0.0
-        pool = top.slice(0, _SEED_POOL_SIZE)
-        return cls(to_matrix(pool["features"]), np.maximum(1.0, threshold / pool["importance"].to_numpy()))
+        drawn: dict[tuple[int, ...], list[np.ndarray]] = {seed: [] for seed in sizes}
+        for number in range(_DRAWING_PASSES):
+            races = {seed: partial(_race, drawn[seed], size, [*seed, number]) for seed, size in sizes.items()}
+            for seed, winners in points.sum(races, _earliest).items():
+                drawn[seed].append(winners[np.isfinite(winners[:, 0]), 1:])
+        candidates, pools = {seed: np.vstack(vectors) for seed, vectors in drawn.items()}, {}
+        for seed, table in points.sum({seed: partial(_cluster_sums, candidates[seed], None) for seed in sizes}).items():
+            used = table[:, 1] > 0
+            pools[seed] = cls(candidates[seed][used] + table[used, 3:] / table[used, 1:2], table[used, 1])
+        return pools
 
     def sum(self, statistics: Mapping[Key, Callable[..., np.ndarray]]) -> dict[Key, np.ndarray]:
         """Estimate what ``Points.sum`` would give."""
@@ -96,6 +97,32 @@ def k_means(
     return partitions
 
 
+def _race(drawn: list[np.ndarray], size: int, seed: list[int], points: np.ndarray) -> np.ndarray:
+    """A weighted draw as a race: ``size`` rows of an exponential arrival time and a point, earliest first.
+
+    A point's luck is a hash of its values, so it does not depend on how the points are partitioned. Before any point
+    is drawn, distances are taken to the origin, which standardised features centre on.
+    """
+    if drawn:
+        centers = np.vstack(drawn)
+        speeds = np.square(points - centers[_nearest(centers, points)].T).sum(axis=0)
+    else:
+        speeds = len(points) + np.square(points).sum(axis=0)
+    *factors, mixer = np.random.default_rng(seed).integers(2**63, size=len(points) + 1, dtype=np.uint64) * 2 + 1
+    hashes = np.array(factors) @ np.rint(points * 2**12).astype(np.int64).view(np.uint64) + mixer
+    luck = (((hashes ^ hashes >> 32) * mixer >> 11) + 1) / 2**53
+    with np.errstate(divide="ignore"):
+        runners = np.column_stack([-np.log(luck) / speeds, points.T])
+    return _earliest(np.full((size, runners.shape[1]), np.inf), runners)
+
+
+def _earliest(leaders: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first of two races, as many as ``leaders`` has rows. Equal points count once."""
+    runners = np.vstack([leaders, others])
+    first = runners[np.unique(runners[:, 0], return_index=True)[1][: len(leaders)]]
+    return np.vstack([first, np.full_like(leaders[len(first) :], np.inf)])
+
+
 def _nearest(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
     return (points.T @ centers.T - np.square(centers).sum(axis=1) / 2).argmax(axis=1)
 

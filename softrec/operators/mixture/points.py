@@ -18,6 +18,7 @@ from softrec.functions.arrow import to_matrix
 
 Key = TypeVar("Key", bound=Hashable)
 Statistic = Callable[[np.ndarray], np.ndarray]
+Addition = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # A block and its intermediates should fit a core's cache.
 _BLOCK_ROWS = 512
@@ -53,17 +54,20 @@ class Points:
         self._cached.unpersist()
         self._cached = None
 
-    def sum(self, statistics: Mapping[Key, Statistic]) -> dict[Key, np.ndarray]:
-        """Sum any number of statistics over all blocks (d, n), in one pass."""
+    def sum(self, statistics: Mapping[Key, Statistic], add: Addition = np.add) -> dict[Key, np.ndarray]:
+        """Sum any number of statistics over all blocks (d, n), in one pass. ``add`` may be any associative merge."""
         functions = list(statistics.values())
 
         def over_blocks(blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
-            return _add([function(block) for function in functions] for block in blocks)
+            return _add(([function(block) for function in functions] for block in blocks), add)
 
-        return self.sum_partitions(list(statistics), over_blocks)
+        return self.sum_partitions(list(statistics), over_blocks, add)
 
     def sum_partitions(
-        self, keys: Sequence[Key], statistics: Callable[[Iterator[np.ndarray]], list[np.ndarray]]
+        self,
+        keys: Sequence[Key],
+        statistics: Callable[[Iterator[np.ndarray]], list[np.ndarray]],
+        add: Addition = np.add,
     ) -> dict[Key, np.ndarray]:
         """The same for a function that takes a partition's blocks and gives one array per key, or none without blocks.
 
@@ -77,13 +81,16 @@ class Points:
             if sums:
                 yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [pickle.dumps(sums)]})
 
+        def merge_group(partials: pa.Table) -> pa.Table:
+            return pa.table({"part": partials["parent"][:1], "sums": [pickle.dumps(_merge(partials, add))]})
+
         blocks, remaining = self._blocks_and_partitions()
         partials = blocks.mapInArrow(sum_partition, _PARTIAL_SCHEMA)
         while remaining > self._fan_in:
             parents = partials.withColumn("parent", F.floor(F.col("part") / self._fan_in))
-            partials = parents.groupBy("parent").applyInArrow(_merge_group, _PARTIAL_SCHEMA)
+            partials = parents.groupBy("parent").applyInArrow(merge_group, _PARTIAL_SCHEMA)
             remaining = math.ceil(remaining / self._fan_in)
-        return dict(zip(keys, _merge(partials.toArrow()), strict=True))
+        return dict(zip(keys, _merge(partials.toArrow(), add), strict=True))
 
     def _blocks_and_partitions(self) -> tuple[DataFrame, int]:
         if self._cached is not None:
@@ -111,16 +118,12 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(block.as_py()).reshape(width.as_py(), -1)
 
 
-def _add(terms: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+def _add(terms: Iterable[list[np.ndarray]], add: Addition) -> list[np.ndarray]:
     sums: list[np.ndarray] = []
     for term in terms:
-        sums = list(map(np.add, sums, term)) if sums else term
+        sums = list(map(add, sums, term)) if sums else term
     return sums
 
 
-def _merge(partials: pa.Table) -> list[np.ndarray]:
-    return _add(pickle.loads(partials["sums"][row].as_buffer()) for row in np.argsort(partials["part"]))
-
-
-def _merge_group(partials: pa.Table) -> pa.Table:
-    return pa.table({"part": partials["parent"][:1], "sums": [pickle.dumps(_merge(partials))]})
+def _merge(partials: pa.Table, add: Addition) -> list[np.ndarray]:
+    return _add((pickle.loads(partials["sums"][row].as_buffer()) for row in np.argsort(partials["part"])), add)

@@ -22,7 +22,6 @@ from softrec.operators.search.scores import Bell, KeyRule
 from softrec.operators.search.tree import DEFAULT_LIMITS, IndexLimits
 from softrec.runtime import concurrently
 
-_WEIGHTS_TYPE = f"map<string, struct<{', '.join(f'{name}: double' for name in COMPONENTS)}>>"
 # Searching for the largest affinity on this scale shrinks the tie tolerance to the size of rounding errors.
 _AFFINITY_SCALE = 256.0
 _TYPICAL_DIVERSITY_WEIGHT = 0.3
@@ -73,9 +72,15 @@ class ProductIndex:
         found = self._index.search(users.select("*", search))
         return found.select(*users.columns, (F.get("hits", 0)["score"] / _AFFINITY_SCALE).alias("max_affinity"))
 
-    def with_hits(self, requests: DataFrame, holdings: DataFrame, hot_users: HotKeys, slack: float) -> DataFrame:
+    def with_hits(self, requests: DataFrame, holdings: DataFrame | None, hot_users: HotKeys, slack: float) -> DataFrame:
         """Add the ``hits`` of requests that have their user's profile columns."""
-        by_name = constant({name: weights._asdict() for name, weights in self.strategies.items()}, _WEIGHTS_TYPE)
+        custom = self._factors + self._matches
+        fields = ", ".join(f"`{name}`: double" for name in (*COMPONENTS, *(score.name for score in custom)))
+        table = {
+            name: weights._asdict() | {score.name: score.weight_in(name) for score in custom}
+            for name, weights in self.strategies.items()
+        }
+        by_name = constant(table, f"map<string, struct<{fields}>>")
         weighted = requests.withColumns({"weights": by_name[F.col("strategy")], "slack": F.lit(slack)})
         searches = weighted.select(*requests.columns, F.col("user_id").alias("owner"), self._request)
         return self._index.search(searches, Exclusions(holdings, hot_users)).drop("owner")
@@ -97,13 +102,14 @@ class ProductIndex:
             for weights in self.strategies.values()
         ]
         soft, hard = elements("probs", self.catalogue.n_clusters), scoring.in_cluster(self.catalogue.n_clusters)
-        factors = [F.coalesce(score.product, F.lit(0)) * score.weight for score in self._factors]
+        factors = [F.coalesce(score.product, F.lit(0)) for score in self._factors]
+        heaviest = [max(abs(score.weight_in(name)) for name in self.strategies) for score in self._factors]
         typical = Weights(*(fmean(map(abs, column)) for column in zip(*self.strategies.values(), strict=True)))
         return scores.item(
             terms=[*soft, *hard, newness, *merits, *factors],
             layout=[
                 *merits,
-                *factors,
+                *(factor * weight for factor, weight in zip(factors, heaviest, strict=True)),
                 *hard,
                 *(membership * (typical.cluster_probability_score * _MEMBERSHIP_SLOPE) for membership in soft),
                 F.log1p("price") * (typical.price_similarity_score * _PRICE_SLOPE),
@@ -124,14 +130,14 @@ class ProductIndex:
                 *(term - cluster_offset for term in taste.cluster),
                 taste.newness - weights["diversity_score"] * _TYPICAL_DIVERSITY_WEIGHT,
                 *((F.col("strategy") == name).cast("double") for name in self.strategies),
-                *(F.coalesce(score.request, F.lit(0)) for score in self._factors),
+                *(F.coalesce(score.request, F.lit(0)) * weights[score.name] for score in self._factors),
             ],
             size=F.col("top_n"),
             offset=taste.base + membership_offset + cluster_offset,
             bell=taste.price,
             rules=[
                 KeyRule.only(F.col("category_filter")),
-                *(KeyRule(score.request, on_match=score.weight) for score in self._matches),
+                *(KeyRule(score.request, on_match=weights[score.name]) for score in self._matches),
             ],
             center_range=(F.col("price_min"), F.col("price_max")),
             slack=F.col("slack"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +13,14 @@ from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, RecommendationConfig
 from softrec.functions.columns import named
-from softrec.operators.joins import NO_HOT_KEYS, HotKeys
+from softrec.operators.joins import NO_HOT_KEYS, HotKeys, KeySet
 from softrec.operators.product_index import ProductIndex
 from softrec.operators.profiles import price_statistics, purchases, uniform_vector, vector_aggregates
 from softrec.operators.scoring import SCORING_COLUMNS, components
-from softrec.runtime import concurrently, materialize
+from softrec.runtime import concurrently, materialize, store, task_count
+
+BUYERS_PER_SHARD = 100_000
+_MAX_SHARDS = 4096
 
 
 @dataclass(frozen=True)
@@ -45,21 +50,12 @@ class Recommender:
         vectors = buyers.agg(*vector_aggregates(index.catalogue.n_clusters)).drop("n_products")
         return cls(index, invoices, holdings, prices, index.with_max_affinity(vectors))
 
-    def stored(self) -> Recommender:
-        """The same with the vectors computed now and kept, for answering more than one table."""
-        return replace(self, vectors=materialize(self.vectors))
-
     def with_profiles(self, rows: DataFrame, hot_users: HotKeys = NO_HOT_KEYS) -> DataFrame:
         """Spread rows with a ``user_id`` and a ``diversity_weight``, and add the profile columns that scores read."""
-        n_clusters = self.index.catalogue.n_clusters
-        cold_start = {
-            "user_vec": F.coalesce("user_vec", uniform_vector(n_clusters)),
-            "max_affinity": F.coalesce("max_affinity", F.lit(1 / n_clusters)),
-        }
         rows = hot_users.spread(rows, "user_id")
         for profile in (self.prices, self.vectors):
             rows = hot_users.join(rows, profile, ["user_id"], "left")
-        return rows.withColumns(cold_start).withColumn("max_diversity", self.index.max_diversity)
+        return _completed_profiles(self.index, rows)
 
     def lists(self, requests: DataFrame, hot_users: HotKeys = NO_HOT_KEYS, slack: float = 0.0) -> DataFrame:
         """One row per request, with the user's profile columns and ``hits``, the products from best to worst.
@@ -71,9 +67,7 @@ class Recommender:
 
     def recommend(self, requests: DataFrame, hot_users: HotKeys = NO_HOT_KEYS, slack: float = 0.0) -> DataFrame:
         """The same as one row per hit, with ``rank``, ``product_id``, ``final_score`` and the struct ``product``."""
-        hits = self.lists(requests, hot_users, slack).select("*", F.posexplode("hits").alias("place", "product"))
-        rank, score = (F.col("place") + 1).alias("rank"), F.col("product.score").alias("final_score")
-        return hits.select("*", rank, "product.product_id", score).drop("hits", "place")
+        return _one_row_per_hit(self.lists(requests, hot_users, slack))
 
     def purchase_scores(self, diversity_weight: float) -> DataFrame:
         """The six scores of every catalogue product that each user really bought."""
@@ -85,6 +79,45 @@ class Recommender:
         return profiled.select("user_id", "product_id", *named(components(F.col("product"), catalogue.n_clusters)))
 
 
+class StoredHistory:
+    """A recommender's profiles and holdings, stored in shards by user for a service that answers many small tables.
+
+    Each table of requests reads only the shards of its users, and drops the other users' rows before any shuffle.
+    """
+
+    def __init__(self, recommender: Recommender) -> None:
+        self._recommender = recommender
+        self._n_shards = min(math.ceil((recommender.prices.count() + 1) / BUYERS_PER_SHARD), _MAX_SHARDS)
+
+        def sharded(table: DataFrame) -> DataFrame:
+            return store(table.withColumn("shard", self._shard(table)).repartition("shard"), "shard")
+
+        tables = recommender.holdings, recommender.prices, recommender.vectors
+        self._tables = concurrently(recommender.prices.sparkSession, *(partial(sharded, table) for table in tables))
+
+    def recommender_for(self, users: KeySet) -> Recommender:
+        """A recommender that knows the history of at least these users."""
+        shards = [shard for (shard,) in users.keys.select(self._shard(users.keys)).distinct().collect()]
+        holdings, prices, vectors = (
+            users.narrow(table.filter(F.col("shard").isin(shards)).drop("shard"), table.columns[0])
+            for table in self._tables
+        )
+        return replace(self._recommender, holdings=holdings, prices=prices, vectors=vectors)
+
+    def _shard(self, table: DataFrame) -> Column:
+        """The shard of each row of a table that has the user as its first column."""
+        return F.pmod(F.xxhash64(table.columns[0]), F.lit(self._n_shards))
+
+
+def cold_start_lists(index: ProductIndex, requests: DataFrame) -> DataFrame:
+    """``Recommender.recommend`` for a user without history. Requests need no ``user_id``, and nothing is joined."""
+    unknown = {"user_id": "string", "user_vec": "array<double>"}
+    unknown |= dict.fromkeys(("mean_price", "std_price", "max_affinity"), "double")
+    spread = requests.repartition(task_count(requests.sparkSession))
+    profiled = spread.withColumns({name: F.lit(None).cast(data_type) for name, data_type in unknown.items()})
+    return _one_row_per_hit(index.with_hits(_completed_profiles(index, profiled), None, NO_HOT_KEYS, 0.0))
+
+
 def standing_requests(
     users: DataFrame, config: RecommendationConfig = DEFAULTS.recommendation, **options: Column | Any
 ) -> DataFrame:
@@ -104,3 +137,19 @@ def standing_requests(
 def per_strategy(users: DataFrame, strategies: Collection[str]) -> DataFrame:
     """Repeat each row once for every ``strategy``."""
     return users.withColumn("strategy", F.explode(F.lit(list(strategies))))
+
+
+def _completed_profiles(index: ProductIndex, rows: DataFrame) -> DataFrame:
+    """Give cold starts their uniform vector, and everybody their ``max_diversity``."""
+    n_clusters = index.catalogue.n_clusters
+    cold_start = {
+        "user_vec": F.coalesce("user_vec", uniform_vector(n_clusters)),
+        "max_affinity": F.coalesce("max_affinity", F.lit(1 / n_clusters)),
+    }
+    return rows.withColumns(cold_start).withColumn("max_diversity", index.max_diversity)
+
+
+def _one_row_per_hit(lists: DataFrame) -> DataFrame:
+    hits = lists.select("*", F.posexplode("hits").alias("place", "product"))
+    rank, score = (F.col("place") + 1).alias("rank"), F.col("product.score").alias("final_score")
+    return hits.select("*", rank, "product.product_id", score).drop("hits", "place")

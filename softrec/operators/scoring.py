@@ -35,17 +35,21 @@ NEUTRAL_PRICE_SCORE = 0.5
 
 @dataclass(frozen=True)
 class CustomScore(ABC):
-    """A caller's own score, added to every strategy with ``weight``.
+    """A caller's own score. ``weight`` is one number for all strategies, or a mapping in which the others weigh 0.
 
     ``product`` is an expression over the catalogue's columns and ``request`` one over the request's. Stating
     the two sides apart is what lets the search keep skipping products.
     """
 
     name: str
-    weight: float
+    weight: float | Mapping[str, float]
     product: Column
     request: Column
 
+    def weight_in(self, strategy: str) -> float:
+        """What the score weighs in a strategy."""
+        return float(self.weight.get(strategy, 0) if isinstance(self.weight, Mapping) else self.weight)
+
     @abstractmethod
     def value(self, product_side: Column) -> Column:
         """The score of a request and a product whose side has been evaluated."""

@@ -1,16 +1,17 @@
 """The best few items for each of very many searches, without pairing every search with every item.
 
-Spark range-partitions the items into blocks of similar ones, and groups the blocks' bounding boxes into
+Spark deals the items into blocks of similar ones, and groups the blocks' bounding boxes into
 pages until one is left. A search is shuffled first to its most promising block, which gives it a floor,
 and afterwards only to blocks whose box allows a better score. Results are exact.
 
-Only the single top node is ever broadcast. A table that fits one block is therefore searched in one map stage.
+These waves carry only ids and scores, and the items' other columns are joined once at the end. If the index measures
+few enough bytes, it is broadcast instead, and each task makes the same visits for its own searches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from softrec.operators.joins import NO_HOT_KEYS, HotKeys, lookup
+from softrec.operators.joins import NO_HOT_KEYS, HotKeys, KeySet, fits_broadcast, lookup
 from softrec.operators.search.nodes import Block, Page, to_bitmaps
 from softrec.operators.search.ranking import keep_best
+from softrec.operators.search.resident import ResidentIndex
 from softrec.operators.search.tree import DEFAULT_LIMITS, IndexLimits, build_levels
 from softrec.operators.search.visits import Errand
 from softrec.runtime import materialize, materialize_counted, materialize_observed
@@ -33,11 +35,25 @@ class Exclusions:
     bitmaps: DataFrame | None = None
     hot_owners: HotKeys = NO_HOT_KEYS
 
-    def attach(self, visits: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the ``excluded`` bitmap of each visit."""
+    def attach(self, visits: DataFrame) -> DataFrame:
+        """Add to each visit of a ``node`` the ``excluded`` bitmap of that block."""
         if self.bitmaps is None:
             return visits.withColumn("excluded", F.lit(None).cast("binary"))
-        return self.hot_owners.join(visits, self.bitmaps.select(*key, "excluded"), key, "left")
+        return self.hot_owners.join(visits, self.bitmaps.select("owner", "node", "excluded"), ["owner", "node"], "left")
+
+    def attach_all(self, searches: DataFrame, n_blocks: int) -> DataFrame:
+        """Add to each search a map ``excluded`` from block to bitmap, which the size of the index bounds."""
+        if self.bitmaps is None:
+            return searches.withColumn("excluded", F.lit(None).cast("map<bigint, binary>"))
+        if n_blocks == 1:
+            maps = self.bitmaps.select("owner", F.create_map("node", "excluded"))
+        else:
+            maps = self.bitmaps.groupBy("owner").agg(F.map_from_entries(F.collect_list(F.struct("node", "excluded"))))
+        return self.hot_owners.join(searches, maps.toDF("owner", "excluded"), ["owner"], "left")
+
+    def only(self, owners: KeySet) -> Exclusions:
+        """The same for searches of these owners only, so that the others' bitmaps need not be shuffled."""
+        return self if self.bitmaps is None else replace(self, bitmaps=owners.narrow(self.bitmaps, "owner"))
 
 
 _NO_EXCLUSIONS = Exclusions()
@@ -54,10 +70,16 @@ class SearchIndex:
         self._id = items.columns[0]
         self._count = count
         self._limits = limits
-        self._hits_type = ArrayType(StructType([*items.drop("item").schema, StructField("score", DoubleType())]))
-        self._blocks, *self._pages = levels = build_levels(items, count, limits)
-        top = levels[-1].select("payload").toArrow()["payload"].to_pylist()
-        self._top = items.sparkSession.sparkContext.broadcast(top[0]) if top else None
+        self._details = items.drop("item")
+        self._hits_type, self._bare_hits_type = _hits_type(self._details), _hits_type(items.select(self._id))
+        levels, self._bytes = build_levels(items, count, limits)
+        self._blocks, *self._pages = levels
+        context, self._top, self._resident = items.sparkSession.sparkContext, None, None
+        if len(self._pages) <= 1 and self._bytes <= limits.broadcast_bytes:
+            rows = self._blocks.select("node", "payload", "details").toArrow().to_pylist()
+            self._resident = context.broadcast({row["node"]: (row["payload"], row["details"]) for row in rows})
+        if self._pages or self._resident is None:
+            self._top = context.broadcast(bytes(levels[-1].select("payload").first()[0]))
 
     def pack(
         self,
@@ -79,7 +101,7 @@ class SearchIndex:
         places = self._blocks.select("node", F.posexplode("slots").alias("slot", self._id))
         if item_columns is not None:
             places = places.join(item_columns, self._id, "left")
-        placed = lookup(pairs, places, self._id, self._count, like=like)
+        placed = lookup(pairs, places, self._id, self._count, like=like, table_bytes=self._bytes)
         # Spark sorts these groups by the first 8 bytes of the first key, which ids tend to share and hashes do not.
         groups = placed.groupBy(F.hash("owner").alias("prefix"), "owner", "node")
         return materialize(groups.agg(bitmap(F.collect_list("slot")).alias("excluded"), *aggregates).drop("prefix"))
@@ -87,29 +109,62 @@ class SearchIndex:
     def search(self, searches: DataFrame, exclusions: Exclusions = _NO_EXCLUSIONS) -> DataFrame:
         """Replace the ``search`` column by ``hits``: the best items' columns and ``score``, best first.
 
-        A search skips the exclusions of the owner that its ``owner`` column names. A single block is searched
-        wherever the searches lie, so they should have been spread by owner.
+        A search skips the exclusions of the owner that its ``owner`` column names. A small index is searched
+        wherever the searches lie, so they should have been spread, by owner if they have one.
         """
-        unanswered = searches.withColumn("hits", F.array().cast(self._hits_type))
-        if self._top is None:
-            return unanswered.drop("search")
-        if not self._pages:
-            return self._scan(searches.drop("search")).at_one_node(exclusions.attach(searches, ["owner"]), self._top)
-
-        tracking = {"search_no": F.monotonically_increasing_id(), "visited": F.array().cast("array<bigint>")}
-        lists, finished, beam = materialize(unanswered.withColumns(tracking)), [], 1
+        if not self._bytes:
+            return searches.drop("search").withColumn("hits", F.array().cast(self._hits_type))
+        if self._resident is not None:
+            return self._search_in_place(searches, exclusions)
+        numbered = materialize(searches.withColumn("search_no", F.monotonically_increasing_id()))
+        answered = numbered.join(self._with_details(self._search_in_waves(numbered, exclusions)), "search_no", "left")
+        return answered.select(*searches.drop("search").columns, F.coalesce("hits", F.array()).alias("hits"))
+
+    def _search_in_place(self, searches: DataFrame, exclusions: Exclusions) -> DataFrame:
+        top, blocks, beam_growth = self._top, self._resident, self._limits.beam_growth
+        kept = searches.drop("search").schema
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = ResidentIndex(top and top.value, blocks.value, beam_growth)
+            for batch in filter(len, batches):
+                yield from index.search(batch, kept.names)
+
+        schema = StructType([*kept, StructField("hits", self._hits_type)])
+        return exclusions.attach_all(searches, len(blocks.value)).mapInArrow(visit, schema)
+
+    def _search_in_waves(self, numbered: DataFrame, exclusions: Exclusions) -> DataFrame:
+        """Each ``search_no`` with its ``hits`` as ids and scores."""
+        lists = numbered.select(
+            "search_no",
+            "search",
+            F.lit("").alias("owner") if exclusions.bitmaps is None else "owner",
+            F.array().cast(self._bare_hits_type).alias("hits"),
+            F.array().cast("array<bigint>").alias("visited"),
+        )
+        finished, beam, wanted = [], 1, exclusions
         while True:
-            lists, observed = materialize_observed(self._wave(lists, beam, exclusions), n_open=F.count_if("is_open"))
-            finished.append(lists.filter(~F.col("is_open")).drop("search", "is_open", *tracking))
+            lists, observed = materialize_observed(self._wave(lists, beam, wanted), n_open=F.count_if("is_open"))
+            finished.append(lists.filter(~F.col("is_open")).select("search_no", "hits"))
             if not observed["n_open"]:
-                return reduce(DataFrame.unionByName, finished)
+                return reduce(DataFrame.union, finished)
             lists, beam = lists.filter("is_open").drop("is_open"), beam * self._limits.beam_growth
+            owners = lists.select("owner")
+            wanted = exclusions.only(KeySet(owners, fits_broadcast(owners, observed["n_open"])))
+
+    def _with_details(self, lists: DataFrame) -> DataFrame:
+        """Give the hits their items' other columns. Empty lists may be left out."""
+        if len(self._details.columns) == 1:
+            return lists
+        hits = lists.select("search_no", F.posexplode("hits").alias("place", "hit")).select("search_no", "place", "hit.*")
+        entry = F.struct("place", F.struct(*self._details.columns, "score").alias("hit"))
+        detailed = lookup(hits, self._details, self._id, self._count).groupBy("search_no")
+        return detailed.agg(F.sort_array(F.collect_list(entry))["hit"].alias("hits"))
 
     def _wave(self, lists: DataFrame, beam: int, exclusions: Exclusions) -> DataFrame:
         """Improve lists with the unvisited blocks within the beam. A list ``is_open`` if one beyond it could too."""
         visits, n_visits, passed_over = self._descend(lists, beam)
         scan = self._scan(visits.select("search_no", "size", "node"))
-        found = scan.at_their_nodes(exclusions.attach(visits, ["owner", "node"]), n_visits, self._blocks, like=visits)
+        found = scan.at_their_nodes(exclusions.attach(visits), n_visits, self._blocks, like=visits)
         found = found.withColumn("blocks", F.array("node"))
 
         # Hits climb back page by page, so a search never gathers more lists than one page has children.
@@ -134,7 +189,7 @@ class SearchIndex:
         """Route lists down the pages. Gives the new visits of blocks, at most how many, and visits beyond the beam."""
         last_hit = F.get("hits", F.col("search.size") - 1)
         visits = lists.select(
-            *(name for name in ("search_no", "owner", "search", "visited") if name in lists.columns),
+            *lists.drop("hits").columns,
             "search.size",
             last_hit["score"].alias("floor"),
             last_hit[self._id].alias("floor_id"),
@@ -152,12 +207,16 @@ class SearchIndex:
 
     def _scan(self, kept: DataFrame) -> Errand:
         """Scoring at a block, which gives the columns of ``kept`` and the ``hits``."""
-        schema = StructType([*kept.schema, StructField("hits", self._hits_type)])
+        schema = StructType([*kept.schema, StructField("hits", self._bare_hits_type)])
         return Errand(Block, partial(Block.scan, keep=kept.columns), schema)
 
     def _best(self, hits: Column, size: str) -> Column:
-        @F.arrow_udf(self._hits_type)
+        @F.arrow_udf(self._bare_hits_type)
         def merged(lists: pa.Array, sizes: pa.Array) -> pa.Array:
             return keep_best(lists, sizes)
 
         return merged(hits, size)
+
+
+def _hits_type(items: DataFrame) -> ArrayType:
+    return ArrayType(StructType([*items.schema, StructField("score", DoubleType())]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ _WORD = np.dtype([("leaf", "<i4"), ("bits", "<i8")])
 
 NODE_SCHEMA = (
     "first_id string, low array<double>, high array<double>, signatures array<bigint>, slots array<string>, "
-    "payload binary"
+    "payload binary, details binary"
 )
 
 _SEARCHES_AT_ONCE = 256
@@ -46,7 +46,7 @@ class Node:
         """The node in the payload of a row."""
         return cls(**pickle.loads(payload))
 
-    def to_row(self, slots: pa.Array) -> pa.RecordBatch:
+    def to_row(self, slots: pa.Array, details: pa.RecordBatch | None = None) -> pa.RecordBatch:
         """The node as a row of ``NODE_SCHEMA``: one box around all its groups, and the node itself as payload."""
         return pa.record_batch(
             {
@@ -56,6 +56,7 @@ class Node:
                 "signatures": pa.array([np.bitwise_or.reduce(self.signatures, axis=1)], pa.list_(pa.int64())),
                 "slots": to_lists(slots, np.array([len(slots)])),
                 "payload": [pickle.dumps(vars(self))],
+                "details": [pickle.dumps(details)],
             }
         )
 
@@ -120,7 +121,10 @@ class Page(Node):
 
 @dataclass
 class Block(Node):
-    """A node whose groups are leaves of items. Item arrays are indexed by leaf first and by slot last."""
+    """A node whose groups are leaves of items. Item arrays are indexed by leaf first and by slot last.
+
+    ``details`` is what a hit carries. A payload holds only the ids; the items' other columns are stored beside it.
+    """
 
     values: np.ndarray
     keys: np.ndarray
@@ -138,8 +142,12 @@ class Block(Node):
         values = np.column_stack([*bell, flushed(to_matrix(item.field("terms")))])[ranks].swapaxes(1, 2).copy()
         keys = to_matrix(item.field("keys"))[ranks].swapaxes(1, 2).copy()
         boxes = values.min(axis=2).T.copy(), values.max(axis=2).T.copy(), np.bitwise_or.reduce(_signature(keys), 2).T
-        block = cls(details[0], ranks.min(axis=1), *boxes, values, keys, ranks, details.drop_columns("item"))
-        return block.to_row(details[0].take(order))
+        block = cls(details[0], ranks.min(axis=1), *boxes, values, keys, ranks, details.select([0]))
+        return block.to_row(details[0].take(order), details.drop_columns("item"))
+
+    def with_details(self, details: bytes) -> Block:
+        """The same block with all columns of its items, from the ``details`` of its row."""
+        return replace(self, details=pickle.loads(details))
 
     def scan(self, batch: pa.RecordBatch, keep: list[str]) -> Iterator[pa.RecordBatch]:
         """The columns ``keep`` of each search, and its ``hits``: the best items here that beat its floor."""
@@ -173,7 +181,9 @@ class Block(Node):
             leaves = leaves[rows, places]
             scores = self._scores(searches.take(rows), leaves, excluded[rows, leaves])
             hits = searches.offer(hits, rows, scores, self.ranks[leaves])
-            start, stride = start + stride, min(2 * stride, _LEAVES_AT_ONCE // max(len(set(rows)), 16))
+            # What an approximate search misses depends on its strides, so these must not depend on its company.
+            n_busy = _SEARCHES_AT_ONCE if (searches.slack > TIE).any() else max(len(set(rows)), 16)
+            start, stride = start + stride, min(2 * stride, _LEAVES_AT_ONCE // n_busy)
         return hits.take(hits.rows.argsort(kind="stable"))
 
     def _scores(self, searches: Searches, leaves: np.ndarray, excluded: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.functions.arrow import runs, to_matrix
+from softrec.operators.sampling import uniform_draw
 from softrec.operators.search.layout import Cells
 from softrec.operators.search.nodes import NODE_SCHEMA, Block, Page
-from softrec.runtime import materialize_counted
+from softrec.runtime import materialize_counted, materialize_observed
 
 # A block's number is a monotonically increasing id, whose bits from here up are its partition.
 _PARTITION_SHIFT = 33
@@ -29,16 +31,16 @@ _SAMPLED_PER_CELL = 64
 class IndexLimits:
     """The sizes that bound what one task holds and what is broadcast.
 
-    A table of up to ``single_block_rows`` is kept as one block, and a larger one is cut into blocks of about
-    ``block_rows``. No block grows past ``block_bytes``. A page lists about ``2 ** page_bits`` nodes, and each
-    wave of visits reaches ``beam_growth`` times as far as the one before.
+    A table is cut into blocks of about ``block_rows``, and none grows past ``block_bytes``. A page lists about
+    ``2 ** page_bits`` nodes, and each wave of visits reaches ``beam_growth`` times as far as the one before. An index
+    that measures at most ``broadcast_bytes`` goes to the searches instead of the reverse, which changes no result.
     """
 
-    single_block_rows: int = 131_072
     block_rows: int = 32_768
     block_bytes: int = 64 * 2**20
     page_bits: int = 9
     beam_growth: int = 8
+    broadcast_bytes: int = 64 * 2**20
 
     def parent(self, level: int) -> Column:
         """The page that lists a ``node`` of some level, blocks being level 0."""
@@ -49,45 +51,65 @@ class IndexLimits:
 DEFAULT_LIMITS = IndexLimits()
 
 
-def build_levels(items: DataFrame, count: int, limits: IndexLimits) -> list[DataFrame]:
-    """Stored tables of ``node`` and ``NODE_SCHEMA``, from the blocks up to a level of at most one node."""
-    level, n_nodes = materialize_counted(_blocks(items, count, limits))
-    levels = [level]
-    while n_nodes > 1:
+def build_levels(items: DataFrame, count: int, limits: IndexLimits) -> tuple[list[DataFrame], int]:
+    """Stored tables of ``node`` and ``NODE_SCHEMA``, from the blocks up to at most one node, and the blocks' bytes.
+
+    Searches by shuffle start at a page, so even a single block gets one if it is too large to broadcast.
+    """
+    n_bytes = F.coalesce(F.sum(F.octet_length("payload") + F.octet_length("details")), F.lit(0))
+    level, size = materialize_observed(_blocks(items, count, limits), n_nodes=F.count("*"), n_bytes=n_bytes)
+    levels, n_nodes = [level], size["n_nodes"]
+    while n_nodes > 1 or len(levels) == 1 and size["n_bytes"] > limits.broadcast_bytes:
         level, n_nodes = materialize_counted(_pages(level, limits.parent(len(levels) - 1)))
         levels.append(level)
-    return levels
+    return levels, size["n_bytes"]
 
 
 def _blocks(items: DataFrame, count: int, limits: IndexLimits) -> DataFrame:
-    """Cut the items into blocks. Items that share a cell are cut by their first axis, and copies by id."""
-    if count <= limits.single_block_rows:
-        placed, max_rows = items.withColumn("cell", F.lit(0)).coalesce(1), limits.single_block_rows
-    else:
-        order = ("cell", F.col("item.layout")[0], items.columns[0])
-        partitions = math.ceil(count / (limits.block_rows << _BLOCK_BITS_PER_PARTITION))
-        placed = items.withColumn("cell", _cell(items, count, limits)).repartitionByRange(partitions, *order)
-        placed, max_rows = placed.sortWithinPartitions(*order), 2 * limits.block_rows
+    """Cut the items into blocks, a few per task. The same items give the same blocks, however they are partitioned."""
+    part, n_parts = _parts(items, count, limits)
+    partitions = math.ceil(n_parts / 2**_BLOCK_BITS_PER_PARTITION)
+    placed = items.withColumn("part", part).repartitionById(partitions, F.shiftright("part", _BLOCK_BITS_PER_PARTITION))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in groupby(runs(batches, "cell"), key=itemgetter(0)):
-            cell = (piece.drop_columns("cell") for _, piece in pieces)
-            yield from map(Block.build, _bounded_tables(cell, max_rows, limits.block_bytes))
+        for _, pieces in groupby(runs(batches, "part"), key=itemgetter(0)):
+            rows = (piece.drop_columns("part") for _, piece in pieces)
+            yield from map(Block.build, _bounded_tables(rows, 2 * limits.block_rows, limits.block_bytes))
 
-    return placed.mapInArrow(build, NODE_SCHEMA).withColumn("node", F.monotonically_increasing_id())
+    blocks = placed.sortWithinPartitions("part", F.col("item.layout")[0], items.columns[0]).mapInArrow(build, NODE_SCHEMA)
+    return blocks.withColumn("node", F.monotonically_increasing_id())
 
 
-def _cell(items: DataFrame, count: int, limits: IndexLimits) -> Column:
-    """Each item's cell in a k-d tree that is fitted to a bounded sample."""
-    wanted = min(math.ceil(count / limits.block_rows), _MAX_CELLS) * _SAMPLED_PER_CELL
-    sample = items.select("item.layout").sample(min(1.0, wanted / count), seed=0).limit(2 * wanted).toArrow()
-    cells = Cells.fit(to_matrix(sample["layout"]), math.ceil(_SAMPLED_PER_CELL * min(1.0, count / wanted)))
+def _parts(items: DataFrame, count: int, limits: IndexLimits) -> tuple[Column, int]:
+    """The block that each item is meant for, and their number.
+
+    These are the cells of a k-d tree that is fitted to a bounded sample. A cell with too many items, such as copies,
+    is cut further by their first axis and then by id.
+    """
+    if count <= limits.block_rows:
+        return F.lit(0), 1
+    rate = min(1.0, min(math.ceil(count / limits.block_rows), _MAX_CELLS) * _SAMPLED_PER_CELL / count)
+    drawn = items.filter(uniform_draw(items.columns[0], 0) <= rate).select(items.columns[0], "item.layout")
+    ids, layout = drawn.toArrow().sort_by(items.columns[0]).columns
+    sample, per_block = to_matrix(layout), max(round(rate * limits.block_rows), 1)
+    cells = Cells.fit(sample, max(per_block, len(sample) // _MAX_CELLS))
+
+    cuts, parts_per_cell = {}, np.zeros(len(cells.lower), np.int32)
+    for cell, members in groupby(sorted(zip(cells.locate(sample), sample[:, 0], ids.to_pylist())), key=itemgetter(0)):
+        members = [member[1:] for member in members]
+        parts_per_cell[cell] = n_parts = max(round(len(members) / per_block), 1)
+        cuts[cell] = [members[len(members) * number // n_parts] for number in range(1, n_parts)]
 
     @F.arrow_udf("int")
-    def locate(layout: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(to_matrix(layout)).astype(np.int32))
+    def locate(ids: pa.Array, layout: pa.Array) -> pa.Array:
+        points = to_matrix(layout)
+        found = cells.locate(points)
+        parts = (parts_per_cell.cumsum(dtype=np.int32) - parts_per_cell)[found]
+        for row in np.flatnonzero(parts_per_cell[found] > 1):
+            parts[row] += bisect(cuts[found[row]], (points[row, 0], ids[row].as_py()))
+        return pa.array(parts)
 
-    return locate("item.layout")
+    return locate(items.columns[0], "item.layout"), int(parts_per_cell.sum())
 
 
 def _bounded_tables(batches: Iterator[pa.RecordBatch], max_rows: int, max_bytes: int) -> Iterator[pa.Table]:
@@ -107,5 +129,5 @@ def _pages(nodes: DataFrame, parent: Column) -> DataFrame:
     def build(children: pa.Table) -> pa.Table:
         return pa.table(Page.build(children)).append_column("node", children["page"][:1])
 
-    boxes = nodes.drop("payload", "slots").withColumn("page", parent)
+    boxes = nodes.drop("payload", "details", "slots").withColumn("page", parent)
     return boxes.groupBy("page").applyInArrow(build, f"{NODE_SCHEMA}, node bigint")

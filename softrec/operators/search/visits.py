@@ -1,4 +1,4 @@
-"""Two ways to bring rows together with the node of the index that they visit: by broadcast, or by shuffle."""
+"""Bringing rows together with the node of the index that they visit: the top by broadcast, others by shuffle."""
 
 from __future__ import annotations
 

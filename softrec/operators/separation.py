@@ -1,6 +1,6 @@
 """How well clusters are separated: the Davies-Bouldin index and silhouettes, with Euclidean distances.
 
-All functions take ``points``: stored rows with ``product_id``, ``features`` and ``primary_cluster``.
+All functions take ``points``: stored rows with a unique id as their first column, ``features`` and ``primary_cluster``.
 """
 
 from __future__ import annotations
@@ -65,26 +65,28 @@ def davies_bouldin(clusters: Mapping[int, Cluster]) -> float:
 
 def sampled_silhouette(points: DataFrame, limit: int, seed: int = 42) -> SampledSilhouette:
     """The exact mean silhouette among a repeatable sample of at most ``limit`` points; -1 without two clusters."""
-    sample = materialize(uniform_sample(points, "product_id", limit, seed))
-    drawn = sample.select("product_id", "features", "primary_cluster").toArrow()
+    sample = materialize(uniform_sample(points, points.columns[0], limit, seed))
+    drawn = sample.select(points.columns[0], "features", "primary_cluster").toArrow()
     landmarks = {cluster: (len(vectors), vectors, 0.0) for cluster, vectors in _by_cluster(drawn).items()}
     (score,) = _silhouettes(sample, landmarks).agg(F.avg("silhouette")).first()
-    return SampledSilhouette(-1.0 if score is None else score, sorted(drawn["product_id"].to_pylist()))
+    return SampledSilhouette(-1.0 if score is None else score, sorted(drawn[0].to_pylist()))
 
 
-def cluster_silhouettes(points: DataFrame, landmarks_per_cluster: int = 4096, seed: int = 42) -> DataFrame:
+def cluster_silhouettes(points: DataFrame, tolerance: float = 0.02, seed: int = 42) -> DataFrame:
     """Size and mean silhouette of each cluster, over all points, in time linear in their number.
 
     A point's mean distance to a cluster is taken over a random sample of that cluster, which is the whole
     cluster if it is small. The sample's mean distance to the centroid is known to be off by a certain amount,
     and the same amount is added. Far outliers thereby count in full even if the sample misses them: what is
-    left to chance per landmark is at most the point's distance to the centroid.
+    left to chance per landmark is at most the point's distance to the centroid, which is at most its mean distance.
+    With n landmarks, a silhouette's standard error is therefore at most ``sqrt(2 / n)``, and n is chosen so that
+    this worst case is half the ``tolerance``.
     """
+    landmarks_per_cluster = 2 / (tolerance / 2) ** 2
     clusters = describe_clusters(points)
     rates = {label: landmarks_per_cluster / cluster.size for label, cluster in clusters.items()}
     rate = constant(rates, "map<string, double>")[F.col("primary_cluster").cast("string")]
-    drawn = points.withColumn("luck", uniform_draw("product_id", seed) / rate).filter(F.col("luck") <= 1)
-    drawn = drawn.orderBy("luck").limit(2 * landmarks_per_cluster * len(clusters))
+    drawn = points.filter(uniform_draw(points.columns[0], seed) <= rate).select("features", "primary_cluster")
     landmarks = {}
     for label, vectors in _by_cluster(drawn.toArrow()).items():
         size, centroid, spread = clusters[label]

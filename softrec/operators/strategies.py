@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ def resolve_strategies(custom: DataFrame | None, built_in: Mapping[str, Weights]
     return {**built_in, **{name: Weights(*weights) for name, *weights in sorted(added)}}
 
 
+def component_weights(custom: DataFrame | None, component: str, built_in: Collection[str] = STRATEGIES) -> dict[str, float]:
+    """What a further score, such as a caller's own, weighs in those of a site's strategies that list it."""
+    if custom is None:
+        return {}
+    listed = custom.filter((F.col("component") == component) & ~F.col("strategy").isin(list(built_in))).dropna()
+    return dict(collect_bounded(listed.groupBy("strategy").max("weight"), MAX_STRATEGIES, "strategies"))
+
+
 def _custom_weights(custom: DataFrame, built_in: Mapping[str, Weights]) -> DataFrame:
     """Unlisted components weigh 0, unknown ones are ignored, and a built-in strategy cannot be redefined."""
     weights = [

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from softrec.config import DEFAULTS, InputConfig
 from softrec.functions.columns import constant, named
 from softrec.functions.dates import strict_date, strict_timestamp
-from softrec.sources.schemas import INVOICE_FIELDS, MISSING_WORDS, PRODUCT_FIELDS, SCHEMAS, USER_FIELDS
+from softrec.sources.schemas import INVOICE_FIELDS, MISSING_WORDS, PRODUCT_FIELDS, USER_FIELDS
 
 # The typed columns that each kind of file is loaded into, and the column that a record must not lack.
 DATASETS = {
@@ -26,9 +27,9 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 
 
-def check_headers(uploads: DataFrame) -> DataFrame:
+def check_headers(uploads: DataFrame, config: InputConfig = DEFAULTS.inputs) -> DataFrame:
     """Per file: whether it has its dataset's required columns, which it lacks, and its columns and records."""
-    return _split(uploads).select(
+    return _split(uploads, config).select(
         "file_id",
         "dataset",
         (F.size("missing_columns") == 0).alias("accepted"),
@@ -38,19 +39,20 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(uploads: DataFrame, dataset: str) -> DataFrame:
+def parse_records(uploads: DataFrame, dataset: str, config: InputConfig = DEFAULTS.inputs) -> DataFrame:
     """One typed row per record of the accepted files of a dataset, numbered by ``record_no`` from 1.
 
     A bad record has the ``error`` ``extra_fields``, ``missing_key`` or ``bad_number``, null in its typed
     columns, and its ``fields`` as they were sent. A date that cannot be read is null and no error.
     """
     types, key = DATASETS[dataset]
+    origin = ("file_id", "uploaded_at")
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in types))
     records = (
-        _split(uploads.filter(F.col("dataset") == dataset))
+        _split(uploads.filter(F.col("dataset") == dataset), config)
         .filter(F.size("missing_columns") == 0)
-        .select("file_id", F.size("header").alias("n_columns"), places.alias("places"), "records")
-        .select("file_id", "n_columns", "places", F.posexplode_outer("records").alias("record_no", "record"))
+        .select(*origin, F.size("header").alias("n_columns"), places.alias("places"), "records")
+        .select(*origin, "n_columns", "places", F.posexplode_outer("records").alias("record_no", "record"))
         .filter(F.col("record_no") > 0)
         .withColumn("fields", _fields(F.col("record")))
     )
@@ -65,7 +67,7 @@ def parse_records(uploads: DataFrame, dataset: str) -> DataFrame:
         error = error.when(F.col(name).isNotNull() & typed[name].isNull(), "bad_number")
     is_good = F.col("error").isNull()
     return present.withColumn("error", error).select(
-        "file_id",
+        *origin,
         "record_no",
         *named({name: F.when(is_good, value) for name, value in typed.items()}),
         "error",
@@ -92,12 +94,12 @@ def repeated_keys(records: DataFrame) -> DataFrame:
     return per_key.filter(F.col("n_records") > 1)
 
 
-def _split(uploads: DataFrame) -> DataFrame:
+def _split(uploads: DataFrame, config: InputConfig) -> DataFrame:
     """Add each file's ``header``, ``missing_columns`` and ``records``, the first of which is the header."""
     content = F.col("content")
     text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     first = F.col("first_record")
-    required = constant({name: sorted(SCHEMAS[name].required) for name in DATASETS}, "map<string, array<string>>")
+    required = constant({name: config.required(name) for name in DATASETS}, "map<string, array<string>>")
     return (
         uploads.withColumn("first_record", F.regexp_extract(text, _RECORD, 0))
         .withColumn("header", F.when(first != "", _fields(first)).otherwise(F.array()))

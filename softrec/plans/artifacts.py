@@ -25,7 +25,6 @@ from softrec.sources.schemas import SCHEMAS
 
 MODEL_IN_SERVICE = "full_5"
 
-_MANIFEST = "manifest.json"
 _MAX_MODELS = 1000
 
 
@@ -90,8 +89,8 @@ class Clustering:
 class Artifacts:
     """A folder with the tables ``encoder``, ``model`` and ``clustered_products``, and ``training_params.json``.
 
-    ``manifest.json`` is written last and names the versions that belong together, so a save that stops half way
-    never pairs a new encoder with an old model.
+    Each save ends by publishing a new manifest, which names the versions that belong together. A save that stops
+    at any point before that leaves the previous model in force.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -116,7 +115,9 @@ class Artifacts:
 
         folders = dict(zip(tables, concurrently(self.spark, *(partial(publish, name) for name in tables)), strict=True))
         relative = {name: folder.removeprefix(f"{self.folder}/") for name, folder in folders.items()}
-        files.write_json(self.spark, f"{self.folder}/{_MANIFEST}", {"tables": relative, "features": asdict(features)})
+        number = self._manifest().get("number", -1) + 1
+        manifest = {"number": number, "tables": relative, "features": asdict(features)}
+        files.publish_json(self.spark, f"{self.folder}/manifest.v{number:06d}.json", manifest)
         return {name: self.spark.read.schema(tables[name].schema).parquet(folder) for name, folder in folders.items()}
 
     def save_clustering(self, clustering: Clustering) -> DataFrame:
@@ -152,8 +153,8 @@ class Artifacts:
         return Clustering(model, wide.withColumn("probs", F.array(*names)).drop(*names))
 
     def _manifest(self) -> dict[str, Any]:
-        path = f"{self.folder}/{_MANIFEST}"
-        return files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
+        manifests = files.matching(self.spark, f"{self.folder}/manifest*.json")
+        return files.read_json(self.spark, max(manifests)) if manifests else {}
 
 
 def _probability_columns(model: ProductModel) -> list[str]:

@@ -2,36 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softrec.operators.changes import apply_changes, latest_changes
-from softrec.operators.uploads import check_headers, parse_records
+from softrec.operators.uploads import DATASETS, check_headers, parse_records
+from softrec.runtime import concurrently, store
 from softrec.sources.inputs import Inputs
-from softrec.sources.outputs import VersionedTable, read_table, write_table
+from softrec.sources.outputs import APPEND, VersionedTable, read_table, write_table
+from softrec.sources.schemas import SCHEMAS
+
+_RECORD_ORDER = ("uploaded_at", "file_id", "record_no")
 
 
 def screen_uploads(inputs: Inputs, output: str) -> DataFrame:
-    """Check every file's header, and write the verdicts to ``screened/status=accepted`` and ``status=refused``."""
-    checked = check_headers(inputs.read("upload_files"))
+    """Check the header of each new file, and return the verdicts on all files so far.
+
+    A run adds one version to ``<output>/screened``, with the folders ``status=accepted`` and ``status=refused``.
+    """
+    table = VersionedTable(inputs.spark, f"{output}/screened", APPEND)
     status = F.when(F.col("accepted"), "accepted").otherwise("refused")
-    return write_table(checked.withColumn("status", status), f"{output}/screened", "status").drop("status")
+    return _add_new_files(table, inputs.read("upload_files"), lambda new: check_headers(new, inputs.config), status)
 
 
 def load_uploads(inputs: Inputs, dataset: str, output: str) -> DataFrame:
     """Load the files of a dataset that are not loaded yet, and return all records that have been loaded so far.
 
     A run adds one version to ``<output>/<dataset>``, with the folders ``status=loaded`` and ``status=quarantined``.
-    Both appear together or not at all, so no file is ever loaded twice or in part.
+    Both appear together or not at all, so no file is ever loaded twice or in part. A job that takes the table as
+    input sees the good records of all runs.
     """
-    table = VersionedTable(inputs.spark, f"{output}/{dataset}")
+    table = VersionedTable(inputs.spark, f"{output}/{dataset}", APPEND, part="status=loaded")
     uploads = inputs.read("upload_files").filter(F.col("dataset") == dataset)
-    if table.versions():
-        uploads = uploads.join(table.read(schema="file_id bigint").distinct(), "file_id", "left_anti")
-    records = parse_records(uploads, dataset)
     status = F.when(F.col("error").isNull(), "loaded").otherwise("quarantined")
-    table.publish(records.withColumn("status", status).write.format("parquet").partitionBy("status"))
-    return table.read(schema=records.schema)
+    return _add_new_files(table, uploads, lambda new: parse_records(new, dataset, inputs.config), status)
+
+
+def load_all_uploads(inputs: Inputs, output: str) -> None:
+    """Screen the new files, and load those of every dataset."""
+    inputs = inputs.with_tables(upload_files=inputs.read("upload_files"))
+    loads = [partial(load_uploads, inputs, dataset, output) for dataset in DATASETS]
+    concurrently(inputs.spark, partial(screen_uploads, inputs, output), *loads)
+
+
+def with_uploads(inputs: Inputs, folder: str) -> Inputs:
+    """The inputs together with the good records that were loaded into a folder.
+
+    Users and invoices are appended. A product's latest record replaces or adds its whole row, which is then marked
+    as ``uploaded``.
+    """
+
+    def both(dataset: str) -> tuple[DataFrame, DataFrame]:
+        given, path = inputs.read(dataset).select(*SCHEMAS[dataset].types), f"{folder}/{dataset}"
+        if not VersionedTable(inputs.spark, path).versions():
+            return given, given.limit(0).withColumns(dict.fromkeys(_RECORD_ORDER, F.lit(0)))
+        return given, Inputs(inputs.spark, **{dataset: path}).read(dataset)
+
+    def appended(dataset: str) -> DataFrame:
+        given, records = both(dataset)
+        return given.union(records.select(given.columns))
+
+    listed, records = both("products")
+    latest = records.groupBy("product_id").agg(F.max_by(F.struct(*listed.columns), F.struct(*_RECORD_ORDER)).alias("row"))
+    unchanged = listed.join(latest, "product_id", "left_anti").withColumn("uploaded", F.lit(False))
+    products = unchanged.unionByName(latest.select("row.*", F.lit(True).alias("uploaded")))
+    return inputs.with_tables(products=store(products), users=appended("users"), invoices=appended("invoices"))
 
 
 def merge_changes(inputs: Inputs, output: str) -> DataFrame:
@@ -46,3 +84,15 @@ def merge_changes(inputs: Inputs, output: str) -> DataFrame:
         changes = changes.unionByName(read_table(inputs.spark, applied))
     latest = write_table(latest_changes(changes), applied)
     return write_table(apply_changes(products, latest), f"{output}/products")
+
+
+def _add_new_files(
+    table: VersionedTable, uploads: DataFrame, process: Callable[[DataFrame], DataFrame], status: Column
+) -> DataFrame:
+    """Append the rows of the files that a table has none of yet, unless there are none, and return the whole table."""
+    if table.versions():
+        uploads = uploads.join(table.read(schema="file_id bigint").distinct(), "file_id", "left_anti")
+    rows = process(uploads)
+    if not rows.isEmpty():
+        table.publish(rows.withColumn("status", status).write.format("parquet").partitionBy("status"))
+    return table.read(schema=rows.schema) if table.versions() else rows.limit(0)

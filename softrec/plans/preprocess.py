@@ -46,7 +46,9 @@ class EncodedProducts:
 
 def preprocess_products(inputs: Inputs, output: str, config: FeatureConfig = DEFAULTS.features) -> EncodedProducts:
     """Validate products, users and invoices, then write the products with their vectors, and the encoder."""
-    products, _, _ = inputs.read_all("products", "users", "invoices")
+    products, _ = concurrently(
+        inputs.spark, lambda: inputs.read("products"), lambda: inputs.validate("users", "invoices")
+    )
     _, encoded = concurrently(
         inputs.spark, lambda: require_product_key(products), lambda: EncodedProducts.fit(products, config)
     )

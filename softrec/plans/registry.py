@@ -1,27 +1,35 @@
-"""The promotion gate, and the table of models that passed it."""
+"""The promotion gate, the table of models that passed it, and the record of which are approved to serve."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from softrec.config import FeatureConfig
 from softrec.operators.catalogue import ProductModel
+from softrec.operators.encoding import Encoder, Slot
+from softrec.operators.mixture.model import Mixture
 from softrec.runtime import local_table
-from softrec.sources.outputs import VersionedTable
+from softrec.sources.outputs import APPEND, VersionedTable
 
 PENDING_APPROVAL = "PendingManualApproval"
+APPROVED = "Approved"
+REJECTED = "Rejected"
 
 _SCHEMA = (
     "model_id string, model_name string, baseline_bic double, approval_status string, metrics map<string, double>, "
     "covariance_type string, n_components int, converged boolean, n_iter int, "
     "weights array<double>, means array<array<double>>, covariances array<array<double>>, "
-    "encoder array<struct<feature: string, label: string, center: double, spread: double>>"
+    "encoder array<struct<feature: string, label: string, center: double, spread: double>>, features string"
 )
+_REVIEW_SCHEMA = "number int, model_id string, approval_status string, effective_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -46,6 +54,7 @@ class Decision:
         return {
             **model,
             "model_id": hashlib.sha256(json.dumps(model).encode()).hexdigest(),
+            "features": json.dumps(asdict(self.model.features)),
             "metrics": dict(self.metrics),
             "bic": self.metrics["bic"],
             "baseline_bic": self.baseline_bic,
@@ -54,11 +63,23 @@ class Decision:
         }
 
 
+class Entry(NamedTuple):
+    """A registered model, ready to use, with its metrics."""
+
+    model_id: str
+    model: ProductModel
+    metrics: Mapping[str, float]
+
+
 class Registry:
-    """The accepted models, each once, with their metrics and parameters."""
+    """The accepted models, each once, with their metrics and parameters, and below ``reviews`` the verdicts on them.
+
+    A model is named by its ``model_id``, or by its name as long as only one has that. It starts out pending.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path)
+        self._table = VersionedTable(spark, path, APPEND)
+        self._reviews = VersionedTable(spark, f"{path}/reviews", APPEND)
 
     def register(self, decisions: Sequence[Decision]) -> None:
         """Record the accepted models that are not recorded yet, each with the strictest baseline that it passed."""
@@ -71,4 +92,38 @@ class Registry:
 
     def read(self) -> DataFrame:
         """All registered models."""
-        return self._table.read() if self._table.versions() else local_table(self._table.spark, [], _SCHEMA)
+        return self._table.read(schema=_SCHEMA) if self._table.versions() else local_table(self._table.spark, [], _SCHEMA)
+
+    def entry(self, model: str) -> Entry:
+        """Load a registered model with its encoder."""
+        rows = self.read().filter((F.col("model_id") == model) | (F.col("model_name") == model)).take(2)
+        if len(rows) != 1:
+            raise LookupError(f"{model} names several models; give a model_id" if rows else f"{model} is not registered")
+        (row,) = rows
+        encoder = Encoder(tuple(Slot(*slot) for slot in row.encoder))
+        features = FeatureConfig(**json.loads(row.features or "{}"))
+        return Entry(row.model_id, ProductModel(row.model_name, encoder, Mixture.from_row(row), features), row.metrics)
+
+    def review(self, model: str, status: str, at: datetime) -> None:
+        """Approve or reject a registered model from an instant on. The same verdict again is not recorded twice."""
+        if status not in (APPROVED, REJECTED):
+            raise ValueError(f"a review is {APPROVED} or {REJECTED}, not {status!r}")
+        verdict = {"model_id": self.entry(model).model_id, "approval_status": status, "effective_at": at.astimezone(UTC)}
+        if not any(verdict.items() <= earlier.items() for earlier in self._history()):
+            row = local_table(self._table.spark, [{"number": self._reviews.next_version(), **verdict}], _REVIEW_SCHEMA)
+            self._reviews.publish(row.write.format("parquet"))
+
+    def timeline(self) -> dict[datetime, str | None]:
+        """From each instant on, in order: the id of the latest approved model that is not rejected, if there is one."""
+        approved, serving = [], {}
+        for verdict in self._history():
+            approved = [model_id for model_id in approved if model_id != verdict["model_id"]]
+            if verdict["approval_status"] == APPROVED:
+                approved.append(verdict["model_id"])
+            serving[verdict["effective_at"]] = approved[-1] if approved else None
+        return serving
+
+    def _history(self) -> list[dict[str, Any]]:
+        """The reviews, which people make one at a time, in the order in which they take effect."""
+        rows = self._reviews.read(schema=_REVIEW_SCHEMA).toArrow().to_pylist() if self._reviews.versions() else []
+        return sorted(rows, key=lambda row: (row["effective_at"], row["number"]))

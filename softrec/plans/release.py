@@ -50,8 +50,7 @@ def release(inputs: Inputs, output: str, config: Config = RELEASE_DEFAULTS, reus
         f"{output}/{name}" for name in ("processed", "artifacts", "evaluation", "export")
     )
     products, users, invoices = concurrently(
-        spark,
-        *(lambda name=name: files.fingerprint(spark, inputs.path(name)) for name in ("products", "users", "invoices")),
+        spark, *(lambda name=name: inputs.fingerprint(name) for name in ("products", "users", "invoices"))
     )
 
     def stage(folder: str, depends_on: tuple, work: Callable[[], Any]) -> Any:

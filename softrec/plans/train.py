@@ -1,30 +1,19 @@
-"""The training jobs: search a grid of product mixtures, fit a single one, or segment the customers."""
+"""The training jobs: search a grid of product mixtures, or fit a single one."""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from softrec.config import DEFAULTS, Config, FeatureConfig, TrainingConfig
-from softrec.operators.behaviour import SEGMENT_FEATURES, activity, segment_features
+from softrec.config import DEFAULTS, Config
 from softrec.operators.catalogue import ProductModel
-from softrec.operators.encoding import Encoder
 from softrec.operators.mixture.em import Fit, fit_mixture
-from softrec.operators.mixture.memberships import with_memberships
-from softrec.operators.mixture.points import Points
 from softrec.operators.mixture.selection import Selection, grid_search
 from softrec.plans.artifacts import Artifacts, Clustering
 from softrec.plans.preprocess import EncodedProducts, preprocess_products
-from softrec.runtime import materialize_counted
 from softrec.sources.inputs import Inputs
 
 logger = logging.getLogger(__name__)
 
-SEGMENT_TRAINING = replace(DEFAULTS.training, max_iter=200)
-
 
 def train(inputs: Inputs, output: str, config: Config = DEFAULTS) -> Selection:
     """Preprocess into ``<output>/processed``, search the grid, and save the winner to ``<output>/artifacts``."""
@@ -52,24 +41,3 @@ def train_single(
         fit = fit_mixture(points, covariance_type, n_components, config.training)
     artifacts.save(encoded.encoder, {f"{covariance_type}_{n_components}": fit.mixture}, config.features)
     return fit
-
-
-def segment_users(
-    inputs: Inputs, output: str, n_segments: int = 5, config: TrainingConfig = SEGMENT_TRAINING
-) -> DataFrame:
-    """Cluster customers by recency, frequency and spend. Writes ``encoder``, ``model`` and ``segments``."""
-    users, count = materialize_counted(segment_features(activity(*inputs.read_all("users", "invoices"))))
-    encoder = Encoder.fit(users, SEGMENT_FEATURES)
-    encoded = encoder.encode(users)
-    with Points(encoded, "user_id", count) as points:
-        mixture = fit_mixture(points, "full", n_segments, config).mixture
-    segments = with_memberships(encoded, mixture).select(
-        "user_id",
-        "features",
-        F.col("primary_cluster").alias("cluster_id"),
-        F.col("cluster_prob").alias("probability"),
-        "probs",
-    )
-    features = FeatureConfig(numeric_features=SEGMENT_FEATURES, categorical_features=())
-    written = Artifacts(inputs.spark, output).save(encoder, {"customers": mixture}, features, segments=segments)
-    return written["segments"]

@@ -18,17 +18,17 @@ def validate_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded product files, and return their typed and their quarantined records."""
-    return load_uploads(Inputs(spark, data_dir), "products", new_folder(spark, "uploads")).drop("fields")
+    return _loaded_records(spark, data_dir, "products")
 
 
 def load_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded user files, and return their typed and their quarantined records."""
-    return load_uploads(Inputs(spark, data_dir), "users", new_folder(spark, "uploads")).drop("fields")
+    return _loaded_records(spark, data_dir, "users")
 
 
 def load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded invoice files, and return their typed and their quarantined records."""
-    return load_uploads(Inputs(spark, data_dir), "invoices", new_folder(spark, "uploads")).drop("fields")
+    return _loaded_records(spark, data_dir, "invoices")
 
 
 def repeated_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,7 @@ def merge_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the purchase history points at missing, unknown or dropped users and products."""
     return audit_invoices(*Inputs(spark, data_dir).read_all("invoices", "users", "products"))
+
+
+def _loaded_records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return load_uploads(Inputs(spark, data_dir), dataset, new_folder(spark, "uploads")).drop("uploaded_at", "fields")

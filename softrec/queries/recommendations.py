@@ -16,15 +16,14 @@ from softrec.operators.best_sellers import recommend_best_sellers
 from softrec.operators.product_index import ProductIndex
 from softrec.operators.profiles import user_ids
 from softrec.operators.reasons import request_reasons
-from softrec.operators.recommender import Recommender, per_strategy, standing_requests
+from softrec.operators.recommender import Recommender, cold_start_lists, per_strategy, standing_requests
 from softrec.operators.requests import preferred_categories
 from softrec.operators.scoring import SCORING_COLUMNS, MatchScore
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import StoredLists, recommend_all_users
-from softrec.runtime import concurrently, local_table, new_folder
+from softrec.runtime import concurrently, new_folder
 from softrec.sources.inputs import Inputs
-from softrec.sources.schemas import SCHEMAS
 
 BALANCED = {"balanced": STRATEGIES["balanced"]}
 PRICE_BAND_EDGES = (0, 50, 150, 300, 500, 1_000_000)
@@ -107,12 +106,10 @@ def recommend_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 products that a user without history gets, per strategy, overall and in each category."""
     index = load_index(Inputs(spark, data_dir))
-    recommender = Recommender.of(index, local_table(spark, [], SCHEMAS["invoices"].ddl))
-    no_text = F.lit(None).cast("string")
-    filters = F.explode(F.array(no_text, F.lower("category"))).alias("category_filter")
-    shelves = index.catalogue.products.select(no_text.alias("user_id"), filters).distinct()
+    filters = F.explode(F.array(F.lit(None), F.lower("category"))).alias("category_filter")
+    shelves = index.catalogue.products.select(filters).distinct()
     requests = standing_requests(per_strategy(shelves, index.strategies), top_n=DEFAULTS.recommendation.max_top_n)
-    return recommender.recommend(requests).select("strategy", "category_filter", *_LIST)
+    return cold_start_lists(index, requests).select("strategy", "category_filter", *_LIST)
 
 
 def recommend_with_custom_component(spark: SparkSession, data_dir: str) -> DataFrame:

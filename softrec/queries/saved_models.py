@@ -116,18 +116,23 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate every saved mixture against the default BIC and that of the model in service, and register the accepted."""
+    decisions = gate_decisions(spark, data_dir)
+    Registry(spark, new_folder(spark, "registry")).register(list(decisions.values()))
+    rows = [{"baseline": baseline, **decision.to_row()} for (_, baseline), decision in decisions.items()]
+    schema = "model_name string, baseline string, bic double, baseline_bic double, accepted boolean"
+    return local_table(spark, rows, f"{schema}, approval_status string")
+
+
+def gate_decisions(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], Decision]:
+    """The gate's decision on every saved mixture, in the order of their runs, by model name and baseline."""
     saved, candidates = _measure_all(spark, data_dir)
     metrics = {each.model_name: each.fit.reported() for each in candidates}
     baselines = {"default": DEFAULTS.evaluation.baseline_bic, "in_service": metrics[MODEL_IN_SERVICE]["bic"]}
-    decisions = {
+    return {
         (name, baseline): Decision(saved.model(name), metrics[name], baseline_bic)
         for name in metrics
         for baseline, baseline_bic in baselines.items()
     }
-    Registry(spark, new_folder(spark, "registry")).register(list(decisions.values()))
-    rows = [{"baseline": baseline, **decision.to_row()} for (_, baseline), decision in decisions.items()]
-    schema = "model_name string, baseline string, bic double, baseline_bic double, accepted boolean"
-    return local_table(spark, rows, f"{schema}, approval_status string")
 
 
 def _load(

@@ -1,4 +1,4 @@
-"""Profiles and segments of the users."""
+"""Profiles of the users."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from softrec.functions.columns import named
 from softrec.operators import behaviour, profiles
 from softrec.operators.cleaning import clean
 from softrec.plans.artifacts import Clustering
-from softrec.plans.train import segment_users
-from softrec.runtime import concurrently, new_folder
+from softrec.runtime import concurrently
 from softrec.sources.inputs import Inputs
 
 
@@ -56,8 +55,3 @@ def user_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: behaviour.activity(users, invoices), lambda: clean(products), products.count
     )
     return behaviour.with_category_spend(activity, invoices, catalogue, n_products)
-
-
-def segment_users_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five soft customer segments by recency, frequency and spend, as written."""
-    return segment_users(Inputs(spark, data_dir), new_folder(spark, "segments"))

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from softrec.config import InputConfig
+from softrec.operators.joins import lookup
 from softrec.operators.responses import ranked_rows
-from softrec.plans.artifacts import Artifacts, Clustering
+from softrec.plans.artifacts import MODEL_IN_SERVICE, Artifacts, Clustering, SavedModels
 from softrec.plans.end_to_end import run_end_to_end
+from softrec.plans.ingest import load_all_uploads, with_uploads
+from softrec.plans.publish import publish_changes
+from softrec.plans.recommend import recommend_all_users
 from softrec.plans.release import release
 from softrec.runtime import local_table, new_folder
 from softrec.sources.inputs import Inputs
+from softrec.sources.schemas import SCHEMAS
+
+FIRST_LOAD = datetime(2026, 3, 5, tzinfo=UTC)
 
 
 def train_evaluate_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +65,28 @@ def gated_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "weights array<double>, means array<array<double>>, covariances array<array<double>>"
     )
     return local_table(spark, [row], schema)
+
+
+def recommend_from_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads as a schedule would, and run the all-users export on the tables plus the good records.
+
+    Product files must also have ``created_at``. The first load sees the files up to ``FIRST_LOAD``, the second all,
+    and the third finds nothing new. ``uploaded`` tells whether a product's row came from a file.
+    """
+    strict = InputConfig({"products": [*SCHEMAS["products"].required, "created_at"]})
+    uploads, output = Inputs(spark, data_dir, strict), new_folder(spark, "from-uploads")
+    early = uploads.with_tables(upload_files=uploads.read("upload_files").filter(F.col("uploaded_at") < FIRST_LOAD))
+    for arrived in (early, uploads, uploads):
+        load_all_uploads(arrived, f"{output}/uploads")
+    inputs = with_uploads(Inputs(spark, data_dir), f"{output}/uploads")
+    rows = recommend_all_users(inputs, Clustering.from_saved(inputs), output).rows
+    origins = inputs.read("products").select("product_id", "uploaded")
+    columns = "user_id rank product_id category price final_score cluster_id preferred_cluster reasons uploaded"
+    return lookup(rows, origins, "product_id", origins.count()).select(columns.split())
+
+
+def publish_catalogue_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the catalogue edits through to everybody's stored list, and return how each list changed."""
+    inputs = Inputs(spark, data_dir)
+    model = SavedModels.load(inputs, [MODEL_IN_SERVICE]).model(MODEL_IN_SERVICE)
+    return publish_changes(inputs, model, new_folder(spark, "publish"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 from softrec.functions.columns import named
 from softrec.sources import files
 
+# JSON allows a key to repeat, and the last one counts. Spark's parser does so only with this switch.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _SESSION_SETTINGS = {
     "spark.app.name": "softrec",
     "spark.ui.enabled": "false",
@@ -29,8 +33,13 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression costs more than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    REPEATED_JSON_KEYS: "true",
 }
 
+# For each session and borrowed switch: its value before, and how many blocks are using it.
+_borrowed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_borrowing = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library also works in a session that was built elsewhere."""
@@ -78,31 +87,37 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, observed["rows"]
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, *split_by: str) -> DataFrame:
     """Compute a frame once into a new Parquet table in the shared folder, which goes when the application ends.
 
     Unlike a checkpoint, the table is compact and readers scan only the columns that they use. Nothing needs the
-    shuffle files behind it any more, so they are released at once.
+    shuffle files behind it any more, so they are released at once. Each value of ``split_by`` gets its own folder.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        frame.write.parquet(folder)
+    with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
+        frame.write.partitionBy(*split_by).parquet(folder)
     file_system, location = files.locate(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def switched_on(spark: SparkSession, switch: str) -> Iterator[None]:
+    """Turn a switch of the session on for the length of a block. The last block to end, in any thread, resets it."""
+    with _borrowing:
+        before, n_blocks = _borrowed.get((spark, switch)) or (spark.conf.get(switch), 0)
+        _borrowed[spark, switch] = before, n_blocks + 1
+        spark.conf.set(switch, "true")
     try:
         yield
     finally:
-        if before != value:
-            spark.conf.set(key, before)
+        with _borrowing:
+            before, n_blocks = _borrowed.pop((spark, switch))
+            if n_blocks > 1:
+                _borrowed[spark, switch] = before, n_blocks - 1
+            else:
+                spark.conf.set(switch, before)
 
 
 def task_count(spark: SparkSession) -> int:

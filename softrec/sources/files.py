@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -29,15 +30,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one JSON document as one file."""
+    """Write one JSON document as one file. JSON has no infinite or undefined numbers, so these become null."""
+    strict = json.loads(json.dumps(document), parse_constant=lambda _: None)
     file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+        stream.write(json.dumps(strict, indent=2, ensure_ascii=False).encode())
     finally:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Create a JSON file that appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_json(spark, draft, document)
+    file_system, location = locate(spark, draft)
+    if not file_system.rename(location, locate(spark, path)[1]):
+        raise OSError(f"could not publish {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file that holds one JSON document."""
     file_system, location = locate(spark, path)

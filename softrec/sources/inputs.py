@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from softrec.runtime import concurrently, local_table
+from softrec.config import DEFAULTS, InputConfig
+from softrec.runtime import concurrently, local_table, store
 from softrec.sources import files
-from softrec.sources.outputs import CSV_DIALECT, VersionedTable
+from softrec.sources.outputs import CSV_DIALECT, REPLACE, VersionedTable, read_table
 from softrec.sources.schemas import MISSING_WORDS, SCHEMAS, Schema
 
 # Quoted fields may hold line breaks, and a file whose header differs from the others' is an error.
 _CSV_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+# A line in which every quoted field also ends.
+_WHOLE_RECORD = r'\A\uFEFF?(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)(?:,|\z))*+\z'
 _BYTES_PER_TRIGGER = 16 * 2**30
+# By default a stream ignores files a week older than the newest, which moved and backfilled files often are.
+_NEVER_TOO_OLD = "3650000d"
 
 
 class Inputs:
@@ -20,32 +28,61 @@ class Inputs:
 
     A table is read from the path given under its name, or else from ``<folder>/<name>.parquet`` or
     ``<folder>/<name>.csv``. A path may be one file, a folder of files, or a table that another job wrote.
+    CSV is parsed once, into the shared folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, config: InputConfig = DEFAULTS.inputs, **paths: str | None
+    ) -> None:
         unknown = sorted(set(paths) - set(SCHEMAS))
         if unknown:
             raise ValueError(f"unknown input tables: {unknown}")
         self.spark = spark
+        self.config = config
         self._folder = folder
         self._paths = {name: path for name, path in paths.items() if path}
-        self._stored: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
+
+    def with_tables(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with frames in place of some tables."""
+        changed = copy(self)
+        changed._tables, changed._given = {**self._tables, **tables}, {*self._given, *tables}
+        return changed
 
     def path(self, name: str) -> str:
-        """Where a table lies. Fails, naming the table, if it is nowhere."""
+        """Where a table's current rows lie. Fails, naming the table, if it is nowhere."""
         for path in self._candidates(name):
             if files.exists(self.spark, path):
                 versions = VersionedTable(self.spark, path).versions()
-                return versions[max(versions)] if versions else path
+                return versions[max(versions)] if versions and not self._spans_versions(path) else path
         raise FileNotFoundError(f"input {name} not found; looked at {self._candidates(name)}")
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared columns and types, followed by any other columns that it has."""
-        return _conform(self._open(name), name)
+    def fingerprint(self, name: str) -> str:
+        """A value that changes whenever a table does. A frame given in its place always counts as changed."""
+        return uuid.uuid4().hex if name in self._given else files.fingerprint(self.spark, self.path(name))
+
+    def validate(self, *names: str) -> None:
+        """Fail if a table is missing or lacks a required column. Reads no more than headers."""
+        concurrently(self.spark, *(lambda name=name: self._conformed(self._open(name), name) for name in names))
+
+    def read(self, name: str, *needed: str) -> DataFrame:
+        """A table with its declared columns and types, followed by any other columns that it has.
+
+        ``needed`` names optional columns that the caller cannot do without.
+        """
+        if name not in self._tables:
+            table = self._scan(path := self.path(name))
+            if self._is_csv(path):
+                self._conformed(table, name, *needed)
+                table = self._staged_csv(path)
+            self._tables[name] = table
+        return self._conformed(self._tables[name], name, *needed)
 
     def read_optional(self, name: str) -> DataFrame | None:
         """A table, or None if no path was given for it and the folder does not hold it."""
-        expected = name in self._paths or any(files.exists(self.spark, path) for path in self._candidates(name))
+        given = name in self._paths or name in self._given
+        expected = given or any(files.exists(self.spark, path) for path in self._candidates(name))
         return self.read(name) if expected else None
 
     def read_all(self, *names: str) -> list[DataFrame]:
@@ -53,13 +90,17 @@ class Inputs:
         return concurrently(self.spark, *(lambda name=name: self.read(name) for name in names))
 
     def arrived(self, name: str) -> DataFrame:
-        """What has arrived of a streamed table so far, which may be nothing."""
-        return self.read(name) if self._has_files(name) else local_table(self.spark, [], SCHEMAS[name].ddl)
+        """What has arrived of a streamed table by now, which may be nothing."""
+        if not self._has_files(name):
+            return local_table(self.spark, [], SCHEMAS[name].ddl)
+        return self._conformed(self._scan(self.path(name)), name)
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive at its path, in micro-batches of bounded size."""
         path = self.path(name)
-        reader = self.spark.readStream.schema(self._stream_schema(name).ddl)
+        if self._spans_versions(path):
+            raise ValueError(f"input {name} is a table of several versions; a stream needs a plain folder of files")
+        reader = self.spark.readStream.schema(self._stream_schema(name).ddl).option("maxFileAge", _NEVER_TOO_OLD)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         else:
@@ -67,8 +108,8 @@ class Inputs:
         # A file source takes a folder or a glob, so a single file is named by a glob that only it matches.
         source = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.spark, path) else path
         if self._is_csv(path):
-            return _conform(_blank_missing_words(reader.options(**_CSV_OPTIONS).csv(source)), name)
-        return _conform(reader.parquet(source), name)
+            return self._conformed(_blank_missing_words(reader.options(**_CSV_OPTIONS).csv(source)), name)
+        return self._conformed(reader.parquet(source), name)
 
     def _stream_schema(self, name: str) -> Schema:
         """The declared schema. Files that are there already tell the order of CSV columns and how values are stored."""
@@ -94,27 +135,34 @@ class Inputs:
             return False
         return ".csv" in path.rpartition("/")[2] or files.exists(self.spark, f"{path}/*.csv*")
 
+    def _spans_versions(self, path: str) -> bool:
+        return VersionedTable(self.spark, path).recorded_kind()["kind"] != REPLACE
+
     def _open(self, name: str) -> DataFrame:
-        if name not in self._stored:
-            path, reader = self.path(name), self.spark.read
-            if self._is_csv(path):
-                self._stored[name] = _blank_missing_words(reader.options(**_CSV_OPTIONS).csv(path))
-            else:
-                self._stored[name] = reader.parquet(path)
-        return self._stored[name]
+        return self._tables[name] if name in self._tables else self._scan(self.path(name))
 
+    def _scan(self, path: str, **csv_options: bool) -> DataFrame:
+        if self._is_csv(path):
+            return _blank_missing_words(self.spark.read.options(**_CSV_OPTIONS | csv_options).csv(path))
+        return read_table(self.spark, path) if self._spans_versions(path) else self.spark.read.parquet(path)
 
-def _blank_missing_words(text: DataFrame) -> DataFrame:
-    return text.replace(list(MISSING_WORDS), None)
+    def _staged_csv(self, path: str) -> DataFrame:
+        """Many tasks share a file, unless a record may go on in the next line: only then must one task read it all."""
+        line = F.col("value")
+        open_lines = self.spark.read.text(path).filter(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+        return store(self._scan(path, multiLine=not open_lines.isEmpty()))
 
+    def _conformed(self, table: DataFrame, name: str, *needed: str) -> DataFrame:
+        types, found = SCHEMAS[name].types, dict(table.dtypes)
+        missing = sorted({*self.config.required(name), *needed} - set(found))
+        if missing:
+            raise ValueError(f"input {name} lacks required columns: {missing}")
+        declared = [_typed(name, column, found.get(column), wanted) for column, wanted in types.items()]
+        return table.select(*declared, *(f"`{column}`" for column in found if column not in types))
 
-def _conform(table: DataFrame, name: str) -> DataFrame:
-    schema, found = SCHEMAS[name], dict(table.dtypes)
-    missing = sorted(set(schema.required) - set(found))
-    if missing:
-        raise ValueError(f"input {name} lacks required columns: {missing}")
-    declared = [_typed(name, column, found.get(column), wanted) for column, wanted in schema.types.items()]
-    return table.select(*declared, *(f"`{column}`" for column in found if column not in schema.types))
+
+def _blank_missing_words(text: DataFrame) -> DataFrame:
+    return text.replace(list(MISSING_WORDS), None)
 
 
 def _typed(table: str, column: str, found: str | None, wanted: str) -> Column | str:
@@ -126,7 +174,8 @@ def _typed(table: str, column: str, found: str | None, wanted: str) -> Column |
     value = F.col(column)
     if wanted == "string" and found.startswith("timestamp"):
         pattern = "yyyy-MM-dd" if column.endswith("_date") else "yyyy-MM-dd HH:mm:ss"
-        return F.date_format(value, pattern).alias(column)
+        in_utc = F.timestamp_add("SECOND", F.unix_seconds(value), F.lit("1970-01-01").cast("timestamp_ntz"))
+        return F.date_format(in_utc if found == "timestamp" else value, pattern).alias(column)
     if found != "string":
         return value.cast(wanted).alias(column)
     failure = F.raise_error(F.concat(F.lit(f"input {table}: {column} is not a valid {wanted}: "), value))

@@ -2,12 +2,16 @@
 
 A version counts once Spark has put its ``_SUCCESS`` marker there. A rerun therefore replaces a table in one
 step, and a job that stops half way leaves it as it was.
+
+Most tables are their last version. One whose versions add up, or hold upserts, says so in a file ``_kind.json``,
+and ``read_table`` reads each table as its kind requires.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +22,25 @@ from softrec.sources import files
 # RFC 4180, without any trimming.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+REPLACE, APPEND, KEYED = "replace", "append", "keyed"
+
 
 class VersionedTable:
-    """The folders ``v000000``, ``v000001``, ... below one path, written by one job at a time."""
+    """The folders ``v000000``, ``v000001``, ... below one path, written by one job at a time.
+
+    A writer names the table's ``kind``, with any ``options`` that readers need. For an appended table, the option
+    ``part`` names the only subfolder of each version that other jobs should see.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kind: str = REPLACE, **options: Any) -> None:
         self.spark = spark
         self.path = path
+        self._kind = {"kind": kind, **options}
+
+    def recorded_kind(self) -> dict[str, Any]:
+        """The ``kind`` and the options that the table's writer named."""
+        record = f"{self.path}/_kind.json"
+        return files.read_json(self.spark, record) if files.exists(self.spark, record) else {"kind": REPLACE}
 
     def versions(self) -> dict[int, str]:
         """The folder of each finished version, oldest first."""
@@ -38,6 +54,8 @@ class VersionedTable:
 
     def publish(self, writer: DataFrameWriter, version: int | None = None) -> str:
         """Save a version, by default the next, beside whatever failed attempts at it left. Returns its folder."""
+        if self._kind["kind"] != REPLACE and self.recorded_kind()["kind"] == REPLACE:
+            files.publish_json(self.spark, f"{self.path}/_kind.json", self._kind)
         folder = f"{self.path}/v{self.next_version() if version is None else version:06d}"
         if failed := len(files.matching(self.spark, f"{folder}*")):
             folder += f"-retry{failed}"
@@ -68,7 +86,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 32) -> None:
-        self.log = VersionedTable(spark, path)
+        self.log = VersionedTable(spark, path, KEYED, key=list(key), compact_every=compact_every)
         self._key = list(key)
         self._compact_every = compact_every
 
@@ -81,12 +99,12 @@ class KeyedTable:
             rows = self._newest(self.log.read(self._live_versions(version)).unionByName(rows))
         self.log.write_batch(rows, version)
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it was before some version, and optionally only the rows of some keys."""
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table, optionally as it was before some version. ``only`` may cut it to some keys before any shuffle."""
         versions = self._live_versions(before)
         history = self.log.read(versions)
-        if keys is not None:
-            history = history.join(keys, self._key, "left_semi")
+        if only is not None:
+            history = only(history)
         current = self._newest(history) if len(versions) > 1 else history.filter(~F.col("removed"))
         return current.drop("version", "removed")
 
@@ -107,9 +125,16 @@ def write_table(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table that ``write_table`` wrote."""
+    """The current rows of a Parquet table of any kind."""
     table = VersionedTable(spark, path)
-    return table.read([table.next_version() - 1])
+    options = table.recorded_kind()
+    kind = options.pop("kind")
+    if kind == KEYED:
+        return KeyedTable(spark, path, **options).read()
+    if kind == REPLACE:
+        return table.read([table.next_version() - 1])
+    rows = table.read()
+    return rows.filter(F.col("_metadata.file_path").contains(f"/{options['part']}/")) if "part" in options else rows
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -123,3 +148,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Replace a table of text files, such as JSON lines, by the values of a frame's only column."""
     VersionedTable(lines.sparkSession, path).publish(lines.toDF("value").write.format("text"))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The current version of a table of JSON documents that ``write_lines`` wrote."""
+    *_, folder = VersionedTable(spark, path).versions().values()
+    return spark.read.json(folder, schema)

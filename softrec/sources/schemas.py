@@ -64,7 +64,10 @@ SCHEMAS = {
     "products": Schema(PRODUCT_FIELDS, optional=("product_name", "created_at")),
     "users": Schema(USER_FIELDS),
     "invoices": Schema({**INVOICE_FIELDS, "received_at": "timestamp"}, optional=("received_at",)),
-    "rec_requests": Schema({"request_id": "bigint", **REQUEST_FIELDS}, optional=tuple(REQUEST_OPTIONS)),
+    "rec_requests": Schema(
+        {"request_id": "bigint", "requested_at": "timestamp", **REQUEST_FIELDS},
+        optional=("requested_at", *REQUEST_OPTIONS),
+    ),
     "endpoint_calls": Schema(
         {"call_id": "bigint", "called_at": "timestamp", "content_type": "string", "accept": "string", "body": "string"}
     ),
@@ -72,7 +75,10 @@ SCHEMAS = {
         {"change_id": "bigint", "changed_at": "timestamp", "deleted": "boolean"} | PRODUCT_FIELDS | _AS_COUNTED,
         optional=("product_name", "created_at"),
     ),
-    "upload_files": Schema({"file_id": "bigint", "dataset": "string", "file_name": "string", "content": "string"}),
+    "upload_files": Schema(
+        {"file_id": "bigint", "uploaded_at": "timestamp"} | dict.fromkeys(("dataset", "file_name", "content"), "string"),
+        optional=("uploaded_at",),
+    ),
     "custom_strategies": Schema({"strategy": "string", "component": "string", "weight": "double"}),
     "saved_encoder": Schema(
         {"slot": "int", "feature": "string", "label": "string", "center": "double", "spread": "double"}

@@ -12,9 +12,9 @@ from softrec.operators.requests import validate
 from softrec.operators.responses import ranked_rows
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.serve import Service
-from softrec.runtime import concurrently
+from softrec.runtime import REPEATED_JSON_KEYS, concurrently, switched_on
 from softrec.sources.inputs import Inputs
-from softrec.sources.outputs import KeyedTable, VersionedTable
+from softrec.sources.outputs import APPEND, KeyedTable, VersionedTable
 from softrec.streaming.deduplication import first_occurrences
 from softrec.streaming.runner import CATCH_UP, Trigger, run_stream
 
@@ -27,7 +27,7 @@ def score_calls(inputs: Inputs, service: Service, output: str, trigger: Trigger
     """
     service.store_history()
     received, answered, failed = (
-        VersionedTable(inputs.spark, f"{output}/{name}") for name in ("calls", "answers", "errors")
+        VersionedTable(inputs.spark, f"{output}/{name}", APPEND) for name in ("calls", "answers", "errors")
     )
 
     def answer_batch(calls: DataFrame, batch: int) -> None:
@@ -40,7 +40,8 @@ def score_calls(inputs: Inputs, service: Service, output: str, trigger: Trigger
         )
 
     calls = inputs.stream("endpoint_calls", trigger.files_per_batch).select("call_id", "content_type", "body")
-    run_stream(first_occurrences(calls, ["call_id"]), "append", answer_batch, output, trigger)
+    with switched_on(inputs.spark, REPEATED_JSON_KEYS):
+        run_stream(first_occurrences(calls, ["call_id"]), "append", answer_batch, output, trigger)
     return answered.read()
 
 
@@ -68,7 +69,8 @@ def monitor_traffic(
         )
     )
     table = KeyedTable(inputs.spark, f"{output}/traffic", ["hour_start"])
-    run_stream(hours, "update", table.upsert, output, trigger)
+    with switched_on(inputs.spark, REPEATED_JSON_KEYS):
+        run_stream(hours, "update", table.upsert, output, trigger)
     return table.read()
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softrec.functions.dates import strict_date
 from softrec.functions.numbers import finite
 from softrec.operators.catalogue import Catalogue
+from softrec.operators.joins import HotKeys, KeySet
 from softrec.operators.profiles import bought_memberships, price_aggregates, vector_aggregates
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import KeyedTable
@@ -21,31 +24,58 @@ NO_CLUSTER = -1
 def track_profiles(inputs: Inputs, catalogue: Catalogue, output: str, trigger: Trigger = CATCH_UP) -> DataFrame:
     """Keep ``profiles`` current and return it: each buyer's cluster vector and price statistics.
 
-    State is one entry per pair of user and product, and a few sums per user. No entry grows with a history.
+    State is one entry per pair of user and product, and a few sums per user. No entry grows with a history. When a
+    new best seller would overload one task of the join, the stream resumes from its checkpoint with a new plan.
     """
-    lines = inputs.stream("invoices", trigger.files_per_batch).filter(F.col("user_id").isNotNull())
-    pair = ["user_id", "product_id"]
-    first_purchases = first_occurrences(lines.select(*pair).dropna(), pair)
-    bought = bought_memberships(first_purchases, catalogue, like=inputs.arrived("invoices"))
-    profiles = (
+    table = KeyedTable(inputs.spark, f"{output}/profiles", ["user_id"])
+    while True:
+        arrived = inputs.arrived("invoices")
+        profiles = _profiles(inputs.stream("invoices", trigger.files_per_batch), catalogue, like=arrived)
+        if run_stream(profiles, "update", table.upsert, output, trigger, partial(_has_new_hot_key, inputs, arrived)):
+            return table.read()
+
+
+def track_demand(inputs: Inputs, catalogue: Catalogue, output: str, trigger: Trigger = CATCH_UP) -> DataFrame:
+    """Keep ``demand`` current and return it: lines and revenue per purchase day and cluster, past days included.
+
+    A micro-batch is summed by product and day before it meets the catalogue, so no product is ever a hot key, and
+    only the products that it names are shuffled. The table itself is the only state.
+    """
+    key = ["purchase_day", "cluster_id"]
+    table = KeyedTable(inputs.spark, f"{output}/demand", key)
+
+    def add_batch(lines: DataFrame, batch: int) -> None:
+        sales = lines.groupBy("product_id", "purchase_date").agg(
+            F.count("*").alias("n_lines"), F.coalesce(F.sum(finite("price")), F.lit(0.0)).alias("revenue")
+        )
+        sales, sold = KeySet.store(sales, "product_id")
+        amounts = catalogue.narrowed(sold).attach(sales, ["primary_cluster"], "left").select(
+            strict_date(F.col("purchase_date")).alias("purchase_day"),
+            F.coalesce("primary_cluster", F.lit(NO_CLUSTER)).alias("cluster_id"),
+            "n_lines",
+            "revenue",
+            F.lit(True).alias("is_new"),
+        )
+        if batch > 0:
+            amounts = amounts.unionByName(table.read(before=batch), allowMissingColumns=True)
+        days = amounts.groupBy(key).agg(F.sum("n_lines"), F.sum("revenue"), F.bool_or("is_new").alias("changed"))
+        table.upsert(days.filter("changed").drop("changed").toDF(*key, "n_lines", "revenue"), batch)
+
+    lines = inputs.stream("invoices", trigger.files_per_batch).select("product_id", "price", "purchase_date")
+    run_stream(lines, "append", add_batch, output, trigger)
+    return table.read()
+
+
+def _profiles(invoices: DataFrame, catalogue: Catalogue, like: DataFrame) -> DataFrame:
+    lines, pair = invoices.filter(F.col("user_id").isNotNull()), ["user_id", "product_id"]
+    bought = bought_memberships(first_occurrences(lines.select(*pair).dropna(), pair), catalogue, like)
+    return (
         lines.select("user_id", "price", F.lit(True).alias("is_line"))
         .unionByName(bought, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.count("is_line").alias("n_lines"), *vector_aggregates(catalogue.n_clusters), *price_aggregates())
     )
-    table = KeyedTable(inputs.spark, f"{output}/profiles", ["user_id"])
-    run_stream(profiles, "update", table.upsert, output, trigger)
-    return table.read()
 
 
-def track_demand(inputs: Inputs, catalogue: Catalogue, output: str, trigger: Trigger = CATCH_UP) -> DataFrame:
-    """Keep ``demand`` current and return it: lines and revenue per purchase day and cluster, past days included."""
-    lines = inputs.stream("invoices", trigger.files_per_batch).select("product_id", "price", "purchase_date")
-    clustered = catalogue.attach(lines, ["primary_cluster"], "left", like=inputs.arrived("invoices"))
-    days = clustered.groupBy(
-        strict_date(F.col("purchase_date")).alias("purchase_day"),
-        F.coalesce("primary_cluster", F.lit(NO_CLUSTER)).alias("cluster_id"),
-    ).agg(F.count("*").alias("n_lines"), F.coalesce(F.sum(finite("price")), F.lit(0.0)).alias("revenue"))
-    table = KeyedTable(inputs.spark, f"{output}/demand", ["purchase_day", "cluster_id"])
-    run_stream(days, "update", table.upsert, output, trigger)
-    return table.read()
+def _has_new_hot_key(inputs: Inputs, planned_for: DataFrame) -> bool:
+    return HotKeys.find(inputs.arrived("invoices"), "product_id").outgrows(HotKeys.find(planned_for, "product_id"))

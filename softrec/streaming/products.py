@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from softrec.operators.catalogue import ProductModel
 from softrec.operators.changes import latest_changes
 from softrec.operators.features import Preparation
+from softrec.operators.joins import KeySet
 from softrec.operators.mixture.memberships import with_memberships
 from softrec.operators.mixture.model import Mixture, masses
 from softrec.operators.mixture.points import Points
@@ -80,11 +81,12 @@ class OnlineMixture:
         return local_table(self._inputs.spark, rows, f"{schema}, mean_shift double")
 
     def _update(self, latest: DataFrame, batch: int) -> None:
-        version, latest = batch + 1, materialize(latest)
+        version, (latest, edited) = batch + 1, KeySet.store(latest, "product_id")
         mixture, moments = self._version(batch)
         live, removals = _live_and_removed(latest, self._preparation)
-        self._members.upsert(_with_removals(self._contributions(live, mixture), removals), version)
-        old, new = (self._members.read(before, latest.select("product_id")) for before in (version, version + 1))
+        new = materialize(self._contributions(live, mixture))
+        self._members.upsert(_with_removals(new, removals), version)
+        old = self._members.read(version, lambda members: edited.select(members, "product_id"))
         withdrawn = old.withColumn("probs", F.transform("probs", lambda share: -share))
         signed, count = materialize_counted(_tagged(withdrawn, "-").union(_tagged(new, "+")))
         updated = moments + self._moments(signed, count)

@@ -26,26 +26,38 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Trigger:
-    """When micro-batches run: every ``interval`` without end, or by default until all present files are done."""
+    """When micro-batches run: every ``interval`` without end, or by default until all present files are done.
+
+    A stream whose plan depends on its data reviews that plan every ``review_seconds``.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    review_seconds: int = 3600
 
 
 CATCH_UP = Trigger()
 
 
 def run_stream(
-    rows: DataFrame, mode: str, write_batch: Callable[[DataFrame, int], None], output: str, trigger: Trigger
-) -> None:
-    """Start or resume a stream, and wait until it ends."""
+    rows: DataFrame,
+    mode: str,
+    write_batch: Callable[[DataFrame, int], None],
+    output: str,
+    trigger: Trigger,
+    is_outdated: Callable[[], bool] = lambda: False,
+) -> bool:
+    """Start or resume a stream. Returns true once it ends, and false if it was stopped because it ``is_outdated``."""
     spark = rows.sparkSession
     timing = {"processingTime": trigger.interval} if trigger.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**timing)
     with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(trigger.review_seconds):
+            if is_outdated():
+                return False
+        return True
     finally:
         query.stop()
 

@@ -37,7 +37,7 @@ def test_cluster_silhouettes_count_outliers_that_the_landmarks_miss(spark, cloud
     points, labels = clouds
     truth = textbook.silhouettes(points, labels)
     for landmarks, error in [(5000, 1e-9), (500, 0.02)]:
-        rows = separation.cluster_silhouettes(labelled(spark, points, labels), landmarks).collect()
+        rows = separation.cluster_silhouettes(labelled(spark, points, labels), math.sqrt(8 / landmarks)).collect()
         assert sorted(row[:2] for row in rows) == [(0, 3000), (1, 2000), (3, 300), (4, 1)]
         for row in rows:
             assert row.mean_silhouette == pytest.approx(truth[labels == row.cluster_id].mean(), abs=error)

@@ -165,3 +165,28 @@ def test_refresh_rescores_only_buyers_and_can_be_repeated(spark, inputs, shop_di
     )
     assert set(second) == {row["user_id"] for row in expected.to_pylist() if row["refreshed"]} < set(first)
     assert second["owns-most"] < first["owns-most"]
+
+
+def test_refresh_counts_lines_without_a_time_and_needs_the_column(spark, inputs, shop_dir, tmp_path):
+    catalogue, invoices = Clustering.from_saved(inputs).catalogue(), inputs.read("invoices").drop("received_at")
+    untimed = inputs.with_tables(invoices=invoices.selectExpr("*", "timestamp(NULL) received_at"))
+    lists = StoredLists(untimed, catalogue, str(tmp_path)).refresh(shop.YEAR_END).drop("refreshed")
+    assert_same_table(lists.toArrow(), run_sql(statement("recommend_balanced"), shop_dir))
+    with pytest.raises(ValueError, match="received_at"):
+        StoredLists(inputs.with_tables(invoices=invoices), catalogue, str(tmp_path))
+
+
+def test_a_cut_off_manifest_leaves_the_previous_model_in_force(spark, inputs, tmp_path, monkeypatch):
+    saved, artifacts = SavedModels.load(inputs), Artifacts(spark, str(tmp_path))
+    artifacts.save(saved.encoder, {"old": saved.mixtures["full_3"]})
+
+    def cut_off(_, path, document):
+        Path(path).write_text(json.dumps(document)[:20])
+        raise OSError("the machine went down")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("softrec.sources.files.write_json", cut_off)
+        artifacts.save(saved.encoder, {"new": saved.mixtures["diag_4"]})
+    assert artifacts.load_model().name == "old"
+    artifacts.save(saved.encoder, {"new": saved.mixtures["diag_4"]})
+    assert artifacts.load_model().name == "new"

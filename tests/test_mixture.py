@@ -9,12 +9,13 @@ from softrec.config import COVARIANCE_TYPES, TrainingConfig
 from softrec.functions.arrow import from_matrix
 from softrec.operators.mixture import em
 from softrec.operators.mixture.expectation import summed_moments
-from softrec.operators.mixture.kmeans import k_means
+from softrec.operators.mixture.kmeans import SeedPool, k_means
 from softrec.operators.mixture.memberships import with_memberships
 from softrec.operators.mixture.model import Mixture
 from softrec.operators.mixture.points import Points
 from softrec.operators.mixture.selection import grid_search
 from softrec.queries import catalogue, saved_models, training, users
+from softrec.queries.segments import segment_users_mixture
 from tests import shop, textbook
 from tests.comparison import assert_same_table
 
@@ -177,7 +178,7 @@ def test_trial_fit_uses_a_sample_and_measures_everything(spark, shop_dir, monkey
 def test_customer_segments(spark, shop_dir):
     activity = [row for row in users.user_behaviour_features(spark, shop_dir).collect() if row.recency_days is not None]
     raw = np.array([[days, np.log1p(count), np.log1p(max(spend, 0))] for _, count, days, spend, _ in activity])
-    segments = {row.user_id: row for row in users.segment_users_mixture(spark, shop_dir).collect()}
+    segments = {row.user_id: row for row in segment_users_mixture(spark, shop_dir).collect()}
     assert len(segments) == len(activity)
     for row, expected in zip(activity, (raw - raw.mean(axis=0)) / raw.std(axis=0), strict=True):
         segment = segments[row.user_id]
@@ -252,3 +253,21 @@ def test_equal_vectors_get_equal_memberships(spark, saved, saved_vectors):
     copies = frame(spark, np.tile(saved_vectors[:7], (151, 1)))
     assigned = with_memberships(copies, Mixture.from_row(saved["tied_5"]))
     assert assigned.drop("id").distinct().count() == len(np.unique(saved_vectors[:7], axis=0))
+
+
+def test_every_start_is_seeded_from_all_points_however_they_are_partitioned(spark):
+    cloud = np.random.default_rng(0).standard_normal((20_000, 3))
+    cloud[12_345] = 500
+    sizes = {(42, 1): 32, (42, 2): 32}
+    whole, spread = (SeedPool.draw(Points(frame(spark, cloud).repartition(n), "id", 1, fan_in=4), sizes) for n in (1, 9))
+    for seed, pool in whole.items():
+        assert_allclose(pool.vectors, spread[seed].vectors)
+        assert_allclose(pool.weights @ pool.vectors, cloud.sum(axis=0))
+        assert pool.weights.sum() == len(cloud) and [500] * 3 in pool.vectors.tolist()
+    assert whole[42, 1].weights.tolist() != whole[42, 2].weights.tolist()
+
+
+def test_only_dense_covariances_are_limited_in_width(spark):
+    config = TrainingConfig(n_components_max=3, n_init=1, max_iter=2, max_dense_width=3)
+    with Points(frame(spark, np.random.default_rng(0).standard_normal((50, 4))), "id", 50) as points:
+        assert [each.model_name for each in grid_search(points, config).candidates] == ["diag_3", "spherical_3"]

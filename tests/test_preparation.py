@@ -13,6 +13,7 @@ from softrec.operators.cleaning import FillValues, clean, fill_report
 from softrec.operators.encoding import Encoder, Slot
 from softrec.operators.features import Preparation, engineer
 from softrec.operators.medians import approximate_medians, exact_medians
+from softrec.plans.artifacts import Artifacts
 from softrec.queries.catalogue import approx_imputation_medians
 from softrec.runtime import local_table
 from softrec.sources.schemas import SCHEMAS
@@ -123,6 +124,15 @@ def test_encoder_refuses_wrong_features_and_too_many_labels(spark, monkeypatch):
     rows = products(spark, category=["a", "b", "c"])
     with pytest.raises(ValueError, match="weight"):
         Encoder.fit(rows, ["weight"])
-    monkeypatch.setattr(encoding, "MAX_SLOTS", 2)
+    monkeypatch.setattr(encoding, "MAX_SLOTS", 3)
     with pytest.raises(ValueError, match="more than 2"):
         Encoder.fit(rows, ["price"], ["category"])
+
+
+def test_an_encoder_of_thousands_of_labels_is_saved_and_loaded(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("double(id) price", "format_string('c%04d', id) category")
+    encoder, artifacts = Encoder.fit(rows, ["price"], ["category"]), Artifacts(spark, str(tmp_path))
+    artifacts.save(encoder)
+    loaded = Encoder.from_table(spark.read.parquet(artifacts.path("encoder")))
+    assert loaded == encoder and loaded.width == 3001
+    assert loaded.encode(rows.filter("price = 2998")).first().features[1:] == [0] * 2998 + [1, 0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from softrec.config import DEFAULTS, STRATEGIES, override
 from softrec.operators.audiences import top_users
 from softrec.operators.best_sellers import recommend_best_sellers
-from softrec.operators.joins import HotKeys, lookup
+from softrec.operators.joins import HotKeys, fits_broadcast, lookup
 from softrec.operators.product_index import ProductIndex
 from softrec.operators.profiles import user_ids
 from softrec.operators.recommender import Recommender, standing_requests
@@ -19,14 +19,14 @@ from softrec.operators.search.tree import IndexLimits
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import all_user_rows
-from softrec.plans.serve import queued_requests
+from softrec.plans.serve import Service, queued_requests
 from softrec.queries import ingestion, recommendations, serving, streams, tuning
 from softrec.queries.sql import statement
 from softrec.sources.inputs import Inputs
 from tests import shop
 from tests.comparison import assert_same_table, run_sql
 
-TINY_BLOCKS = IndexLimits(single_block_rows=0, block_rows=10)
+TINY_BLOCKS = IndexLimits(block_rows=10, broadcast_bytes=0)
 BALANCED = {"balanced": STRATEGIES["balanced"]}
 
 
@@ -142,3 +142,32 @@ def test_scoring_runs_on_all_cores_without_pairing_users_with_products(spark, sh
     lists.explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_cold_start_lists_come_from_several_tasks(spark, shop_dir):
+    assert recommendations.recommend_cold_start(spark, shop_dir).select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("softrec.operators.joins.BROADCAST_BYTES", 10_000)
+    assert fits_broadcast(spark.range(10).selectExpr("repeat('x', 100) key"), 10)
+    assert not fits_broadcast(spark.range(10).selectExpr("repeat('x', 2000) key"), 10)
+
+
+def test_a_small_batch_shuffles_only_the_stored_history_of_its_users(spark, inputs, shop_dir, monkeypatch):
+    monkeypatch.setattr("softrec.operators.recommender.BUYERS_PER_SHARD", 5)
+    service = Service(inputs, Clustering.from_saved(inputs))
+    service.store_history()
+    monkeypatch.setattr(Recommender, "of", None)
+    assert service.respond("once")["n_recommendations"] == 10
+
+    answers, _ = service.handle(queued_requests(inputs).filter("user_id = 'once'"))
+    rows = ranked_rows(answers, ["request_id"])
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [number for number, line in enumerate(plan) if "PartitionFilters: [" in line and "shard#" in line]
+    assert len(scans) == 3
+    for number in scans:
+        above = next(line for line in plan[number::-1] if "Join" in line or "Exchange" in line)
+        assert "BroadcastHashJoin" in above and "LeftSemi" in above and "PartitionFilters: []" not in plan[number]
+    expected = run_sql(f"FROM ({statement('recommend_requests_job')}) WHERE user_id = 'once'", shop_dir)
+    assert_same_table(rows.toArrow(), expected)

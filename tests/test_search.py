@@ -16,9 +16,11 @@ N_ITEMS, N_SEARCHES = 3000, 150
 
 LAYOUTS = {
     "one block": IndexLimits(),
-    "one page": IndexLimits(single_block_rows=0, block_rows=200),
-    "cut by bytes": IndexLimits(block_bytes=100_000),
-    "deep tree": IndexLimits(single_block_rows=0, block_rows=80, page_bits=3, beam_growth=4),
+    "one block by shuffle": IndexLimits(broadcast_bytes=0),
+    "one page by broadcast": IndexLimits(block_rows=200, beam_growth=2),
+    "one page": IndexLimits(block_rows=200, broadcast_bytes=0),
+    "cut by bytes": IndexLimits(block_bytes=100_000, broadcast_bytes=0),
+    "deep tree": IndexLimits(block_rows=80, page_bits=3, beam_growth=4),
 }
 
 
@@ -105,6 +107,14 @@ def test_slack_keeps_lists_full_and_misses_only_near_equals(spark, problem, layo
         assert all(score <= row.hits[-1].score + 0.1 * abs(row.hits[-1].score) + 1e-9 for score in missed)
 
 
+def test_an_approximate_search_gives_the_same_by_broadcast_and_by_shuffle(spark, problem):
+    in_place, shuffled = (
+        {row.number: [hit.id for hit in row.hits] for row in run_searches(spark, problem, limits, slack=0.1)}
+        for limits in (IndexLimits(block_rows=700), IndexLimits(block_rows=700, broadcast_bytes=0))
+    )
+    assert in_place == shuffled
+
+
 def test_search_without_items_gives_empty_lists(spark):
     items = spark.range(0).select(F.col("id").cast("string"), scores.item([1.0], [1.0]))
     searches = spark.range(2).select("id", scores.search([1.0], 3))

@@ -9,7 +9,7 @@ import pytest
 from softrec.cli import main
 from softrec.config import DEFAULTS, Weights, override
 from softrec.functions.numbers import round_half_away, rounded
-from softrec.runtime import local_table, new_folder, shared_folder
+from softrec.runtime import local_table, new_folder, shared_folder, switched_on
 
 SETTINGS = """
 training:
@@ -87,3 +87,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_borrowed_switch_is_reset_by_the_last_block_to_end(spark):
+    switch = "spark.sql.cbo.enabled"
+    first, second = switched_on(spark, switch), switched_on(spark, switch)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(switch) == "true"
+    assert spark.conf.get(switch) == "false"

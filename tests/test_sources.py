@@ -1,7 +1,12 @@
+import json
+import math
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from softrec.config import InputConfig
 from softrec.runtime import local_table
+from softrec.sources import files
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import KeyedTable, VersionedTable, read_table, write_csv, write_table
 from softrec.sources.schemas import SCHEMAS
@@ -85,3 +90,31 @@ def test_keyed_table_through_upserts_removals_and_compaction(spark, tmp_path):
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     inputs = Inputs(spark, invoices=str(tmp_path))
     assert inputs.stream("invoices").dtypes == inputs.arrived("invoices").dtypes == [*SCHEMAS["invoices"].types.items()]
+
+
+def test_a_large_csv_file_is_parsed_once_and_by_many_tasks(spark, tmp_path):
+    lines = (f'I-{number},"u,""{number}",5" pipe,1.5,2025-01-02\n' for number in range(400_000))
+    (tmp_path / "invoices.csv").write_text("invoice_id,user_id,product_id,price,purchase_date\n" + "".join(lines))
+    invoices = Inputs(spark, str(tmp_path)).read("invoices")
+    assert len(invoices.inputFiles()) > 1 and all(file.endswith(".parquet") for file in invoices.inputFiles())
+    assert invoices.filter("user_id = concat('u,\"', substr(invoice_id, 3)) AND price = 1.5").count() == 400_000
+
+
+def test_required_columns_are_a_setting(spark, tmp_path):
+    (tmp_path / "users.csv").write_text("\ufeffuser_id\n1\n")
+    assert Inputs(spark, str(tmp_path), InputConfig({"users": ["user_id"]})).read("users").first() == ("1", None, None)
+    with pytest.raises(ValueError, match="country"):
+        Inputs(spark, str(tmp_path), InputConfig({"users": "user_id, country"})).read("users")
+
+
+def test_a_keyed_table_is_read_whole_by_other_jobs(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["user_id"])
+    for version, users in enumerate([{"a": "old", "b": "old"}, {"a": "new"}]):
+        rows = [{"user_id": user, "segment": segment} for user, segment in users.items()]
+        table.upsert(local_table(spark, rows, SCHEMAS["users"].ddl), version)
+    assert sorted(Inputs(spark, users=str(tmp_path)).read("users").collect()) == [("a", "new", None), ("b", "old", None)]
+
+
+def test_json_files_are_strict(spark, tmp_path):
+    files.write_json(spark, str(tmp_path / "report.json"), {"index": [math.inf, math.nan, 1.5]})
+    assert json.loads((tmp_path / "report.json").read_text()) == {"index": [None, None, 1.5]}

@@ -1,5 +1,10 @@
-"""Each stream gets its input out of order and in three files, and is restarted with its last batch to replay."""
+"""Each stream gets its input out of order and in three files, and is restarted with its last batch to replay.
 
+The last file is a backfill that was written a month before the others.
+"""
+
+import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -17,6 +22,7 @@ from softrec.queries import streams
 from softrec.queries.sql import statement
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import VersionedTable
+from softrec.streaming import invoices as invoice_streams
 from softrec.streaming.calls import monitor_traffic, score_calls
 from softrec.streaming.invoices import track_demand, track_profiles
 from softrec.streaming.products import OnlineMixture, assign_changes
@@ -48,6 +54,7 @@ def interrupted(spark, shop_dir, shop_tables, tmp_path):
         for record in ("1", ".1.crc", "1.crc", ".1.crc.crc"):
             (output / "checkpoint" / "commits" / record).unlink(missing_ok=True)
         pq.write_table(rows.take(parts[2]), source / "2.parquet")
+        os.utime(source / "2.parquet", (time.time() - 30 * 86_400,) * 2)
         return job(Inputs(spark, shop_dir, **{table: str(source)}), str(output))
 
     return run
@@ -59,6 +66,23 @@ def test_profiles(interrupted, clustering, shop_dir):
     assert_same_table(profiles.toArrow(), run_sql(statement("stream_user_profiles"), shop_dir))
 
 
+def test_profiles_are_planned_anew_for_a_best_seller_that_comes_later(spark, clustering, shop_tables, as_if_huge, tmp_path, monkeypatch):
+    source, plans, run_stream = tmp_path / "arriving", [], invoice_streams.run_stream
+    source.mkdir()
+    rush = shop.like(shop_tables["invoices"], [shop.line(f"u{number}", "twin-a") for number in range(30)])
+
+    def run_and_review(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        pq.write_table(rush, source / "0.parquet")
+        is_outdated = arguments[-1]
+        return run_stream(rows, *arguments) and not is_outdated()
+
+    monkeypatch.setattr(invoice_streams, "run_stream", run_and_review)
+    profiles = track_profiles(Inputs(spark, invoices=str(source)), clustering.catalogue(), str(tmp_path / "output"))
+    assert ["n_lanes" in plan for plan in plans] == [False, True]
+    assert profiles.filter("n_lines = 1 AND n_products = 1").count() == 30
+
+
 def test_demand(interrupted, clustering, shop_dir):
     catalogue = clustering.catalogue()
     demand = interrupted("invoices", lambda inputs, output: track_demand(inputs, catalogue, output, ONE_FILE))

@@ -131,6 +131,6 @@ def test_later_runs_load_only_new_files_and_keep_bad_records(spark, uploads, fol
     early = shop.write_tables(tmp_path / "early", {"upload_files": uploads.slice(0, 24)})
     for source in (early, folder, folder):
         loaded = load_uploads(Inputs(spark, source), "products", str(tmp_path))
-    assert_same_rows(loaded.drop("fields").toArrow().to_pylist(), expected_records(uploads, "products"))
+    assert_same_rows(loaded.drop("uploaded_at", "fields").toArrow().to_pylist(), expected_records(uploads, "products"))
     quarantined = spark.read.parquet(str(tmp_path / "products" / "v000000" / "status=quarantined"))
     assert (["NULL", "c", "x"], "missing_key") in quarantined.select("fields", "error").collect()
