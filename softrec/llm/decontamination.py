@@ -65,7 +65,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
 
 def _merged(lists: str) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(lists)))).alias(lists)
+    return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list(lists))))).alias(lists)
 
 
 def _covered_words(sorted_spans: str) -> Column:

@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from softrec.llm.arrays import piecewise
 from softrec.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
@@ -34,7 +35,7 @@ def visible_text(html: Column | str) -> Column:
     Each row is rendered whole and on its own, however malformed. Null gives null, and a page that shows nothing
     gives an empty text.
     """
-    return piecewise(_render_all, "string")(html)
+    return piecewise(_render_all, "string")(F.make_valid_utf8(html))
 
 
 def render(html: str) -> str:

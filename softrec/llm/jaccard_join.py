@@ -12,7 +12,8 @@ one such tile, which returns only a link count and a component label per set.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,11 @@ _LINKS = "member long, root long, n_links long"
 
 
 def near_duplicate_classes(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, block_shingles: int = 2**19
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    block_shingles: int = 2**19,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
 
@@ -44,6 +49,9 @@ def near_duplicate_classes(
     one shingle; null and empty texts have none and link with nothing; texts of any length are read whole. Rows
     without an id are left out, rows that share one are one document, and no rows give no rows. ``block_shingles``
     only sizes the work.
+
+    To count links, every candidate pair of different sets has to be verified. Without ``count_links`` there is no
+    ``n_links``, and blocks that are already connected do not meet, so a vast group of near copies takes linear time.
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1")
@@ -53,24 +61,23 @@ def near_duplicate_classes(
     membership = store(with_totals(candidates, ["twins"], "doc_id", member=(F.min, "doc_id"), copies=(F.sum, F.lit(1))))
     members = store(membership.filter("doc_id = member").join(sets, "doc_id").drop("doc_id", "twins"))
 
-    tiles = _tiles(members, min_percent, block_shingles).repartition("tile").sortWithinPartitions("tile")
-    links = store(tiles.mapInArrow(partial(_join_tiles, percent=min_percent), _LINKS))
-    edges = links.filter("member != root").selectExpr("member AS node", "root AS other")
-    components = connected_components(edges).withColumnRenamed("node", "member")
-    linked = links.groupBy("member").agg(F.sum("n_links").alias("n_links")).join(components, "member")
-    classes = look_up(membership, linked, "member", "doc_id")
-    return sets.join(classes, "doc_id", "left").selectExpr(
+    blocks = _Blocks.gather(members, min_percent, block_shingles)
+    links = blocks.links() if count_links else _connecting_links(blocks)
+    linked = links.groupBy("member").agg(F.sum("n_links").alias("n_links")).join(_components(links), "member")
+    classes = sets.join(look_up(membership, linked, "member", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component, member, doc_id) AS component_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
     """The document with the smallest id of each class of ``near_duplicate_classes``, with all its columns."""
-    later = near_duplicate_classes(docs, shingle_words, min_percent).filter("doc_id != component_id")
-    return one_per_id(docs).join(store(later.select("doc_id")), "doc_id", "left_anti")
+    classes = near_duplicate_classes(docs, shingle_words, min_percent, count_links=False)
+    later = store(classes.filter("doc_id != component_id").select("doc_id"))
+    return one_per_id(docs).join(later, "doc_id", "left_anti")
 
 
 def _with_digests(sets: DataFrame, percent: int) -> DataFrame:
@@ -97,24 +104,77 @@ def _digest(*values: Column) -> Column:
     return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), *values)) for seed in range(2)))
 
 
-def _tiles(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """The members that may have a link, once for each tile that their block is a ``side`` of."""
-    groups = members.groupBy("group", "size", "n_shared", F.slice("shared", 1, "n_prefix").alias("prefix")).agg(
-        F.count("*").alias("n_members"), F.sum(F.greatest("n_shared", F.lit(_LEAST_WEIGHT))).alias("weight")
-    )
-    postings = store(groups.select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix"))
-    contested = store(with_totals(postings, ["shingle"], "group", "n_holders > 1", n_holders=(F.sum, "n_members")))
-    hub = F.max(F.struct("n_holders", "shingle"))["shingle"]
-    hub_of = store(contested.groupBy("group", "weight").agg(hub.alias("hub")))
-    hubs = hub_of.groupBy("hub").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
-    placed = store(look_up(hub_of.drop("weight"), hubs, "hub", "group"))
-
-    blocks = look_up(members, placed, "group", "member").filter("hub IS NOT NULL")
-    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("member"), "n_blocks"))
-    sides = _tile_sides(_hub_pairs(contested.join(placed, "group"), percent))
-    return blocks.join(sides, ["hub", "block"]).select(
-        "tile", "side", "member", "copies", "group", "size", "n_prefix", "shared"
-    )
+@dataclass(frozen=True)
+class _Blocks:
+    """The ``members`` that may have a link, each with its ``hub``, and the ``left`` and ``right`` hubs that must meet."""
+
+    members: DataFrame
+    hub_pairs: DataFrame
+    percent: int
+    block_shingles: int
+
+    @classmethod
+    def gather(cls, members: DataFrame, percent: int, block_shingles: int) -> _Blocks:
+        """Collapse members into groups, and put each group whose prefix is contested under its hub."""
+        groups = members.groupBy("group", "size", "n_shared", F.slice("shared", 1, "n_prefix").alias("prefix")).count()
+        postings = store(groups.select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix"))
+        contested = store(with_totals(postings, ["shingle"], "group", "n_holders > 1", n_holders=(F.sum, "count")))
+        hubs = store(contested.groupBy("group").agg(F.max(F.struct("n_holders", "shingle"))["shingle"].alias("hub")))
+        placed = store(look_up(members, hubs, "group", "member").filter("hub IS NOT NULL"))
+        return cls(placed, store(_hub_pairs(contested.join(hubs, "group"), percent)), percent, block_shingles)
+
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        weight = F.sum(F.greatest("n_shared", F.lit(_LEAST_WEIGHT)))
+        return store(self.members.groupBy("hub").agg(F.ceil(weight / self.block_shingles).alias("n_blocks")))
+
+    @cached_property
+    def _sized_pairs(self) -> DataFrame:
+        pairs = self.hub_pairs.join(self._sizes.toDF("left", "left_blocks"), "left")
+        return store(pairs.join(self._sizes.toDF("right", "right_blocks"), "right"))
+
+    def links(self, first_blocks_only: bool = False) -> DataFrame:
+        """Join all pairs of blocks, or only those in which one block is the first of its hub."""
+        block = F.pmod(F.xxhash64("member"), "n_blocks")
+        blocks = look_up(self.members, self._sizes, "hub", "member").withColumn("block", block)
+        tiles = blocks.join(_tile_sides(self._sized_pairs, first_blocks_only), ["hub", "block"])
+        tiles = tiles.drop("hub", "block", "n_blocks").repartition("tile").sortWithinPartitions("tile")
+        return store(tiles.mapInArrow(partial(_join_tiles, percent=self.percent), _LINKS))
+
+    def unsettled(self, first_links: DataFrame) -> _Blocks | None:
+        """What must still meet after the first blocks have, if only components matter.
+
+        Each hub of several blocks is split into the members of its main component and the rest. Two main parts of
+        the same component need not meet.
+        """
+        pairs = self._sized_pairs.filter("left_blocks > 1 AND right_blocks > 1")
+        if pairs.isEmpty():
+            return None
+        members = self.members.join(_components(first_links), "member", "left")
+        main = members.groupBy("hub", "component").count().groupBy("hub").agg(F.max(F.struct("count", "component")))
+        members = look_up(members, main.toDF("hub", "main"), "hub", "member")
+        members = members.withColumn("settled", F.expr("if(component = main.component, component, NULL)"))
+        members = store(members.withColumn("part", F.xxhash64("hub", F.col("settled").isNull())))
+        parts = store(members.select("hub", "part", "settled").distinct())
+        for side in ("left", "right"):
+            pairs = pairs.join(parts.toDF(side, f"{side}_part", f"{side}_settled"), side)
+        pairs = pairs.filter("(left_settled = right_settled) IS NOT TRUE").selectExpr(
+            "least(left_part, right_part) AS left", "greatest(left_part, right_part) AS right"
+        )
+        split = members.withColumn("hub", F.col("part")).select(self.members.columns)
+        return replace(self, members=split, hub_pairs=pairs.distinct())
+
+
+def _connecting_links(blocks: _Blocks) -> DataFrame:
+    """Enough links to give the components of all links."""
+    first_links = blocks.links(first_blocks_only=True)
+    rest = blocks.unsettled(first_links)
+    return first_links if rest is None else first_links.union(rest.links())
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.filter("member != root").selectExpr("member AS node", "root AS other")
+    return connected_components(edges).withColumnRenamed("node", "member")
 
 
 def _hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
@@ -122,24 +182,26 @@ def _hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
     If a shingle is the first that two sets share, only it and those after it can be in their intersection.
     """
-    reach = postings.groupBy("shingle", "hub", "n_blocks").agg(
+    reach = postings.groupBy("shingle", "hub").agg(
         F.min("size").alias("size"), F.max(F.col("n_shared") - F.col("place")).alias("rest")
     )
-    reach = store(reach.select("shingle", F.struct("hub", "n_blocks", "size", "rest").alias("left")))
+    reach = store(reach.select("shingle", F.struct("hub", "size", "rest").alias("left")))
     pairs = reach.join(reach.withColumnRenamed("left", "right"), "shingle").filter("left.hub <= right.hub")
     enough = (100 + percent) * F.least("left.rest", "right.rest") >= percent * F.expr("left.size + right.size")
-    found = pairs.filter(enough).select("left.hub", "left.n_blocks", "right.hub", "right.n_blocks")
-    return found.toDF("left_hub", "left_blocks", "right_hub", "right_blocks").distinct()
+    return pairs.filter(enough).selectExpr("left.hub AS left", "right.hub AS right").distinct()
 
 
-def _tile_sides(hub_pairs: DataFrame) -> DataFrame:
+def _tile_sides(hub_pairs: DataFrame, first_blocks_only: bool) -> DataFrame:
     """For each pair of blocks of two hubs, a row for either side; one row for both if a block meets itself."""
-    pairs = hub_pairs
-    for side in ("left", "right"):
-        pairs = pairs.withColumn("block", F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)))
-        pairs = pairs.withColumn(side, F.struct(F.col(f"{side}_hub").alias("hub"), "block"))
-    sides = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "part")
-    tiles = pairs.filter("left <= right").select("left", "right", sides)
+
+    def each_block(pairs: DataFrame, side: str, count: Column) -> DataFrame:
+        numbered = pairs.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
+        return numbered.withColumn(side, F.struct(F.col(side).alias("hub"), "block"))
+
+    rows = each_block(hub_pairs, "left", F.col("left_blocks")).repartition("left", "right")
+    n_partners = F.when(F.lit(first_blocks_only) & (F.col("left.block") > 0), 1).otherwise(F.col("right_blocks"))
+    pairs = each_block(rows, "right", n_partners).filter("left <= right")
+    tiles = pairs.select("left", "right", F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "part"))
     side = F.when(F.col("left") == F.col("right"), _BOTH).otherwise(F.col("side"))
     return tiles.select(F.xxhash64("left", "right").alias("tile"), side.alias("side"), "part.*")
 

@@ -8,15 +8,16 @@ language, and the language that needs the least wins. Scoring shuffles nothing.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from softrec.llm.arrays import piecewise, ranges
+from softrec.llm.arrays import equal_runs, piecewise, ranges
 from softrec.llm.suffix_automaton import count_phrases, phrase_table
 from softrec.runtime import collect_bounded
 
@@ -35,7 +36,7 @@ _PREDICTION = "lang string, score double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, in sorted order: an automaton and the cost of one phrase. ``alphabet`` maps bytes to symbols."""
+    """Per language, most frequent first: an automaton and the cost of one phrase. ``alphabet`` maps bytes to symbols."""
 
     languages: list[str]
     tables: list[np.ndarray]
@@ -45,11 +46,12 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """A struct of the ``lang`` of a whole text and its posterior probability as ``score``.
 
-        Ties go to the language that sorts first. A text that is null or has no letter, and any text if no language
-        was learnt, gets ``und`` and 0.
+        Ties go to the language with the most labelled rows, and then by name. A text that is null or has no letter,
+        and any text if no language was learnt, gets ``und`` and 0.
         """
         tables, rest = SparkSession.active().sparkContext.broadcast(self.tables), replace(self, tables=[])
-        return piecewise(lambda texts: replace(rest, tables=tables.value).classify(texts), _PREDICTION)(text)
+        classify = piecewise(lambda texts: replace(rest, tables=tables.value).classify(texts), _PREDICTION)
+        return classify(F.make_valid_utf8(text))
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """What ``predict`` computes, for texts in memory."""
@@ -59,7 +61,8 @@ class LanguageModel:
             costs = self._phrase_counts(texts.take(lettered)) * self.phrase_costs
             best[lettered] = costs.argmin(axis=1)
             score[lettered] = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array([*self.languages, UNDETERMINED]).take(best), score], ["lang", "score"])
+        names = pa.array([*self.languages, UNDETERMINED])
+        return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
 
     def _phrase_counts(self, texts: pa.Array) -> np.ndarray:
         data, sizes = _normalized(texts)
@@ -83,11 +86,12 @@ def fit_language_model(
     documents. With many languages it is shortened further, so that the automata together stay within
     ``model_bytes``. Repeated rows give one passage.
     """
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    n_languages = len(collect_bounded(labelled.select("lang").dropna().distinct(), _MAX_LANGUAGES, "languages"))
+    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    sizes = dict(collect_bounded(rows.groupBy("lang").count().dropna(), _MAX_LANGUAGES, "languages"))
+    samples = _sample_references(rows.dropna(), reference_bytes, seed)
+    references = {lang: samples[lang] for lang in sorted(samples, key=lambda lang: (-sizes[lang], lang))}
     # An automaton has at most two states per byte, and four bytes per state and symbol.
-    entries_each = min(model_bytes // max(n_languages, 1), _LARGEST_TABLE) // 8
-    references = _sample_references(rows, reference_bytes, seed)
+    entries_each = min(model_bytes // max(len(references), 1), _LARGEST_TABLE) // 8
     frequent_first = [value for value, _ in Counter(b"".join(references.values())).most_common()]
     n_symbols = len(frequent_first) + 1
     symbol_of = {value: symbol for symbol, value in enumerate(frequent_first)}
@@ -99,18 +103,29 @@ def fit_language_model(
 
 
 def _sample_references(rows: DataFrame, reference_bytes: int, seed: int) -> dict[str, bytes]:
-    """One passage from a random place in each of a bounded number of documents per language."""
-    start = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(F.length("text") - _SAMPLE_CHARACTERS + 1, F.lit(1)))
-    passage = F.substring("text", start.cast("int") + 1, F.lit(_SAMPLE_CHARACTERS))
-    passages = rows.select("lang", passage.alias("passage")).distinct()
-    has_letter = F.col("passage").rlike(r"\p{L}")
-    draw = Window.partitionBy("lang").orderBy(~has_letter, F.xxhash64("passage", F.lit(seed)), "passage")
+    """One passage from a random place in each of a bounded number of documents per language.
+
+    Each task keeps only the distinct passages with the smallest hashes, so little is shuffled.
+    """
     n_passages = 2 * reference_bytes // _SAMPLE_CHARACTERS + 1
-    sample = passages.select("lang", F.row_number().over(draw).alias("rank"), has_letter, "passage")
+
+    def luckiest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            drawn = pa.Table.from_batches([*held, batch]).group_by(batch.column_names).aggregate([]).cast(batch.schema)
+            drawn = drawn.sort_by([(name, "ascending") for name in batch.column_names])
+            _, per_language = equal_runs(drawn["lang"].to_numpy())
+            held = drawn.filter(ranges(0, per_language) < n_passages).to_batches()
+        yield from held
+
+    start = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(F.length("text") - _SAMPLE_CHARACTERS + 1, F.lit(1)))
+    passage = F.make_valid_utf8(F.substring("text", start.cast("int") + 1, F.lit(_SAMPLE_CHARACTERS)))
+    luck = F.when(F.col("passage").rlike(r"\p{L}"), F.xxhash64("passage", F.lit(seed)))
+    passages = rows.withColumn("passage", passage).select("lang", luck.alias("luck"), "passage")
+    sample = passages.mapInArrow(luckiest, passages.schema).repartition("lang").mapInArrow(luckiest, passages.schema)
     by_language = defaultdict(list)
-    for lang, _, usable, text in sorted(sample.filter(F.col("rank") <= n_passages).collect()):
-        if usable:
-            by_language[lang].append(text)
+    for lang, _, text in sorted(sample.dropna().collect()):
+        by_language[lang].append(text)
     return {lang: _normalized(pa.array(texts))[0] for lang, texts in by_language.items()}
 
 

@@ -2,8 +2,9 @@
 
 The smallest line hash of every ``min_lines`` consecutive lines is a fingerprint, so two equal runs of that length
 are sure to share one. The positions of a fingerprint are joined, and each is extended backwards and forwards.
-Positions that extend alike match, and the earliest of them is the source of the others. A longer repeated run is
-a chain of such matches. No pairs of positions are formed, so a line that most documents hold costs one row each.
+Positions that extend alike match, and the earliest of them is the source of the others. A match then grows on
+through the matches beside it, to the whole repeated run. No pairs of positions are formed, so a line that most
+documents hold costs one row for each.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from softrec.functions.arrow import to_lists
@@ -42,19 +43,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
 
 def repeated_runs(texts: DataFrame, min_lines: int) -> DataFrame:
-    """A span for each ``min_lines`` lines that repeat, with the ``source_id`` and ``source_start`` of the first."""
+    """The repeated runs as spans, each with the ``source_id`` and ``source_start`` of its first occurrence."""
     fingerprints = store(texts.mapInArrow(partial(_winnow, width=min_lines), _FINGERPRINTS))
     matched = with_totals(fingerprints, ["fingerprint"], "doc_id", "n_positions > 1", n_positions=(F.sum, F.lit(1)))
     position = F.struct("doc_id", "start")
     extended = _extend(matched, min_lines)
     sourced = with_totals(store(extended), ["fingerprint", "before", "after"], "doc_id", source=(F.min, position))
-    return sourced.filter(position > F.col("source")).select(
-        "doc_id",
-        "start",
-        (F.col("start") + min_lines).alias("end"),
-        F.col("source.doc_id").alias("source_id"),
-        F.col("source.start").alias("source_start"),
-    )
+    return _whole_runs(sourced.filter(position > F.col("source")), min_lines)
 
 
 def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -89,3 +84,12 @@ def _extend(positions: DataFrame, width: int) -> DataFrame:
         F.slice("before", F.size("before") - back + 1, back).alias("before"),
         F.slice("after", 1, width - 1 - back).alias("after"),
     )
+
+
+def _whole_runs(matches: DataFrame, width: int) -> DataFrame:
+    """Merge the matches that follow each other line by line, both in a document and in their source."""
+    aligned = matches.selectExpr("doc_id", "start", "source.doc_id AS source_id", "source.start - start AS shift")
+    along = F.row_number().over(Window.partitionBy("doc_id").orderBy("source_id", "shift", "start"))
+    runs = aligned.withColumn("run", F.col("start") - along).groupBy("doc_id", "source_id", "shift", "run")
+    bounds = runs.agg(F.min("start").alias("start"), (F.max("start") + width).alias("end"))
+    return bounds.selectExpr("doc_id", "start", "end", "source_id", "start + shift AS source_start")

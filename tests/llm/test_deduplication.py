@@ -7,7 +7,7 @@ import pytest
 from softrec.llm.decontamination import benchmark_overlap, remove_contaminated
 from softrec.llm.frames import texts_of
 from softrec.llm.jaccard_join import near_duplicate_classes
-from softrec.llm.line_dedup import remove_repeated_lines
+from softrec.llm.line_dedup import remove_repeated_lines, repeated_runs
 from softrec.llm.substring_dedup import duplicate_spans, remove_duplicate_spans
 from softrec.runtime import local_table
 from tests.llm import brute_force, corpus
@@ -42,6 +42,13 @@ def test_repeated_lines(spark, min_lines):
         assert {row[name] for name in corpus.CLASHING} == {"mine"}
 
 
+def test_a_match_extends_both_ways_to_the_whole_run(spark):
+    run = corpus.prose(0, 20).split()
+    docs = {1: ["first", *run, "end"], 2: ["a", "b", *run, "c", *run[:2], "d", *run[5:8]]}
+    table = texts_of(corpus.frame(spark, {doc_id: "\n".join(lines) for doc_id, lines in docs.items()}))
+    assert sorted(repeated_runs(table, 3).collect()) == [(2, 2, 22, 1, 1), (2, 26, 29, 1, 6)]
+
+
 @pytest.mark.parametrize(("min_words", "block_segments"), [(1, 256), (9, 256), (9, 3), (50, 2)])
 def test_duplicate_spans(spark, min_words, block_segments):
     long, passage = corpus.prose(1, 30_000), corpus.prose(2, 60)
@@ -67,8 +74,11 @@ def test_a_window_across_the_end_of_a_factor_is_found_with_its_own_source(spark)
         assert words[row.start : row.end] == docs[row.source_id][row.source_start :][: row.end - row.start]
 
 
-@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(5, 75, 2**19), (2, 50, 4096)])
-def test_jaccard_classes(spark, width, percent, block_shingles):
+@pytest.mark.parametrize(
+    ("width", "percent", "block_shingles", "count_links"),
+    [(5, 75, 2**19, True), (2, 50, 4096, True), (3, 75, 1024, False)],
+)
+def test_jaccard_classes(spark, width, percent, block_shingles, count_links):
     generator, base, long = random.Random(0), corpus.prose(1, 80).split(), corpus.prose(2, 30_000)
     docs = tangled(70, "abC", 16, [" ", "\n"]) | corpus.odd_texts(600) | {700: long, 701: long[9000:].upper()}
     docs |= dict.fromkeys(range(800, 840), " ".join(base))
@@ -77,8 +87,9 @@ def test_jaccard_classes(spark, width, percent, block_shingles):
         docs[doc_id] = " ".join(f"e{doc_id % 30}" if place in edited else word for place, word in enumerate(base))
     chain = corpus.prose(3, 300).split()
     docs |= {1100 - step: " ".join(chain[10 * step :][:74]) for step in range(20)}
-    rows = near_duplicate_classes(corpus.awkward(spark, docs), width, percent, block_shingles).collect()
-    assert sorted((row[0], row[1:]) for row in rows) == sorted(brute_force.jaccard_classes(docs, width, percent).items())
+    rows = near_duplicate_classes(corpus.awkward(spark, docs), width, percent, block_shingles, count_links).collect()
+    expected = brute_force.jaccard_classes(docs, width, percent)
+    assert sorted(rows) == sorted((doc_id, *row[: 2 + count_links]) for doc_id, row in expected.items())
 
 
 @pytest.mark.parametrize(("window", "block_bytes"), [(13, 2**23), (4, 400)])
