@@ -50,7 +50,7 @@ def segment_features(user_activity: DataFrame) -> DataFrame:
 
 
 def segment_summary(members: DataFrame) -> DataFrame:
-    """Per ``cluster_id`` of users with their activity and ``category_spend``: their number, averages and summed spend."""
+    """Per ``cluster_id`` of users with their activity and ``category_spend``: their number, means and spend."""
     averages = members.groupBy("cluster_id").agg(
         F.count("*").alias("size"),
         F.avg("recency_days").alias("mean_recency_days"),

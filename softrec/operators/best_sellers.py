@@ -25,7 +25,8 @@ def with_sales(catalogue: Catalogue, invoices: DataFrame) -> DataFrame:
 
 def top_products(catalogue: Catalogue, invoices: DataFrame, size: int = 10) -> DataFrame:
     """Each product cluster's first products by distinct buyers."""
-    return _first(with_sales(catalogue, invoices), size).select("cluster_id", "rank", "product_id", "n_buyers", "n_lines")
+    top = _first(with_sales(catalogue, invoices), size)
+    return top.select("cluster_id", "rank", "product_id", "n_buyers", "n_lines")
 
 
 def segment_support(members: DataFrame, n_members: int, invoices: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def recommend_best_sellers(
     vectors = cluster_vectors(NO_HOT_KEYS.spread(users, "user_id"), invoices, catalogue)
     leanings = vectors.withColumn("cluster_id", preferred_cluster(F.col("user_vec")))
     search = scores.search([1.0], size, center_range=(cluster, cluster))
-    return _unowned(index, leanings.select("user_id", cluster, F.array_max("user_vec").alias("probability"), search), invoices)
+    searches = leanings.select("user_id", cluster, F.array_max("user_vec").alias("probability"), search)
+    return _unowned(index, searches, invoices)
 
 
 def recommend_by_support(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _INTEGER_KINDS = r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z"
 
 
-def parse_calls(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
+def parse_calls(calls: DataFrame, keep_empty: bool = False, refused: Column | None = None) -> DataFrame:
     """One row per request in each call, numbered by ``item_no`` from 1, with the seven request fields and ``error``.
 
     A JSON body is one request, an array of them, or an object with a ``requests`` array. A CSV body is one
@@ -29,21 +29,28 @@ def parse_calls(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     an unreadable request gets ``bad_item``. All columns but ``content_type`` and ``body`` are passed on. A call
     without requests gives no rows, or with ``keep_empty`` an item 0 without an error. Works on streams too.
 
+    ``refused`` marks calls that fail whatever their body. If it is given, the first row of each unreadable or refused
+    call keeps its content type and body as ``sent``, for ``failed_calls``.
+
     A body that repeats a key is readable only while ``runtime.REPEATED_JSON_KEYS`` is on. ``build_session`` turns it
     on, and in other sessions the jobs do so while they run.
     """
     passed = calls.drop("content_type", "body").columns
     media, body, items = F.col("media"), F.col("body"), F.col("items")
     call_error = F.when(~media.isin(JSON, CSV), "media_type").when(items.isNull(), "bad_body")
+    sent = [] if refused is None else [F.when(call_error.isNotNull() | refused, F.struct("content_type", "body"))]
     exploded = (
         calls.withColumn("media", F.coalesce(media_type(F.col("content_type")), F.lit(JSON)))
         .withColumn("wrapped", F.when(media == JSON, _wrapped_document(body)))
         .withColumn("document", _unwrapped(F.col("wrapped"), body))
         .withColumn("items", F.when(media == CSV, _line_items(body)).otherwise(_json_items(F.col("document"))))
-        .select(*passed, call_error.alias("error"), items)
-        .select(*passed, "error", F.posexplode_outer(items).alias("place", "item"))
+        .select(*passed, *(column.alias("sent") for column in sent), call_error.alias("error"), items)
+        .select("*", F.posexplode_outer(items).alias("place", "item"))
         .filter(F.col("error").isNotNull() | F.col("place").isNotNull() | keep_empty)
     )
+    if sent:
+        exploded = exploded.withColumn("sent", F.expr("if(place > 0, NULL, sent)"))
+        passed = [*passed, "sent"]
 
     members = F.col("members")
     item_no = F.coalesce(F.col("place") + 1, F.lit(0)).alias("item_no")
@@ -57,9 +64,9 @@ def parse_calls(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     return checked.select(*passed, "item_no", *fields, "error")
 
 
-def failed_calls(calls: DataFrame, failures: DataFrame) -> DataFrame:
-    """The calls that ``failures`` names, as they were sent and each once, with their ``error``."""
-    return calls.join(failures.select("call_id", "error"), "call_id").distinct()
+def failed_calls(items: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The failed calls among some rows of ``parse_calls``, with their ``columns`` as sent and their ``error``."""
+    return items.filter(F.col("sent").isNotNull()).select("*", "sent.*").select(*columns, "error")
 
 
 def _wrapped_document(body: Column) -> Column:

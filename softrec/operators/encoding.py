@@ -67,9 +67,8 @@ class Encoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` column. A label without a slot leaves the slots of its feature at 0."""
-        types = dict(rows.dtypes)
-        parts = []
-        for labelled, slots in groupby(self.slots, lambda slot: slot.feature if types[slot.feature] == "string" else None):
+        texts, parts = {name for name, data_type in rows.dtypes if data_type == "string"}, []
+        for labelled, slots in groupby(self.slots, lambda slot: slot.feature if slot.feature in texts else None):
             if labelled:
                 parts.append(_indicators(labelled, [slot.label for slot in slots]))
             else:

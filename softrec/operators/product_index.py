@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,7 @@ class ProductIndex:
     ) -> None:
         self.catalogue = catalogue
         self.strategies = dict(strategies)
+        self._limits = limits
         self._factors = [score for score in custom_scores if isinstance(score, FactorScore)]
         self._matches = [score for score in custom_scores if isinstance(score, MatchScore)]
 
@@ -65,11 +67,13 @@ class ProductIndex:
         """Add each ``user_vec``'s largest affinity to any product, which is a search for one hit."""
         n_clusters = self.catalogue.n_clusters
         offset, terms = _centered([affinity * _AFFINITY_SCALE for affinity in elements("user_vec", n_clusters)])
-        unused = [F.lit(0.0)] * (n_clusters + 1 + len(self.strategies) + len(self._factors))
-        no_rules = [KeyRule(F.lit(None))] * (1 + len(self._matches))
+        if self._index.is_broadcast:
+            index, no_rules = self._index, [KeyRule(F.lit(None))] * (1 + len(self._matches))
+            terms += [F.lit(0.0)] * (n_clusters + 1 + len(self.strategies) + len(self._factors))
+        else:
+            index, no_rules = self._memberships, []
         # Only the value matters, so a trace of slack spares the hunt for the smallest id among equal products.
-        search = scores.search([*terms, *unused], size=1, offset=offset, rules=no_rules, slack=1e-15)
-        found = self._index.search(users.select("*", search))
+        found = index.search(users.select("*", scores.search(terms, 1, offset, rules=no_rules, slack=1e-15)))
         return found.select(*users.columns, (F.get("hits", 0)["score"] / _AFFINITY_SCALE).alias("max_affinity"))
 
     def with_hits(self, requests: DataFrame, holdings: DataFrame | None, hot_users: HotKeys, slack: float) -> DataFrame:
@@ -90,6 +94,13 @@ class ProductIndex:
         custom = {score.name: score.value(product[score.name]) for score in self._factors + self._matches}
         return {**scoring.components(product, self.catalogue.n_clusters), **custom}
 
+    @cached_property
+    def _memberships(self) -> SearchIndex:
+        """An index of the memberships alone. Its blocks are small, and their boxes bound an affinity tightly."""
+        memberships = elements("probs", self.catalogue.n_clusters)
+        items = self.catalogue.products.select("product_id", scores.item(memberships, layout=memberships))
+        return SearchIndex(items, self.catalogue.size, self._limits)
+
     def _item(self) -> Column:
         """A product's side of the final score.
 

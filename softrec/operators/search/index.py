@@ -81,6 +81,11 @@ class SearchIndex:
         if self._pages or self._resident is None:
             self._top = context.broadcast(bytes(levels[-1].select("payload").first()[0]))
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether searches are answered where they lie."""
+        return self._resident is not None
+
     def pack(
         self,
         pairs: DataFrame,
@@ -114,7 +119,7 @@ class SearchIndex:
         """
         if not self._bytes:
             return searches.drop("search").withColumn("hits", F.array().cast(self._hits_type))
-        if self._resident is not None:
+        if self.is_broadcast:
             return self._search_in_place(searches, exclusions)
         numbered = materialize(searches.withColumn("search_no", F.monotonically_increasing_id()))
         answered = numbered.join(self._with_details(self._search_in_waves(numbered, exclusions)), "search_no", "left")
@@ -155,7 +160,8 @@ class SearchIndex:
         """Give the hits their items' other columns. Empty lists may be left out."""
         if len(self._details.columns) == 1:
             return lists
-        hits = lists.select("search_no", F.posexplode("hits").alias("place", "hit")).select("search_no", "place", "hit.*")
+        hits = lists.select("search_no", F.posexplode("hits").alias("place", "hit"))
+        hits = hits.select("search_no", "place", "hit.*")
         entry = F.struct("place", F.struct(*self._details.columns, "score").alias("hit"))
         detailed = lookup(hits, self._details, self._id, self._count).groupBy("search_no")
         return detailed.agg(F.sort_array(F.collect_list(entry))["hit"].alias("hits"))

@@ -76,8 +76,8 @@ def _blocks(items: DataFrame, count: int, limits: IndexLimits) -> DataFrame:
             rows = (piece.drop_columns("part") for _, piece in pieces)
             yield from map(Block.build, _bounded_tables(rows, 2 * limits.block_rows, limits.block_bytes))
 
-    blocks = placed.sortWithinPartitions("part", F.col("item.layout")[0], items.columns[0]).mapInArrow(build, NODE_SCHEMA)
-    return blocks.withColumn("node", F.monotonically_increasing_id())
+    ordered = placed.sortWithinPartitions("part", F.col("item.layout")[0], items.columns[0])
+    return ordered.mapInArrow(build, NODE_SCHEMA).withColumn("node", F.monotonically_increasing_id())
 
 
 def _parts(items: DataFrame, count: int, limits: IndexLimits) -> tuple[Column, int]:

@@ -28,7 +28,9 @@ def resolve_strategies(custom: DataFrame | None, built_in: Mapping[str, Weights]
     return {**built_in, **{name: Weights(*weights) for name, *weights in sorted(added)}}
 
 
-def component_weights(custom: DataFrame | None, component: str, built_in: Collection[str] = STRATEGIES) -> dict[str, float]:
+def component_weights(
+    custom: DataFrame | None, component: str, built_in: Collection[str] = STRATEGIES
+) -> dict[str, float]:
     """What a further score, such as a caller's own, weighs in those of a site's strategies that list it."""
     if custom is None:
         return {}

@@ -66,7 +66,8 @@ def with_uploads(inputs: Inputs, folder: str) -> Inputs:
         return given.union(records.select(given.columns))
 
     listed, records = both("products")
-    latest = records.groupBy("product_id").agg(F.max_by(F.struct(*listed.columns), F.struct(*_RECORD_ORDER)).alias("row"))
+    last_record = F.max_by(F.struct(*listed.columns), F.struct(*_RECORD_ORDER))
+    latest = records.groupBy("product_id").agg(last_record.alias("row"))
     unchanged = listed.join(latest, "product_id", "left_anti").withColumn("uploaded", F.lit(False))
     products = unchanged.unionByName(latest.select("row.*", F.lit(True).alias("uploaded")))
     return inputs.with_tables(products=store(products), users=appended("users"), invoices=appended("invoices"))

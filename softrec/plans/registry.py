@@ -92,13 +92,17 @@ class Registry:
 
     def read(self) -> DataFrame:
         """All registered models."""
-        return self._table.read(schema=_SCHEMA) if self._table.versions() else local_table(self._table.spark, [], _SCHEMA)
+        if not self._table.versions():
+            return local_table(self._table.spark, [], _SCHEMA)
+        return self._table.read(schema=_SCHEMA)
 
     def entry(self, model: str) -> Entry:
         """Load a registered model with its encoder."""
         rows = self.read().filter((F.col("model_id") == model) | (F.col("model_name") == model)).take(2)
-        if len(rows) != 1:
-            raise LookupError(f"{model} names several models; give a model_id" if rows else f"{model} is not registered")
+        if not rows:
+            raise LookupError(f"{model} is not registered")
+        if len(rows) > 1:
+            raise LookupError(f"{model} names several models; give a model_id")
         (row,) = rows
         encoder = Encoder(tuple(Slot(*slot) for slot in row.encoder))
         features = FeatureConfig(**json.loads(row.features or "{}"))
@@ -108,7 +112,8 @@ class Registry:
         """Approve or reject a registered model from an instant on. The same verdict again is not recorded twice."""
         if status not in (APPROVED, REJECTED):
             raise ValueError(f"a review is {APPROVED} or {REJECTED}, not {status!r}")
-        verdict = {"model_id": self.entry(model).model_id, "approval_status": status, "effective_at": at.astimezone(UTC)}
+        model_id = self.entry(model).model_id
+        verdict = {"model_id": model_id, "approval_status": status, "effective_at": at.astimezone(UTC)}
         if not any(verdict.items() <= earlier.items() for earlier in self._history()):
             row = local_table(self._table.spark, [{"number": self._reviews.next_version(), **verdict}], _REVIEW_SCHEMA)
             self._reviews.publish(row.write.format("parquet"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from softrec.config import DEFAULTS, FeatureConfig, TrainingConfig
 from softrec.functions.columns import constant
 from softrec.functions.vectors import argmax
-from softrec.operators import best_sellers
-from softrec.operators.behaviour import SEGMENT_FEATURES, activity, segment_features, segment_summary, with_category_spend
+from softrec.operators import behaviour, best_sellers
+from softrec.operators.behaviour import SEGMENT_FEATURES, segment_features
 from softrec.operators.cleaning import clean
 from softrec.operators.encoding import Encoder
 from softrec.operators.mixture.memberships import with_memberships
@@ -92,7 +92,7 @@ def profile_segments(inputs: Inputs, model: SegmentModel, output: str, n_top_pro
     points = members.selectExpr("user_id", "features", "cluster_id AS primary_cluster")
     summary, support, silhouettes = concurrently(
         spark,
-        lambda: segment_summary(with_category_spend(members, invoices, catalogue, n_products)),
+        lambda: behaviour.segment_summary(behaviour.with_category_spend(members, invoices, catalogue, n_products)),
         lambda: best_sellers.segment_support(members, n_members, invoices),
         lambda: cluster_silhouettes(points).drop("size"),
     )
@@ -147,7 +147,7 @@ def recommend_by_segment(inputs: Inputs, model: SegmentModel, output: str, top_n
 
 
 def _activity(inputs: Inputs) -> DataFrame:
-    return activity(*inputs.read_all("users", "invoices"))
+    return behaviour.activity(*inputs.read_all("users", "invoices"))
 
 
 def _catalogue(inputs: Inputs) -> tuple[DataFrame, int]:

@@ -76,7 +76,13 @@ SCHEMAS = {
         optional=("product_name", "created_at"),
     ),
     "upload_files": Schema(
-        {"file_id": "bigint", "uploaded_at": "timestamp"} | dict.fromkeys(("dataset", "file_name", "content"), "string"),
+        {
+            "file_id": "bigint",
+            "uploaded_at": "timestamp",
+            "dataset": "string",
+            "file_name": "string",
+            "content": "string",
+        },
         optional=("uploaded_at",),
     ),
     "custom_strategies": Schema({"strategy": "string", "component": "string", "weight": "double"}),

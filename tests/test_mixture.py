@@ -259,7 +259,9 @@ def test_every_start_is_seeded_from_all_points_however_they_are_partitioned(spar
     cloud = np.random.default_rng(0).standard_normal((20_000, 3))
     cloud[12_345] = 500
     sizes = {(42, 1): 32, (42, 2): 32}
-    whole, spread = (SeedPool.draw(Points(frame(spark, cloud).repartition(n), "id", 1, fan_in=4), sizes) for n in (1, 9))
+    whole, spread = (
+        SeedPool.draw(Points(frame(spark, cloud).repartition(n), "id", 1, fan_in=4), sizes) for n in (1, 9)
+    )
     for seed, pool in whole.items():
         assert_allclose(pool.vectors, spread[seed].vectors)
         assert_allclose(pool.weights @ pool.vectors, cloud.sum(axis=0))

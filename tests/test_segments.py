@@ -32,7 +32,9 @@ def lines():
             product = generator.choice([*CATALOGUE[user % 3 * 5 :][:12], "free", "unknown"])
             rows.append(shop.line(f"u{user}", product, invoice_id=f"{user}-{invoice}", **values))
     rows += [shop.line("reseller", product, invoice_id=product) for product in CATALOGUE[3:]] * 3
-    return [*rows, shop.line("undated", "p39", purchase_date="soon"), shop.line("stranger", "p38"), shop.line(None, "p1")]
+    return [
+        *rows, shop.line("undated", "p39", purchase_date="soon"), shop.line("stranger", "p38"), shop.line(None, "p1")
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,9 @@ def folder(lines, shop_tables, tmp_path_factory):
         "users": [{"user_id": user} for user in users],
         "invoices": lines,
     }
-    return shop.write_tables(tmp_path_factory.mktemp("data"), {name: shop.like(shop_tables[name], rows[name]) for name in rows})
+    return shop.write_tables(
+        tmp_path_factory.mktemp("data"), {name: shop.like(shop_tables[name], rows[name]) for name in rows}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +67,9 @@ def customers(folder):
 
 
 def ranking(lines, members):
-    support = Counter(product for user, product in {(row["user_id"], row["product_id"]) for row in lines} if user in members)
+    support = Counter(
+        product for user, product in {(row["user_id"], row["product_id"]) for row in lines} if user in members
+    )
     return sorted(((product, support[product]) for product in CATALOGUE), key=lambda entry: (-entry[1], entry[0]))
 
 
@@ -84,7 +90,8 @@ def test_training_selects_by_bic_and_saves_the_winner(spark, folder, trained):
 
 
 def test_profiles_include_a_segment_without_members(spark, folder, lines, trained, tmp_path):
-    mixture = Mixture("full", np.full(4, 0.25), np.array([[1.0, -1, -1], [0, 0, 0], [-1, 1, 1], [99, 0, 0]]), np.tile(np.eye(3).ravel(), (4, 1)))
+    centres = np.array([[1.0, -1, -1], [0, 0, 0], [-1, 1, 1], [99, 0, 0]])
+    mixture = Mixture("full", np.full(4, 0.25), centres, np.tile(np.eye(3).ravel(), (4, 1)))
     model = replace(SegmentModel.load(spark, str(trained[1])), mixture=mixture)
     *rows, empty = profile_segments(Inputs(spark, folder), model, str(tmp_path)).collect()
     assert empty[:10] == (3, 0, 0, None, None, None, {}, [], [], None)
@@ -97,14 +104,21 @@ def test_profiles_include_a_segment_without_members(spark, folder, lines, traine
         spend = defaultdict(float)
         for category, amount in (entry for values in members.values() for entry in values["category_spend"]):
             spend[category] += amount
-        means = [np.mean([values[name] for values in members.values()]) for name in ("recency_days", "n_invoices", "total_spend")]
+        averaged = ("recency_days", "n_invoices", "total_spend")
+        means = [np.mean([values[name] for values in members.values()]) for name in averaged]
         assert row[1:6] == pytest.approx((len(members), len(members) / 91, *means))
         assert row.category_spend == pytest.approx(dict(spend))
-        assert list(zip(row.top_products, row.top_buyers)) == [entry for entry in ranking(lines, members)[:10] if entry[1]]
-        assert row.mean_silhouette == pytest.approx(textbook.silhouettes(points, labels)[labels == row.cluster_id].mean())
+        assert list(zip(row.top_products, row.top_buyers)) == [
+            entry for entry in ranking(lines, members)[:10] if entry[1]
+        ]
+        assert row.mean_silhouette == pytest.approx(
+            textbook.silhouettes(points, labels)[labels == row.cluster_id].mean()
+        )
     (summary,), (profiles,) = tmp_path.glob("summary/*/*.csv"), tmp_path.glob("profiles/*/*.txt")
     assert [int(row["size"]) for row in csv.DictReader(summary.open())] == [row.size for row in (*rows, empty)]
-    assert [json.loads(line)["top_products"] for line in profiles.open()] == [row.top_products for row in (*rows, empty)]
+    assert [
+        json.loads(line)["top_products"] for line in profiles.open()
+    ] == [row.top_products for row in (*rows, empty)]
 
 
 def test_recommendations_by_segment(spark, folder, lines, trained, tmp_path):
@@ -113,9 +127,13 @@ def test_recommendations_by_segment(spark, folder, lines, trained, tmp_path):
     assert len(rows) == 93 and {user for user, row in rows.items() if row.cold_start} == {"undated", "idle"}
     assert rows["idle"].probs == model.mixture.weights.tolist() and len(rows["reseller"].recommended_products) == 3
     for user, row in rows.items():
-        members = {other.user_id for other in rows.values() if other.cluster_id == row.cluster_id and not other.cold_start}
+        members = {
+            other.user_id for other in rows.values() if other.cluster_id == row.cluster_id and not other.cold_start
+        }
         owned = {line["product_id"] for line in lines if line["user_id"] == user}
-        assert row.recommended_products == [product for product, _ in ranking(lines, members) if product not in owned][:30]
+        assert row.recommended_products == [
+            product for product, _ in ranking(lines, members) if product not in owned
+        ][:30]
         assert (row.cluster_id, row.probability) == (np.argmax(row.probs), max(row.probs))
     exported = [row for file in tmp_path.glob("recommendations/*/*.csv") for row in csv.DictReader(file.open())]
     listed = {row["customer_id"]: row["recommended_products"].split(", ") for row in exported}
@@ -127,7 +145,9 @@ def test_customers_are_assigned_with_the_earlier_scaling_and_model(spark, folder
     users = Inputs(spark, folder).read("users").toArrow()
     before, earlier_raw = customers(shop.write_tables(tmp_path, {**shop_tables, "users": users, "invoices": early}))
     today, raw = customers(folder)
-    earlier_points, points = ((values - earlier_raw.mean(axis=0)) / earlier_raw.std(axis=0) for values in (earlier_raw, raw))
+    earlier_points, points = (
+        (values - earlier_raw.mean(axis=0)) / earlier_raw.std(axis=0) for values in (earlier_raw, raw)
+    )
 
     rows = {row.user_id: row for row in segments.assign_customer_segments(spark, folder).collect()}
     model = {"covariance_type": "full", **rows["reseller"].asDict()}
@@ -135,4 +155,6 @@ def test_customers_are_assigned_with_the_earlier_scaling_and_model(spark, folder
     assert_allclose([rows[user].features for user in today], points, atol=1e-9)
     assert_allclose([rows[user].probs for user in today], textbook.posterior(model, points)[0], atol=1e-9)
     previous = dict(zip(before, textbook.posterior(model, earlier_points)[0].argmax(axis=1)))
-    assert all((row.is_new, row.previous_cluster_id) == (user not in before, previous.get(user)) for user, row in rows.items())
+    assert all(
+        (row.is_new, row.previous_cluster_id) == (user not in before, previous.get(user)) for user, row in rows.items()
+    )

@@ -27,7 +27,9 @@ def run(spark, shop_dir, tmp_path, monkeypatch):
 
 def saved_mixtures(spark, folder):
     artifacts = Artifacts(spark, str(folder))
-    return SavedModels.load(Inputs(spark, saved_encoder=artifacts.path("encoder"), saved_models=artifacts.path("model"))).mixtures
+    return SavedModels.load(
+        Inputs(spark, saved_encoder=artifacts.path("encoder"), saved_models=artifacts.path("model"))
+    ).mixtures
 
 
 def test_unreadable_calls_are_quarantined(spark, run, tmp_path):
@@ -44,7 +46,9 @@ def test_rejected_requests_are_written_apart(spark, run, tmp_path):
 def test_top_products_are_written_as_json(run, tmp_path):
     rows = sorted(row[:3] for row in run(evaluation.cluster_top_products))
     profiles = [json.loads(line) for file in tmp_path.glob("v000000/*.txt") for line in file.open()]
-    assert sorted((one["cluster_id"], top["rank"], top["product_id"]) for one in profiles for top in one["top_products"]) == rows
+    assert sorted(
+        (one["cluster_id"], top["rank"], top["product_id"]) for one in profiles for top in one["top_products"]
+    ) == rows
 
 
 def test_selections_are_saved(run, tmp_path):
@@ -58,7 +62,9 @@ def test_selections_are_saved(run, tmp_path):
 @pytest.mark.parametrize("query", [saved_models.refit_from_saved_model, training.fit_mixture_diag])
 def test_fitted_models_are_saved(spark, run, tmp_path, query):
     means = sorted(row.mean for row in run(query))
-    assert sorted(mean for mixture in saved_mixtures(spark, tmp_path).values() for mean in mixture.means.tolist()) == means
+    assert sorted(
+        mean for mixture in saved_mixtures(spark, tmp_path).values() for mean in mixture.means.tolist()
+    ) == means
 
 
 def test_the_export_writes_its_totals(run, tmp_path):
@@ -83,7 +89,7 @@ SESSIONS = {
     ],
     "registry": [
         ("release", QUICK, "registry/v000000/*.parquet"),
-        ("approve", ["diag_3", "--registry", "{}/registry", "--at", "2026-01-01"], "registry/reviews/v000000/*.parquet"),
+        ("approve", ["diag_3", "--registry", "{}/registry", "--at", "2026-01-01"], "registry/reviews/*/*.parquet"),
         ("serve-registry", ["--registry", "{}/registry"], "responses/*/*.txt"),
         ("reject", ["diag_3", "--registry", "{}/registry"], "registry/reviews/v000001/*.parquet"),
     ],

@@ -112,7 +112,9 @@ def test_a_keyed_table_is_read_whole_by_other_jobs(spark, tmp_path):
     for version, users in enumerate([{"a": "old", "b": "old"}, {"a": "new"}]):
         rows = [{"user_id": user, "segment": segment} for user, segment in users.items()]
         table.upsert(local_table(spark, rows, SCHEMAS["users"].ddl), version)
-    assert sorted(Inputs(spark, users=str(tmp_path)).read("users").collect()) == [("a", "new", None), ("b", "old", None)]
+    assert sorted(
+        Inputs(spark, users=str(tmp_path)).read("users").collect()
+    ) == [("a", "new", None), ("b", "old", None)]
 
 
 def test_json_files_are_strict(spark, tmp_path):

@@ -66,7 +66,7 @@ def test_profiles(interrupted, clustering, shop_dir):
     assert_same_table(profiles.toArrow(), run_sql(statement("stream_user_profiles"), shop_dir))
 
 
-def test_profiles_are_planned_anew_for_a_best_seller_that_comes_later(spark, clustering, shop_tables, as_if_huge, tmp_path, monkeypatch):
+def test_a_late_best_seller_changes_the_plan(spark, clustering, shop_tables, as_if_huge, tmp_path, monkeypatch):
     source, plans, run_stream = tmp_path / "arriving", [], invoice_streams.run_stream
     source.mkdir()
     rush = shop.like(shop_tables["invoices"], [shop.line(f"u{number}", "twin-a") for number in range(30)])

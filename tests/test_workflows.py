@@ -25,10 +25,10 @@ def good_records(uploads, dataset):
     """The records without an error, with their dates as text."""
     formats = {"created_at": "%Y-%m-%d %H:%M:%S", "purchase_date": "%Y-%m-%d"}
     records = (record for record in expected_records(uploads, dataset) if not record["error"])
-    return [record | {name: record[name].strftime(formats[name]) for name in formats if record.get(name)} for record in records]
+    return [row | {name: row[name].strftime(formats[name]) for name in formats if row.get(name)} for row in records]
 
 
-def test_a_job_sees_the_good_records_of_all_loads_and_an_idle_load_changes_nothing(spark, shop_tables, shop_dir, tmp_path):
+def test_jobs_see_all_good_records_and_an_idle_load_changes_nothing(spark, shop_tables, shop_dir, tmp_path):
     uploads, output = shop_tables["upload_files"], tmp_path / "loaded"
     for source in (shop.write_tables(tmp_path / "early", {"upload_files": uploads[::2]}), shop_dir):
         load_all_uploads(Inputs(spark, source), str(output))
@@ -47,19 +47,27 @@ def test_recommendations_from_uploads(spark, shop_tables, data_root, tmp_path):
     records.sort(key=lambda row: (files[row["file_id"]]["uploaded_at"], row["file_id"], row["record_no"]))
     products = {row["product_id"]: row for row in [*shop_tables["products"].to_pylist(), *records]}
     schema = shop_tables["products"].schema
-    combined = {"products": pa.Table.from_pylist(list(products.values()), schema.set(5, pa.field("popularity", "double")))}
+    combined = {
+        "products": pa.Table.from_pylist(list(products.values()), schema.set(5, pa.field("popularity", "double")))
+    }
     for name in ("users", "invoices"):
-        combined[name] = pa.concat_tables([shop_tables[name], shop.like(shop_tables[name], good_records(uploads, name))])
+        combined[name] = pa.concat_tables(
+            [shop_tables[name], shop.like(shop_tables[name], good_records(uploads, name))]
+        )
 
     folder = shop.write_tables(tmp_path / "given", {**shop_tables, "upload_files": uploads})
     rows = workflows.recommend_from_uploads_job(spark, folder).toArrow()
-    expected = run_sql(statement("recommend_all_users_job"), shop.write_tables(tmp_path / "all", shop_tables | combined))
+    expected = run_sql(
+        statement("recommend_all_users_job"), shop.write_tables(tmp_path / "all", shop_tables | combined)
+    )
     uploaded = {row["product_id"] for row in records}
-    expected = [row | {"uploaded": row["product_id"] in uploaded} for row in expected.select(rows.column_names[:-1]).to_pylist()]
+    expected = [
+        row | {"uploaded": row["product_id"] in uploaded} for row in expected.select(rows.column_names[:-1]).to_pylist()
+    ]
     assert_same_rows(rows.to_pylist(), expected)
 
 
-def test_a_stopped_publication_ends_with_the_same_differences(spark, inputs, shop_tables, shop_dir, tmp_path, monkeypatch):
+def test_a_stopped_publication_is_completed(spark, inputs, shop_tables, shop_dir, tmp_path, monkeypatch):
     model, output = SavedModels.load(inputs, ["full_5"]).model("full_5"), str(tmp_path / "published")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(publish, "_differences", lambda *_: 1 / 0)
@@ -70,8 +78,8 @@ def test_a_stopped_publication_ends_with_the_same_differences(spark, inputs, sho
     edited = shop.write_tables(tmp_path / "edited", {**shop_tables, "products": merged})
     listed = set(run_sql(statement("clean_products"), edited)["product_id"].to_pylist())
     old, new = (
-        {(row["user_id"], row["product_id"]): row for row in run_sql(statement("recommend_balanced"), folder).to_pylist()}
-        for folder in (shop_dir, edited)
+        {(row["user_id"], row["product_id"]): row for row in lists.to_pylist()}
+        for lists in (run_sql(statement("recommend_balanced"), folder) for folder in (shop_dir, edited))
     )
     expected = []
     for user, product in old | new:
