@@ -106,7 +106,7 @@ def _digest(*values: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Blocks:
-    """The ``members`` that may have a link, each with its ``hub``, and the ``left`` and ``right`` hubs that must meet."""
+    """The ``members`` that may have a link, each with its ``hub``, and the pairs of hubs that must meet."""
 
     members: DataFrame
     hub_pairs: DataFrame
@@ -201,7 +201,7 @@ def _tile_sides(hub_pairs: DataFrame, first_blocks_only: bool) -> DataFrame:
     rows = each_block(hub_pairs, "left", F.col("left_blocks")).repartition("left", "right")
     n_partners = F.when(F.lit(first_blocks_only) & (F.col("left.block") > 0), 1).otherwise(F.col("right_blocks"))
     pairs = each_block(rows, "right", n_partners).filter("left <= right")
-    tiles = pairs.select("left", "right", F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "part"))
+    tiles = pairs.selectExpr("left", "right", "posexplode(array_distinct(array(left, right))) AS (side, part)")
     side = F.when(F.col("left") == F.col("right"), _BOTH).otherwise(F.col("side"))
     return tiles.select(F.xxhash64("left", "right").alias("tile"), side.alias("side"), "part.*")
 

@@ -36,7 +36,7 @@ _PREDICTION = "lang string, score double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, most frequent first: an automaton and the cost of one phrase. ``alphabet`` maps bytes to symbols."""
+    """Per language, most frequent first: an automaton and a phrase's cost. ``alphabet`` maps bytes to symbols."""
 
     languages: list[str]
     tables: list[np.ndarray]

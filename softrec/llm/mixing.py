@@ -42,7 +42,9 @@ class MixTarget:
             raise ValueError("entropy must be from 0 to 1, max_epochs positive and budget_tokens not negative")
 
 
-def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 2**15, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 2**15, seed: int = 0
+) -> DataFrame:
     """Draw documents so that the tokens of each ``source`` match its weight. A token is a run of non-space.
 
     Returns a row for each time that a document is drawn: ``doc_id``, ``source``, ``n_tokens``, ``epoch`` (from 0),

@@ -225,7 +225,9 @@ class _Cells:
         return rows.mapInArrow(route, rows.withColumn("cell", F.lit(0).cast("long")).schema)
 
 
-def _squared_distances(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+def _squared_distances(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
     squares = np.empty(len(left_rows))
     for piece in (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(squares), _PAIRS_AT_ONCE)):
         differences = left[left_rows[piece]] - right[right_rows[piece]]

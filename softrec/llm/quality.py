@@ -107,7 +107,9 @@ def isotonic_curve(bins: list[tuple[int, float, float]]) -> tuple[np.ndarray, np
     return scores / counts, targets / counts
 
 
-def _featurized(batches: Iterator[pa.RecordBatch], features: FourierFeatures) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _featurized(
+    batches: Iterator[pa.RecordBatch], features: FourierFeatures
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_PRODUCT):
             piece = batch.slice(start, _ROWS_PER_PRODUCT)
@@ -150,5 +152,5 @@ def _binned_scores(
             yield pa.record_batch({"score": np.clip((z @ weights - leverage * y) / (1 - leverage), 0, 1), "target": y})
 
     scored = examples.mapInArrow(leave_one_out, "score double, target double")
-    bins = scored.groupBy(F.floor(F.col("score") * _CALIBRATION_BINS)).agg(F.count("*"), F.sum("score"), F.sum("target"))
-    return [row[1:] for row in sorted(bins.collect())]
+    bins = scored.groupBy(F.floor(F.col("score") * _CALIBRATION_BINS))
+    return [row[1:] for row in sorted(bins.agg(F.count("*"), F.sum("score"), F.sum("target")).collect())]

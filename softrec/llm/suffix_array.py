@@ -17,7 +17,9 @@ class SuffixArray:
         self._codes = codes
         self.suffixes = _sorted_suffixes(codes)
 
-    def narrow(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def narrow(
+        self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Within intervals of suffixes that agree in ``depth`` codes, those whose next code is the wanted one."""
         low = self._bisect(low, high, depth, wanted)
         return low, self._bisect(low, high, depth, wanted + 1)

@@ -48,7 +48,9 @@ def jaccard_classes(docs, width=5, percent=75):
     links = {}
     for one, shingles in sets.items():
         common = Counter(other for shingle in shingles for other in holders[shingle] if other != one)
-        links[one] = {other for other, n in common.items() if 100 * n >= percent * (len(shingles) + len(sets[other]) - n)}
+        links[one] = {
+            other for other, n in common.items() if 100 * n >= percent * (len(shingles) + len(sets[other]) - n)
+        }
     return {one: (len(sets[one]), root, len(links[one])) for one, root in components(links).items()}
 
 

@@ -54,7 +54,9 @@ def test_duplicate_spans(spark, min_words, block_segments):
     long, passage = corpus.prose(1, 30_000), corpus.prose(2, 60)
     docs = tangled(80, "ab", 70, [" ", "\n", " \t"]) | corpus.odd_texts(600)
     docs |= {700: long, 701: long[70_000:], 702: "la " * 400, 703: "la " * 300, 704: corpus.prose(3, 70) * 2}
-    docs |= {800 + number: f"{corpus.prose(number + 9, 30)} {passage} {corpus.prose(-number, 9)}" for number in range(40)}
+    docs |= {
+        800 + number: f"{corpus.prose(number + 9, 30)} {passage} {corpus.prose(-number, 9)}" for number in range(40)
+    }
     rows = remove_duplicate_spans(corpus.awkward(spark, docs), min_words, block_segments).collect()
     kept = brute_force.without_repeats(docs, brute_force.words, min_words, within_documents=False)
     assert sorted((row.doc_id, brute_force.words(row.text)) for row in rows) == sorted(kept.items())

@@ -10,7 +10,9 @@ from tests.llm import corpus
 def test_every_template_is_found_wherever_it_begins(spark):
     # The filler is made of the templates' own words, so that every window is as full as it can be.
     filler = "of this the to any and or is that a with for".split() * 3
-    planted = [(name, text, offset) for name, texts in TEMPLATES.items() for text in texts for offset in (0, 9, 10, 11, 12)]
+    planted = [
+        (name, text, offset) for name, texts in TEMPLATES.items() for text in texts for offset in (0, 9, 10, 11, 12)
+    ]
     docs = {
         number: " ".join([*filler[:offset], text.upper().replace(" ", "\n * "), *filler[:offset]])
         for number, (_, text, offset) in enumerate(planted)

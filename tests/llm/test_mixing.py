@@ -63,7 +63,9 @@ def test_the_drawn_mix(spark):
     assert {row[:5] for row in again.collect()} == {row[:5] for row in rows}
 
 
-@pytest.mark.parametrize("docs", [{}, {1: None, 2: " "}, {1: "a b", 2: "c"}], ids=["no rows", "no tokens", "one source"])
+@pytest.mark.parametrize(
+    "docs", [{}, {1: None, 2: " "}, {1: "a b", 2: "c"}], ids=["no rows", "no tokens", "one source"]
+)
 def test_trivial_mixes(spark, docs):
     drawn = sorted(row.doc_id for row in mix_sources(corpus.frame(spark, docs)).collect())
     assert drawn == [doc_id for doc_id, text in docs.items() if brute_force.words(text)]

@@ -33,10 +33,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder):
         assert docs.columns[:5] == corpus_pipeline.COLUMNS
         kept.append({row.doc_id: row.text for row in docs.collect()})
 
-    assert [sorted(planted.keys() & stage.keys()) for stage in kept] == [[1002, 1003, 1004], [1003, 1004], [1004], [], []]
+    assert [
+        sorted(planted.keys() & stage.keys()) for stage in kept
+    ] == [[1002, 1003, 1004], [1003, 1004], [1004], [], []]
     assert set(good) <= kept[0].keys()
     lines = brute_force.without_repeats(kept[0], brute_force.lines, 3, within_documents=True)
-    assert {one: brute_force.lines(text) for one, text in kept[1].items()} == {one: lines[one] for one in lines if lines[one]}
+    assert {
+        one: brute_force.lines(text) for one, text in kept[1].items()
+    } == {one: lines[one] for one in lines if lines[one]}
     assert kept[2].keys() == {root for _, root, _ in brute_force.jaccard_classes(kept[1]).values()}
     overlaps = brute_force.overlaps(kept[2], zip(items["item_id"].to_pylist(), items["text"].to_pylist()))
     assert kept[3].keys() == {one for one, (n_words, n_hit, _) in overlaps.items() if 20 * n_hit < n_words}

@@ -8,7 +8,8 @@ from html import unescape
 import pyarrow.parquet as pq
 import pytest
 
-from softrec.llm import queries
+from softrec.llm import queries, statements
+from tests.comparison import assert_same_table, run_sql
 from tests.llm import brute_force
 
 
@@ -31,8 +32,16 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def stated_rows(query, statement, spark, folder):
+    """The rows of a query, once they have proved equal to those of its statement."""
+    rows = query(spark, folder).toArrow()
+    assert_same_table(rows, run_sql(statement, folder))
+    return sorted(tuple(row.values()) for row in rows.to_pylist())
+
+
 def test_deduplicated_lines(spark, folder, docs):
-    found = {row.doc_id: brute_force.lines(row.text) for row in queries.deduplicated_lines(spark, folder).collect()}
+    rows = stated_rows(queries.deduplicated_lines, statements.DEDUPLICATED_LINES, spark, folder)
+    found = {doc_id: brute_force.lines(text) for doc_id, text, *_ in rows}
     assert found == brute_force.without_repeats(docs, brute_force.lines, 3, within_documents=True)
 
 
@@ -40,12 +49,12 @@ def test_deduplicated_substrings(spark, folder, docs):
     kept = brute_force.without_repeats(docs, brute_force.words, 50, within_documents=False)
     sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in docs.items()}
     expected = [(one, sizes[one], sizes[one] - len(kept[one]), sha256(" ".join(kept[one]))) for one in sorted(docs)]
-    assert sorted(queries.deduplicated_substrings(spark, folder).collect()) == expected
+    assert stated_rows(queries.deduplicated_substrings, statements.DEDUPLICATED_SUBSTRINGS, spark, folder) == expected
 
 
 def test_near_duplicates(spark, folder, docs):
-    found = {row.doc_id: row[1:] for row in queries.near_duplicates(spark, folder).collect()}
-    assert found == brute_force.jaccard_classes(docs)
+    rows = stated_rows(queries.near_duplicates, statements.NEAR_DUPLICATES, spark, folder)
+    assert {row[0]: row[1:] for row in rows} == brute_force.jaccard_classes(docs)
 
 
 def test_benchmark_contamination(spark, folder, docs):
@@ -54,7 +63,8 @@ def test_benchmark_contamination(spark, folder, docs):
         doc_id: (n_words, n_hit, len(items), sha256(",".join(items)), n_hit > 0 and 20 * n_hit >= n_words)
         for doc_id, (n_words, n_hit, items) in overlaps.items()
     }
-    assert {row.doc_id: row[1:6] for row in queries.benchmark_contamination(spark, folder).collect()} == expected
+    rows = stated_rows(queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION, spark, folder)
+    assert {row[0]: row[1:] for row in rows} == expected
     assert any(row[-1] for row in expected.values())
 
 
