@@ -24,10 +24,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, made_of: bytes, count_column: s
         n_removed = np.bincount(tokens.rows[removed], minlength=len(texts))
         return pa.StructArray.from_arrays([kept, tokens.counts, n_removed], ["text", "n_tokens", "n_removed"])
 
-    # A document has no more spans than tokens, so its list is as bounded as its text.
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # A document has no more spans than tokens, so its list is as bounded as its text. Together the lists grow with
+    # the corpus, and their stored size understates them, so they are never broadcast.
+    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")).hint("merge")
     joined = docs.select("doc_id", F.struct("*").alias("document")).join(per_document, "doc_id", "left")
-    result = piecewise(cut, "text string, n_tokens long, n_removed long")(F.col("document.text").cast("string"), "spans")
+    text = F.col("document.text").cast("string")
+    result = piecewise(cut, "text string, n_tokens long, n_removed long")(text, "spans")
     updated = F.col("document")
     for column, field in (("text", "text"), (count_column, "n_tokens"), ("n_removed", "n_removed")):
         updated = updated.withField(column, F.col("result")[field])
