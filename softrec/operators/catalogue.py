@@ -55,7 +55,7 @@ class Catalogue:
     products: DataFrame
     size: int
     n_clusters: int
-    n_bytes: int
+    n_bytes: int | None = None
 
     @classmethod
     def of(cls, clustered: DataFrame, n_clusters: int, keep: Sequence[str] = ()) -> Catalogue:
