@@ -8,6 +8,8 @@ kept. Null and empty texts are rejected by the first stage, pass the next three
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from softrec.llm.line_dedup import remove_repeated_lines
 from softrec.llm.mixing import mix_sources
 from softrec.llm.quality import fit_quality_model, keep_good
 from softrec.llm.queries import read_table, training_labels
-from softrec.runtime import store
+from softrec.runtime import build_session, store
+from softrec.sources.outputs import write_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -49,7 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix draws it, with its epoch and its place in the training order."""
     docs = one_per_id(docs.select(COLUMNS))
-    return docs.join(mix_sources(docs).drop("source"), "doc_id")
+    return docs.join(mix_sources(docs).drop("source").hint("merge"), "doc_id")
 
 
 STAGES = [
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the table to write the mix to")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.data), arguments.output)
