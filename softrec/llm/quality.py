@@ -19,6 +19,7 @@ from softrec.functions.arrow import from_matrix, to_matrix
 from softrec.llm.arrays import piecewise
 from softrec.llm.frames import one_per_id, texts_of
 from softrec.llm.text_statistics import STATISTICS, text_statistics
+from softrec.operators.joins import KeySet
 from softrec.runtime import store
 
 ACCEPT_FROM = 0.7
@@ -77,8 +78,11 @@ def fit_quality_model(
     """
     known = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     targets = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("target"))
+    targets, labelled = KeySet.store(targets, "doc_id")
+    # Many labels cannot be broadcast. All texts are then described first, which is cheaper than shuffling them.
+    texts = labelled.narrow(texts_of(one_per_id(docs)), "doc_id")
     describe = piecewise(lambda texts: from_matrix(text_statistics(texts)), "array<double>")
-    described = texts_of(one_per_id(docs)).select("doc_id", describe("text").alias("statistics"))
+    described = texts.select("doc_id", describe("text").alias("statistics"))
     examples = store(described.join(targets, "doc_id").drop("doc_id"))
 
     spreads = examples.agg(*(F.stddev_pop(F.col("statistics")[slot]) for slot in range(len(STATISTICS)))).first()
