@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from softrec.llm.frames import one_per_id, texts_of
 from softrec.llm.license_templates import TEMPLATES
-from softrec.runtime import local_table, store
+from softrec.runtime import local_table, store, task_count
 
 SHINGLE_WORDS = 3
 _STRIDE = 4
@@ -48,6 +48,8 @@ def scan_licenses(
     library = _library(docs.sparkSession, templates)
     vocabulary = [word for (word,) in library.select(F.explode("words")).distinct().collect()]
     windows = store(texts.select("doc_id", F.explode(_windows(F.col("text"), vocabulary)).alias("shingles")))
+    # Windows are small on disk but costly to hash, and all that follows goes by document.
+    windows = windows.repartition(task_count(docs.sparkSession), "doc_id")
     candidates = _retrieve(windows, library, min_percent, miss_rate)
 
     shingles = library.select("template", "license", F.array_distinct("shingles").alias("wanted"))
