@@ -17,6 +17,8 @@ REGULARISATION = 1e-6
 # Memberships below exp(-690), about 1e-300, count as 0; subnormal numbers would slow every product with them.
 _LOG_SMALLEST = -690.0
 _POINTS_IN_CACHE = 256
+# OpenBLAS inverts wider matrices with threads, which can hang in a process that has forked, as Spark's have.
+_WIDEST_INVERSE = 64
 
 
 @dataclass(eq=False)
@@ -43,7 +45,7 @@ class Mixture:
             if self.is_dense:
                 factors = np.linalg.cholesky(self.covariances.reshape(-1, self.width, self.width))
                 deviations = factors.diagonal(axis1=1, axis2=2)
-                self._whiteners = np.linalg.inv(factors)
+                self._whiteners = _inverted(factors)
             else:
                 deviations = np.sqrt(np.broadcast_to(self.covariances, self.means.shape))
                 self._whiteners = 1 / deviations[:, :, None]
@@ -185,3 +187,14 @@ def _covariances(covariance_type: str, weights: np.ndarray, scatter: np.ndarray)
     matrices = (weights @ scatter if covariance_type == "tied" else scatter).reshape(-1, width, width)
     symmetric = (matrices + matrices.swapaxes(1, 2)) / 2
     return (symmetric + REGULARISATION * np.eye(width)).reshape(-1, width * width)
+
+
+def _inverted(lower: np.ndarray) -> np.ndarray:
+    """The inverses of a stack of lower triangular matrices, block by block."""
+    if lower.shape[1] <= _WIDEST_INVERSE:
+        return np.linalg.inv(lower)
+    half, inverse = lower.shape[1] // 2, np.zeros_like(lower)
+    inverse[:, :half, :half] = top = _inverted(lower[:, :half, :half])
+    inverse[:, half:, half:] = bottom = _inverted(lower[:, half:, half:])
+    inverse[:, half:, :half] = -bottom @ lower[:, half:, :half] @ top
+    return inverse

@@ -273,3 +273,9 @@ def test_only_dense_covariances_are_limited_in_width(spark):
     config = TrainingConfig(n_components_max=3, n_init=1, max_iter=2, max_dense_width=3)
     with Points(frame(spark, np.random.default_rng(0).standard_normal((50, 4))), "id", 50) as points:
         assert [each.model_name for each in grid_search(points, config).candidates] == ["diag_3", "spherical_3"]
+
+
+def test_wide_covariances_are_inverted():
+    covariance = np.cov(np.random.default_rng(0).standard_normal((141, 500)))
+    (precision,) = Mixture("full", np.ones(1), np.zeros((1, 141)), covariance.reshape(1, -1)).precisions()
+    assert_allclose(precision @ covariance, np.eye(141), atol=1e-10)
