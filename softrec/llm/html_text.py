@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from itertools import accumulate
 
 import pyarrow as pa
@@ -157,15 +158,23 @@ def _table_lines(table: Element) -> list[str]:
             widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
     offsets = [0, *accumulate(widths)]
     for row in rows:
-        texts = [""] * max((len(cell) for *_, cell in row), default=0)
+        by_line = defaultdict(list)
         for column, _, cell in row:
-            for number, line in enumerate(cell):
-                before = texts[number] + " " * _COLUMN_GAP if texts[number] else ""
-                texts[number] = (before.ljust(offsets[min(column, _MAX_COLUMNS)]) + line).rstrip(" ")
-        lines += texts
+            for number, text in enumerate(cell):
+                by_line[number].append((offsets[min(column, _MAX_COLUMNS)], text))
+        lines += map(_aligned, by_line.values())
     return lines
 
 
+def _aligned(texts: list[tuple[int, str]]) -> str:
+    """One line in which each text begins at its offset, or as soon after it as the text before allows."""
+    parts, width = [], 0
+    for offset, text in texts:
+        parts.append(" " * max(offset - width, _COLUMN_GAP if width else 0) + text)
+        width += len(parts[-1])
+    return "".join(parts).rstrip(" ")
+
+
 def _placed_cells(group: Element) -> list[list[tuple[int, int, list[str]]]]:
     """For each row, the first column, the number of columns and the lines of every cell that has text."""
     rows, taken_until = [], {}

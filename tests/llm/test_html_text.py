@@ -48,12 +48,17 @@ def test_no_tag_soup_loses_text(parts):
     assert render("".join(parts)).count("x") == parts.count(" x ")
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<ul><li>x", "<table><td>x", "<b><table>x", "x&#" + "1" * 5000])
+@pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<ul><li>x", "<table><td>x", "<b><table>x"])
 def test_endless_nesting_loses_no_text(unit):
     count = 100_000 // len(unit)
     assert render(unit * count).count("x") == count
 
 
+def test_an_endless_row_and_an_endless_character_number():
+    assert render("<table>" + "<td>x" * 30_000) == "  ".join("x" * 30_000)
+    assert render("&#" + "1" * 5000) == "\ufffd"
+
+
 def test_a_column_of_odd_pages(spark):
     pages = [None, "", "<p>", "plain", "plain", "<p>word " * 50_000]
     table = local_table(spark, [{"html": html, "text": "mine"} for html in pages], "html string, text string")
