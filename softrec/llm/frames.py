@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from softrec.functions.columns import total_bytes
+from softrec.operators.joins import fits_broadcast
 from softrec.runtime import task_count
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -46,7 +48,12 @@ def with_totals(
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table with unique keys. A key is looked up once per lane, so its rows stay spread out."""
+    """Left-join a stored table with unique keys, without ever bringing the rows of one key together.
+
+    A table that measures small enough is broadcast. In any other, each key is looked up once per lane.
+    """
+    if fits_broadcast(table, *table.agg(F.count("*"), total_bytes(table)).first()):
+        return rows.join(F.broadcast(table), key, "left")
     salted = _in_lanes(rows, spread_by)
     answers = salted.select(key, "_lane").distinct().join(table, key)
     return salted.join(answers, [key, "_lane"], "left").drop("_lane")

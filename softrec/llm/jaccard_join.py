@@ -64,7 +64,7 @@ def near_duplicate_classes(
     blocks = _Blocks.gather(members, min_percent, block_shingles)
     links = blocks.links() if count_links else _connecting_links(blocks)
     linked = links.groupBy("member").agg(F.sum("n_links").alias("n_links")).join(_components(links), "member")
-    classes = sets.join(look_up(membership, linked, "member", "doc_id"), "doc_id", "left").selectExpr(
+    classes = sets.join(look_up(membership, store(linked), "member", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component, member, doc_id) AS component_id",
@@ -152,7 +152,7 @@ class _Blocks:
             return None
         members = self.members.join(_components(first_links), "member", "left")
         main = members.groupBy("hub", "component").count().groupBy("hub").agg(F.max(F.struct("count", "component")))
-        members = look_up(members, main.toDF("hub", "main"), "hub", "member")
+        members = look_up(members, store(main.toDF("hub", "main")), "hub", "member")
         members = members.withColumn("settled", F.expr("if(component = main.component, component, NULL)"))
         members = store(members.withColumn("part", F.xxhash64("hub", F.col("settled").isNull())))
         parts = store(members.select("hub", "part", "settled").distinct())

@@ -94,6 +94,12 @@ def test_jaccard_classes(spark, width, percent, block_shingles, count_links):
     assert sorted(rows) == sorted((doc_id, *row[: 2 + count_links]) for doc_id, row in expected.items())
 
 
+def test_jaccard_classes_without_any_broadcast(spark, as_if_huge):
+    docs = tangled(90, "abc", 14, " ")
+    rows = near_duplicate_classes(corpus.frame(spark, docs), 2, 75, block_shingles=2048).collect()
+    assert {row[0]: row[1:] for row in rows} == brute_force.jaccard_classes(docs, 2, 75)
+
+
 @pytest.mark.parametrize(("window", "block_bytes"), [(13, 2**23), (4, 400)])
 def test_benchmark_overlap(spark, window, block_bytes):
     question = corpus.prose(1, 40)

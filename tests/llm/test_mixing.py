@@ -37,7 +37,7 @@ def test_the_ends_of_the_range(spark):
     assert weights_for(spark, MixTarget(max_epochs=2, budget_tokens=10**9))[::2] == pytest.approx((1, 2))
 
 
-def test_the_drawn_mix(spark):
+def test_the_drawn_mix(spark, as_if_huge):
     docs = {number: corpus.prose(number % 50, 5 + number % 40) for number in range(600)} | corpus.odd_texts(700)
     docs[800] = corpus.prose(0, 20_000)
     sources = {number: {0: "rare", 1: None, 2: None}.get(number % 30, "hot") for number in docs}
