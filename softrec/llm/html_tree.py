@@ -92,6 +92,7 @@ class _TreeBuilder:
         self._places: dict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, source: str = "") -> None:
+        """Open an element, given the text of its attributes."""
         if tag in ("html", "head", "body") or tag in _TABLE_PARTS and not self._enter_table(tag):
             return
         if tag in BLOCKS:
@@ -114,6 +115,7 @@ class _TreeBuilder:
             self._open.append(element)
 
     def end(self, tag: str) -> None:
+        """Close an element and all in it. A stray end tag is ignored, but ``p`` and ``br`` break the line."""
         if tag in _TABLE_PARTS or tag == "table":
             self._close((tag,), _TABLE_SCOPE)
         elif tag in BLOCKS:
@@ -127,9 +129,11 @@ class _TreeBuilder:
             self._end_inline(tag)
 
     def is_inside(self, tag: str) -> bool:
+        """Whether the innermost open element is of this kind."""
         return self._open[-1].tag == tag
 
     def add_text(self, text: str) -> None:
+        """Add text with its character references resolved, unless it is hidden."""
         if text and self._open[-1].visible and _shows_content(self._open[-1]):
             self._attach(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text, fits_table=False)
 

@@ -24,12 +24,16 @@ from softrec.llm.arrays import equal_runs, ranges, whole_groups
 from softrec.llm.components import connected_components
 from softrec.llm.frames import look_up, one_per_id, texts_of, with_totals
 from softrec.llm.shingles import shingle_sets
-from softrec.runtime import store
+from softrec.operators.joins import HotKeys
+from softrec.runtime import store, task_count
 
 # A set weighs at least this many shingles, which bounds the number of sets in a block as well.
 _LEAST_WEIGHT = 512
 _SHINGLES_PER_PRODUCT = 2048
 _SETS_PER_PIECE = 256
+_TILES_PER_LANE = 16
+# The list of busy blocks is broadcast. A block beyond it is still joined whole, but copied by one task.
+_MAX_BUSY_BLOCKS = 100_000
 _LEFT, _RIGHT, _BOTH = range(3)
 _LINKS = "member long, root long, n_links long"
 
@@ -135,9 +139,10 @@ class _Blocks:
 
     def links(self, first_blocks_only: bool = False) -> DataFrame:
         """Join all pairs of blocks, or only those in which one block is the first of its hub."""
-        block = F.pmod(F.xxhash64("member"), "n_blocks")
+        block = F.struct("hub", F.pmod(F.xxhash64("member"), "n_blocks").alias("block"))
         blocks = look_up(self.members, self._sizes, "hub", "member").withColumn("block", block)
-        tiles = blocks.join(_tile_sides(self._sized_pairs, first_blocks_only), ["hub", "block"])
+        sides = store(_tile_sides(self._sized_pairs, first_blocks_only))
+        tiles = _busy_blocks(sides).join(blocks, sides, ["block"], "inner")
         tiles = tiles.drop("hub", "block", "n_blocks").repartition("tile").sortWithinPartitions("tile")
         return store(tiles.mapInArrow(partial(_join_tiles, percent=self.percent), _LINKS))
 
@@ -201,9 +206,16 @@ def _tile_sides(hub_pairs: DataFrame, first_blocks_only: bool) -> DataFrame:
     rows = each_block(hub_pairs, "left", F.col("left_blocks")).repartition("left", "right")
     n_partners = F.when(F.lit(first_blocks_only) & (F.col("left.block") > 0), 1).otherwise(F.col("right_blocks"))
     pairs = each_block(rows, "right", n_partners).filter("left <= right")
-    tiles = pairs.selectExpr("left", "right", "posexplode(array_distinct(array(left, right))) AS (side, part)")
+    tiles = pairs.selectExpr("left", "right", "posexplode(array_distinct(array(left, right))) AS (side, block)")
     side = F.when(F.col("left") == F.col("right"), _BOTH).otherwise(F.col("side"))
-    return tiles.select(F.xxhash64("left", "right").alias("tile"), side.alias("side"), "part.*")
+    return tiles.select(F.xxhash64("left", "right").alias("tile"), side.alias("side"), "block")
+
+
+def _busy_blocks(sides: DataFrame) -> HotKeys:
+    """The blocks that go to so many tiles that several tasks should share the copying."""
+    n_lanes = F.least(F.ceil(F.count("*") / _TILES_PER_LANE), F.lit(task_count(sides.sparkSession))).cast("int")
+    loads = sides.groupBy(F.col("block").alias("hot_key")).agg(n_lanes.alias("n_lanes"))
+    return HotKeys(loads.filter("n_lanes > 1").orderBy(F.desc("n_lanes"), "hot_key").limit(_MAX_BUSY_BLOCKS))
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
