@@ -14,12 +14,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from softrec.llm.arrays import equal_runs, piecewise, ranges
 from softrec.llm.suffix_automaton import count_phrases, phrase_table
-from softrec.runtime import collect_bounded
+from softrec.operators.sampling import uniform_draw
+from softrec.runtime import collect_bounded, store
 
 UNDETERMINED = "und"
 
@@ -105,7 +106,8 @@ def fit_language_model(
 def _sample_references(rows: DataFrame, reference_bytes: int, seed: int) -> dict[str, bytes]:
     """One passage from a random place in each of a bounded number of documents per language.
 
-    Each task keeps only the distinct passages with the smallest hashes, so little is shuffled.
+    The sample is the distinct passages with the smallest hashes. Each task passes on only its own smallest, and a
+    histogram of their magnitudes then tells how far up the sample reaches.
     """
     n_passages = 2 * reference_bytes // _SAMPLE_CHARACTERS + 1
 
@@ -120,11 +122,15 @@ def _sample_references(rows: DataFrame, reference_bytes: int, seed: int) -> dict
 
     start = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(F.length("text") - _SAMPLE_CHARACTERS + 1, F.lit(1)))
     passage = F.make_valid_utf8(F.substring("text", start.cast("int") + 1, F.lit(_SAMPLE_CHARACTERS)))
-    luck = F.when(F.col("passage").rlike(r"\p{L}"), F.xxhash64("passage", F.lit(seed)))
+    luck = F.when(F.col("passage").rlike(r"\p{L}"), uniform_draw("passage", seed))
     passages = rows.withColumn("passage", passage).select("lang", luck.alias("luck"), "passage")
-    sample = passages.mapInArrow(luckiest, passages.schema).repartition("lang").mapInArrow(luckiest, passages.schema)
+    contenders = passages.mapInArrow(luckiest, passages.schema).dropna().distinct()
+    contenders = store(contenders.withColumn("magnitude", F.floor(F.log2("luck"))))
+    n_smaller = F.sum("count").over(Window.partitionBy("lang").orderBy("magnitude")) - F.col("count")
+    histogram = contenders.groupBy("lang", "magnitude").count().withColumn("needed", n_smaller < n_passages)
+    sample = contenders.join(F.broadcast(histogram.filter("needed")), ["lang", "magnitude"], "left_semi")
     by_language = defaultdict(list)
-    for lang, _, text in sorted(sample.dropna().collect()):
+    for lang, _, text in sorted(sample.drop("magnitude").collect()):
         by_language[lang].append(text)
     return {lang: _normalized(pa.array(texts))[0] for lang, texts in by_language.items()}
 
