@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import defaultdict
 from itertools import accumulate
 
@@ -23,6 +24,7 @@ _COLUMN_GAP = 2
 _MAX_COLUMN_WIDTH = 60
 _MAX_COLUMNS = 32
 _LOOSE_SPACE = re.compile(r"[ \t\n\f]+")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
 
 
 def visible_text(html: Column | str) -> Column:
@@ -31,7 +33,7 @@ def visible_text(html: Column | str) -> Column:
     Blocks begin new lines, and paragraphs, headings, lists and tables are set apart by an empty line. List items get
     a bullet or number and are indented by their depth, table cells are padded into columns, and ``pre`` keeps its
     spacing. The head, scripts, styles, comments, templates and closed dialogs and details are left out, as is what
-    the ``hidden`` attribute or an inline ``display`` or ``visibility`` style hides. Style sheets are not applied.
+    the ``hidden`` attribute or a ``display`` or ``visibility`` style hides, inline or by the page's own ``StyleSheet``.
 
     Each row is rendered whole and on its own, however malformed. Null gives null, and a page that shows nothing
     gives an empty text.
@@ -154,7 +156,7 @@ def _table_lines(table: Element) -> list[str]:
     widths = [0] * _MAX_COLUMNS
     for column, span, cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1]):
         if column + span <= _MAX_COLUMNS:
-            needed = min(max(map(len, cell)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP
+            needed = min(max(map(_width, cell)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP
             widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
     offsets = [0, *accumulate(widths)]
     for row in rows:
@@ -171,10 +173,21 @@ def _aligned(texts: list[tuple[int, str]]) -> str:
     parts, width = [], 0
     for offset, text in texts:
         parts.append(" " * max(offset - width, _COLUMN_GAP if width else 0) + text)
-        width += len(parts[-1])
+        width += _width(parts[-1])
     return "".join(parts).rstrip(" ")
 
 
+def _width(text: str) -> int:
+    """The columns that a text takes in a fixed-width font: two for a wide character, none for a mark or a joiner."""
+    width = len(text)
+    for character in _BEYOND_LATIN.findall(text):
+        if unicodedata.category(character) in ("Mn", "Me", "Cf"):
+            width -= 1
+        elif unicodedata.east_asian_width(character) in ("W", "F"):
+            width += 1
+    return width
+
+
 def _placed_cells(group: Element) -> list[list[tuple[int, int, list[str]]]]:
     """For each row, the first column, the number of columns and the lines of every cell that has text."""
     rows, taken_until = [], {}

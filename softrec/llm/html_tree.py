@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from softrec.llm.html_styles import StyleSheet
+
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -45,7 +47,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _RAW_TEXT}
-_STYLE_RULE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -62,8 +63,17 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The body of a page. Comments, and markup that the end of the page cuts off, are dropped."""
-    builder, place = _TreeBuilder(), 0
+    """The body of a page. Comments, and markup that the end of the page cuts off, are dropped.
+
+    A style sheet also applies to what stands before it, so a page whose sheets have a say is built a second time.
+    """
+    unstyled = _built(html, StyleSheet())
+    styles = StyleSheet(unstyled.sheets)
+    return (_built(html, styles) if styles else unstyled).body
+
+
+def _built(html: str, styles: StyleSheet) -> _TreeBuilder:
+    builder, place = _TreeBuilder(styles), 0
     while markup := _MARKUP.search(html, place):
         builder.add_text(html[place : markup.start()])
         place = markup.end()
@@ -77,7 +87,7 @@ def parse(html: str) -> Element:
                 start, place = place, end.start() if end else len(html)
                 builder.add_text(html[start:place])
     builder.add_text(html[place:])
-    return builder.body
+    return builder
 
 
 class _TreeBuilder:
@@ -86,8 +96,10 @@ class _TreeBuilder:
     ``html``, ``head`` and ``body`` are always implied: all that a head may hold is never shown anyway.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, styles: StyleSheet) -> None:
         self.body = Element("body", {})
+        self.sheets: list[str] = []
+        self._styles = styles
         self._open = [self.body]
         self._places: dict[str, list[int]] = defaultdict(list)
 
@@ -100,7 +112,7 @@ class _TreeBuilder:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
-        style = dict(_STYLE_RULE.findall(attributes["style"].lower())) if "style" in attributes else {}
+        style = self._styles.of(tag, attributes)
         parent = self._open[-1]
         hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         hidden = style.get("display", "none" if hidden else "") == "none" or tag in _NEVER_SHOWN
@@ -133,8 +145,11 @@ class _TreeBuilder:
         return self._open[-1].tag == tag
 
     def add_text(self, text: str) -> None:
-        """Add text with its character references resolved, unless it is hidden."""
-        if text and self._open[-1].visible and _shows_content(self._open[-1]):
+        """Add text with its character references resolved, unless it is hidden. Style sheets are set aside."""
+        parent = self._open[-1]
+        if parent.tag == "style" and "template" not in self._places:
+            self.sheets.append(f"@media {parent.attributes.get('media') or 'all'} {{{text}}}")
+        elif text and parent.visible and _shows_content(parent):
             self._attach(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text, fits_table=False)
 
     def _attach(self, node: Element | str, fits_table: bool) -> None:

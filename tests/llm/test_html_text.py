@@ -15,6 +15,23 @@ PAGES = {
     "attributes": ("<a title='1>2' href=x>a</a> 1 < 2", "a 1 < 2"),
     "hidden": ('<p hidden>x<p>a<span style="color:red; DISPLAY : none">x<b>x</b></span>b', "ab"),
     "visibility": ('<div style="visibility:hidden">x<i style="visibility:visible">a</i>x</div>', "a"),
+    "sheet": ("<p class='a b'>x<p id=c>x<p class=B>a<i>x</i><style>/* p{} */ p.b, #c, I {display:none}</style>", "a"),
+    "cascade": (
+        "<style>#a{display:block} .b{display:none} .c{display:block} .d{display:none!important}</style>"
+        "<p id=a class=b>a<p class='c b'>b<p class=b style='display:block'>c<p class=d style='display:block'>x",
+        "a\n\nb\n\nc",
+    ),
+    "media": (
+        "<style>@import 'x'; @media print{.a{display:none}} @media screen{.b{visibility:hidden}}</style>"
+        "<style media=print>p{display:none}</style><p class=a>a<p class=b>x",
+        "a",
+    ),
+    "doubtful rules only show": (
+        "<style>nav .a{display:none} .b,.c{display:none} nav>.b{display:block}"
+        "@media (min-width:9em){.c{display:flex}}</style><p class=a>a<nav><p class=b>b<p class=c>c",
+        "a\n\nb\n\nc",
+    ),
+    "inert sheets": ("<!--<style>p{display:none}--><template><style>p{display:none}</style></template><p>a", "a"),
     "closed": ("<details><summary>a</summary>x</details><dialog>x</dialog><details open>b</details>", "a\nb"),
     "template": ("<template><p>x<td>x</template>a<svg><title/><desc>x</desc></svg>b", "ab"),
     "lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li><p>e</ul>f", "- a\n  9. b\n  10. c\n      d\n\n- e\n\nf"),
@@ -26,6 +43,7 @@ PAGES = {
         "<table><td rowspan=2>a<td>bb<td>c<tr><td>d<br>e<td>f<tr><td colspan=2>long one<td>g</table>",
         "a  bb     c\n   d      f\n   e\nlong one  g",
     ),
+    "wide cells": ("<table><td>東京<td>a<tr><td>e\u0301<td>b</table>", "東京  a\ne\u0301     b"),
     "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>d</table></table>", "a  b  c\n   d"),
     "outside cells": ("<table>a<tr><td>b</td></tr></table><td>c", "a\n\nb\n\nc"),
     "misnested": ("<b>a<p>b</b>c</p></div>d</p>e", "a\n\nbc\n\nd\n\ne"),
@@ -59,6 +77,11 @@ def test_an_endless_row_and_an_endless_character_number():
     assert render("&#" + "1" * 5000) == "\ufffd"
 
 
+@pytest.mark.parametrize("unit", ["{", "}", "/*", "a ", ".a", "a,", "(", "@media all{", "a{display:none}", "display:"])
+def test_an_endless_style_sheet_loses_no_text(unit):
+    assert render(f"<style>{unit * 100_000}{{display:none}}</style><p>x") == "x"
+
+
 def test_a_column_of_odd_pages(spark):
     pages = [None, "", "<p>", "plain", "plain", "<p>word " * 50_000]
     table = local_table(spark, [{"html": html, "text": "mine"} for html in pages], "html string, text string")
