@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from softrec.functions.arrow import list_rows, to_lists, to_matrix
 from softrec.operators.search.layout import compact_order
-from softrec.operators.search.ranking import TIE, Hits, Searches, flushed
+from softrec.operators.search.ranking import TIE, Hits, Searches, flushed, key_codes
 
 # The items of a leaf are the bits of one 64-bit word in a table of exclusions.
 LEAF_SIZE = 64
@@ -25,6 +25,7 @@ NODE_SCHEMA = (
 _SEARCHES_AT_ONCE = 256
 _LEAVES_AT_ONCE = 2048
 _LEAVES_IN_CACHE = 48
+_NO_KEYS = pa.array([], pa.string())
 
 
 @dataclass
@@ -74,15 +75,17 @@ class Node:
             on_miss = searches.on_miss[:, [key]]
             on_match = np.maximum(searches.on_match[:, [key]], on_miss)
             ruled = np.flatnonzero((on_match != 0) | (on_miss != 0))
-            wanted = _signature(searches.keys[ruled, key, None])
+            wanted = _signature(searches.hashes[ruled, key, None])
             bounds[ruled] += np.where(signatures & wanted == wanted, on_match[ruled], on_miss[ruled])
         lowest, highest = searches.lowest, searches.highest
         np.putmask(bounds, (last < lowest) | (first > highest) | (lowest > highest), -np.inf)
         return bounds
 
-    def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Searches]]:
+    def chunks(
+        self, batch: pa.RecordBatch, known_keys: pa.Array = _NO_KEYS
+    ) -> Iterator[tuple[pa.RecordBatch, Searches]]:
         """A batch in pieces that are small enough to hold a matrix of searches by groups."""
-        searches = Searches.of(batch, self.sorted_ids)
+        searches = Searches.of(batch, self.sorted_ids, known_keys)
         for start in range(0, len(batch), _SEARCHES_AT_ONCE):
             rows = slice(start, start + _SEARCHES_AT_ONCE)
             yield batch[rows], searches.take(rows)
@@ -123,11 +126,13 @@ class Page(Node):
 class Block(Node):
     """A node whose groups are leaves of items. Item arrays are indexed by leaf first and by slot last.
 
-    ``details`` is what a hit carries. A payload holds only the ids; the items' other columns are stored beside it.
+    ``keys`` are places in ``known_keys``. ``details`` is what a hit carries. A payload holds only the ids; the items'
+    other columns are stored beside it.
     """
 
     values: np.ndarray
     keys: np.ndarray
+    known_keys: pa.Array
     ranks: np.ndarray
     details: pa.RecordBatch
 
@@ -140,9 +145,11 @@ class Block(Node):
         ranks = np.pad(order, (0, -len(order) % LEAF_SIZE), mode="edge").reshape(-1, LEAF_SIZE)
         bell = [item.field(name).to_numpy(False) for name in ("gain", "center", "width")]
         values = np.column_stack([*bell, flushed(to_matrix(item.field("terms")))])[ranks].swapaxes(1, 2).copy()
-        keys = to_matrix(item.field("keys"))[ranks].swapaxes(1, 2).copy()
-        boxes = values.min(axis=2).T.copy(), values.max(axis=2).T.copy(), np.bitwise_or.reduce(_signature(keys), 2).T
-        block = cls(details[0], ranks.min(axis=1), *boxes, values, keys, ranks, details.select([0]))
+        known_keys = item.field("keys").flatten().unique()
+        keys = key_codes(item.field("keys"), known_keys)[ranks].swapaxes(1, 2).copy()
+        signatures = np.bitwise_or.reduce(_signature(to_matrix(item.field("hashes")))[ranks], axis=1)
+        boxes = values.min(axis=2).T.copy(), values.max(axis=2).T.copy(), signatures.T
+        block = cls(details[0], ranks.min(axis=1), *boxes, values, keys, known_keys, ranks, details.select([0]))
         return block.to_row(details[0].take(order), details.drop_columns("item"))
 
     def with_details(self, details: bytes) -> Block:
@@ -151,7 +158,7 @@ class Block(Node):
 
     def scan(self, batch: pa.RecordBatch, keep: list[str]) -> Iterator[pa.RecordBatch]:
         """The columns ``keep`` of each search, and its ``hits``: the best items here that beat its floor."""
-        for visits, searches in self.chunks(batch):
+        for visits, searches in self.chunks(batch, self.known_keys):
             rows, scores, ranks = self._best(searches, self._excluded(visits["excluded"]))
             hits = self.details.take(ranks).append_column("score", pa.array(scores)).to_struct_array()
             yield visits.select(keep).append_column("hits", to_lists(hits, np.bincount(rows, minlength=len(visits))))

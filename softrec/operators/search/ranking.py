@@ -38,7 +38,7 @@ class Hits(NamedTuple):
 class Searches(NamedTuple):
     """The fields of the ``search`` column, and each search's floor: the last entry of its list once that is full.
 
-    Inside a task an id is replaced by its rank among the ids at hand.
+    Inside a task an id is replaced by its rank among the ids at hand, and a key by its place among the keys at hand.
     """
 
     terms: np.ndarray
@@ -49,6 +49,7 @@ class Searches(NamedTuple):
     lowest: np.ndarray
     highest: np.ndarray
     keys: np.ndarray
+    hashes: np.ndarray
     on_match: np.ndarray
     on_miss: np.ndarray
     size: np.ndarray
@@ -57,13 +58,15 @@ class Searches(NamedTuple):
     floor_rank: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch, sorted_ids: pa.Array) -> Searches:
+    def of(cls, batch: pa.RecordBatch, sorted_ids: pa.Array, known_keys: pa.Array) -> Searches:
         """Read a batch. Every field becomes a matrix with one row per search."""
         search = batch["search"]
         fields = {
             field.name: to_matrix(values) if pa.types.is_list(field.type) else values.to_numpy(False)[:, None]
             for field, values in zip(search.type, search.flatten(), strict=True)
+            if field.name != "keys"
         }
+        fields["keys"] = key_codes(search.field("keys"), known_keys)
         fields["terms"] = flushed(fields["terms"])
         floor, floor_rank = np.full(len(batch), -np.inf), np.zeros(len(batch), int)
         if "floor" in batch.column_names and batch["floor"].null_count < len(batch):
@@ -97,6 +100,12 @@ class Searches(NamedTuple):
         return hits.take(~is_challenged).join(winners)
 
 
+def key_codes(keys: pa.ListArray, known: pa.Array) -> np.ndarray:
+    """A matrix of the places of equally many keys per row among the ``known`` ones, with -1 for any other."""
+    places = pc.index_in(keys.flatten(), known).fill_null(-1).to_numpy()
+    return places.reshape(len(keys), len(places) // max(len(keys), 1))
+
+
 def flushed(terms: np.ndarray) -> np.ndarray:
     """Terms with 0 in place of vanishing values, whose products would be slow subnormal numbers."""
     return np.where(np.abs(terms) < 1e-100, 0.0, terms)

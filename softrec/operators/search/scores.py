@@ -55,7 +55,7 @@ def item(
         _numbers(terms).alias("terms"),
         _numbers(layout).alias("layout"),
         *(_number(value).alias(name) for name, value in bell._asdict().items()),
-        _hashes(keys).alias("keys"),
+        *_keys(keys),
     ).alias("item")
 
 
@@ -79,7 +79,7 @@ def search(
         *(_number(value).alias(name) for name, value in bell._asdict().items()),
         _number(center_range[0]).alias("lowest"),
         _number(center_range[1]).alias("highest"),
-        _hashes([rule.key for rule in rules]).alias("keys"),
+        *_keys([rule.key for rule in rules]),
         _numbers([F.when(rule.key.isNull(), 0.0).otherwise(rule.on_match) for rule in rules]).alias("on_match"),
         _numbers([F.when(rule.key.isNull(), 0.0).otherwise(rule.on_miss) for rule in rules]).alias("on_miss"),
         F.lit(size).cast("int").alias("size"),
@@ -95,5 +95,8 @@ def _numbers(values: Sequence[Number]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<double>")
 
 
-def _hashes(keys: Sequence[Column]) -> Column:
-    return F.array(*(F.xxhash64(key.cast("string")) for key in keys)).cast("array<bigint>")
+def _keys(keys: Sequence[Column]) -> tuple[Column, Column]:
+    """The keys as text, which decides whether they match, and as hashes, which only help to skip boxes."""
+    texts = [key.cast("string") for key in keys]
+    hashes = F.array(*map(F.xxhash64, texts)).cast("array<bigint>")
+    return F.array(*texts).cast("array<string>").alias("keys"), hashes.alias("hashes")

@@ -129,6 +129,15 @@ def test_ties_go_to_the_smaller_id_even_where_the_tolerance_is_below_rounding(sp
     assert [hit.id for hit in row.hits] == ["999", "700", "701"]
 
 
+def test_keys_match_by_their_text_even_if_all_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7))
+    colour = F.get(F.lit(["red", "blue", None, "green"]), "id")
+    items = spark.range(3).select(F.col("id").cast("string"), scores.item([1.0], [1.0], keys=[colour]))
+    searches = spark.range(4).select("id", scores.search([1.0], 5, rules=[KeyRule.only(colour)]))
+    found = {row.id: [hit.id for hit in row.hits] for row in SearchIndex(items, 3).search(searches).collect()}
+    assert found == {0: ["0"], 1: ["1"], 2: ["0", "1", "2"], 3: []}
+
+
 def test_scores_within_the_tolerance_tie():
     hit_scores = np.array([0.5, 0.5 + 9e-13, 0.5 + 1e-9, 0.1, 0.2])
     kept = best_first(np.array([0, 0, 0, 1, 1]), hit_scores, np.array([1, 2, 3, 0, 1]), np.array([3, 1]))
