@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softrec.functions.columns import total_bytes
-from softrec.runtime import local_table, materialize_observed, task_count
+from softrec.runtime import local_table, materialize_by_key, materialize_observed, task_count
 
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 64 * 2**20
@@ -64,7 +64,13 @@ class HotKeys:
             return facts.join(table, list(on), how)
         if "lane" not in facts.columns:
             return self.join(self.deal(facts, on[0]), table, on, how).drop("lane")
-        return facts.join(self.copy(table, on[0]), [*on, "lane"], how)
+        return facts.join(table if "lane" in table.columns else self.copy(table, on[0]), [*on, "lane"], how)
+
+    def arrange(self, table: DataFrame, key: str) -> DataFrame:
+        """Store a table as ``join`` needs it, so that any number of joins shuffle only their facts."""
+        if self.lanes is None:
+            return materialize_by_key(table, key)
+        return materialize_by_key(self.copy(table, key), key, "lane")
 
     def deal(self, facts: DataFrame, key: str) -> DataFrame:
         """Give each row one ``lane`` of its key. Equal rows share one only if they come from the same partition."""
@@ -124,8 +130,10 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a table: by broadcast if it ``fits_broadcast``, else with hot keys split.
 
-    ``like`` is a frame with the same frequent keys as ``facts`` that is cheaper to read.
+    ``like`` is a frame with the same frequent keys as ``facts`` that is cheaper to read. For a stream of facts, a
+    large table is shuffled once, and not in every micro-batch.
     """
     if fits_broadcast(table, table_rows, table_bytes):
         return facts.join(F.broadcast(table), key, how)
-    return HotKeys.find(facts if like is None else like, key).join(facts, table, [key], how)
+    hot = HotKeys.find(facts if like is None else like, key)
+    return hot.join(facts, hot.arrange(table, key) if facts.isStreaming else table, [key], how)

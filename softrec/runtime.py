@@ -33,12 +33,26 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression costs more than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles several hundred small plans, and its loops come back to them. Spark keeps only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so compiling need not ask for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     REPEATED_JSON_KEYS: "true",
 }
 
-# For each session and borrowed switch: its value before, and how many blocks are using it.
-_borrowed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
-_borrowing = threading.Lock()
+
+class _BorrowedSwitches(dict):
+    """For each session and borrowed switch: its value before, and how many blocks are using it."""
+
+    def __init__(self) -> None:
+        self.lock = threading.Lock()
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        """Task code takes along all that its classes name. Sessions and locks cannot travel, so a copy is empty."""
+        return type(self), ()
+
+
+_borrowed = _BorrowedSwitches()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -87,6 +101,14 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, observed["rows"]
 
 
+def materialize_by_key(frame: DataFrame, *key: str) -> DataFrame:
+    """Materialize a frame partitioned and sorted by a key, so that joins on that key neither move nor sort it."""
+    spark = frame.sparkSession
+    # The checkpoint of an adaptive plan forgets how its rows are arranged.
+    with switched(spark, "spark.sql.adaptive.enabled", on=False):
+        return materialize(frame.repartition(task_count(spark), *key).sortWithinPartitions(*key))
+
+
 def store(frame: DataFrame, *split_by: str) -> DataFrame:
     """Compute a frame once into a new Parquet table in the shared folder, which goes when the application ends.
 
@@ -95,7 +117,7 @@ def store(frame: DataFrame, *split_by: str) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
-    with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
+    with switched(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
         frame.write.partitionBy(*split_by).parquet(folder)
     file_system, location = files.locate(spark, folder)
     file_system.deleteOnExit(location)
@@ -103,16 +125,16 @@ def store(frame: DataFrame, *split_by: str) -> DataFrame:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, switch: str) -> Iterator[None]:
-    """Turn a switch of the session on for the length of a block. The last block to end, in any thread, resets it."""
-    with _borrowing:
+def switched(spark: SparkSession, switch: str, on: bool = True) -> Iterator[None]:
+    """Set a switch of the session for the length of a block. The last block to end, in any thread, resets it."""
+    with _borrowed.lock:
         before, n_blocks = _borrowed.get((spark, switch)) or (spark.conf.get(switch), 0)
         _borrowed[spark, switch] = before, n_blocks + 1
-        spark.conf.set(switch, "true")
+        spark.conf.set(switch, on)
     try:
         yield
     finally:
-        with _borrowing:
+        with _borrowed.lock:
             before, n_blocks = _borrowed.pop((spark, switch))
             if n_blocks > 1:
                 _borrowed[spark, switch] = before, n_blocks - 1

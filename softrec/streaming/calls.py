@@ -12,7 +12,7 @@ from softrec.operators.requests import validate
 from softrec.operators.responses import ranked_rows
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.serve import Service
-from softrec.runtime import REPEATED_JSON_KEYS, concurrently, switched_on
+from softrec.runtime import REPEATED_JSON_KEYS, concurrently, switched
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import APPEND, KeyedTable, VersionedTable
 from softrec.streaming.deduplication import first_occurrences
@@ -40,7 +40,7 @@ def score_calls(inputs: Inputs, service: Service, output: str, trigger: Trigger
         )
 
     calls = inputs.stream("endpoint_calls", trigger.files_per_batch).select("call_id", "content_type", "body")
-    with switched_on(inputs.spark, REPEATED_JSON_KEYS):
+    with switched(inputs.spark, REPEATED_JSON_KEYS):
         run_stream(first_occurrences(calls, ["call_id"]), "append", answer_batch, output, trigger)
     return answered.read()
 
@@ -69,7 +69,7 @@ def monitor_traffic(
         )
     )
     table = KeyedTable(inputs.spark, f"{output}/traffic", ["hour_start"])
-    with switched_on(inputs.spark, REPEATED_JSON_KEYS):
+    with switched(inputs.spark, REPEATED_JSON_KEYS):
         run_stream(hours, "update", table.upsert, output, trigger)
     return table.read()
 

@@ -17,7 +17,6 @@ SESSION = {
     # The tables are tiny, so compiling is what takes time.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

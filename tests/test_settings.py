@@ -9,7 +9,7 @@ import pytest
 from softrec.cli import main
 from softrec.config import DEFAULTS, Weights, override
 from softrec.functions.numbers import round_half_away, rounded
-from softrec.runtime import local_table, new_folder, shared_folder, switched_on
+from softrec.runtime import local_table, new_folder, shared_folder, switched
 
 SETTINGS = """
 training:
@@ -91,7 +91,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_borrowed_switch_is_reset_by_the_last_block_to_end(spark):
     switch = "spark.sql.cbo.enabled"
-    first, second = switched_on(spark, switch), switched_on(spark, switch)
+    first, second = switched(spark, switch), switched(spark, switch)
     first.__enter__()
     with second:
         first.__exit__(None, None, None)

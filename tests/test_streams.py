@@ -15,6 +15,7 @@ from numpy.testing import assert_allclose
 from softrec.config import COMPONENTS
 from softrec.operators.changes import apply_changes, latest_changes
 from softrec.operators.features import Preparation
+from softrec.operators.joins import lookup
 from softrec.operators.strategies import resolve_strategies
 from softrec.plans.artifacts import Clustering
 from softrec.plans.serve import Service
@@ -83,6 +84,23 @@ def test_a_late_best_seller_changes_the_plan(spark, clustering, shop_tables, as_
     assert profiles.filter("n_lines = 1 AND n_products = 1").count() == 30
 
 
+@pytest.mark.parametrize("n_lines", [2, 30], ids=["even", "hot"])
+def test_a_micro_batch_does_not_shuffle_a_large_lookup_table(spark, shop_tables, as_if_huge, tmp_path, capsys, n_lines):
+    source, joined = tmp_path / "arriving", []
+    source.mkdir()
+    lines = [shop.line(f"u{number}", "7") for number in range(n_lines)]
+    pq.write_table(shop.like(shop_tables["invoices"], lines), source / "0.parquet")
+    inputs = Inputs(spark, invoices=str(source))
+    table = spark.range(100).selectExpr("string(id) AS product_id", "id * 2 AS stock")
+    rows = lookup(inputs.stream("invoices"), table, "product_id", 100, like=inputs.arrived("invoices"))
+    writer = rows.writeStream.foreachBatch(lambda batch, _: joined.extend(row.stock for row in batch.collect()))
+    query = writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint")).start()
+    query.awaitTermination()
+    query.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+    assert joined == [14] * n_lines
+
+
 def test_demand(interrupted, clustering, shop_dir):
     catalogue = clustering.catalogue()
     demand = interrupted("invoices", lambda inputs, output: track_demand(inputs, catalogue, output, ONE_FILE))
