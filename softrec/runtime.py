@@ -33,10 +33,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression costs more than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job compiles several hundred small plans, and its loops come back to them. Spark keeps only 100 by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # No job adds classes to its session, so compiling need not ask for them over the network.
-    "spark.sql.artifact.isolation.enabled": "false",
     REPEATED_JSON_KEYS: "true",
 }
 
