@@ -1,10 +1,13 @@
-"""Deleting runs of lines that occurred earlier in the corpus, found by winnowing (Schleimer et al., 2003).
+"""Deleting lines that occurred earlier in the corpus. Runs of them are found by winnowing (Schleimer et al., 2003).
 
-The smallest line hash of every ``min_lines`` consecutive lines is a fingerprint, so two equal runs of that length
+The smallest line hash of every window of consecutive lines is a fingerprint, so two equal runs of that length
 are sure to share one. The positions of a fingerprint are joined, and each is extended backwards and forwards.
 Positions that extend alike match, and the earliest of them is the source of the others. A match then grows on
 through the matches beside it, to the whole repeated run. No pairs of positions are formed, so a line that most
 documents hold costs one row for each.
+
+A repeat that is shorter than the window has no fingerprint. So the lines that the runs leave are then grouped by
+their own hashes, and only the earliest of each group stays.
 """
 
 from __future__ import annotations
@@ -25,10 +28,14 @@ from softrec.llm.tokens import NON_BREAK, Tokens, window_minima
 from softrec.runtime import store
 
 _FINGERPRINTS = "doc_id long, line long, fingerprint long, before array<long>, after array<long>"
+_LINES = "doc_id long, start long, high long, low long"
+_WINDOW_LINES = 3
+
 
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
+    """Delete every line that also occurs earlier, by ``doc_id`` and then by line, however short or rare it is.
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts earlier, by ``doc_id`` and then by line.
+    With ``min_lines`` above 1, only runs of at least so many lines that also start earlier are deleted.
 
     Returns the documents with ``text`` cut, ``n_lines`` and ``n_removed``; input columns of these names are
     replaced and all others kept. Lines end at CR or LF and must be identical. Empty lines are not counted and do
@@ -39,7 +46,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     docs = one_per_id(docs)
-    return cut_spans(docs, store(repeated_runs(texts_of(docs), min_lines)), NON_BREAK, "n_lines")
+    texts = texts_of(docs)
+    spans = store(repeated_runs(texts, _WINDOW_LINES if min_lines == 1 else min_lines).select("doc_id", "start", "end"))
+    if min_lines == 1:
+        spans = spans.union(store(_repeats_outside(texts, spans)))
+    return cut_spans(docs, spans, NON_BREAK, "n_lines")
 
 
 def repeated_runs(texts: DataFrame, min_lines: int) -> DataFrame:
@@ -52,6 +63,27 @@ def repeated_runs(texts: DataFrame, min_lines: int) -> DataFrame:
     return _whole_runs(sourced.filter(position > F.col("source")), min_lines)
 
 
+def _repeats_outside(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """A span for each later repeat of a line that lies in no repeated run. No such run holds a first occurrence."""
+    in_runs = runs.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start"))
+    # The stored size of the runs understates their lines, so these are never broadcast.
+    lines = store(texts.mapInArrow(_hash_lines, _LINES).join(in_runs.hint("merge"), ["doc_id", "start"], "left_anti"))
+    position = F.struct("doc_id", "start")
+    sourced = with_totals(
+        lines, ["high", "low"], "doc_id", "n_positions > 1", n_positions=(F.sum, F.lit(1)), source=(F.min, position)
+    )
+    return sourced.filter(position > F.col("source")).selectExpr("doc_id", "start", "start + 1 AS end")
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line's position and hash. No neighbouring lines confirm a match here, so the hash has 128 bits."""
+    for ids, texts in document_pieces(batches):
+        lines = Tokens(texts, NON_BREAK)
+        high, low = (lines.hashes(seed).view(np.int64) for seed in range(2))
+        starts = lines.places(np.arange(len(lines)))
+        yield pa.record_batch({"doc_id": ids[lines.rows], "start": starts, "high": high, "low": low})
+
+
 def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each fingerprint, with the hashes of the lines before and after it in the windows that selected it."""
     for ids, texts in document_pieces(batches):

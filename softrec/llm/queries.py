@@ -34,7 +34,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that occurred earlier, and its line counts."""
+    """Every document's text without the lines that occurred earlier, and its line counts."""
     return remove_repeated_lines(texts_of(read_table(spark, folder, "documents")))
 
 

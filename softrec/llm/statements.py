@@ -7,13 +7,9 @@ DEDUPLICATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
     FROM (SELECT doc_id, regexp_extract_all(text, '[^\r\n]+[\r\n]*') AS pieces FROM documents)),
-runs AS (
-    SELECT *, list(rtrim(piece, chr(10) || chr(13)))
-              OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS run
-    FROM lines),
-judged AS (
-    SELECT *, len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats FROM runs),
-marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS gone FROM judged)
+marked AS (
+    SELECT *, row_number() OVER (PARTITION BY rtrim(piece, chr(10) || chr(13)) ORDER BY doc_id, place) > 1 AS gone
+    FROM lines)
 SELECT doc_id,
        regexp_extract(text, '^[\r\n]*') || coalesce(string_agg(piece, '' ORDER BY place) FILTER (NOT gone), '') AS text,
        count(piece) AS n_lines, count(*) FILTER (gone) AS n_removed

@@ -42,6 +42,24 @@ def test_repeated_lines(spark, min_lines):
         assert {row[name] for name in corpus.CLASHING} == {"mine"}
 
 
+def test_repeats_of_one_or_two_lines_go_by_default(spark):
+    paragraph, pair, run = corpus.prose(1, 60), "left\nright", "a\nb\nc"
+    docs = {
+        1: f"{paragraph}\nown 1\n{pair}\n{run}",
+        2: f"own 2\r\n{paragraph}\r\nown 3\n{pair}\nown 4",
+        3: paragraph,
+        4: pair,
+        5: f"{run}\nown 5\nb\nown 5",
+    }
+    assert sorted(remove_repeated_lines(texts_of(corpus.frame(spark, docs))).collect()) == [
+        (1, docs[1], 7, 0),
+        (2, "own 2\r\nown 3\nown 4", 6, 3),
+        (3, "", 1, 1),
+        (4, "", 2, 2),
+        (5, "own 5\n", 6, 5),
+    ]
+
+
 def test_a_match_extends_both_ways_to_the_whole_run(spark):
     run = corpus.prose(0, 20).split()
     docs = {1: ["first", *run, "end"], 2: ["a", "b", *run, "c", *run[:2], "d", *run[5:8]]}

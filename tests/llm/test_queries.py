@@ -42,7 +42,7 @@ def stated_rows(query, statement, spark, folder):
 def test_deduplicated_lines(spark, folder, docs):
     rows = stated_rows(queries.deduplicated_lines, statements.DEDUPLICATED_LINES, spark, folder)
     found = {doc_id: brute_force.lines(text) for doc_id, text, *_ in rows}
-    assert found == brute_force.without_repeats(docs, brute_force.lines, 3, within_documents=True)
+    assert found == brute_force.without_repeats(docs, brute_force.lines, 1, within_documents=True)
 
 
 def test_deduplicated_substrings(spark, folder, docs):
