@@ -2,8 +2,8 @@
 
 Each task builds a suffix array for a shard of the documents that it reads, and binary-searches every suffix of every
 benchmark item in it, one word deeper at a time, until nothing matches. That gives the longest verbatim match at
-every place of the shard. No document text is shuffled. The benchmark is sent to the tasks in blocks of bounded
-size, and each block takes one scan of the documents.
+every place of the shard. No document text is shuffled. The benchmark is stored in the shared folder in blocks of
+bounded size. Each block takes one scan of the documents, whose tasks read and tokenise it themselves.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from softrec.llm.tokens import ALPHANUMERIC, Tokens
 from softrec.runtime import store
 
 _SHARD_BYTES = 2**21
+# The step of ``monotonically_increasing_id`` from one partition to the next.
+_IDS_PER_PARTITION = 2**33
 _MATCHES = "doc_id long, n_words long, matches array<struct<start long, end long>>, items array<string>"
 
 
@@ -46,8 +49,8 @@ def benchmark_overlap(
     """
     texts = texts_of(one_per_id(docs))
     scans = [
-        texts.mapInArrow(partial(_search_shards, tests=block), _MATCHES)
-        for block in _benchmark_blocks(benchmark, window, block_bytes)
+        _with_block(texts, block).mapInArrow(partial(_search_shards, window=window), _MATCHES)
+        for block in _benchmark_blocks(benchmark, block_bytes)
     ]
     merged = reduce(DataFrame.union, scans).groupBy("doc_id", "n_words").agg(_merged("matches"), _merged("items"))
     lengths = F.transform("matches", lambda match: match["end"] - match["start"])
@@ -76,14 +79,25 @@ def _covered_words(sorted_spans: str) -> Column:
     return F.aggregate(sorted_spans, F.lit([0, 0]).cast("array<long>"), add)[0]
 
 
-def _benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_TestSuffixes]:
-    """The items in blocks of about ``block_bytes``, as measured; one empty block if there are none."""
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items in stored blocks of about ``block_bytes``, as measured; one empty block if there are none."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_blocks = math.ceil((size or 1) / block_bytes)
-    for number in range(n_blocks):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        yield _TestSuffixes(block, window)
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    stored = store(numbered.repartition("block"), "block")
+    return [stored.filter(F.col("block") == number) for number in range(n_blocks)]
+
+
+def _with_block(texts: DataFrame, block: DataFrame) -> DataFrame:
+    """The texts where they lie, with all ``items`` of a block in the first row of each partition and in no other."""
+    whole = block.coalesce(1).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    both = whole.withColumn("is_first", F.explode(F.lit([True, False])))
+    offered = both.withColumn("items", F.when(F.col("is_first"), F.col("items")))
+    # A generator always runs in the tasks. A plain column of a local table is computed before it is partitioned.
+    marked = texts.withColumn("is_first", F.explode(F.array(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0)))
+    # With this hint each task reads the stored block itself. Broadcasts would gather all blocks in one process.
+    return marked.join(offered.hint("shuffle_replicate_nl"), "is_first").drop("is_first")
 
 
 class _TestSuffixes:
@@ -105,8 +119,12 @@ class _TestSuffixes:
         return np.insert(known, words.firsts + words.counts, BARRIER)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], tests: _TestSuffixes) -> Iterator[pa.RecordBatch]:
-    for ids, texts in document_pieces(batches, _SHARD_BYTES):
+def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    batches = filter(len, batches)
+    if (first := next(batches, None)) is None:
+        return
+    tests = _TestSuffixes(pa.Table.from_struct_array(first["items"][0].values), window)
+    for ids, texts in document_pieces(chain([first], batches), _SHARD_BYTES):
         words = Tokens(texts, ALPHANUMERIC, lower_ascii=True)
         row_at = np.repeat(np.arange(len(ids)), words.counts + 1)
         longest, (item_rows, items) = _longest_matches(SuffixArray(tests.encode(words)), row_at, tests)

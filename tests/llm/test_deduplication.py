@@ -132,6 +132,28 @@ def test_benchmark_overlap(spark, window, block_bytes):
     assert (quoting.matches, quoting.longest_match, quoting.contaminated) == ([(30_000, 30_040)], 40, False)
 
 
+def test_only_tasks_read_the_benchmark_text(spark, monkeypatch):
+    items = [(number, f"question {corpus.prose(number, 20)}") for number in range(4)]
+    docs = {number: f"{corpus.prose(number + 9, 5)} {items[number % 4][1]}" for number in range(9)}
+    table, fetched = corpus.frame(spark, docs).repartition(4, "doc_id"), []
+
+    def recorded(fetch):
+        def record(frame):
+            fetched.append(fetch(frame))
+            return fetched[-1]
+
+        return record
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(table), name, recorded(getattr(type(table), name)))
+    # There are more blocks than items, so some blocks are empty.
+    overlap = benchmark_overlap(table, items_frame(spark, items), block_bytes=110)
+    found = {row.doc_id: (row.n_words, row.n_hit, row["items"]) for row in overlap.collect()}
+    assert found == brute_force.overlaps(docs, items)
+    assert "question" not in str(fetched)
+    assert "Broadcast" not in overlap._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_twentieth_of_benchmark_text_contaminates(spark):
     question = corpus.prose(1, 13)
     docs = corpus.frame(spark, {size: f"{question} {corpus.prose(2, size - 13)}" for size in (260, 261)} | {1: None})
