@@ -33,7 +33,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines. Documents that lose some get a new length; those that lose all go."""
+    """Delete every later repeat of a line. Documents that lose some get a new length; those that lose all go."""
     cut = remove_repeated_lines(docs.select(COLUMNS)).filter("n_removed = 0 OR n_removed < n_lines")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(COLUMNS)

@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline takes effect, on sample documents with made-up cases planted among them."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -37,7 +39,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder):
         sorted(planted.keys() & stage.keys()) for stage in kept
     ] == [[1002, 1003, 1004], [1003, 1004], [1004], [], []]
     assert set(good) <= kept[0].keys()
-    lines = brute_force.without_repeats(kept[0], brute_force.lines, 3, within_documents=True)
+    lines = brute_force.without_repeats(kept[0], brute_force.lines, 1, within_documents=True)
     assert {
         one: brute_force.lines(text) for one, text in kept[1].items()
     } == {one: lines[one] for one in lines if lines[one]}
@@ -47,11 +49,31 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert kept[4] and kept[4].items() <= kept[3].items()
 
 
+def test_short_repeats_in_different_good_documents_stay_only_once(spark, folder):
+    sample, labels = (pq.read_table(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    texts = dict(zip(sample["doc_id"].to_pylist(), sample["text"].to_pylist()))
+    good = sorted(row["doc_id"] for row in labels.to_pylist() if row["quality"] and len(texts[row["doc_id"]]) > 1500)
+    # The passages are made up for the test, from the words of a good document.
+    words = brute_force.words(texts[good[0]])
+    single, upper, lower, footer = (" ".join(words[start:end]) for start, end in pairwise([1, 61, 91, 121, 127]))
+    planted = {single: good[:2], f"{upper}\n{lower}": good[2:4], footer: good[4:]}
+    for passage, holders in planted.items():
+        texts |= {doc_id: f"{texts[doc_id]}\n{passage}" for doc_id in holders}
+
+    accepted = store(corpus_pipeline.filter_by_quality(spark, corpus.frame(spark, texts), folder))
+    assert set(good) <= {row.doc_id for row in accepted.collect()}
+    rows = corpus_pipeline.deduplicate_lines(spark, accepted, folder).collect()
+    for passage, (first, *later) in planted.items():
+        assert later
+        for line in brute_force.lines(passage):
+            assert [row.doc_id for row in rows for kept in brute_force.lines(row.text) if kept == line] == [first]
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
 def test_a_later_stage_on_odd_rows(spark, folder, name):
     docs = corpus.odd_texts(1)
     rows = dict(corpus_pipeline.STAGES)[name](spark, corpus.awkward(spark, docs), folder).collect()
-    gone = {"ngram_jaccard_join": [6], "source_mixing": [1, 2, 3, 4]}.get(name, [])
+    gone = {"line_dedup": [6], "ngram_jaccard_join": [6], "source_mixing": [1, 2, 3, 4]}.get(name, [])
     assert sorted(row[:2] for row in rows) == [(doc_id, text) for doc_id, text in docs.items() if doc_id not in gone]
 
 
