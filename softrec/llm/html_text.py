@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import defaultdict
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,9 +19,8 @@ _PREFORMATTED = ("listing", "pre", "textarea", "xmp")
 _INDENTED = ("blockquote", "dd")
 _INDENT = "  "
 _COLUMN_GAP = 2
-# Longer cells overflow their column, and further columns are not aligned, so padding cannot dwarf the page.
-_MAX_COLUMN_WIDTH = 60
-_MAX_COLUMNS = 32
+# The HTML standard reads any greater colspan as this one.
+_MAX_COLSPAN = 1000
 _LOOSE_SPACE = re.compile(r"[ \t\n\f]+")
 _BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
 
@@ -36,7 +34,8 @@ def visible_text(html: Column | str) -> Column:
     the ``hidden`` attribute or a ``display`` or ``visibility`` style hides, inline or by the page's own ``StyleSheet``.
 
     Each row is rendered whole and on its own, however malformed. Null gives null, and a page that shows nothing
-    gives an empty text.
+    gives an empty text. Tables are aligned however many columns they have and however wide a cell is, so the text
+    of a table can be as long as its lines times its width.
     """
     return piecewise(_render_all, "string")(F.make_valid_utf8(html))
 
@@ -153,21 +152,27 @@ def _table_lines(table: Element) -> list[str]:
     parts = [part for part in table.children if isinstance(part, Element)]
     lines = [line for part in parts if part.tag not in ROW_GROUPS for line in _lines_of(part)]
     rows = [row for part in parts if part.tag in ROW_GROUPS for row in _placed_cells(part)]
-    widths = [0] * _MAX_COLUMNS
-    for column, span, cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1]):
-        if column + span <= _MAX_COLUMNS:
-            needed = min(max(map(_width, cell)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP
-            widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
-    offsets = [0, *accumulate(widths)]
+    offsets = _column_offsets([cell for row in rows for cell in row])
     for row in rows:
         by_line = defaultdict(list)
         for column, _, cell in row:
             for number, text in enumerate(cell):
-                by_line[number].append((offsets[min(column, _MAX_COLUMNS)], text))
+                by_line[number].append((offsets[column], text))
         lines += map(_aligned, by_line.values())
     return lines
 
 
+def _column_offsets(cells: list[tuple[int, int, list[str]]]) -> dict[int, int]:
+    """For each column at which a cell begins or ends, the least offset that leaves room for all cells before it."""
+    ending = {column: [] for column, _, _ in cells}
+    for column, span, lines in cells:
+        ending.setdefault(column + span, []).append((column, max(map(_width, lines)) + _COLUMN_GAP))
+    offsets, offset = {}, 0
+    for edge in sorted(ending):
+        offset = offsets[edge] = max([offset, *(offsets[column] + width for column, width in ending[edge])])
+    return offsets
+
+
 def _aligned(texts: list[tuple[int, str]]) -> str:
     """One line in which each text begins at its offset, or as soon after it as the text before allows."""
     parts, width = [], 0
@@ -190,18 +195,22 @@ def _width(text: str) -> int:
 
 def _placed_cells(group: Element) -> list[list[tuple[int, int, list[str]]]]:
     """For each row, the first column, the number of columns and the lines of every cell that has text."""
-    rows, taken_until = [], {}
+    # The cells that reach down from earlier rows: first column, end column and end row, with the leftmost last.
+    rows, hanging = [], []
     for number, row in enumerate(group.children):
-        cells, column = [], 0
+        cells, column, passed = [], 0, []
         for cell in row.children:
-            while taken_until.get(column, 0) > number:
-                column += 1
-            span = min(max(_integer(cell, "colspan", 1), 1), _MAX_COLUMNS)
-            last_row = number + (_integer(cell, "rowspan", 1) or len(group.children))
-            taken_until.update(dict.fromkeys(range(column, min(column + span, _MAX_COLUMNS)), last_row))
+            while hanging and hanging[-1][0] <= column:
+                start, end, end_row = hanging.pop()
+                if end_row > number:
+                    column = max(column, end)
+                    passed.append((start, end, end_row))
+            span = min(max(_integer(cell, "colspan", 1), 1), _MAX_COLSPAN)
+            passed.append((column, column + span, number + (_integer(cell, "rowspan", 1) or len(group.children))))
             if lines := _lines_of(cell):
                 cells.append((column, span, lines))
             column += span
+        hanging += reversed(passed)
         rows.append(cells)
     return rows
 

@@ -44,6 +44,13 @@ PAGES = {
         "a  bb     c\n   d      f\n   e\nlong one  g",
     ),
     "wide cells": ("<table><td>東京<td>a<tr><td>e\u0301<td>b</table>", "東京  a\ne\u0301     b"),
+    "long cell": (f"<table><td>{'a' * 90}<td>b<tr><td>c<td>d</table>", f"{'a' * 90}  b\n{'c':90}  d"),
+    "many columns": (f"<table>{'<td>aa' * 40}<td>b<tr>{'<td>c' * 40}<td>d", f"{'aa  ' * 40}b\n{'c   ' * 40}d"),
+    "long colspan": (f"<table>{'<td>a' * 40}<td>b<tr><td colspan=40>c<td>d", f"{'a  ' * 40}b\n{'c':120}d"),
+    "far rowspan": (
+        f"<table>{'<td>a' * 40}<td rowspan=2>b<td>c<tr>{'<td>d' * 40}<td>e",
+        f"{'a  ' * 40}b  c\n{'d  ' * 40}   e",
+    ),
     "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>d</table></table>", "a  b  c\n   d"),
     "outside cells": ("<table>a<tr><td>b</td></tr></table><td>c", "a\n\nb\n\nc"),
     "misnested": ("<b>a<p>b</b>c</p></div>d</p>e", "a\n\nbc\n\nd\n\ne"),
