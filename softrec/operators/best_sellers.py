@@ -86,7 +86,8 @@ def _first(sales: DataFrame, size: int) -> DataFrame:
 
 def _unowned(index: SearchIndex, searches: DataFrame, invoices: DataFrame) -> DataFrame:
     """Replace each user's ``search`` by ``recommended_products``, which leave out what the user bought."""
-    owned = index.pack(purchases(invoices).withColumnRenamed("user_id", "owner"), like=invoices)
+    pair = F.col("user_id").alias("owner"), "product_id"
+    owned = index.pack(purchases(invoices).select(*pair), like=invoices.select(*pair))
     found = index.search(searches.withColumnRenamed("user_id", "owner"), Exclusions(owned))
     listed = found.withColumn("recommended_products", F.col("hits.product_id")).drop("hits")
     return listed.withColumnRenamed("owner", "user_id")

@@ -1,5 +1,7 @@
 """The search index against scoring every pair, as one block and as trees of several levels."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -21,6 +23,8 @@ LAYOUTS = {
     "one page": IndexLimits(block_rows=200, broadcast_bytes=0),
     "cut by bytes": IndexLimits(block_bytes=100_000, broadcast_bytes=0),
     "deep tree": IndexLimits(block_rows=80, page_bits=3, beam_growth=4),
+    "excerpt of one block": IndexLimits(broadcast_bytes=150_000, sample_searches=20),
+    "excerpt with merged boxes": IndexLimits(block_rows=300, beam_growth=2, broadcast_bytes=40_000, sample_searches=20),
 }
 
 
@@ -115,6 +119,53 @@ def test_an_approximate_search_gives_the_same_by_broadcast_and_by_shuffle(spark,
     assert in_place == shuffled
 
 
+def test_most_searches_of_an_index_too_large_to_broadcast_are_not_shuffled(spark, monkeypatch):
+    random, n_items, n_searches = np.random.default_rng(2), 20_000, 2500
+    values, weights = random.random((n_items, 2)), random.random((n_searches, 2))
+    a, b = F.col("a"), F.col("b")
+
+    def table(rows):
+        return spark.createDataFrame(pa.table({"number": np.arange(len(rows)), "a": rows[:, 0], "b": rows[:, 1]}))
+
+    items = table(values).select(F.col("number").cast("string"), "a", scores.item([a, b], [a, b]))
+    index = SearchIndex(items, n_items, IndexLimits(block_rows=2500, broadcast_bytes=400_000))
+    assert not index.is_broadcast
+
+    shuffled, sent, wave, broadcast = [], [], SearchIndex._wave, spark.sparkContext.broadcast
+
+    def counted_wave(self, lists, *arguments):
+        shuffled.append(lists.count())
+        return wave(self, lists, *arguments)
+
+    def measured_broadcast(value):
+        sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(SearchIndex, "_wave", counted_wave)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured_broadcast)
+    rows = index.search(table(weights).select("number", scores.search([a, b], 3))).collect()
+    assert sum(shuffled) <= n_searches / 20 and sum(sent) <= 400_000
+    assert sorted(row.number for row in rows) == list(range(n_searches))
+    for row in rows:
+        best = np.argpartition(-values @ weights[row.number], range(3))[:3]
+        assert [(hit.number, hit.a) for hit in row.hits] == [(str(item), values[item, 0]) for item in best]
+
+
+def test_exclusions_take_one_row_per_owner_however_many_blocks_unless_the_owner_is_heavy(spark, monkeypatch):
+    monkeypatch.setattr("softrec.operators.joins.ROWS_PER_LANE", 100)
+    items = spark.range(1000).select(F.col("id").cast("string"), scores.item([F.col("id")], [F.col("id")]))
+    index = SearchIndex(items, 1000, IndexLimits(block_rows=100))
+    light, heavy = spark.range(49, 1000, 50), spark.range(1, 1000)
+    pairs = light.selectExpr("'light' owner", "string(id) id").union(heavy.selectExpr("'heavy'", "string(id)"))
+    packed = index.pack(pairs)
+    n_rows = dict(packed.groupBy("owner").count().collect())
+    assert n_rows["light"] == 1 and n_rows["heavy"] > 1
+
+    found = index.search(pairs.select("owner").distinct().select("owner", scores.search([1.0], 2)), Exclusions(packed))
+    lists = {row.owner: [hit.id for hit in row.hits] for row in found.collect()}
+    assert lists == {"light": ["998", "997"], "heavy": ["0"]}
+
+
 def test_search_without_items_gives_empty_lists(spark):
     items = spark.range(0).select(F.col("id").cast("string"), scores.item([1.0], [1.0]))
     searches = spark.range(2).select("id", scores.search([1.0], 3))
