@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from softrec.operators.catalogue import Catalogue
 from softrec.operators.joins import NO_HOT_KEYS, lookup
-from softrec.operators.profiles import cluster_vectors, preferred_cluster, purchases
+from softrec.operators.profiles import cluster_vectors, preferred_cluster, purchase_lines, purchases
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.scores import Bell
@@ -86,8 +86,7 @@ def _first(sales: DataFrame, size: int) -> DataFrame:
 
 def _unowned(index: SearchIndex, searches: DataFrame, invoices: DataFrame) -> DataFrame:
     """Replace each user's ``search`` by ``recommended_products``, which leave out what the user bought."""
-    pair = F.col("user_id").alias("owner"), "product_id"
-    owned = index.pack(purchases(invoices).select(*pair), like=invoices.select(*pair))
+    owned = index.pack(purchase_lines(invoices).withColumnRenamed("user_id", "owner"))
     found = index.search(searches.withColumnRenamed("user_id", "owner"), Exclusions(owned))
     listed = found.withColumn("recommended_products", F.col("hits.product_id")).drop("hits")
     return listed.withColumnRenamed("owner", "user_id")

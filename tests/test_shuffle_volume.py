@@ -1,14 +1,25 @@
 """How much is moved once tables are too large to broadcast. All rows are made up for these tests."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from softrec.operators import joins
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
 
 
+def shuffled_columns(frame, capsys):
+    """The names of the columns that each shuffle of a frame's plan moves."""
+    frame.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def search_a_circle(spark, limits, n_items=6000, n_searches=1500):
     """Check the nearest unowned items on a circle, where the searches together need every leaf."""
     random, angle = np.random.default_rng(3), F.col("angle")
@@ -38,3 +49,15 @@ def test_searches_that_need_more_than_one_excerpt_are_not_shuffled_to_the_blocks
     monkeypatch.setattr(SearchIndex, "_wave", counted_wave)
     search_a_circle(spark, IndexLimits(block_rows=1000, broadcast_bytes=200_000, sample_searches=500))
     assert sum(shuffled) < 100
+
+
+@pytest.mark.parametrize("rows_per_lane", [3, 250_000])
+def test_repeated_pairs_count_once_and_move_once_to_their_item(spark, as_if_huge, monkeypatch, capsys, rows_per_lane):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", rows_per_lane)
+    items = spark.range(5).selectExpr("string(id) id", "id weight")
+    index = SearchIndex(items.select("id", scores.item([1.0], [1.0])), 5)
+    pairs = spark.range(210).selectExpr("string(id % 3) owner", "string(id % 7) id")
+    monkeypatch.setattr("softrec.operators.search.index.materialize", lambda frame: frame)
+    packed = index.pack(pairs, item_columns=items, aggregates=[F.sum("weight").alias("weight")])
+    assert sum("owner" in columns for columns in shuffled_columns(packed, capsys)) == 2
+    assert sorted(packed.select("owner", "weight").collect()) == [("0", 10), ("1", 10), ("2", 10)]
