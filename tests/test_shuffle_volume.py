@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from softrec.operators import joins
+from softrec.operators import joins, list_analysis
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
@@ -61,3 +61,16 @@ def test_repeated_pairs_count_once_and_move_once_to_their_item(spark, as_if_huge
     packed = index.pack(pairs, item_columns=items, aggregates=[F.sum("weight").alias("weight")])
     assert sum("owner" in columns for columns in shuffled_columns(packed, capsys)) == 2
     assert sorted(packed.select("owner", "weight").collect()) == [("0", 10), ("1", 10), ("2", 10)]
+
+
+@pytest.mark.parametrize("rows_per_lane", [3, 250_000])
+def test_a_backtest_moves_lists_and_not_their_entries(spark, as_if_huge, monkeypatch, capsys, rows_per_lane):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", rows_per_lane)
+    rows = [("busy", "a", 20, [("x",), ("3",), ("7",)]), ("missed", "a", 1, [("3",)]), ("unserved", "a", 1, [])]
+    schema = "user_id string, strategy string, n_targets long, hits array<struct<product_id: string>>"
+    bought = [("missed", "x"), ("unserved", "x"), *(("busy", str(number)) for number in range(20))]
+    targets = spark.createDataFrame(bought, "user_id string, product_id string")
+    measured = list_analysis.backtest_scores(spark.createDataFrame(rows, schema), targets, ["a"])
+    moved = shuffled_columns(measured, capsys)
+    assert moved and not any({"strategy", "product_id"} <= columns for columns in moved)
+    assert measured.collect() == [("a", 3, 2, 1, pytest.approx(0.1 / 3), pytest.approx(0.5 / 3))]
