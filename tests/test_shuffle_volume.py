@@ -11,6 +11,7 @@ from softrec.operators import joins, list_analysis
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
+from softrec.operators.search.visits import Errand
 
 
 def shuffled_columns(frame, capsys):
@@ -74,3 +75,8 @@ def test_a_backtest_moves_lists_and_not_their_entries(spark, as_if_huge, monkeyp
     moved = shuffled_columns(measured, capsys)
     assert moved and not any({"strategy", "product_id"} <= columns for columns in moved)
     assert measured.collect() == [("a", 3, 2, 1, pytest.approx(0.1 / 3), pytest.approx(0.5 / 3))]
+
+
+def test_a_few_searches_do_not_move_the_blocks(spark, monkeypatch):
+    monkeypatch.delattr(Errand, "at_their_nodes")
+    search_a_circle(spark, IndexLimits(block_rows=1000, broadcast_bytes=200_000), n_searches=50)
