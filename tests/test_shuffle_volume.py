@@ -80,3 +80,23 @@ def test_a_backtest_moves_lists_and_not_their_entries(spark, as_if_huge, monkeyp
 def test_a_few_searches_do_not_move_the_blocks(spark, monkeypatch):
     monkeypatch.delattr(Errand, "at_their_nodes")
     search_a_circle(spark, IndexLimits(block_rows=1000, broadcast_bytes=200_000), n_searches=50)
+
+
+def test_only_the_details_of_items_that_were_found_are_joined(spark, monkeypatch):
+    joined = []
+
+    def counted_lookup(facts, table, *arguments, **options):
+        joined.append(table.count())
+        return joins.lookup(facts, table, *arguments, **options)
+
+    monkeypatch.setattr("softrec.operators.search.index.lookup", counted_lookup)
+    search_a_circle(spark, IndexLimits(broadcast_bytes=0), n_searches=50)
+    assert 0 < joined[-1] < 200
+
+
+def test_keys_that_are_too_many_to_broadcast_still_narrow_a_table(spark, as_if_huge):
+    _, askers = joins.KeySet.store(spark.range(0, 200_000, 4).selectExpr("string(id) user_id"), "user_id")
+    lines = spark.range(400_000).selectExpr("string(id % 200000) buyer", "id")
+    kept = askers.narrow(lines, "buyer")
+    assert not askers.is_small and kept.columns == lines.columns
+    assert kept.filter("id % 4 = 0").count() == 100_000 and kept.count() < 103_000
