@@ -100,3 +100,13 @@ def test_keys_that_are_too_many_to_broadcast_still_narrow_a_table(spark, as_if_h
     kept = askers.narrow(lines, "buyer")
     assert not askers.is_small and kept.columns == lines.columns
     assert kept.filter("id % 4 = 0").count() == 100_000 and kept.count() < 103_000
+
+
+def test_exclusions_move_once_even_if_an_owner_is_hot(spark, as_if_huge, capsys):
+    searches = spark.range(40).selectExpr("if(id = 0, 'quiet', 'busy') owner", "id")
+    hot = joins.HotKeys.find(searches, "owner")
+    rows = [("busy", [(0, b"a")]), ("busy", [(1, b"b")]), ("quiet", [(1, b"c")])]
+    bitmaps = spark.createDataFrame(rows, "owner string, bitmaps array<struct<node: bigint, excluded: binary>>")
+    attached = Exclusions(bitmaps, hot).attach_all(hot.spread(searches, "owner"), n_blocks=2)
+    assert sum(bool({"bitmaps", "excluded"} & columns) for columns in shuffled_columns(attached, capsys)) == 1
+    assert [row.excluded for row in attached.orderBy("id").collect()] == [{1: b"c"}] + [{0: b"a", 1: b"b"}] * 39
