@@ -1,6 +1,7 @@
 """How much is moved once tables are too large to broadcast. All rows are made up for these tests."""
 
 import re
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
 from softrec.operators.search.visits import Errand
+from softrec.plans.artifacts import Clustering
+from softrec.plans.recommend import StoredLists
 
 
 def shuffled_columns(frame, capsys):
@@ -110,3 +113,13 @@ def test_exclusions_move_once_even_if_an_owner_is_hot(spark, as_if_huge, capsys)
     attached = Exclusions(bitmaps, hot).attach_all(hot.spread(searches, "owner"), n_blocks=2)
     assert sum(bool({"bitmaps", "excluded"} & columns) for columns in shuffled_columns(attached, capsys)) == 1
     assert [row.excluded for row in attached.orderBy("id").collect()] == [{1: b"c"}] + [{0: b"a", 1: b"b"}] * 39
+
+
+def test_a_refresh_picks_the_lines_of_many_buyers_without_a_shuffle(inputs, as_if_huge, monkeypatch, capsys, tmp_path):
+    histories = []
+    monkeypatch.setattr(StoredLists, "_store", lambda self, users, invoices, refreshed: histories.append(invoices))
+    monkeypatch.setattr(StoredLists, "read", lambda self: None)
+    lists = StoredLists(inputs, Clustering.from_saved(inputs).catalogue(), str(tmp_path))
+    lists.refresh(datetime(2025, 12, 1, tzinfo=UTC))
+    moved = shuffled_columns(histories[-1], capsys)
+    assert moved and not any("product_id" in columns for columns in moved)
