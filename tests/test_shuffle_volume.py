@@ -8,13 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from softrec.operators import joins, list_analysis
+from softrec.operators import joins, list_analysis, profiles
+from softrec.operators.catalogue import Catalogue
+from softrec.operators.product_index import ProductIndex
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
 from softrec.operators.search.visits import Errand
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import StoredLists
+from softrec.queries.tuning import model_swap_impact
 
 
 def shuffled_columns(frame, capsys):
@@ -24,6 +27,23 @@ def shuffled_columns(frame, capsys):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def catalogue_of(spark, memberships):
+    """Products that are numbered from 0, with these memberships."""
+    columns = {"number": np.arange(len(memberships)), "probs": memberships.tolist(), "cluster": memberships.argmax(1)}
+    products = spark.createDataFrame(pa.table(columns)).selectExpr(
+        "string(number) product_id",
+        "'tools' category",
+        "double(1 + number % 50) price",
+        "probs",
+        "int(cluster) primary_cluster",
+        "double(number % 7) popularity",
+        "double(number % 5) rating",
+        "double(number % 11) discount_pct",
+        "'2024-01-01' created_at",
+    )
+    return Catalogue.of(products, memberships.shape[1])
+
+
 def search_a_circle(spark, limits, n_items=6000, n_searches=1500):
     """Check the nearest unowned items on a circle, where the searches together need every leaf."""
     random, angle = np.random.default_rng(3), F.col("angle")
@@ -123,3 +143,31 @@ def test_a_refresh_picks_the_lines_of_many_buyers_without_a_shuffle(inputs, as_i
     lists.refresh(datetime(2025, 12, 1, tzinfo=UTC))
     moved = shuffled_columns(histories[-1], capsys)
     assert moved and not any("product_id" in columns for columns in moved)
+
+
+def test_two_models_share_one_pass_over_the_prices_paid(spark, shop_dir, monkeypatch):
+    passes = []
+
+    def counted_statistics(invoices):
+        passes.append(invoices)
+        return profiles.price_statistics(invoices)
+
+    monkeypatch.setattr("softrec.operators.recommender.price_statistics", counted_statistics)
+    model_swap_impact(spark, shop_dir)
+    assert len(passes) == 1
+
+
+def test_users_are_computed_once_for_their_largest_affinity_in_a_large_catalogue(spark):
+    memberships, n_computed = np.random.default_rng(5).dirichlet([1, 1], 1000), spark.sparkContext.accumulator(0)
+    limits = IndexLimits(broadcast_bytes=40_000, sample_searches=20)
+
+    @F.udf("array<double>")
+    def counted_vector(number):
+        n_computed.add(1)
+        return [number / 40, 1 - number / 40]
+
+    users = spark.range(40).select(counted_vector("id").alias("user_vec"))
+    rows = ProductIndex(catalogue_of(spark, memberships), limits=limits).with_max_affinity(users).collect()
+    vectors, found = zip(*rows, strict=True)
+    assert found == pytest.approx((np.array(vectors) @ memberships.T).max(axis=1), rel=0, abs=1e-14)
+    assert len(rows) == n_computed.value == 40
