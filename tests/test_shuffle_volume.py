@@ -171,3 +171,15 @@ def test_users_are_computed_once_for_their_largest_affinity_in_a_large_catalogue
     vectors, found = zip(*rows, strict=True)
     assert found == pytest.approx((np.array(vectors) @ memberships.T).max(axis=1), rel=0, abs=1e-14)
     assert len(rows) == n_computed.value == 40
+
+
+def test_a_small_batch_of_searches_moves_only_its_busiest_blocks(spark, monkeypatch):
+    moved, shuffle = [], Errand.at_their_nodes
+
+    def counted_shuffle(self, visits, *arguments, **options):
+        moved.append(visits.select("node").distinct().count())
+        return shuffle(self, visits, *arguments, **options)
+
+    monkeypatch.setattr(Errand, "at_their_nodes", counted_shuffle)
+    search_a_circle(spark, IndexLimits(block_rows=500, broadcast_bytes=25_000), n_searches=100)
+    assert 0 < sum(moved) <= 5
