@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from softrec.operators import joins, list_analysis, profiles
 from softrec.operators.catalogue import Catalogue
 from softrec.operators.product_index import ProductIndex
+from softrec.operators.recommender import Recommender, standing_requests
 from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
@@ -44,6 +45,28 @@ def catalogue_of(spark, memberships):
     return Catalogue.of(products, memberships.shape[1])
 
 
+@pytest.fixture(scope="module")
+def large_shop(spark):
+    """A recommender whose index is too large to broadcast, and its 300 buyers."""
+    catalogue = catalogue_of(spark, np.random.default_rng(5).dirichlet([0.2, 0.2, 0.2], 1000))
+    index = ProductIndex(catalogue, limits=IndexLimits(broadcast_bytes=100_000, sample_searches=20))
+    invoices = spark.range(900).selectExpr("string(id % 300) user_id", "string(id) product_id", "double(id % 50) price")
+    return Recommender.of(index, invoices), spark.range(300).selectExpr("string(id) user_id")
+
+
+@pytest.fixture
+def sampled_frames(monkeypatch):
+    """The frames from which searches are drawn to choose an excerpt."""
+    frames, excerpt_for = [], SearchIndex._excerpt_for
+
+    def recorded(self, searches):
+        frames.append(searches)
+        return excerpt_for(self, searches)
+
+    monkeypatch.setattr(SearchIndex, "_excerpt_for", recorded)
+    return frames
+
+
 def search_a_circle(spark, limits, n_items=6000, n_searches=1500):
     """Check the nearest unowned items on a circle, where the searches together need every leaf."""
     random, angle = np.random.default_rng(3), F.col("angle")
@@ -183,3 +206,14 @@ def test_a_small_batch_of_searches_moves_only_its_busiest_blocks(spark, monkeypa
     monkeypatch.setattr(Errand, "at_their_nodes", counted_shuffle)
     search_a_circle(spark, IndexLimits(block_rows=500, broadcast_bytes=25_000), n_searches=100)
     assert 0 < sum(moved) <= 5
+
+
+def test_choosing_an_excerpt_joins_the_profiles_of_a_few_requests_only(large_shop, sampled_frames):
+    recommender, users = large_shop
+    plain = Recommender.of(ProductIndex(recommender.index.catalogue), recommender.invoices)
+    found, expected = (
+        sorted(each.recommend(standing_requests(users)).select("user_id", "rank", "product_id").collect())
+        for each in (recommender, plain)
+    )
+    assert found == expected and len(found) == 3000
+    assert [frame.count() for frame in sampled_frames] == [20]
