@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from softrec.config import DEFAULTS, RecommendationConfig
 from softrec.operators.catalogue import Catalogue, ProductModel
+from softrec.operators.joins import KeySet, lookup
 from softrec.operators.product_index import ProductIndex
 from softrec.operators.profiles import user_ids
 from softrec.operators.recommender import Recommender, standing_requests
 from softrec.plans.artifacts import Artifacts, Clustering
 from softrec.plans.ingest import merge_changes
-from softrec.runtime import concurrently
+from softrec.runtime import concurrently, materialize_counted
 from softrec.sources.inputs import Inputs
 from softrec.sources.outputs import VersionedTable
 
@@ -56,13 +57,15 @@ def publish_changes(
 
 def _differences(old: DataFrame, new: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per user and product of either list: ``kept``, ``added``, ``displaced`` or, if gone, ``withdrawn``."""
+    shown, shown_ids = KeySet.store(old.select("product_id").distinct(), "product_id")
+    gone, n_gone = materialize_counted(shown.join(catalogue.narrowed(shown_ids).products, "product_id", "left_anti"))
     before = old.selectExpr("user_id", "product_id", "rank AS old_rank")
-    before = catalogue.attach(before, [F.lit(True).alias("is_listed")], "left")
+    before = lookup(before, gone.withColumn("is_gone", F.lit(True)), "product_id", n_gone, "left")
     status = (
         F.when(F.col("old_rank").isNull(), "added")
         .when(F.col("new_rank").isNotNull(), "kept")
-        .when(F.col("is_listed"), "displaced")
-        .otherwise("withdrawn")
+        .when(F.col("is_gone"), "withdrawn")
+        .otherwise("displaced")
     )
     both = before.join(new.withColumnRenamed("rank", "new_rank"), ["user_id", "product_id"], "full")
     return both.select("user_id", "product_id", status.alias("status"), "old_rank", "new_rank", "final_score")

@@ -16,6 +16,7 @@ from softrec.operators.search import scores
 from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
 from softrec.operators.search.visits import Errand
+from softrec.plans import publish
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import StoredLists
 from softrec.queries.tuning import model_swap_impact
@@ -217,3 +218,18 @@ def test_choosing_an_excerpt_joins_the_profiles_of_a_few_requests_only(large_sho
     )
     assert found == expected and len(found) == 3000
     assert [frame.count() for frame in sampled_frames] == [20]
+
+
+def test_old_lists_move_once_to_be_compared_with_the_new_ones(spark, as_if_huge, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    schema = "user_id string, rank int, product_id string, final_score double"
+    old = spark.createDataFrame([("u", 1, "0", 0.9), ("u", 2, "1", 0.8), ("u", 3, "gone", 0.7)], schema)
+    new = spark.createDataFrame([("u", 1, "2", 0.6), ("u", 2, "0", 0.5)], schema)
+    differences = publish._differences(old, new, catalogue_of(spark, np.eye(4)))
+    assert sum("old_rank" in columns for columns in shuffled_columns(differences, capsys)) == 1
+    assert sorted(differences.collect()) == [
+        ("u", "0", "kept", 1, 2, 0.5),
+        ("u", "1", "displaced", 2, None, None),
+        ("u", "2", "added", None, 1, 0.6),
+        ("u", "gone", "withdrawn", 3, None, None),
+    ]
