@@ -68,6 +68,18 @@ def sampled_frames(monkeypatch):
     return frames
 
 
+def search_all_blocks(spark, size):
+    """Check 30 searches for a key that few items have, where no box of some 20 blocks can tell that it lacks them."""
+    number = F.col("id")
+    key = F.when(number < 5, "rare").otherwise(number.cast("string"))
+    items = spark.range(8000).select(number.cast("string").alias("name"), scores.item([number], [number], keys=[key]))
+    index = SearchIndex(items, 8000, IndexLimits(block_rows=400, beam_growth=64, broadcast_bytes=0))
+    owners = spark.range(30).selectExpr("string(id) owner", "string(id % 5) name")
+    searches = owners.select("owner", scores.search([1.0], size, rules=[scores.KeyRule.only(F.lit("rare"))]))
+    found = dict(index.search(searches, Exclusions(index.pack(owners))).select("owner", "hits.name").collect())
+    assert found == {str(owner): [name for name in "43210" if int(name) != owner % 5][:size] for owner in range(30)}
+
+
 def search_a_circle(spark, limits, n_items=6000, n_searches=1500):
     """Check the nearest unowned items on a circle, where the searches together need every leaf."""
     random, angle = np.random.default_rng(3), F.col("angle")
@@ -233,3 +245,16 @@ def test_old_lists_move_once_to_be_compared_with_the_new_ones(spark, as_if_huge,
         ("u", "2", "added", None, 1, 0.6),
         ("u", "gone", "withdrawn", 3, None, None),
     ]
+
+
+def test_a_search_meets_its_exclusions_once_however_many_blocks_it_visits(spark, monkeypatch):
+    joined, join = [], joins.HotKeys.join
+
+    def counted_join(self, facts, *arguments):
+        if "search" in facts.columns:
+            joined.append(facts.count())
+        return join(self, facts, *arguments)
+
+    monkeypatch.setattr(joins.HotKeys, "join", counted_join)
+    search_all_blocks(spark, size=3)
+    assert max(joined) == 30
