@@ -258,3 +258,17 @@ def test_a_search_meets_its_exclusions_once_however_many_blocks_it_visits(spark,
     monkeypatch.setattr(joins.HotKeys, "join", counted_join)
     search_all_blocks(spark, size=3)
     assert max(joined) == 30
+
+
+def test_visits_that_find_nothing_do_not_travel_back(spark, monkeypatch):
+    frame_type = type(spark.range(0))
+    gathered, group_by = [], frame_type.groupBy
+
+    def counted_group_by(self, *keys):
+        if {"search_no", "hits"} <= set(self.columns):
+            gathered.append(self.count())
+        return group_by(self, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", counted_group_by)
+    search_all_blocks(spark, size=10)
+    assert 30 <= max(gathered) <= 90
