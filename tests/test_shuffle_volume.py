@@ -272,3 +272,16 @@ def test_visits_that_find_nothing_do_not_travel_back(spark, monkeypatch):
     monkeypatch.setattr(frame_type, "groupBy", counted_group_by)
     search_all_blocks(spark, size=10)
     assert 30 <= max(gathered) <= 90
+
+
+def test_the_last_wave_leaves_the_terms_of_its_searches_behind(spark, monkeypatch):
+    carried, wave = [], SearchIndex._wave
+
+    def recorded_wave(self, *arguments):
+        lists = wave(self, *arguments)
+        carried.append("terms" in lists.schema["search"].dataType.names)
+        return lists
+
+    monkeypatch.setattr(SearchIndex, "_wave", recorded_wave)
+    search_all_blocks(spark, size=2)
+    assert carried == [True, False]
