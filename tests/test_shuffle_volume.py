@@ -19,7 +19,10 @@ from softrec.operators.search.visits import Errand
 from softrec.plans import publish
 from softrec.plans.artifacts import Clustering
 from softrec.plans.recommend import StoredLists
+from softrec.plans.serve import Service
 from softrec.queries.tuning import model_swap_impact
+from softrec.runtime import local_table
+from softrec.sources.schemas import REQUEST_FIELDS, Schema
 
 
 def shuffled_columns(frame, capsys):
@@ -285,3 +288,19 @@ def test_the_last_wave_leaves_the_terms_of_its_searches_behind(spark, monkeypatc
     monkeypatch.setattr(SearchIndex, "_wave", recorded_wave)
     search_all_blocks(spark, size=2)
     assert carried == [True, False]
+
+
+def test_a_rejected_request_moves_no_history(spark, inputs, monkeypatch):
+    condensed, recommender_of = [], Recommender.of
+
+    def recorded(index, invoices):
+        condensed.extend(row.user_id for row in invoices.collect())
+        return recommender_of(index, invoices)
+
+    monkeypatch.setattr(Recommender, "of", recorded)
+    lines = inputs.read("invoices").limit(1).withColumn("user_id", F.explode(F.lit(["served", "refused", "silent"])))
+    asked = [{"user_id": "served"}, {"user_id": "refused", "top_n": -1}]
+    service = Service(inputs.with_tables(invoices=lines), Clustering.from_saved(inputs))
+    answers, rejected = service.handle(local_table(spark, asked, Schema(REQUEST_FIELDS).ddl))
+    assert [[row.user_id for row in rows.collect()] for rows in (answers, rejected)] == [["served"], ["refused"]]
+    assert condensed == ["served"]
