@@ -304,3 +304,16 @@ def test_a_rejected_request_moves_no_history(spark, inputs, monkeypatch):
     answers, rejected = service.handle(local_table(spark, asked, Schema(REQUEST_FIELDS).ddl))
     assert [[row.user_id for row in rows.collect()] for rows in (answers, rejected)] == [["served"], ["refused"]]
     assert condensed == ["served"]
+
+
+def test_an_owned_item_moves_only_for_the_excerpt_that_holds_it(spark, monkeypatch):
+    moved, attach_all = [], Exclusions.attach_all
+
+    def counted_attach(self, searches, n_blocks):
+        if "hits" in searches.columns:
+            moved.append(self.bitmaps.select(F.inline("bitmaps")).count())
+        return attach_all(self, searches, n_blocks)
+
+    monkeypatch.setattr(Exclusions, "attach_all", counted_attach)
+    search_a_circle(spark, IndexLimits(block_rows=1000, broadcast_bytes=200_000, sample_searches=500))
+    assert len(moved) > 1 and sum(moved) <= 1500
