@@ -317,3 +317,10 @@ def test_an_owned_item_moves_only_for_the_excerpt_that_holds_it(spark, monkeypat
     monkeypatch.setattr(Exclusions, "attach_all", counted_attach)
     search_a_circle(spark, IndexLimits(block_rows=1000, broadcast_bytes=200_000, sample_searches=500))
     assert len(moved) > 1 and sum(moved) <= 1500
+
+
+def test_a_million_askers_let_few_lines_of_other_users_through(spark):
+    askers = joins.KeySet(spark.range(0, 2_000_000, 2).selectExpr("string(id) user_id"), is_small=False)
+    kept = askers.narrow(spark.range(200_000).selectExpr("string(id) user_id", "id % 2 = 0 asks"), "user_id")
+    n_theirs, n_others = kept.agg(F.count_if("asks"), F.count_if(~F.col("asks"))).first()
+    assert n_theirs == 100_000 and n_others < 1500
