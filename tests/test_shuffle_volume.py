@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from softrec.operators import joins, list_analysis, profiles
+from softrec.operators.audiences import top_users
 from softrec.operators.catalogue import Catalogue
 from softrec.operators.product_index import ProductIndex
 from softrec.operators.recommender import Recommender, standing_requests
@@ -324,3 +325,12 @@ def test_a_million_askers_let_few_lines_of_other_users_through(spark):
     kept = askers.narrow(spark.range(200_000).selectExpr("string(id) user_id", "id % 2 = 0 asks"), "user_id")
     n_theirs, n_others = kept.agg(F.count_if("asks"), F.count_if(~F.col("asks"))).first()
     assert n_theirs == 100_000 and n_others < 1500
+
+
+def test_choosing_an_excerpt_of_the_users_shuffles_no_products(large_shop, sampled_frames, capsys):
+    found, expected = (
+        sorted(top_users(*large_shop, size=2, limits=limits).drop("final_score").collect())
+        for limits in (IndexLimits(broadcast_bytes=25_000, sample_searches=20), IndexLimits())
+    )
+    assert found == expected and len(found) == 2000
+    assert [shuffled_columns(frame, capsys) for frame in sampled_frames] == [[]]
