@@ -1,5 +1,7 @@
 """How much is moved once tables are too large to broadcast. All rows are made up for these tests."""
 
+import gzip
+import json
 import re
 from datetime import UTC, datetime
 
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from softrec.config import DEFAULTS, override
 from softrec.operators import joins, list_analysis, profiles
 from softrec.operators.audiences import top_users
 from softrec.operators.catalogue import Catalogue
@@ -18,11 +21,13 @@ from softrec.operators.search.index import Exclusions, SearchIndex
 from softrec.operators.search.tree import IndexLimits
 from softrec.operators.search.visits import Errand
 from softrec.plans import publish
-from softrec.plans.artifacts import Clustering
+from softrec.plans.artifacts import Artifacts, Clustering
+from softrec.plans.end_to_end import run_end_to_end
 from softrec.plans.recommend import StoredLists
-from softrec.plans.serve import Service
+from softrec.plans.serve import Service, queued_requests, recommend_requests
 from softrec.queries.tuning import model_swap_impact
 from softrec.runtime import local_table
+from softrec.sources.outputs import read_json_lines
 from softrec.sources.schemas import REQUEST_FIELDS, Schema
 
 
@@ -334,3 +339,31 @@ def test_choosing_an_excerpt_of_the_users_shuffles_no_products(large_shop, sampl
     )
     assert found == expected and len(found) == 2000
     assert [shuffled_columns(frame, capsys) for frame in sampled_frames] == [[]]
+
+
+def test_a_large_run_writes_every_response_in_a_fraction_of_its_length(spark, inputs, tmp_path):
+    Artifacts(spark, str(tmp_path / "artifacts")).save_clustering(Clustering.from_saved(inputs))
+    fields = {"request_id": "id", "user_id": "string(id)", "top_n": "int(id % 4) - 1"}
+    copies = spark.range(10_001).crossJoin(inputs.read("rec_requests").limit(1))
+    requests = copies.withColumns({name: F.expr(value) for name, value in fields.items()}).drop("id")
+    run_end_to_end(inputs.with_tables(rec_requests=requests), str(tmp_path), skip_training=True, skip_evaluation=True)
+
+    responses = read_json_lines(spark, str(tmp_path / "responses"), "request_id bigint, error string").collect()
+    assert sorted(responses) == [(number, None if number % 4 else "negative_top_n") for number in range(10_001)]
+    (n_characters,) = spark.read.text(str(tmp_path / "responses/v000000")).agg(F.sum(F.length("value"))).first()
+    assert sum(file.stat().st_size for file in tmp_path.glob("responses/*/part-*")) < n_characters / 5
+
+
+def test_compressed_responses_hold_the_same_documents_as_plain_ones(inputs, tmp_path):
+    requests, clustering = queued_requests(inputs), Clustering.from_saved(inputs)
+    n_requests = requests.count()
+    for limit in (n_requests, n_requests - 1):
+        config = override(DEFAULTS.recommendation, max_plain_responses=limit)
+        recommend_requests(Service(inputs, clustering, config), requests, str(tmp_path))
+
+    def documents(pattern, decode):
+        text = b"".join(decode(file.read_bytes()) for file in tmp_path.glob(pattern))
+        return sorted(map(json.loads, text.splitlines()), key=lambda document: document["request_id"])
+
+    plain = documents("responses/v000000/*.txt", bytes)
+    assert len(plain) == n_requests and documents("responses/v000001/*.txt.gz", gzip.decompress) == plain
